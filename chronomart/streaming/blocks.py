@@ -1,0 +1,26 @@
+"""The layout of tables that are kept per order and changed by every batch.
+
+They are split into blocks of consecutive order ids. Ids grow with time and changes mostly concern
+recent orders, so a batch reads and rewrites a few blocks rather than the table.
+"""
+
+from pyspark.sql import DataFrame
+
+from chronomart.storage.store import Partitioning, Snapshot, Table
+
+# A block spans 2 ** 24 ids. Block numbers wrap around, which bounds the number of folders.
+BLOCK_BITS = 24
+MAX_BLOCKS = 4_096
+
+
+def by_order_block(order_id: str = "order_id") -> Partitioning:
+    """The partitioning of a table whose order id is given by the SQL expression `order_id`."""
+    return Partitioning("block", "bigint", f"pmod(shiftright({order_id}, {BLOCK_BITS}), {MAX_BLOCKS})", follows_key=True)
+
+
+def blocks_touched(snapshot: Snapshot, table: Table, batch: DataFrame) -> set[str]:
+    """The stored blocks of `table` that may hold an order of `batch`."""
+    stored = snapshot.partitions(table)
+    if len(stored) <= 1:
+        return stored
+    return stored & {str(block) for (block,) in batch.selectExpr(by_order_block().expression).distinct().collect()}
