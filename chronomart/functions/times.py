@@ -16,12 +16,12 @@ SECONDS_PER_DAY = 86_400
 
 def timestamp_literal(moment: datetime) -> Column:
     """`moment` as a timestamp without a zone."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(_as_sql(moment))
 
 
 def timestamp_array(moments: Iterable[datetime]) -> Column:
     """`moments` as a sorted array of timestamps without a zone."""
-    return F.lit([moment.isoformat() for moment in sorted(moments)]).cast("array<timestamp_ntz>")
+    return F.expr(f"CAST(array({', '.join(map(_as_sql, sorted(moments)))}) AS array<timestamp_ntz>)")
 
 
 def hours(count: int) -> Column:
@@ -75,3 +75,7 @@ def in_force_at(moment: Column) -> Column:
     """Whether the row's period, from `load_date` up to but excluding `load_end_date`, holds `moment`."""
     end = F.col("load_end_date")
     return (F.col("load_date") <= moment) & (end.isNull() | (end > moment))
+
+
+def _as_sql(moment: datetime) -> str:
+    return f"TIMESTAMP_NTZ '{moment.isoformat()}'"

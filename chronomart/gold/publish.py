@@ -1,16 +1,16 @@
 """Publishing the star schema: stored tables that switch together, and views that name them."""
 
+import logging
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.gold import reports, star
 from chronomart.operators.frames import stack
-from chronomart.running import RunLog, side_by_side
+from chronomart.running import Counts, RunLog
 from chronomart.storage.store import Snapshot, Table, TableStore, Transaction
 from chronomart.vault.views import Vault
 
@@ -24,6 +24,8 @@ _PRESENTATION = {
     TIER_HISTORY_REPORT: reports.by_customer_and_step,
 }
 
+logger = logging.getLogger(__name__)
+
 
 def publish_gold(vault: Vault, store: TableStore, now: datetime) -> Snapshot:
     """Compute all seven objects from `vault` as of `now`, and let them replace the published ones at once.
@@ -48,11 +50,11 @@ def publish_gold(vault: Vault, store: TableStore, now: datetime) -> Snapshot:
         ),
         DURATIONS_REPORT: lambda: reports.order_status_durations(stored("fact_order_status_timeline")),
     }
-    with RunLog(transaction.properties).step("refresh_gold") as counts:
-        for layer in (over_vault, over_star):
-            writes = {name: partial(_write, transaction, name, build) for name, build in layer.items()}
-            counts |= side_by_side(store.spark, writes)
-    transaction.properties["now"] = now.isoformat()
+    log = RunLog(store.spark, transaction.properties)
+    for step, objects in {"publish_star": over_vault, "publish_reports": over_star}.items():
+        log.step(step, {name: partial(_write, transaction, name, build) for name, build in objects.items()})
+    transaction.properties.update(now=now.isoformat(), refresh_seconds=log.seconds)
+    logger.info("The star schema was refreshed in %.1f s", log.seconds)
     published = transaction.commit()
     register_views(published)
     return published
@@ -82,6 +84,6 @@ def published_counts(published: Snapshot) -> DataFrame:
     return stack(measured(table) for table in published.tables.values())
 
 
-def _write(transaction: Transaction, name: str, build: Callable[[], DataFrame]) -> dict[str, Any]:
+def _write(transaction: Transaction, name: str, build: Callable[[], DataFrame]) -> Counts:
     rows = build()
     return transaction.append(Table(name, dict(rows.dtypes)), rows)

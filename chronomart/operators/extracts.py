@@ -61,11 +61,14 @@ def key_holders(entity: Entity, rows: DataFrame) -> DataFrame:
     return grouped.select("holder.*", EXTRACTED_AT)
 
 
+def with_hash_key(entity: Entity, rows: DataFrame) -> DataFrame:
+    """Rows that hold the entity's business key, with its hash key."""
+    return rows.withColumn(entity.hash_key, hub_hash_key(F.col(entity.hub.key_column)))
+
+
 def with_hashes(entity: Entity, rows: DataFrame) -> DataFrame:
     """Source rows with their hash key and `hash_diff`."""
-    return rows.withColumns(
-        {entity.hash_key: hub_hash_key(F.col(entity.hub.key_column)), "hash_diff": hash_diff(entity.attributes)}
-    )
+    return with_hash_key(entity, rows).withColumn("hash_diff", hash_diff(entity.attributes))
 
 
 def distinct_states(entity: Entity, rows: DataFrame) -> DataFrame:
@@ -78,5 +81,5 @@ def distinct_states(entity: Entity, rows: DataFrame) -> DataFrame:
     states = holders.groupBy(*entity.source.field_names).agg(
         F.min(EXTRACTED_AT).alias(EXTRACTED_AT), F.max(EXTRACTED_AT).alias("last_seen_at")
     )
-    keyed = states.withColumn(entity.hash_key, hub_hash_key(F.col(entity.hub.key_column)))
-    return keyed.repartition(entity.hash_key).withColumn("hash_diff", hash_diff(entity.attributes))
+    by_key = with_hash_key(entity, states).repartition(entity.hash_key)
+    return by_key.withColumn("hash_diff", hash_diff(entity.attributes))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.hashing import hub_hash_key
 from chronomart.model import Entity, Hub
-from chronomart.operators.extracts import has_one_spelling, key_identity
+from chronomart.operators.extracts import has_one_spelling, key_identity, with_hash_key
 from chronomart.operators.frames import stack
 from chronomart.operators.joins import lookup
 from chronomart.sources.schemas import EXTRACTED_AT
@@ -71,7 +71,7 @@ def contested_rows(entity: Entity, rows: DataFrame, hub: DataFrame) -> DataFrame
     'other_spelling' if the hub spells the key differently.
     """
     key, source_id, spelling = entity.hash_key, entity.source.id_column, F.col(entity.hub.key_column)
-    keyed = rows.withColumn(key, hub_hash_key(spelling))
+    keyed = with_hash_key(entity, rows)
     holders = keyed.groupBy(key, EXTRACTED_AT).agg(F.min(source_id).alias("holder_id"))
     expected = holders.join(hub.select(key, entity.hub.business_key), key)
     reason = F.when(F.col(source_id) != F.col("holder_id"), "shared_key").when(

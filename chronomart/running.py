@@ -1,72 +1,86 @@
 """Running the parts of a job side by side, and reporting what each step did."""
 
+from __future__ import annotations
+
 import logging
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timezone
+from functools import partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Name = TypeVar("Name")
 Result = TypeVar("Result")
+Counts = dict[str, Any]
+
+MAX_CONCURRENT_ACTIONS = 16
 
 logger = logging.getLogger(__name__)
 
 
+class Background:
+    """Spark actions that run beside the caller. Leaving the `with` block awaits them and raises any failure."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._pool = ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS)
+        self._started: list[Future] = []
+
+    def submit(self, action: Callable[[], Result]) -> Future[Result]:
+        self._started.append(self._pool.submit(inheritable_thread_target(self._spark)(action)))
+        return self._started[-1]
+
+    def wait(self) -> None:
+        """Await everything submitted so far."""
+        for future in self._started:
+            future.result()
+
+    def __enter__(self) -> Background:
+        return self
+
+    def __exit__(self, failure: type[BaseException] | None, *_: object) -> None:
+        self._pool.shutdown(cancel_futures=failure is not None)
+        if failure is None:
+            self.wait()
+
+
 def side_by_side(spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
     """Submit independent Spark actions together, so that small tables do not leave the cluster idle."""
-    if not actions:
-        return {}
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
+    if len(actions) <= 1:
+        return {name: action() for name, action in actions.items()}
+    with Background(spark) as background:
+        running = {name: background.submit(action) for name, action in actions.items()}
     return {name: future.result() for name, future in running.items()}
 
 
 def for_each(spark: SparkSession, items: Iterable[Name], action: Callable[[Name], Result]) -> dict[Name, Result]:
     """Run the same Spark action for all `items` side by side."""
-    return side_by_side(spark, {item: (lambda item=item: action(item)) for item in items})
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached while several actions read them. Lost blocks are recomputed from lineage."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    return side_by_side(spark, {item: partial(action, item) for item in items})
 
 
 class RunLog:
-    """The start, end and row counts of each step of a run, kept in the properties of its commit."""
+    """The start, end and row counts of each step of a run: logged, and kept in the `properties` of its commit."""
 
-    def __init__(self, properties: dict[str, Any]):
-        self.started_at = datetime.now(timezone.utc)
+    def __init__(self, spark: SparkSession, properties: dict[str, Any]):
+        self._spark = spark
+        self._started_at = datetime.now(timezone.utc)
         self.steps: list[dict[str, Any]] = []
         properties["steps"] = self.steps
 
     @property
     def seconds(self) -> float:
-        return (datetime.now(timezone.utc) - self.started_at).total_seconds()
+        return (datetime.now(timezone.utc) - self._started_at).total_seconds()
 
-    @contextmanager
-    def step(self, name: str) -> Iterator[dict[str, Any]]:
-        """Time a step. It enters its counts, by table, in the yielded dictionary."""
-        counts: dict[str, Any] = {}
+    def step(self, name: str, actions: Mapping[str, Callable[[], Counts]]) -> None:
+        """Run a step, which is one action per table, side by side; each returns its row counts."""
         started_at = datetime.now(timezone.utc)
         logger.info("%s started", name)
-        yield counts
+        counts = side_by_side(self._spark, actions)
         ended_at = datetime.now(timezone.utc)
         seconds = (ended_at - started_at).total_seconds()
         logger.info("%s ended after %.1f s: %s", name, seconds, counts)
-        self.steps.append(
-            {
-                "step": name,
-                "started_at": started_at.isoformat(),
-                "ended_at": ended_at.isoformat(),
-                "seconds": seconds,
-                "counts": counts,
-            }
-        )
+        times = {"started_at": started_at.isoformat(), "ended_at": ended_at.isoformat(), "seconds": seconds}
+        self.steps.append({"step": name, **times, "counts": counts})

@@ -15,7 +15,7 @@ from chronomart.functions.parsing import json_members, typed_value, with_numbers
 from chronomart.model import CUSTOMER, ORDER, PRODUCT, Entity
 from chronomart.operators.frames import stack
 from chronomart.operators.joins import lookup
-from chronomart.running import RunLog, side_by_side
+from chronomart.running import RunLog
 from chronomart.sources.schemas import INTAKE_RECORDS, SourceTable
 from chronomart.storage.scratch import materialise
 from chronomart.storage.store import Snapshot, Table, TableStore
@@ -59,16 +59,15 @@ def take_in(store: TableStore, intake: Intake, records: DataFrame, existing: Map
     """
     transaction = store.begin()
     offered = records.where(F.col("entity") == intake.entity.name)
-    with RunLog(transaction.properties).step(f"take_in_{intake.entity.name}") as counts:
-        transaction.replace(intake.verdicts_table, judge(intake, offered, existing))
-        verdicts, is_accepted = transaction.read(intake.verdicts_table), F.col("verdict") == ACCEPTED
-        refusals = verdicts.where(~is_accepted).select("record_id", "verdict")
-        outputs = {
-            intake.accepted_table: verdicts.where(is_accepted),
-            intake.quarantine_table: lookup(offered, refusals, "record_id").distinct(),
-        }
-        writes = {table.name: partial(transaction.replace, table, rows) for table, rows in outputs.items()}
-        counts |= side_by_side(store.spark, writes)
+    transaction.replace(intake.verdicts_table, judge(intake, offered, existing))
+    verdicts, is_accepted = transaction.read(intake.verdicts_table), F.col("verdict") == ACCEPTED
+    refusals = verdicts.where(~is_accepted).select("record_id", "verdict")
+    outputs = {
+        intake.accepted_table: verdicts.where(is_accepted),
+        intake.quarantine_table: lookup(offered, refusals, "record_id").distinct(),
+    }
+    writes = {table.name: partial(transaction.replace, table, rows) for table, rows in outputs.items()}
+    RunLog(store.spark, transaction.properties).step("take_in", writes)
     return transaction.commit()
 
 

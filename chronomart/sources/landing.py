@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chronomart.model import ENTITIES, Entity
 from chronomart.operators.frames import per_entity
-from chronomart.running import RunLog, side_by_side
+from chronomart.running import RunLog
 from chronomart.sources.reader import Extracts
 from chronomart.sources.schemas import EXTRACTED_AT
 from chronomart.storage.store import Partitioning, Snapshot, Table, TableStore
@@ -31,8 +31,7 @@ def land_extracts(store: TableStore, extracts: Extracts, from_empty: bool = Fals
     before, transaction = store.snapshot(), store.begin(from_empty)
     copies = {landing_table(entity): extracts[entity].distinct() for entity in extracts.entities}
     writes = {table.name: partial(transaction.replace_own_partitions, table, rows) for table, rows in copies.items()}
-    with RunLog(transaction.properties).step("land_extracts") as counts:
-        counts |= side_by_side(store.spark, writes)
+    RunLog(store.spark, transaction.properties).step("land_extracts", writes)
     return transaction.commit().beyond(before)
 
 

@@ -12,6 +12,7 @@ A store has one writer at a time; a commit that finds its number taken fails.
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from chronomart.running import Counts
 from chronomart.storage.folder import Folder
 from chronomart.storage.scratch import scratch_folder
 
@@ -69,6 +71,8 @@ class Snapshot:
         self.number = number
         self.properties = properties
         self._folders = folders
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
+        self._lock = threading.Lock()
 
     @property
     def tables(self) -> dict[str, Table]:
@@ -77,7 +81,11 @@ class Snapshot:
 
     def read(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows of the table, or of the given partitions only. Other folders are not even listed."""
-        return self._scan(table, self.folders(table, partitions)).selectExpr(*table.columns)
+        folders = self.folders(table, partitions)
+        content = (table.name, *folders)
+        if content not in self._scans:
+            self._scans[content] = self._scan(table, folders).selectExpr(*table.columns)
+        return self._scans[content]
 
     def is_empty(self, table: Table) -> bool:
         return not self.folders(table)
@@ -114,7 +122,7 @@ class Snapshot:
 class Transaction(Snapshot):
     """Changes on top of a snapshot. The transaction reads its own writes; others see them after `commit`.
 
-    Different tables may be written from different threads. Each write returns its row count under
+    Threads may write different tables, or append to one. Each write returns its row count under
     "rows", beside the values of any aggregate expressions passed as `measures`.
     """
 
@@ -126,25 +134,25 @@ class Transaction(Snapshot):
                 raise ValueError(f"{table.name} is stored with other columns: {schemas[table.name]}")
             self._folders.setdefault(table.name, [])
 
-    def append(self, table: Table, rows: DataFrame, **measures: Column) -> dict[str, Any]:
+    def append(self, table: Table, rows: DataFrame, **measures: Column) -> Counts:
         """Add `rows` to the table."""
         written, counts = self._write(table, rows, measures)
         self._swap(table, [], written)
         return counts
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Iterable[object] | None = None) -> dict[str, Any]:
+    def replace(self, table: Table, rows: DataFrame, partitions: Iterable[object] | None = None) -> Counts:
         """Drop the table's content, or only the given partitions, and add `rows`."""
         written, counts = self._write(table, rows, {})
         self._swap(table, self.folders(table, partitions), written)
         return counts
 
-    def replace_own_partitions(self, table: Table, rows: DataFrame) -> dict[str, Any]:
+    def replace_own_partitions(self, table: Table, rows: DataFrame) -> Counts:
         """Put `rows` in the place of the partitions that they fall into."""
         written, counts = self._write(table, rows, {})
         self._swap(table, self.folders(table, map(_partition_of, written)), written)
         return counts
 
-    def merge(self, table: Table, rows: DataFrame, **measures: Column) -> dict[str, Any]:
+    def merge(self, table: Table, rows: DataFrame, **measures: Column) -> Counts:
         """Insert `rows`, displacing stored rows with the same key. Other folders are not rewritten."""
         written, counts = self._write(table, rows, measures)
         touched: list[str] = []
@@ -168,6 +176,10 @@ class Transaction(Snapshot):
         if touched:
             self._swap(table, touched, self._write(table, change(self._scan(table, touched)), {})[0])
 
+    def so_far(self) -> Snapshot:
+        """The tables as they are now, unaffected by further writes."""
+        return Snapshot(self.store, self.number, dict(self._folders), self.properties)
+
     def commit(self) -> Snapshot:
         """Make all changes visible at once."""
         number = self.number + 1
@@ -175,9 +187,7 @@ class Transaction(Snapshot):
         self.store.root.publish_text(_commit_file(number), content)
         return Snapshot(self.store, number, **json.loads(content))
 
-    def _write(
-        self, table: Table, rows: DataFrame, measures: Mapping[str, Column]
-    ) -> tuple[list[str], dict[str, Any]]:
+    def _write(self, table: Table, rows: DataFrame, measures: Mapping[str, Column]) -> tuple[list[str], Counts]:
         """Write `rows` to a new place; return the folders that got rows, and the counts."""
         self.declare([table])
         rows, partitioning = table.conform(rows), table.partitioning
@@ -196,7 +206,8 @@ class Transaction(Snapshot):
 
     def _swap(self, table: Table, old: list[str], new: list[str]) -> None:
         dropped = set(old)
-        self._folders[table.name] = [folder for folder in self.folders(table) if folder not in dropped] + new
+        with self._lock:
+            self._folders[table.name] = [folder for folder in self.folders(table) if folder not in dropped] + new
 
     def _folders_of(self, table: Table, select: Callable[[DataFrame], DataFrame]) -> list[str]:
         levels = [WRITE, table.partitioning.name] if table.partitioning else [WRITE]

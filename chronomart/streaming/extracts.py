@@ -18,7 +18,7 @@ from chronomart.sources.reader import Extracts
 from chronomart.sources.schemas import EXTRACTED_AT, ORDERS, PRODUCTS
 from chronomart.storage.store import Snapshot, Table, Transaction
 from chronomart.streaming.job import StreamJob, rows_of
-from chronomart.vault.loader import HISTORY_STEPS, VaultLoad
+from chronomart.vault.loader import HISTORY_STEPS, run_steps
 from chronomart.vault.progress import Progress
 from chronomart.vault.views import StoredVault
 
@@ -125,4 +125,4 @@ class LinkStream(StreamJob):
 def _load_pending(transaction: Transaction, extracts: Extracts) -> None:
     progress = Progress(transaction)
     if any(progress.pending(entity.hub.table, extracts.times(entity)) for entity in ENTITIES):
-        VaultLoad(transaction, extracts).run(HISTORY_STEPS)
+        run_steps(transaction, extracts, HISTORY_STEPS)

@@ -10,8 +10,9 @@ from chronomart.functions.amounts import TOTAL_TYPE
 from chronomart.functions.times import hour_start, hours, seconds_between, timestamp_literal
 from chronomart.functions.vocabulary import CANCELLED, DELIVERED, INSERT, SHIPPED, is_delete
 from chronomart.operators.frames import stack
-from chronomart.running import cached, side_by_side
+from chronomart.running import side_by_side
 from chronomart.sources.schemas import ORDER_CHANGES, TIMESTAMP
+from chronomart.storage.scratch import materialise
 from chronomart.storage.store import Snapshot, Table, Transaction
 from chronomart.streaming.blocks import blocks_touched, by_order_block
 from chronomart.streaming.job import StreamJob
@@ -50,26 +51,26 @@ class HourlyActivity(StreamJob):
 
     def apply(self, transaction: Transaction, batch: DataFrame) -> None:
         is_late = F.col("received_at") > F.col("changed_at") + hours(ALLOWED_DELAY_HOURS)
-        with cached(batch) as changes:
-            if not changes.count():
-                return
-            counted = changes.where(~is_late).select(
-                hour_start(F.col("changed_at")).alias("window_start"),
-                "change_kind",
-                "status",
-                F.lit(1).alias("change_count"),
-                F.col("total_amount").alias("amount"),
-            )
-            totals = stack([transaction.read(HOURLY_ACTIVITY), counted]).groupBy(*HOURLY_ACTIVITY.key).agg(
-                F.sum("change_count").alias("change_count"), F.sum("amount").alias("amount")
-            )
-            side_by_side(
-                self.spark,
-                {
-                    HOURLY_ACTIVITY: partial(transaction.replace, HOURLY_ACTIVITY, totals),
-                    LATE_CHANGES: partial(transaction.append, LATE_CHANGES, changes.where(is_late)),
-                },
-            )
+        changes = materialise(batch, "changes")
+        if changes.isEmpty():
+            return
+        counted = changes.where(~is_late).select(
+            hour_start(F.col("changed_at")).alias("window_start"),
+            "change_kind",
+            "status",
+            F.lit(1).alias("change_count"),
+            F.col("total_amount").alias("amount"),
+        )
+        totals = stack([transaction.read(HOURLY_ACTIVITY), counted]).groupBy(*HOURLY_ACTIVITY.key).agg(
+            F.sum("change_count").alias("change_count"), F.sum("amount").alias("amount")
+        )
+        side_by_side(
+            self.spark,
+            {
+                HOURLY_ACTIVITY: partial(transaction.replace, HOURLY_ACTIVITY, totals),
+                LATE_CHANGES: partial(transaction.append, LATE_CHANGES, changes.where(is_late)),
+            },
+        )
 
     def result(self, snapshot: Snapshot) -> DataFrame:
         return snapshot.read(HOURLY_ACTIVITY)

@@ -11,7 +11,7 @@ from chronomart.functions.times import timestamp_literal
 from chronomart.model import Hub, Link
 from chronomart.operators.hubs import new_hub_rows
 from chronomart.operators.links import new_link_rows
-from chronomart.running import RunLog, side_by_side
+from chronomart.running import RunLog
 from chronomart.sources.schemas import EXTRACTED_AT, Field, SourceTable
 from chronomart.storage.store import Snapshot, TableStore
 from chronomart.vault.quarantine import QUARANTINE, row_as_json
@@ -65,7 +65,6 @@ def load_link_source(store: TableStore, declaration: LinkSource, rows: DataFrame
         **{hub.table: new_hub_rows(hub, complete, transaction.read(hub.table)) for hub in link.hubs},
         QUARANTINE: incomplete.distinct().join(transaction.read(QUARANTINE), ["entity", "source_row"], "left_anti"),
     }
-    with RunLog(transaction.properties).step("load_link_source") as counts:
-        appends = {table.name: partial(transaction.append, table, new) for table, new in additions.items()}
-        counts |= side_by_side(store.spark, appends)
+    appends = {table.name: partial(transaction.append, table, new) for table, new in additions.items()}
+    RunLog(store.spark, transaction.properties).step("load_link_source", appends)
     return transaction.commit()

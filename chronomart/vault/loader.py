@@ -5,160 +5,163 @@ backfill of years take the same single pass, with the result of loading each ext
 All steps write into one transaction, so readers see the load wholly or not at all.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import ExitStack
 from datetime import datetime
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.functions.times import timestamp_array
+from chronomart.functions.times import timestamp_array, timestamp_literal
 from chronomart.model import ENTITIES, ORDER, ORDER_LINK, PRODUCT, VAULT_TABLES, Entity
 from chronomart.operators.deletions import deletion_changes, deletion_periods
 from chronomart.operators.extracts import distinct_states
 from chronomart.operators.frames import stack
 from chronomart.operators.hubs import contested_rows, new_hub_rows
-from chronomart.operators.links import effectivity_changes, new_link_rows, with_product_code
+from chronomart.operators.links import effectivity_changes, effectivity_rows, new_link_rows, with_product_code
 from chronomart.operators.satellites import clashing_rows, corrected_end_dates, new_versions, unseen_states
-from chronomart.running import RunLog, side_by_side
+from chronomart.running import Background, Counts, RunLog
 from chronomart.sources.reader import Extracts
 from chronomart.sources.schemas import EXTRACTED_AT
+from chronomart.storage.scratch import materialise
 from chronomart.storage.store import Table, TableStore, Transaction
 from chronomart.vault.counts import LOAD_COUNTS, load_counts
-from chronomart.vault.pits import rebuild_pit
+from chronomart.vault.pits import is_pit_stale, merge_pit_changes, pit_changes, rebuild_pit
 from chronomart.vault.progress import Progress
 from chronomart.vault.quarantine import QUARANTINE, VERSION_CLASH, quarantined
 from chronomart.vault.views import StoredVault
 
-Counts = dict[str, Any]
-Step = Callable[["VaultLoad"], None]
-
 
 class VaultLoad:
-    """One load in progress. Each step may also run alone, and repeating one changes nothing."""
+    """The steps of one load. Each may also run without the others, and repeating one changes nothing.
 
-    def __init__(self, transaction: Transaction, extracts: Extracts):
-        self.extracts = extracts
+    Work that no later step reads goes on in the background until `resources` is closed.
+    """
+
+    def __init__(self, transaction: Transaction, extracts: Extracts, resources: ExitStack):
+        transaction.declare(VAULT_TABLES)
         self.transaction = transaction
-        self.transaction.declare(VAULT_TABLES)
-        self.vault = StoredVault(self.transaction)
-        self.progress = Progress(self.transaction)
-        self.log = RunLog(transaction.properties)
+        self.extracts = extracts
+        self.vault = StoredVault(transaction)
+        self.progress = Progress(transaction)
+        self.log = RunLog(transaction.spark, transaction.properties)
+        self._caches = resources.enter_context(ExitStack())
+        self._background = resources.enter_context(Background(transaction.spark))
         self._loaded_times: set[datetime] = set()
 
-    def run(self, steps: Iterable[Step]) -> None:
-        """Run `steps` in order. Nothing is visible until the caller commits the transaction."""
-        for step in steps:
-            step(self)
-
     def load_hubs(self) -> None:
         """Append unknown business keys; quarantine rows that share or respell a key."""
         pending = self._pending(lambda entity: entity.hub.table)
 
-        def append(entity: Entity) -> Counts:
+        def append_keys(entity: Entity) -> Counts:
             rows = new_hub_rows(entity.hub, pending[entity][entity], self.vault.hub(entity), [entity.source.id_column])
             return self.transaction.append(entity.hub.table, rows)
 
-        with self.log.step("load_hubs") as counts:
-            counts |= self._together({entity.hub.table: partial(append, entity) for entity in pending})
-            counts |= self._quarantine(
-                quarantined(entity, contested_rows(entity, new[entity], self.vault.hub(entity)), F.col("reason"))
-                for entity, new in pending.items()
-                if entity.has_technical_id
-            )
+        def contested(entity: Entity) -> DataFrame:
+            rows = contested_rows(entity, pending[entity][entity], self.vault.hub(entity))
+            return quarantined(entity, rows, F.col("reason"))
+
+        self.log.step("load_hubs", {entity.hub.table.name: partial(append_keys, entity) for entity in pending})
+        self._quarantine("quarantine_keys", [entity for entity in pending if entity.has_technical_id], contested)
 
     def load_satellites(self) -> None:
         """Append new versions, open and end deletions; quarantine changed rows whose stamp is taken."""
         pending = self._pending(lambda entity: entity.details_table)
+        before = StoredVault(self.transaction.so_far())
         unseen: dict[Entity, DataFrame] = {}
-        actions = {}
-        for entity, new in pending.items():
-            stored = self.vault.details(entity)
-            unseen[entity] = unseen_states(entity, distinct_states(entity, new[entity]), stored).persist()
-            actions[entity.deletions_table] = partial(self._merge_deletions, entity, new, self._known_keys(entity))
-            actions[entity.details_table] = partial(self._append_versions, entity, unseen[entity], stored)
-        try:
-            with self.log.step("load_satellites") as counts:
-                counts |= self._together(actions)
-                counts |= self._quarantine(
-                    quarantined(entity, clashing_rows(entity, states, self.vault.details(entity)), F.lit(VERSION_CLASH))
-                    for entity, states in unseen.items()
-                )
-        finally:
-            for states in unseen.values():
-                states.unpersist()
+
+        def append_versions(entity: Entity) -> Counts:
+            stored = before.details(entity)
+            unseen[entity] = unseen_states(entity, distinct_states(entity, pending[entity][entity]), stored).persist()
+            self._caches.callback(unseen[entity].unpersist)
+            if before.snapshot.is_empty(entity.details_table):
+                self.progress.record_closed(entity)
+            return self.transaction.append(entity.details_table, new_versions(entity, unseen[entity], stored))
+
+        def merge_deletions(entity: Entity) -> Counts:
+            rows, schedule = pending[entity][entity], timestamp_array(pending[entity].times(entity))
+            if before.snapshot.is_empty(entity.details_table):
+                changes = deletion_periods(entity, rows, schedule)
+            else:
+                known_keys = before.open_rows(entity.details_table).select(entity.hash_key).distinct()
+                changes = deletion_changes(entity, rows, schedule, known_keys, before.open_rows(entity.deletions_table))
+            measures = {"deleted": F.count_if(F.col("load_date") >= schedule[0]), "restored": F.count("load_end_date")}
+            return self.transaction.merge(entity.deletions_table, changes, **measures)
+
+        def clashing(entity: Entity) -> DataFrame:
+            rows = clashing_rows(entity, unseen[entity], self.vault.details(entity))
+            return quarantined(entity, rows, F.lit(VERSION_CLASH))
+
+        versions = {entity.details_table.name: partial(append_versions, entity) for entity in pending}
+        deletions = {entity.deletions_table.name: partial(merge_deletions, entity) for entity in pending}
+        self.log.step("load_satellites", versions | deletions)
+        self._quarantine("quarantine_clashes", list(pending), clashing)
 
     def close_versions(self) -> None:
-        """Store the end dates that appended versions bring about, also where a late one re-cuts a chain."""
-        with self.log.step("close_versions") as counts:
-            counts |= self._together(
-                {entity.details_table: partial(self._close_versions, entity) for entity in self._stored_entities()}
-            )
+        """Store the end dates that appended versions bring about, also where a late one re-cuts a chain.
+
+        Versions are appended with the ends they give each other, so a first load leaves nothing to do.
+        """
+
+        def close(entity: Entity) -> Counts:
+            updated = 0
+            if unclosed := self.progress.unclosed(entity):
+                versions, key = self.vault.details(entity), entity.hash_key
+                appended = versions.where(F.col("inserted_at") >= timestamp_literal(unclosed[0])).select(key)
+                corrections = corrected_end_dates(versions.join(appended, key, "left_semi"), key)
+                updated = self.transaction.merge(entity.details_table, corrections)["rows"]
+                self.progress.record_closed(entity)
+            return {"updated": updated, "closed": self.vault.details(entity).where("load_end_date IS NOT NULL").count()}
+
+        self.log.step("close_versions", {entity.details_table.name: partial(close, entity) for entity in self._entities()})
 
     def load_links(self) -> None:
         """Append unknown order, customer and product combinations, and track which is in force."""
-        offered = set(self.extracts.times(ORDER)) & set(self.extracts.times(PRODUCT))
-        times = self._claim(ORDER_LINK.table, offered)
-        with self.log.step("load_links") as counts:
-            if times:
-                new = self.extracts.only(times)
-                orders = with_product_code(new[ORDER], new[PRODUCT])
-                links, effectivity = ORDER_LINK.table, ORDER_LINK.effectivity_table
-                new_links = new_link_rows(ORDER_LINK, orders, self.vault.links())
-                runs = effectivity_changes(ORDER_LINK, orders, self.vault.open_rows(effectivity))
-                counts |= self._together(
-                    {
-                        links: partial(self.transaction.append, links, new_links),
-                        effectivity: partial(self.transaction.merge, effectivity, runs),
-                    }
-                )
+        links, effectivity = ORDER_LINK.table, ORDER_LINK.effectivity_table
+        times = self._claim(links, set(self.extracts.times(ORDER)) & set(self.extracts.times(PRODUCT)))
+        if not times:
+            self.log.step("load_links", {})
+            return
+        new = self.extracts.only(times)
+        orders = with_product_code(new[ORDER], new[PRODUCT])
+
+        def append_links() -> Counts:
+            return self.transaction.append(links, new_link_rows(ORDER_LINK, orders, self.vault.links()))
+
+        def merge_runs() -> Counts:
+            if self.transaction.is_empty(effectivity):
+                return self.transaction.append(effectivity, effectivity_rows(ORDER_LINK, orders))
+            changes = effectivity_changes(ORDER_LINK, orders, self.vault.open_rows(effectivity))
+            return self.transaction.merge(effectivity, changes)
+
+        self._in_background("load_link_effectivity", {effectivity.name: merge_runs})
+        self.log.step("load_links", {links.name: append_links})
 
     def rebuild_pits(self) -> None:
-        """Replace the point-in-time tables."""
-        with self.log.step("rebuild_pits") as counts:
-            counts |= self._together(
-                {entity.pit_table: partial(rebuild_pit, self.transaction, entity) for entity in self._stored_entities()}
-            )
+        """Replace each point-in-time table that is behind its hub and satellites."""
+        rebuilds = {entity.pit_table.name: partial(rebuild_pit, self.transaction, entity) for entity in self._stale()}
+        self._in_background("rebuild_pits", rebuilds)
+
+    def refresh_pits(self) -> None:
+        """Leave the same tables as `rebuild_pits` by merging only what changed, which suits long calendars."""
+
+        def refresh(entity: Entity) -> Counts:
+            return merge_pit_changes(self.transaction, entity, pit_changes(self.transaction, entity))
+
+        self._in_background("refresh_pits", {entity.pit_table.name: partial(refresh, entity) for entity in self._stale()})
 
     def record_counts(self) -> None:
-        """Store the row counts of each extract of this load, with the duration of the run."""
-        loads = {entity: self.progress.loaded(entity.details_table) for entity in self._stored_entities()}
-        if loads and self._loaded_times:
-            of_this_run = F.array_contains(timestamp_array(self._loaded_times), F.col(EXTRACTED_AT))
-            counts = load_counts(self.vault, loads).where(of_this_run)
+        """Store the row counts of each extract of this load, and of any not counted yet, with the run's duration."""
+        loads = {entity: self.progress.loaded(entity.details_table) for entity in self._entities()}
+        uncounted = {time for times in loads.values() for time in times} - set(self.progress.loaded(LOAD_COUNTS))
+        due = uncounted | self._loaded_times
+        if loads and due:
+            counts = load_counts(self.vault, loads).where(F.array_contains(timestamp_array(due), F.col(EXTRACTED_AT)))
+            counts = materialise(counts, "load-counts")
+            self._background.wait()
             self.transaction.merge(LOAD_COUNTS, counts.withColumn("run_seconds", F.lit(self.log.seconds)))
-
-    def _append_versions(self, entity: Entity, unseen: DataFrame, stored: DataFrame) -> Counts:
-        if self.transaction.is_empty(entity.details_table):
-            self.progress.record_closed(entity)
-        return self.transaction.append(entity.details_table, new_versions(entity, unseen, stored))
-
-    def _known_keys(self, entity: Entity) -> DataFrame | None:
-        """The keys of all earlier extracts, if there were any: each has exactly one open version."""
-        if self.transaction.is_empty(entity.details_table):
-            return None
-        return self.vault.open_rows(entity.details_table).select(entity.hash_key).distinct()
-
-    def _merge_deletions(self, entity: Entity, new: Extracts, known_keys: DataFrame | None) -> Counts:
-        table, schedule = entity.deletions_table, timestamp_array(new.times(entity))
-        if known_keys is None:
-            changes = deletion_periods(entity, new[entity], schedule)
-        else:
-            changes = deletion_changes(entity, new[entity], schedule, known_keys, self.vault.open_rows(table))
-        return self.transaction.merge(
-            table, changes, deleted=F.count_if(F.col("load_date") >= schedule[0]), restored=F.count("load_end_date")
-        )
-
-    def _close_versions(self, entity: Entity) -> Counts:
-        updated = 0
-        if unclosed := self.progress.unclosed(entity):
-            versions, key = self.vault.details(entity), entity.hash_key
-            appended = versions.where(F.col("inserted_at") >= timestamp_array(unclosed)[0]).select(key)
-            corrections = corrected_end_dates(versions.join(appended, key, "left_semi"), key)
-            updated = self.transaction.merge(entity.details_table, corrections)["rows"]
-            self.progress.record_closed(entity)
-        return {"updated": updated, "closed": self.vault.details(entity).where("load_end_date IS NOT NULL").count()}
+            self.progress.record(LOAD_COUNTS, due)
 
     def _pending(self, table_of: Callable[[Entity], Table]) -> dict[Entity, Extracts]:
         """The extracts that each entity's table has not seen. Entities without any are left out."""
@@ -174,32 +177,46 @@ class VaultLoad:
         self._loaded_times.update(times)
         return times
 
-    def _stored_entities(self) -> list[Entity]:
+    def _entities(self) -> list[Entity]:
         return [entity for entity in ENTITIES if not self.transaction.is_empty(entity.details_table)]
 
-    def _together(self, actions: dict[Table, Callable[[], Counts]]) -> dict[str, Counts]:
-        return side_by_side(self.transaction.spark, {table.name: action for table, action in actions.items()})
+    def _stale(self) -> list[Entity]:
+        return [entity for entity in ENTITIES if is_pit_stale(self.transaction, entity)]
+
+    def _in_background(self, step: str, actions: Mapping[str, Callable[[], Counts]]) -> None:
+        self._background.submit(partial(self.log.step, step, actions))
+
+    def _quarantine(self, step: str, entities: Sequence[Entity], rejected: Callable[[Entity], DataFrame]) -> None:
+        def append() -> Counts:
+            return self.transaction.append(QUARANTINE, stack(map(rejected, entities)))
 
-    def _quarantine(self, frames: Iterable[DataFrame]) -> dict[str, Counts]:
-        frames = list(frames)
-        return {QUARANTINE.name: self.transaction.append(QUARANTINE, stack(frames))} if frames else {}
+        if entities:
+            self._in_background(step, {QUARANTINE.name: append})
 
 
+Step = Callable[[VaultLoad], None]
+
 # The steps of a load, in order: for the satellites alone, for all that the point-in-time tables need,
-# for all that the star schema needs, and for everything.
+# for all that the star schema needs, and for everything, with those tables rebuilt or merged.
 SATELLITE_STEPS = (VaultLoad.load_satellites, VaultLoad.close_versions)
 PIT_STEPS = (VaultLoad.load_hubs, *SATELLITE_STEPS, VaultLoad.rebuild_pits)
 HISTORY_STEPS = (VaultLoad.load_hubs, *SATELLITE_STEPS, VaultLoad.load_links)
 ALL_STEPS = (*HISTORY_STEPS, VaultLoad.rebuild_pits, VaultLoad.record_counts)
+ALL_STEPS_MERGING_PITS = (*HISTORY_STEPS, VaultLoad.refresh_pits, VaultLoad.record_counts)
+
+
+def run_steps(transaction: Transaction, extracts: Extracts, steps: Sequence[Step] = ALL_STEPS) -> None:
+    """Run `steps` for the extracts that the vault lacks. Nothing is visible until the caller commits."""
+    with ExitStack() as resources:
+        load = VaultLoad(transaction, extracts, resources)
+        for step in steps:
+            step(load)
 
 
 def load_extracts(
     store: TableStore, extracts: Extracts, steps: Sequence[Step] = ALL_STEPS, from_empty: bool = False
 ) -> StoredVault:
-    """Run `steps` for the extracts that the vault lacks, commit, and return the resulting vault.
-
-    With `from_empty` the commit replaces everything the store held.
-    """
+    """Run `steps`, commit, and return the resulting vault. With `from_empty` it replaces all the store held."""
     transaction = store.begin(from_empty)
-    VaultLoad(transaction, extracts).run(steps)
+    run_steps(transaction, extracts, steps)
     return StoredVault(transaction.commit())

@@ -1,18 +1,18 @@
 """Keeping the stored point-in-time tables: a full rebuild, or a merge of only what changed."""
 
 import math
-from datetime import datetime
-from typing import Any
+from datetime import date, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.times import timestamp_literal
 from chronomart.model import Entity
 from chronomart.operators.pit import calendar_of, daily_rows, pointer_spans
-from chronomart.running import side_by_side
+from chronomart.running import Counts, side_by_side
 from chronomart.storage.scratch import materialise
-from chronomart.storage.store import TableStore, Transaction
+from chronomart.storage.store import Snapshot, Transaction
 from chronomart.vault.progress import Progress
 from chronomart.vault.views import StoredVault
 
@@ -21,40 +21,42 @@ MIN_ROWS_PER_TASK = 300_000
 MAX_ROWS_PER_TASK = 20_000_000
 
 
-def rebuild_pit(transaction: Transaction, entity: Entity) -> dict[str, Any]:
+class _Grid(NamedTuple):
+    first_date: Column
+    last_date: Column
+    tasks: int
+
+
+def is_pit_stale(snapshot: Snapshot, entity: Entity) -> bool:
+    """Whether the entity's point-in-time table was made from other extracts than its hub and satellites hold."""
+    progress = Progress(snapshot)
+    return progress.loaded(entity.pit_table) != _fully_loaded(progress, entity)
+
+
+def rebuild_pit(transaction: Transaction, entity: Entity) -> Counts:
     """Replace the entity's point-in-time table by one built from the transaction's hub and satellites."""
-    vault, spark = StoredVault(transaction), transaction.spark
-    size = side_by_side(spark, {"calendar": vault.calendar(entity).first, "keys": vault.hub(entity).count})
-    first, last = size["calendar"]
-    days = (last - first).days + 1 if first else 0
-    satellites = {entity.details_pointer: vault.details(entity), entity.deletions_pointer: vault.deletions(entity)}
-    spans = pointer_spans(
-        vault.hub(entity),
-        entity.hash_key,
-        satellites,
-        F.lit(first).cast("date"),
-        F.lit(last).cast("date"),
-        tasks=_task_count(size["keys"] * days, spark.sparkContext.defaultParallelism),
-    )
+    vault = StoredVault(transaction)
+    spans = vault.pit_spans(entity, *_grid_of(vault, entity))
     counts = transaction.replace(entity.pit_table, daily_rows(spans))
     _mark_up_to_date(transaction, entity)
     return counts
 
 
-def refresh_pit(store: TableStore, entity: Entity) -> DataFrame:
-    """Merge into the entity's point-in-time table what later loads changed, and return those rows.
+def pit_changes(snapshot: Snapshot, entity: Entity) -> DataFrame:
+    """The rows that the entity's point-in-time table lacks or has wrong, with `action` 'insert' or 'update'."""
+    covered = Progress(snapshot).loaded(entity.pit_table)
+    spans = _changed_spans(StoredVault(snapshot), entity, covered[-1] if covered else datetime.min)
+    return daily_rows(materialise(spans, "pit-changes"))
 
-    Their `action` is 'insert' or 'update'. Inserts are appended, and only months with an update are rewritten.
-    """
-    transaction = store.begin()
-    covered = Progress(transaction).loaded(entity.pit_table)
-    spans = _changed_spans(StoredVault(transaction), entity, covered[-1] if covered else datetime.min)
-    changes = daily_rows(materialise(spans, "pit-changes").repartition(store.spark.sparkContext.defaultParallelism))
-    transaction.merge(entity.pit_table, changes.where(F.col("action") == "update"))
-    transaction.append(entity.pit_table, changes.where(F.col("action") == "insert"))
+
+def merge_pit_changes(transaction: Transaction, entity: Entity, changes: DataFrame) -> Counts:
+    """Apply `pit_changes`, unless that was done already. Only months with an update are rewritten."""
+    if not is_pit_stale(transaction, entity):
+        return {"updated": 0, "inserted": 0}
+    updated = transaction.merge(entity.pit_table, changes.where(F.col("action") == "update"))
+    inserted = transaction.append(entity.pit_table, changes.where(F.col("action") == "insert"))
     _mark_up_to_date(transaction, entity)
-    transaction.commit()
-    return changes
+    return {"updated": updated["rows"], "inserted": inserted["rows"]}
 
 
 def _changed_spans(vault: StoredVault, entity: Entity, covered_until: datetime) -> DataFrame:
@@ -65,11 +67,9 @@ def _changed_spans(vault: StoredVault, entity: Entity, covered_until: datetime)
     is_old = F.col("inserted_at") <= timestamp_literal(covered_until)
     hub, details, deletions = vault.hub(entity), vault.details(entity), vault.deletions(entity)
     old_details, old_deletions = details.where(is_old), deletions.where(is_old)
-    calendars: dict[str, Row] = side_by_side(
-        hub.sparkSession,
-        {"new": calendar_of(details, deletions).first, "old": calendar_of(old_details, old_deletions).first},
-    )
-    first, last, old_first, old_last = (F.lit(day).cast("date") for day in (*calendars["new"], *calendars["old"]))
+    grid = _grid_of(vault, entity)
+    first, last = grid.first_date, grid.last_date
+    old_first, old_last = map(_date_literal, calendar_of(old_details, old_deletions).first())
     pointers = {
         entity.details_pointer: details,
         entity.deletions_pointer: deletions,
@@ -78,7 +78,7 @@ def _changed_spans(vault: StoredVault, entity: Entity, covered_until: datetime)
         "old_rows_began": hub.where(is_old).withColumn("load_date", old_first),
         "old_rows_ended": hub.where(is_old & (old_last < last)).withColumn("load_date", F.date_add(old_last, 1)),
     }
-    spans = pointer_spans(hub, entity.hash_key, pointers, first, last)
+    spans = pointer_spans(hub, entity.hash_key, pointers, first, last, grid.tasks)
     is_stored = F.col("old_rows_began").isNotNull() & F.col("old_rows_ended").isNull()
     same_details = F.col(entity.details_pointer).eqNullSafe(F.col("old_details"))
     same_deletion = F.col(entity.deletions_pointer).eqNullSafe(F.col("old_deletions"))
@@ -92,13 +92,24 @@ def _changed_spans(vault: StoredVault, entity: Entity, covered_until: datetime)
     )
 
 
-def _task_count(daily_row_count: int, cores: int) -> int:
-    """Size the tasks by the rows they write; adaptive execution would see only the few spans they read."""
-    enough = math.ceil(daily_row_count / MAX_ROWS_PER_TASK)
-    worthwhile = min(cores, math.ceil(daily_row_count / MIN_ROWS_PER_TASK))
-    return max(1, enough, worthwhile)
+def _grid_of(vault: StoredVault, entity: Entity) -> _Grid:
+    """Size the tasks by the daily rows they write; adaptive execution would see only the few spans they read."""
+    spark = vault.snapshot.spark
+    size = side_by_side(spark, {"calendar": vault.calendar(entity).first, "keys": vault.hub(entity).count})
+    first, last = size["calendar"]
+    rows = size["keys"] * ((last - first).days + 1) if first else 0
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_TASK))
+    return _Grid(_date_literal(first), _date_literal(last), max(1, worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK)))
+
+
+def _date_literal(day: date | None) -> Column:
+    return F.lit(day and day.isoformat()).cast("date")
+
+
+def _fully_loaded(progress: Progress, entity: Entity) -> list[datetime]:
+    return sorted(set(progress.loaded(entity.hub.table)) & set(progress.loaded(entity.details_table)))
 
 
 def _mark_up_to_date(transaction: Transaction, entity: Entity) -> None:
     progress = Progress(transaction)
-    progress.record(entity.pit_table, progress.loaded(entity.details_table))
+    progress.record(entity.pit_table, _fully_loaded(progress, entity))

@@ -23,12 +23,13 @@ def row_as_json(columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*columns), options)
 
 
-def quarantined(entity: Entity, rows: DataFrame, reason: Column) -> DataFrame:
-    """Source rows that carry their hash key, in the form of the quarantine table."""
+def quarantined(entity: Entity, rows: DataFrame, reason: Column, *kept: str) -> DataFrame:
+    """Source rows that carry their hash key, in the form of the quarantine table, and their `kept` columns."""
     return rows.select(
         F.lit(entity.name).alias("entity"),
         EXTRACTED_AT,
         reason.alias("reason"),
         F.col(entity.hash_key).alias("hub_hk"),
         row_as_json(entity.source.field_names).alias("source_row"),
+        *kept,
     )

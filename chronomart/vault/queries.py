@@ -20,7 +20,7 @@ from chronomart.vault.counts import LOAD_COUNTS
 from chronomart.vault.declared import LINE_ITEMS, LinkSource, load_link_source
 from chronomart.vault.erasure import ERASED_HASH_DIFF, erase_customers
 from chronomart.vault.loader import HISTORY_STEPS, PIT_STEPS, SATELLITE_STEPS, VaultLoad, load_extracts
-from chronomart.vault.pits import refresh_pit
+from chronomart.vault.pits import merge_pit_changes, pit_changes
 from chronomart.vault.rollback import roll_back
 from chronomart.vault.sampling import key_inventory, sample_by_customer
 from chronomart.vault.strict import load_strictly
@@ -80,8 +80,12 @@ def pit_incremental_refresh(spark: SparkSession, source_dir: str, vault_dir: str
     store, extracts = open_store(spark, vault_dir, "vault"), Extracts.read(spark, source_dir, ORDER)
     load_extracts(store, extracts.only(extracts.times()[:-1]), PIT_STEPS)
     load_extracts(store, extracts, HISTORY_STEPS)
-    changes = _with_plain_pointers(ORDER, refresh_pit(store, ORDER))
-    return changes.select(ORDER.hash_key, "snapshot_date", "action", "details_ldts", "deleted_ldts")
+    transaction = store.begin()
+    changes = pit_changes(transaction, ORDER)
+    merge_pit_changes(transaction, ORDER, changes)
+    transaction.commit()
+    listed = _with_plain_pointers(ORDER, changes)
+    return listed.select(ORDER.hash_key, "snapshot_date", "action", "details_ldts", "deleted_ldts")
 
 
 def pit_spans(spark: SparkSession, source_dir: str) -> DataFrame:

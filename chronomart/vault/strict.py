@@ -2,127 +2,164 @@
 
 The ordinary load sets offending rows aside and goes on. This one behaves like a database with
 enforced constraints.
+
+Whether a row offends depends on which earlier extracts were accepted. One pass over the data finds
+the few suspects that could offend at all, each with the short history that decides it. The extracts
+are then judged in turn on the suspects alone, and the accepted ones are loaded together.
 """
 
-import itertools
+from collections.abc import Sequence
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.hashing import hub_hash_key
-from chronomart.functions.times import timestamp_literal
+from chronomart.functions.times import timestamp_array, timestamp_literal
 from chronomart.model import CUSTOMER, ENTITIES, ORDER, PRODUCT, Entity
-from chronomart.operators.extracts import with_hashes
+from chronomart.operators.extracts import key_holders, with_hash_key, with_hashes
 from chronomart.operators.frames import from_records, stack
 from chronomart.operators.joins import lookup
 from chronomart.operators.links import with_product_code
 from chronomart.sources.reader import Extracts
 from chronomart.sources.schemas import EXTRACTED_AT, TIMESTAMP
 from chronomart.storage.scratch import materialise
-from chronomart.storage.store import Table, TableStore, Transaction
-from chronomart.vault.loader import ALL_STEPS, VaultLoad
+from chronomart.storage.store import Table, TableStore
+from chronomart.vault.loader import run_steps
+from chronomart.vault.progress import Progress
 from chronomart.vault.quarantine import QUARANTINE, VERSION_CLASH, quarantined
 from chronomart.vault.views import StoredVault
 
 CODE_COLLISION = "code_collision"
 ORPHAN_ORDER = "orphan_order"
-_COUNTED = ("code_collisions", "version_clashes", "orphan_orders")
 
 LOAD_VERDICTS = Table(
     "load_verdicts",
-    {EXTRACTED_AT: TIMESTAMP, **dict.fromkeys(_COUNTED, "bigint"), "committed": "boolean", "versions_stored": "bigint"},
+    {
+        EXTRACTED_AT: TIMESTAMP,
+        "code_collisions": "bigint",
+        "version_clashes": "bigint",
+        "orphan_orders": "bigint",
+        "committed": "boolean",
+        "versions_stored": "bigint",
+    },
     (EXTRACTED_AT,),
 )
 
-# By what factor more extracts are validated at once while they keep being refused.
-LOOK_AHEAD_GROWTH = 10
-
 
 def load_strictly(store: TableStore, extracts: Extracts) -> DataFrame:
-    """Try each extract without a verdict in time order, and return the stored verdicts.
+    """Judge each extract that has no verdict yet, load the sound ones, and return all stored verdicts.
 
-    A refused extract leaves the vault as it was, so a run of refusals can be found in one pass
-    against the same state. Its offending rows go to the quarantine.
+    The offending rows of refused extracts go to the quarantine.
     """
-    judged = {row[EXTRACTED_AT] for row in store.snapshot().read(LOAD_VERDICTS).select(EXTRACTED_AT).collect()}
-    waiting = [time for time in extracts.times() if time not in judged]
-    look_ahead = 1
-    while waiting:
-        tried = waiting[:look_ahead]
-        found = materialise(offences(StoredVault(store.snapshot()), extracts.only(tried)), "offences")
-        counts = _count_offences(found)
-        refused = list(itertools.takewhile(counts.__contains__, tried))
-        accepted = tried[len(refused) :][:1]
-
-        transaction = store.begin()
-        if refused:
-            transaction.append(QUARANTINE, found.where(F.col(EXTRACTED_AT) <= timestamp_literal(refused[-1])))
-            _record_verdicts(transaction, [{**counts[time], "committed": False} for time in refused])
-        for time in accepted:
-            VaultLoad(transaction, extracts.only([time])).run(ALL_STEPS)
-            _record_verdicts(transaction, [{EXTRACTED_AT: time, **dict.fromkeys(_COUNTED, 0), "committed": True}])
-        transaction.commit()
-
-        waiting = waiting[len(refused) + len(accepted) :]
-        look_ahead = 1 if accepted else look_ahead * LOOK_AHEAD_GROWTH
-    return store.snapshot().read(LOAD_VERDICTS)
-
-
-def offences(vault: StoredVault, extracts: Extracts) -> DataFrame:
-    """The rows that would break the vault if their extract were loaded next, in the quarantine's form."""
-    return stack(
-        [
-            quarantined(PRODUCT, _colliding_rows(vault, PRODUCT, extracts[PRODUCT]), F.lit(CODE_COLLISION)),
-            quarantined(ORDER, _orphan_orders(vault, extracts), F.lit(ORPHAN_ORDER)),
-            *(
-                quarantined(entity, _clashing_rows(vault, entity, extracts[entity]), F.lit(VERSION_CLASH))
-                for entity in ENTITIES
-            ),
-        ]
-    ).distinct()
-
-
-def _colliding_rows(vault: StoredVault, entity: Entity, rows: DataFrame) -> DataFrame:
-    """The rows whose key several ids hold in their extract, or which spell it unlike the hub."""
-    key, source_id, spelling = entity.hash_key, entity.source.id_column, F.col(entity.hub.key_column)
-    keyed = rows.withColumn(key, hub_hash_key(spelling))
-    claims = keyed.groupBy(key, EXTRACTED_AT).agg((F.min(source_id) < F.max(source_id)).alias("is_shared"))
-    expected = claims.join(vault.hub(entity).select(key, entity.hub.business_key), key, "left")
-    collides = F.col("is_shared") | (spelling != F.col(entity.hub.business_key))
-    return lookup(keyed, expected, [key, EXTRACTED_AT]).where(collides)
-
-
-def _clashing_rows(vault: StoredVault, entity: Entity, rows: DataFrame) -> DataFrame:
-    """The rows with values that no stored version has, under a stamp that one has."""
-    stored = vault.details(entity).groupBy(entity.hash_key)
-    taken = stored.agg(F.collect_list("hash_diff").alias("hashes"), F.collect_list("load_date").alias("stamps"))
-    clashes = F.array_contains("stamps", F.col("updated_at")) & ~F.array_contains("hashes", F.col("hash_diff"))
-    return lookup(with_hashes(entity, rows), taken, entity.hash_key).where(clashes)
-
-
-def _orphan_orders(vault: StoredVault, extracts: Extracts) -> DataFrame:
-    """The orders that would give a link to a customer who is neither stored nor in their extract."""
-    in_extract = ["customer_id", EXTRACTED_AT]
-    linked = with_product_code(extracts[ORDER], extracts[PRODUCT])
-    unmatched = lookup(linked, extracts[CUSTOMER].select(in_extract).distinct(), in_extract, "left_anti")
-    keys = {entity.hash_key: hub_hash_key(F.col(entity.hub.key_column)) for entity in (ORDER, CUSTOMER)}
-    return lookup(unmatched.withColumns(keys), vault.hub(CUSTOMER), CUSTOMER.hash_key, "left_anti")
+    transaction = store.begin()
+    vault, progress = StoredVault(transaction), Progress(transaction)
+    times = progress.pending(LOAD_VERDICTS, extracts.times())
+    if not times:
+        return transaction.read(LOAD_VERDICTS)
+
+    suspects = materialise(_suspects(vault, extracts.only(times)), "suspects")
+    accepted: list[datetime] = []
+    verdicts: list[dict[str, Any]] = []
+    for time in times:
+        own_suspects = suspects.where(F.col(EXTRACTED_AT) == timestamp_literal(time))
+        counts = _count_offences(own_suspects.where(_offends(accepted)))
+        if not any(counts.values()):
+            accepted.append(time)
+        verdicts.append({EXTRACTED_AT: time, **counts, "committed": time in accepted})
+
+    transaction.append(QUARANTINE, suspects.where(_offends(accepted)))
+    run_steps(transaction, extracts.only(accepted))
+
+    added = stack(vault.details(entity).select("inserted_at") for entity in ENTITIES).groupBy("inserted_at").count()
+    versions_by_load = added.collect()
+    for verdict in verdicts:
+        verdict["versions_stored"] = sum(count for time, count in versions_by_load if time <= verdict[EXTRACTED_AT])
+    transaction.append(LOAD_VERDICTS, from_records(store.spark, verdicts, LOAD_VERDICTS.ddl))
+    progress.record(LOAD_VERDICTS, times)
+    return transaction.commit().read(LOAD_VERDICTS)
+
+
+def _suspects(vault: StoredVault, extracts: Extracts) -> DataFrame:
+    """The rows that offend under some choice of accepted extracts, in the quarantine's form.
+
+    Each has its own `value` and `stamp`, and the `history` of the entries it may conflict with.
+    """
+    clashes = [_clash_suspects(vault, entity, extracts[entity]) for entity in ENTITIES]
+    collisions = _collision_suspects(vault, PRODUCT, extracts[PRODUCT])
+    return stack([*clashes, collisions, _orphan_suspects(vault, extracts)]).distinct()
+
+
+def _offends(accepted: Sequence[datetime]) -> Column:
+    """Whether a suspect offends if, of the extracts before its own, the `accepted` ones are in the vault."""
+
+    def is_in_vault(entry: Column) -> Column:
+        is_accepted = F.array_contains(timestamp_array(accepted), entry["at"]) & (entry["at"] < F.col(EXTRACTED_AT))
+        return entry["at"].isNull() | is_accepted
+
+    known, value = F.filter("history", is_in_vault), F.col("value")
+
+    def holds_stamp(entry: Column, index: Column) -> Column:
+        # Accepted extracts have no clash, so exactly the first entry with each hash became a version.
+        return (entry["stamp"] == F.col("stamp")) & (F.array_position(known["value"], entry["value"]) == index + 1)
+
+    clashes = ~F.array_contains(known["value"], value) & (F.size(F.filter(known, holds_stamp)) > 0)
+    collides = F.col("is_shared") | F.exists(known, lambda entry: entry["value"] != value)
+    is_unknown = F.get(known, 0).isNull()
+    reason = F.col("reason")
+    return F.when(reason == VERSION_CLASH, clashes).when(reason == CODE_COLLISION, collides).otherwise(is_unknown)
 
 
-def _count_offences(found: DataFrame) -> dict[datetime, dict[str, Any]]:
-    """The counts of each extract that has an offence. Collisions are counted by key, the rest by row."""
+def _count_offences(offences: DataFrame) -> dict[str, int]:
+    """Collisions are counted by key, the others by row."""
     reason = F.col("reason")
-    counted = found.groupBy(EXTRACTED_AT).agg(
+    counts = offences.select(
         F.count_distinct(F.when(reason == CODE_COLLISION, F.col("hub_hk"))).alias("code_collisions"),
         F.count_if(reason == VERSION_CLASH).alias("version_clashes"),
         F.count_if(reason == ORPHAN_ORDER).alias("orphan_orders"),
     )
-    return {row[EXTRACTED_AT]: row.asDict() for row in counted.collect()}
+    return counts.first().asDict()
+
+
+def _histories(entity: Entity, stored: DataFrame, holders: DataFrame, value: str) -> DataFrame:
+    """Each key's `history`: the `stored` values and stamps, then those of its holder `at` each extract."""
+    key = entity.hash_key
+    offered = holders.selectExpr(key, f"{EXTRACTED_AT} AS at", f"CAST({value} AS string) AS value", "updated_at AS stamp")
+    entries = F.collect_list(F.struct("at", "value", "stamp"))
+    return stack([stored.toDF(key, "value", "stamp"), offered]).groupBy(key).agg(F.sort_array(entries).alias("history"))
+
+
+def _spelling_histories(vault: StoredVault, entity: Entity, rows: DataFrame) -> DataFrame:
+    stored = vault.hub(entity).select(entity.hash_key, entity.hub.business_key, "load_date")
+    return _histories(entity, stored, with_hash_key(entity, key_holders(entity, rows)), entity.hub.key_column)
+
 
+def _clash_suspects(vault: StoredVault, entity: Entity, rows: DataFrame) -> DataFrame:
+    """The rows whose stamp also occurs with other values."""
+    stored = vault.details(entity).select(entity.hash_key, "hash_diff", "load_date")
+    histories = _histories(entity, stored, with_hashes(entity, key_holders(entity, rows)), "hash_diff")
+    own = with_hashes(entity, rows).withColumns({"value": F.col("hash_diff"), "stamp": F.col("updated_at")})
+    rivalled = F.exists("history", lambda entry: (entry["stamp"] == F.col("stamp")) & (entry["value"] != F.col("value")))
+    suspects = lookup(own, histories, entity.hash_key).where(rivalled)
+    return quarantined(entity, suspects, F.lit(VERSION_CLASH), "value", "stamp", "history")
 
-def _record_verdicts(transaction: Transaction, verdicts: list[dict[str, Any]]) -> None:
-    versions = stack(transaction.read(entity.details_table).select("load_date") for entity in ENTITIES).count()
-    records = [{**verdict, "versions_stored": versions} for verdict in verdicts]
-    transaction.append(LOAD_VERDICTS, from_records(transaction.spark, records, LOAD_VERDICTS.ddl).coalesce(1))
+
+def _collision_suspects(vault: StoredVault, entity: Entity, rows: DataFrame) -> DataFrame:
+    """The rows whose key several ids hold in their extract, or whose key also has another spelling."""
+    key, source_id = entity.hash_key, entity.source.id_column
+    own = with_hash_key(entity, rows).withColumn("value", F.col(entity.hub.key_column))
+    claims = own.groupBy(key, EXTRACTED_AT).agg((F.min(source_id) < F.max(source_id)).alias("is_shared"))
+    described = lookup(own, claims.join(_spelling_histories(vault, entity, rows), key), [key, EXTRACTED_AT])
+    suspects = described.where(F.col("is_shared") | F.exists("history", lambda entry: entry["value"] != F.col("value")))
+    return quarantined(entity, suspects, F.lit(CODE_COLLISION), "value", "is_shared", "history")
+
+
+def _orphan_suspects(vault: StoredVault, extracts: Extracts) -> DataFrame:
+    """The orders that would give a link to a customer who is not in their extract."""
+    in_extract = ["customer_id", EXTRACTED_AT]
+    linked = with_product_code(extracts[ORDER], extracts[PRODUCT])
+    unmatched = lookup(linked, extracts[CUSTOMER].select(in_extract).distinct(), in_extract, "left_anti")
+    keyed = with_hash_key(ORDER, with_hash_key(CUSTOMER, unmatched))
+    suspects = lookup(keyed, _spelling_histories(vault, CUSTOMER, extracts[CUSTOMER]), CUSTOMER.hash_key, "left")
+    return quarantined(ORDER, suspects, F.lit(ORPHAN_ORDER), "history")

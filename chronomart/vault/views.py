@@ -63,14 +63,15 @@ class Vault(ABC):
         """One row with the `first_date` and `last_date` that the entity's point-in-time table covers."""
         return calendar_of(self.details(entity), self.deletions(entity))
 
-    def pit_spans(self, entity: Entity, calendar: Column | None = None) -> DataFrame:
-        """The point-in-time table with one row per span of days. Pass the `calendar` struct if it is known."""
-        if calendar is None:
+    def pit_spans(
+        self, entity: Entity, first_date: Column | None = None, last_date: Column | None = None, tasks: int | None = None
+    ) -> DataFrame:
+        """The point-in-time table with one row per span of days. Pass the calendar's ends if they are known."""
+        if first_date is None or last_date is None:
             calendar = self.calendar(entity).select(F.struct("first_date", "last_date")).scalar()
+            first_date, last_date = calendar["first_date"], calendar["last_date"]
         satellites = {entity.details_pointer: self.details(entity), entity.deletions_pointer: self.deletions(entity)}
-        return pointer_spans(
-            self.hub(entity), entity.hash_key, satellites, calendar["first_date"], calendar["last_date"]
-        )
+        return pointer_spans(self.hub(entity), entity.hash_key, satellites, first_date, last_date, tasks)
 
 
 class StoredVault(Vault):
