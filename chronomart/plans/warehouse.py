@@ -1,17 +1,19 @@
 """A warehouse of three layers under one folder: landed extracts, the vault and the star schema."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chronomart import settings
-from chronomart.gold.publish import REVENUE_REPORT, gold_object, publish_gold
+from chronomart.gold.publish import REVENUE_REPORT, gold_object, publish_gold, register_views
 from chronomart.sources.landing import LandedExtracts, land_extracts
 from chronomart.sources.reader import Extracts
 from chronomart.storage.scratch import scratch_folder
 from chronomart.storage.store import Snapshot, TableStore
-from chronomart.vault.loader import load_extracts
+from chronomart.vault.loader import ALL_STEPS, Step, load_extracts
+from chronomart.vault.strict import load_strictly
 from chronomart.vault.views import StoredVault
 
 
@@ -23,18 +25,27 @@ class Warehouse:
         self.source_store = TableStore(spark, f"{warehouse_dir}/source")
         self.vault_store = TableStore(spark, f"{warehouse_dir}/vault")
         self.gold_store = TableStore(spark, f"{warehouse_dir}/gold")
+        self.findings_store = TableStore(spark, f"{warehouse_dir}/findings")
 
-    def run(self, source_dir: str, now: datetime, from_empty: bool = False) -> Snapshot:
+    def run(
+        self, source_dir: str, now: datetime, steps: Sequence[Step] = ALL_STEPS, from_empty: bool = False
+    ) -> Snapshot:
         """Land the extracts in `source_dir`, load those that are new, and publish the star schema.
 
         All source schemas are checked before anything is written. With `from_empty`, what earlier
         runs stored has no effect, and each layer is replaced whole.
         """
-        extracts = Extracts.read(self.spark, source_dir)
-        landed = land_extracts(self.source_store, extracts, from_empty)
-        load_extracts(self.vault_store, LandedExtracts(landed), from_empty=from_empty)
+        load_extracts(self.vault_store, self.land(source_dir, from_empty), steps, from_empty)
         return self.refresh_gold(now)
 
+    def land(self, source_dir: str, from_empty: bool = False) -> Extracts:
+        """Store the extracts in `source_dir` in the source layer, and return the stored copies."""
+        return LandedExtracts(land_extracts(self.source_store, Extracts.read(self.spark, source_dir), from_empty))
+
+    def load_strictly(self, source_dir: str) -> DataFrame:
+        """Land the extracts in `source_dir`, load those that break no key, and return all verdicts."""
+        return load_strictly(self.vault_store, self.land(source_dir))
+
     def refresh_gold(self, now: datetime) -> Snapshot:
         """Publish the star schema over the vault as it is stored."""
         return publish_gold(self.vault(), self.gold_store, now)
@@ -46,10 +57,17 @@ class Warehouse:
         """A published dimension, fact or report."""
         return gold_object(self.gold_store.snapshot(), name)
 
+    def register_views(self) -> None:
+        """Make every table of the three layers, as it is now, queryable by name in the session."""
+        for store in self._layers():
+            register_views(store.snapshot())
+
     def last_steps(self) -> list[dict[str, Any]]:
         """The start, end and row counts of each step of the latest run in each layer."""
-        stores = self.source_store, self.vault_store, self.gold_store
-        return [step for store in stores for step in store.snapshot().properties.get("steps", [])]
+        return [step for store in self._layers() for step in store.snapshot().properties.get("steps", [])]
+
+    def _layers(self) -> tuple[TableStore, ...]:
+        return self.source_store, self.vault_store, self.gold_store
 
 
 def run_warehouse(
