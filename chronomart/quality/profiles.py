@@ -13,10 +13,10 @@ DISTINCT_SKETCH_BITS = 14
 
 # A frequent-items sketch of this size miscounts a value by less than 0.2 percent of the rows. With
 # the threshold below it finds every value that 1 percent hold, and none that under 0.5 percent hold.
-TRACKED_VALUES = 1_500
+TRACKED_VALUES = 3_000
 HEAVY_SHARE = 0.0075
 
-# The sketches of all tasks are merged in this many groups before the final merge.
+# The sketches of all tasks are merged in this many groups, whose estimates are then added up.
 MERGE_GROUPS = 256
 
 
@@ -46,18 +46,12 @@ def column_profiles(entity: Entity, rows: DataFrame) -> DataFrame:
 
 def heavy_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values that dominate each of `columns`, which share one type, with their estimated row counts."""
-    partial = rows.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS))).agg(
-        F.count("*").alias("total_rows"),
-        *[F.expr(f"approx_top_k_accumulate({name}, {TRACKED_VALUES}) AS {name}") for name in columns],
+    sketched = rows.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS))).agg(
+        *[F.expr(f"approx_top_k({name}, {TRACKED_VALUES}, {TRACKED_VALUES})").alias(name) for name in columns]
     )
-    merged = partial.agg(
-        F.sum("total_rows").alias("total_rows"),
-        *[
-            F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {TRACKED_VALUES}), {TRACKED_VALUES}) AS {name}")
-            for name in columns
-        ],
-    )
-    frequent = merged.unpivot("total_rows", list(columns), "column_name", "frequent").select("*", F.inline("frequent"))
-    return frequent.where(F.col("count") >= HEAVY_SHARE * F.col("total_rows")).select(
-        "column_name", F.col("item").alias("key_value"), F.col("count").alias("estimated_rows"), "total_rows"
+    frequent = sketched.unpivot([], list(columns), "column_name", "frequent").select("column_name", F.inline("frequent"))
+    estimates = frequent.groupBy("column_name", F.col("item").alias("key_value")).agg(
+        F.sum("count").alias("estimated_rows")
     )
+    with_total = estimates.withColumn("total_rows", rows.select(F.count("*")).scalar())
+    return with_total.where(F.col("estimated_rows") >= HEAVY_SHARE * F.col("total_rows"))
