@@ -10,7 +10,6 @@ from chronomart.plans.warehouse import Warehouse
 from chronomart.quality.integrity import check_integrity
 from chronomart.session import build_session
 from chronomart.storage.store import TableStore
-from chronomart.vault.erasure import erase_customers
 from chronomart.vault.loader import ALL_STEPS, ALL_STEPS_MERGING_PITS
 from chronomart.vault.rollback import roll_back
 from chronomart.vault.sampling import sample_by_customer
@@ -69,8 +68,8 @@ def _rollback(warehouse: Warehouse, options: argparse.Namespace) -> int:
 
 
 def _erase(warehouse: Warehouse, options: argparse.Namespace) -> int:
-    """Erase from the vault the customers who stayed deleted; fail while old folders remain, and list them."""
-    remaining = erase_customers(warehouse.vault_store, options.deleted_before)
+    """Erase the customers who stayed deleted; fail while old folders remain, and list them."""
+    remaining = warehouse.erase(options.deleted_before, options.now)
     print(*remaining, sep="\n")
     return NEEDS_ATTENTION if remaining else DONE
 
@@ -81,6 +80,12 @@ def _sample(warehouse: Warehouse, options: argparse.Namespace) -> int:
     return DONE
 
 
+def _superseded(warehouse: Warehouse, _: argparse.Namespace) -> int:
+    """List the folders that are out of use, for a retention job. Run it while no load is running."""
+    print(*warehouse.superseded_folders(), sep="\n")
+    return DONE
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chronomart", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="the folder that holds all layers")
@@ -101,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
         "rollback": _rollback,
         "erase": _erase,
         "sample": _sample,
+        "superseded": _superseded,
     }
     of = {name: subparsers.add_parser(name, help=command.__doc__) for name, command in commands.items()}
     for name, command in commands.items():
@@ -108,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("run", "load-strict"):
         of[name].add_argument("source", help="the folder with the three source tables")
     of["run"].add_argument("--from-empty", action="store_true", help="replace all that earlier runs stored")
-    of["run"].add_argument("--merge-pits", action="store_true", help="merge point-in-time changes instead of rebuilding")
+    of["run"].add_argument("--merge-pits", action="store_true", help="merge only the changed point-in-time rows")
     of["show"].add_argument("query")
     of["show"].add_argument("--rows", type=int, default=20)
     of["rollback"].add_argument("--to", type=datetime.fromisoformat, required=True)

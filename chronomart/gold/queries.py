@@ -8,9 +8,8 @@ from chronomart import settings
 from chronomart.gold import reports, star
 from chronomart.gold.publish import publish_gold, published_counts
 from chronomart.model import CUSTOMER, ORDER, PRODUCT
-from chronomart.sources.reader import Extracts
 from chronomart.storage.store import open_store
-from chronomart.vault.loader import HISTORY_STEPS, load_extracts
+from chronomart.vault.loader import HISTORY_STEPS, load_folder
 from chronomart.vault.views import ReplayedVault
 
 
@@ -22,7 +21,7 @@ def refresh_gold(
     now: datetime = settings.NOW,
 ) -> DataFrame:
     """Bring the stored vault up to date, publish the seven objects over it, and return their row counts."""
-    vault = load_extracts(open_store(spark, vault_dir, "vault"), Extracts.read(spark, source_dir), HISTORY_STEPS)
+    vault = load_folder(spark, source_dir, vault_dir, HISTORY_STEPS)
     return published_counts(publish_gold(vault, open_store(spark, gold_dir, "gold"), now))
 
 

@@ -9,9 +9,12 @@ MIN_PHONE_DIGITS = 7
 def with_contacts(customers: DataFrame) -> DataFrame:
     """Each row twice, with `channel` 'email' and 'phone' and that `contact`; null where it is unusable."""
     email, digits = F.lower(F.trim("email")), F.regexp_replace("phone", "[^0-9]", "")
-    contacts = {"email": F.when(email.contains("@"), email), "phone": F.when(F.length(digits) >= MIN_PHONE_DIGITS, digits)}
-    pairs = [F.struct(F.lit(channel).alias("channel"), contact.alias("contact")) for channel, contact in contacts.items()]
-    return customers.select("*", F.inline(F.array(*pairs)))
+    usable = {
+        "email": F.when(email.contains("@"), email),
+        "phone": F.when(F.length(digits) >= MIN_PHONE_DIGITS, digits),
+    }
+    others = [name for name in customers.columns if name not in usable]
+    return customers.withColumns(usable).unpivot(others, list(usable), "channel", "contact")
 
 
 def comparable_name(full_name: Column) -> Column:

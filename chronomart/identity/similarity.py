@@ -7,7 +7,7 @@ contact all match one another, so each is paired with the lowest id among them o
 missed: any two matching accounts are connected through the proposals.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.identity.contacts import comparable_name, with_contacts
@@ -18,6 +18,9 @@ from chronomart.storage.scratch import materialise
 # Shorter texts say too little to allow for a slip, and must be equal.
 MIN_LENGTH_FOR_SLIPS = 6
 
+# One dropped character on each side makes two edits at most.
+MAX_EDITS = 2
+
 
 def similar_accounts(customers: DataFrame) -> DataFrame:
     """One row per proposed pair, from an account to one with a lower id, with the best evidence for it.
@@ -37,7 +40,7 @@ def similar_accounts(customers: DataFrame) -> DataFrame:
     lowest = keyed.groupBy(bucket).agg(F.min(F.struct("customer_id", "name", "contact")).alias("other"))
     pairs = lookup(keyed, lowest, bucket).where(F.col("other.customer_id") < F.col("customer_id"))
 
-    edits = {column: F.levenshtein(column, f"other.{column}") for column in ("name", "contact")}
+    edits = {column: F.levenshtein(column, f"other.{column}", MAX_EDITS) for column in ("name", "contact")}
     length = sum(F.greatest(F.length(column), F.length(f"other.{column}")) for column in edits)
     evidence = F.struct(
         (1 - sum(edits.values()) / length).alias("score"),
@@ -49,22 +52,20 @@ def similar_accounts(customers: DataFrame) -> DataFrame:
 
 
 def _meeting_points(records: DataFrame, column: str) -> DataFrame:
-    """Each distinct text of `column` with its keys: itself, and each shortening that another text shares.
+    """Each distinct text of `column` with its keys: the hashes of itself and of each shortening another shares.
 
     Leaving out the unshared shortenings loses nothing, and most texts are left with a single key.
     """
-    key = f"{column}_key"
-    texts = records.select(column).distinct()
-    variants = texts.select(column, F.explode(_variants(F.col(column))).alias(key))
-    fingerprints = variants.select(F.xxhash64(key).alias("fingerprint"))
-    shared = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1)
-    shortenings = variants.where(F.col(key) != F.col(column)).withColumn("fingerprint", F.xxhash64(key))
-    useful = lookup(shortenings, shared, "fingerprint", "left_semi").drop("fingerprint")
-    return stack([texts.withColumn(key, F.col(column)), useful])
-
-
-def _variants(text: Column) -> Column:
-    """The text itself and, if it is long enough, each different way of dropping one of its characters."""
-    shortened = F.transform(F.sequence(F.lit(1), F.length(text)), lambda at: F.overlay(text, F.lit(""), at, 1))
-    allowed = F.when(F.length(text) >= MIN_LENGTH_FOR_SLIPS, F.array_distinct(shortened)).otherwise(F.array())
-    return F.array_append(allowed, text)
+    key, text, at = f"{column}_key", F.col(column), F.col("dropped_at")
+    positions = F.sequence(F.lit(0), F.when(F.length(text) >= MIN_LENGTH_FOR_SLIPS, F.length(text)).otherwise(0))
+    # Dropping either of two equal neighbours gives the same text.
+    is_new_text = (at <= 1) | (F.substring(text, at, 1) != F.substring(text, at - 1, 1))
+    variants = (
+        records.select(column)
+        .distinct()
+        .withColumn("dropped_at", F.explode(positions))
+        .where(is_new_text)
+        .withColumn(key, F.xxhash64(F.when(at == 0, text).otherwise(F.overlay(text, F.lit(""), at, 1))))
+    )
+    shared = variants.groupBy(key).count().where(F.col("count") > 1)
+    return stack([variants.where(at == 0), lookup(variants.where(at > 0), shared, key, "left_semi")]).drop("dropped_at")

@@ -60,11 +60,9 @@ def _solve(moves: list[Row]) -> list[dict]:
 def _iterate(moves: DataFrame) -> DataFrame:
     """Carry the chances one move further back in each pass, as a join, until they settle."""
     leaving = moves.where((F.col("moves") > 0) & ~F.col("from_status").isin(*FINAL_STATUSES))
-    outcomes = moves.where(F.col("from_status").isin(*FINAL_STATUSES)).select(
-        F.col("from_status").alias("status"),
-        *[(F.col("from_status") == status).cast("double").alias(name) for status, name in zip(FINAL_STATUSES, _CHANCES)],
-    )
-    chances = outcomes = outcomes.distinct()
+    certain = {name: (F.col("status") == final).cast("double") for final, name in zip(FINAL_STATUSES, _CHANCES)}
+    statuses = moves.select(F.col("from_status").alias("status")).distinct()
+    chances = outcomes = statuses.where(F.col("status").isin(*FINAL_STATUSES)).withColumns(certain)
     total = F.expr(" + ".join(_CHANCES))
     while True:
         reached = lookup(leaving, chances.withColumnRenamed("status", "to_status"), "to_status", "left").fillna(0.0)

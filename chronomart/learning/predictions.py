@@ -27,6 +27,7 @@ from chronomart.sources.schemas import EXTRACTED_AT
 from chronomart.storage.scratch import materialise
 
 TRAIN, TEST = "train", "test"
+AMOUNTS = ("quantity", "unit_price", "total_amount")
 CATEGORIES = {CUSTOMER: ("tier", "country"), PRODUCT: ("category",)}
 
 # Categories are hashed into this many features, which bounds the model and admits unseen values.
@@ -52,10 +53,10 @@ class Prediction:
 
 def order_examples(extracts: Extracts, cut_off: datetime) -> DataFrame:
     """One row per order with its features, its `split`, the cancellation `label` and its `actual_hours`."""
-    features = F.struct("customer_id", "product_id", "quantity", "unit_price", "total_amount", "created_at", EXTRACTED_AT)
+    as_placed = F.struct("customer_id", "product_id", *AMOUNTS, "created_at", EXTRACTED_AT)
     status = F.col("status")
     orders = extracts[ORDER].groupBy("order_id").agg(
-        F.min_by(features, EXTRACTED_AT).alias("first"),
+        F.min_by(as_placed, EXTRACTED_AT).alias("first"),
         F.max_by(F.when(status == CANCELLED, 1).when(status == DELIVERED, 0), EXTRACTED_AT).alias("label"),
         F.min_by("updated_at", F.when(status == DELIVERED, F.col(EXTRACTED_AT))).alias("delivered_at"),
     )
@@ -75,7 +76,7 @@ def predict_cancellation(examples: DataFrame, model_dir: str) -> Prediction:
     """Fit and store a logistic regression, and give each order a `risk`. The metric is the area under ROC."""
     labelled = examples.where(F.col("label").isNotNull())
     learner = LogisticRegression(family="binomial")
-    model = _fit_and_store(labelled, ("quantity", "unit_price", "total_amount"), learner, model_dir)
+    model = _fit_and_store(labelled, AMOUNTS, learner, model_dir)
     if model:
         scored = model.transform(examples).withColumn("risk", vector_to_array("probability")[1])
     else:
@@ -108,7 +109,9 @@ def predict_delivery(examples: DataFrame, model_dir: str) -> Prediction:
     return Prediction(scores, error)
 
 
-def _fit_and_store(labelled: DataFrame, amounts: Sequence[str], learner: Estimator, model_dir: str) -> PipelineModel | None:
+def _fit_and_store(
+    labelled: DataFrame, amounts: Sequence[str], learner: Estimator, model_dir: str
+) -> PipelineModel | None:
     """Fit encoding and learner on the training orders, and return them as read back; None without such orders."""
     training = labelled.where(F.col("split") == TRAIN)
     size = training.count()

@@ -99,20 +99,21 @@ def _chance(group: int | str, left_out: str = "0") -> str:
 
 def _product_counts(grouped_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Each product's `buyers` in each group and its `popularity`, beside all `group_purchases`."""
-    totals = members.select(
-        F.struct(F.sum("purchases").alias("all"), _per_group("sum(if(taste = {group}, purchases, 0))").alias("by_group"))
-    ).scalar()
+    by_group = _per_group("sum(if(taste = {group}, purchases, 0))")
+    totals = members.select(F.struct(F.sum("purchases").alias("all"), by_group.alias("by_group"))).scalar()
     counted = grouped_pairs.groupBy("product_id").agg(
         _per_group("count_if(taste = {group})").alias("buyers"), F.count("*").alias("all_buyers")
     )
-    return counted.withColumns({"popularity": F.col("all_buyers") / totals["all"], "group_purchases": totals["by_group"]})
+    popularity = F.col("all_buyers") / totals["all"]
+    return counted.withColumns({"popularity": popularity, "group_purchases": totals["by_group"]})
 
 
 def _regrouped(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Move each customer to its likeliest group. Its own purchase is left out, or it would never leave its group."""
     grouped_pairs = lookup(pairs, members.select("customer_id", "taste"), "customer_id")
     log_likelihood = f"sum(ln({_chance('{group}', left_out='int(taste = {group})')}))"
-    fits = lookup(grouped_pairs, _product_counts(grouped_pairs, members), "product_id").groupBy("customer_id", "taste").agg(
+    counted_pairs = lookup(grouped_pairs, _product_counts(grouped_pairs, members), "product_id")
+    fits = counted_pairs.groupBy("customer_id", "taste").agg(
         _per_group(log_likelihood).alias("fit"), F.count("*").alias("purchases")
     )
     best = F.array_max("fit")

@@ -23,7 +23,7 @@ BRIDGE = Table(
     "bridge_orders",
     {ORDER_LINK.hash_key: "string", "snapshot_date": "date", **{f"{each.name}_ldts": TIMESTAMP for each in _LINKED}},
     (ORDER_LINK.hash_key, "snapshot_date"),
-    Partitioning("snapshot_date", "date", "snapshot_date", follows_key=True),
+    Partitioning("snapshot_date", "date", "snapshot_date", follows_key=True, rebalanced=False),
 )
 
 

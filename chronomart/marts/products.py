@@ -55,7 +55,9 @@ def price_changes_while_pending(vault: Vault) -> DataFrame:
     waits = pending.select(F.explode("product_keys").alias("product_key"), "load_date", "load_end_date", "quantity")
     change_key = ["product_key", "changed_at"]
     met = lookup(waits, changes.select(change_key), "product_key", condition=in_force_at(F.col("changed_at")))
-    waiting = met.groupBy(change_key).agg(F.count("*").alias("pending_orders"), F.sum("quantity").alias("pending_units"))
+    waiting = met.groupBy(change_key).agg(
+        F.count("*").alias("pending_orders"), F.sum("quantity").alias("pending_units")
+    )
 
     effect = F.col("pending_units") * (F.col("new_price") - F.col("old_price"))
     counted = changes.join(waiting, change_key, "left").fillna(0, ["pending_orders", "pending_units"])

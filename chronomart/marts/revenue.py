@@ -21,7 +21,8 @@ def revenue_cube(orders: DataFrame, customers: DataFrame, products: DataFrame) -
     `rolled_up` has the bits 4, 2 and 1 set where month, country and category are summed over.
     """
     categorised = lookup(orders, products.select("product_key", "category"), "product_key", "left")
-    per_buyer = categorised.groupBy("customer_key", month_start(F.col("order_date")).alias("order_month"), "category").agg(
+    month = month_start(F.col("order_date")).alias("order_month")
+    per_buyer = categorised.groupBy("customer_key", month, "category").agg(
         F.count("*").alias("order_count"), F.sum("quantity").alias("units"), F.sum("total_amount").alias("revenue")
     )
     located = lookup(per_buyer, customers.select("customer_key", "country"), "customer_key", "left")

@@ -9,7 +9,8 @@ WITH reached AS (
     FROM sat_order_details v JOIN load_hubs h ON entity = 'order' AND hub_hk = hub_order_hk
     GROUP BY ALL
 ), timed AS (
-    SELECT *, epoch_us(shipped_at) - epoch_us(placed_at) AS waiting, epoch_us(delivered_at) - epoch_us(shipped_at) AS moving
+    SELECT *, epoch_us(shipped_at) - epoch_us(placed_at) AS waiting,
+           epoch_us(delivered_at) - epoch_us(shipped_at) AS moving
     FROM reached
 )
 SELECT order_id, placed_at, shipped_at, delivered_at, cancelled_at,

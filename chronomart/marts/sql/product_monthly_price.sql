@@ -5,7 +5,8 @@ WITH periods AS (
            unnest(range(date_trunc('month', load_date), ends_at, INTERVAL 1 MONTH)) AS month_start
     FROM sat_product_details WHERE load_date < '2024-04-08'
 ), weighted AS (
-    SELECT *, epoch_us(least(ends_at, month_start + INTERVAL 1 MONTH)) - epoch_us(greatest(load_date, month_start)) AS micros
+    SELECT *, epoch_us(least(ends_at, month_start + INTERVAL 1 MONTH))
+            - epoch_us(greatest(load_date, month_start)) AS micros
     FROM periods
 )
 SELECT hub_product_hk AS product_key, currency, month_start::DATE AS month_start,

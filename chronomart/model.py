@@ -103,7 +103,7 @@ class Entity:
 
     @cached_property
     def details_table(self) -> Table:
-        attributes = {name: self.source.columns[name] for name in self.attributes}
+        attributes = self.source.types_of(*self.attributes)
         columns = {self.hash_key: "string", **_PERIOD, "hash_diff": "string", **attributes, "inserted_at": TIMESTAMP}
         return Table(f"sat_{self.name}_details", columns, (self.hash_key, "load_date"), BY_END_MONTH)
 

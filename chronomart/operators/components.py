@@ -51,4 +51,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node with a parent has just that one edge, so that all parents are roots."""
     ends = stack([edges.select("node", F.lit(True).alias("is_child")), edges.select(F.col("parent").alias("node"))])
-    return ends.groupBy("node").agg((F.some("is_child") & (F.count("*") > 1)).alias("is_open")).where("is_open").isEmpty()
+    degrees = ends.groupBy("node").agg(F.some("is_child").alias("has_parent"), F.count("*").alias("edges"))
+    return degrees.where("has_parent AND edges > 1").isEmpty()

@@ -1,19 +1,17 @@
 """Deletion satellites: the periods in which a known key was missing from its table's extracts."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.hashing import hub_hash_key
 from chronomart.model import DELETE_DETECTOR_SUFFIX, Entity
 from chronomart.operators.extracts import key_identity, next_extract
-from chronomart.operators.frames import stack
 from chronomart.sources.schemas import EXTRACTED_AT
 
 
 def deletion_periods(entity: Entity, rows: DataFrame, schedule: Column) -> DataFrame:
     """The deletion satellite of the extracts in `rows`, which were taken at the times in `schedule`."""
-    absences = _absences(_sightings(entity, rows, schedule))
-    return _as_satellite_rows(entity, absences.withColumn("identity", hub_hash_key(F.col("identity"))))
+    return _absences(entity, _presence(entity, rows), schedule, first_expected_at=F.lit(None))
 
 
 def deletion_changes(
@@ -24,34 +22,32 @@ def deletion_changes(
     A known key is expected in the first of these extracts, or since its open period began.
     """
     key = entity.hash_key
-    carried_over = known_keys.select(key).join(open_periods, key, "left").select(
-        F.col(key).alias("identity"), F.coalesce("load_date", schedule[0]).alias("expected_at")
-    )
-    sightings = _sightings(entity, rows, schedule).withColumn("identity", hub_hash_key(F.col("identity")))
-    absences = _absences(stack([sightings, carried_over]))
-    is_news = (F.col("expected_at") >= schedule[0]) | F.col("seen_again_at").isNotNull()
-    return _as_satellite_rows(entity, absences.where(is_news))
-
+    known = known_keys.join(open_periods, key, "left").select(key, F.coalesce("load_date", schedule[0]).alias("due_at"))
+    presence = _presence(entity, rows).join(known, key, "full").withColumn("seen_at", F.coalesce("seen_at", F.array()))
+    periods = _absences(entity, presence, schedule, first_expected_at=F.col("due_at"))
+    return periods.where((F.col("load_date") >= schedule[0]) | F.col("load_end_date").isNotNull())
 
-def _sightings(entity: Entity, rows: DataFrame, schedule: Column) -> DataFrame:
-    """Each key in each extract that holds it, with the extract in which it should be seen next."""
-    seen = rows.select(key_identity(rows, entity.hub.key_column).alias("identity"), EXTRACTED_AT).distinct()
-    return seen.withColumn("expected_at", next_extract(schedule, F.col(EXTRACTED_AT)))
 
+def _presence(entity: Entity, rows: DataFrame) -> DataFrame:
+    """Each hash key with `seen_at`, the sorted times of the extracts that hold it."""
+    grouped = rows.groupBy(key_identity(rows, entity.hub.key_column).alias("identity"))
+    seen = grouped.agg(F.sort_array(F.collect_set(EXTRACTED_AT)).alias("seen_at"))
+    return seen.select(hub_hash_key(F.col("identity")).alias(entity.hash_key), "seen_at")
 
-def _absences(sightings: DataFrame) -> DataFrame:
-    """The sightings after which the key was not seen when expected."""
-    in_time_order = Window.partitionBy("identity").orderBy(F.asc_nulls_first(EXTRACTED_AT))
-    followed = sightings.withColumn("seen_again_at", F.lead(EXTRACTED_AT).over(in_time_order))
-    return followed.where(~F.col("seen_again_at").eqNullSafe(F.col("expected_at")))
 
+def _absences(entity: Entity, presence: DataFrame, schedule: Column, first_expected_at: Column) -> DataFrame:
+    """A period for each time that a key was next seen later than expected, or never.
 
-def _as_satellite_rows(entity: Entity, absences: DataFrame) -> DataFrame:
-    return absences.select(
-        F.col("identity").alias(entity.hash_key),
-        F.col("expected_at").alias("load_date"),
-        F.col("seen_again_at").alias("load_end_date"),
+    After each sighting it is expected in the following extract.
+    """
+    steps = presence.select("*", F.posexplode(F.array_prepend("seen_at", None)).alias("step", "last_seen_at"))
+    expected_at = F.when(F.col("step") == 0, first_expected_at).otherwise(next_extract(schedule, F.col("last_seen_at")))
+    waits = steps.select(
+        entity.hash_key, expected_at.alias("load_date"), F.get("seen_at", "step").alias("load_end_date")
+    )
+    return waits.where(F.col("load_date").isNotNull() & ~F.col("load_end_date").eqNullSafe(F.col("load_date"))).select(
+        "*",
         F.lit(entity.hub.record_source + DELETE_DETECTOR_SUFFIX).alias("record_source"),
         F.lit(True).alias("is_deleted"),
-        F.col("expected_at").alias("inserted_at"),
+        F.col("load_date").alias("inserted_at"),
     )

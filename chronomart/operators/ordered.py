@@ -20,9 +20,9 @@ SLICE = "slice"
 def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """`rows` with a `slice` number that never falls along `order`.
 
-    The borders come from a sample, so the result is written out: all its readers must see the same ones.
+    The borders come from a sample, so materialise the result: all its readers must see the same ones.
     """
-    return materialise(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()), "slices")
+    return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
 def with_running_totals(
@@ -32,7 +32,7 @@ def with_running_totals(
 
     `order` must not have ties. Totals start anew in each of the `groups`, of which there must be few.
     """
-    sliced = in_slices(rows, [*groups, *order])
+    sliced = materialise(in_slices(rows, [*groups, *order]), "slices")
     part = [*groups, SLICE]
     summary = sliced.groupBy(part).agg(*[F.sum(value).alias(f"{name}_before") for name, value in totals.items()])
     carried: dict[tuple, dict] = defaultdict(lambda: {f"{name}_before": 0 for name in totals})

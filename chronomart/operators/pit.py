@@ -6,6 +6,7 @@ spans are expanded after the last shuffle.
 """
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,39 +15,39 @@ from chronomart.functions.times import dates_from_to
 from chronomart.operators.frames import stack
 
 
+class Grid(NamedTuple):
+    """The days that a point-in-time table covers, and optionally the number of tasks that share its keys."""
+
+    first_date: Column
+    last_date: Column
+    tasks: int | None = None
+
+
 def calendar_of(*satellites: DataFrame) -> DataFrame:
     """One row: the `first_date` and `last_date` on which a row of `satellites` starts; nulls if none does."""
     days = stack(satellite.select(F.col("load_date").cast("date").alias("day")) for satellite in satellites)
     return days.agg(F.min("day").alias("first_date"), F.max("day").alias("last_date"))
 
 
-def pointer_spans(
-    keys: DataFrame,
-    key: str,
-    satellites: Mapping[str, DataFrame],
-    first_date: Column,
-    last_date: Column,
-    tasks: int | None = None,
-) -> DataFrame:
+def pointer_spans(keys: DataFrame, key: str, satellites: Mapping[str, DataFrame], grid: Grid) -> DataFrame:
     """Cut each key's calendar into spans, `first_date` to `last_date`, in which no pointer changes.
 
     `satellites` names the pointer columns. Each holds the greatest `load_date` in its satellite
-    that falls on or before the days of the span, and is null while there is none. `tasks` fixes
-    the number of partitions of the result.
+    that falls on or before the days of the span, and is null while there is none.
     """
     starts = [
         satellite.select(key, F.col("load_date").cast("date").alias("first_date"), F.col("load_date").alias(pointer))
         for pointer, satellite in satellites.items()
     ]
-    events = stack([keys.select(key, first_date.alias("first_date")), *starts])
-    by_key = events.repartition(tasks, key) if tasks else events.repartition(key)
+    events = stack([keys.select(key, grid.first_date.alias("first_date")), *starts])
+    by_key = events.repartition(grid.tasks, key) if grid.tasks else events.repartition(key)
     change_days = by_key.groupBy(key, "first_date").agg(*[F.max(pointer).alias(pointer) for pointer in satellites])
     by_day = Window.partitionBy(key).orderBy("first_date")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return change_days.select(
         key,
         "first_date",
-        F.coalesce(F.date_sub(F.lead("first_date").over(by_day), 1), last_date).alias("last_date"),
+        F.coalesce(F.date_sub(F.lead("first_date").over(by_day), 1), grid.last_date).alias("last_date"),
         *[F.max(pointer).over(so_far).alias(pointer) for pointer in satellites],
     )
 

@@ -30,12 +30,8 @@ def equals_current_version(versions: Column, candidate: Column) -> Column:
 
 def accepted_versions(entity: Entity, is_unchanged: ChangeTest = equals_any_version) -> Column:
     """An aggregate over one key's hashed rows: the array of its versions, structs led by `load_date`."""
-    version = F.struct(
-        F.col("updated_at").alias("load_date"),
-        "hash_diff",
-        *entity.attributes,
-        F.col(EXTRACTED_AT).alias("inserted_at"),
-    )
+    carried = ("hash_diff", *entity.attributes)
+    version = F.struct(F.col("updated_at").alias("load_date"), *carried, F.col(EXTRACTED_AT).alias("inserted_at"))
     candidates = F.sort_array(F.collect_list(F.struct(EXTRACTED_AT, version.alias("version"))))["version"]
 
     def offer(versions: Column, candidate: Column) -> Column:
@@ -44,7 +40,7 @@ def accepted_versions(entity: Entity, is_unchanged: ChangeTest = equals_any_vers
         return F.when(refused, versions).otherwise(F.array_append(versions, candidate))
 
     types = entity.details_table.columns
-    fields = ", ".join(f"{name}: {types[name]}" for name in ("load_date", "hash_diff", *entity.attributes, "inserted_at"))
+    fields = ", ".join(f"{name}: {types[name]}" for name in ("load_date", *carried, "inserted_at"))
     return F.aggregate(candidates, F.array().cast(f"array<struct<{fields}>>"), offer)
 
 

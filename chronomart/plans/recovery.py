@@ -45,7 +45,7 @@ def _stop(load: VaultLoad) -> None:
 
 def _table_sizes(spark: SparkSession, snapshots: dict[str, Snapshot]) -> DataFrame:
     """One row per vault table, with its row count in each snapshot."""
-    names = from_records(spark, [{"table_name": table.name} for table in VAULT_TABLES], "table_name string, event string")
+    names = from_records(spark, [{"table_name": table.name} for table in VAULT_TABLES], "table_name string")
     rows = [
         snapshot.read(table).selectExpr(f"'{table.name}' AS table_name", f"'{event}' AS event")
         for event, snapshot in snapshots.items()

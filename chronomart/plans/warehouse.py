@@ -12,6 +12,7 @@ from chronomart.sources.landing import LandedExtracts, land_extracts
 from chronomart.sources.reader import Extracts
 from chronomart.storage.scratch import scratch_folder
 from chronomart.storage.store import Snapshot, TableStore
+from chronomart.vault.erasure import erase_customers, erase_landed_rows
 from chronomart.vault.loader import ALL_STEPS, Step, load_extracts
 from chronomart.vault.strict import load_strictly
 from chronomart.vault.views import StoredVault
@@ -50,6 +51,20 @@ class Warehouse:
         """Publish the star schema over the vault as it is stored."""
         return publish_gold(self.vault(), self.gold_store, now)
 
+    def erase(self, deleted_before: datetime, now: datetime) -> list[str]:
+        """Erase from all three layers the customers who have stayed deleted since before `deleted_before`.
+
+        Returns the superseded folders of earlier runs, which the owner of the storage must still destroy.
+        """
+        remaining = erase_customers(self.vault_store, deleted_before)
+        remaining += erase_landed_rows(self.source_store, self.vault())
+        self.refresh_gold(now)
+        return remaining + self.gold_store.purge()
+
+    def superseded_folders(self) -> list[str]:
+        """The paths of the folders that no layer uses any more."""
+        return [store.root.path_of(folder) for store in self._layers() for folder in store.superseded_folders()]
+
     def vault(self) -> StoredVault:
         return StoredVault(self.vault_store.snapshot())
 

@@ -86,7 +86,8 @@ def unrecorded_changes(entity: Entity, rows: DataFrame, versions: DataFrame) ->
 def late_versions(entity: Entity, versions: DataFrame) -> DataFrame:
     """The versions stamped before one that was already stored, and the stored version that each cut short."""
     start = F.col("load_date")
-    earlier_loads = Window.partitionBy(entity.hash_key).orderBy("inserted_at").rowsBetween(Window.unboundedPreceding, -1)
+    by_load = Window.partitionBy(entity.hash_key).orderBy("inserted_at")
+    earlier_loads = by_load.rowsBetween(Window.unboundedPreceding, -1)
     placed = versions.withColumn("stored", F.collect_list(start).over(earlier_loads))
     newest = F.array_max("stored")
     return placed.where(start < newest).select(

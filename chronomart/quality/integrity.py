@@ -1,14 +1,21 @@
-"""The constraints of the stored vault, checked after the fact because Parquet enforces none."""
+"""The constraints of the stored vault, checked after the fact because Parquet enforces none.
 
-from pyspark.sql import DataFrame
+The daily tables are far too large to shuffle for a check. So one aggregation over each table
+singles out the suspect hash keys, and only the rows of those are examined one by one.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.model import ENTITIES, VAULT_TABLES, Entity
 from chronomart.operators.frames import from_records, stack
 from chronomart.operators.joins import lookup
 from chronomart.operators.pit import latest_snapshots
-from chronomart.storage.scratch import materialise
-from chronomart.storage.store import Snapshot, Table, TableStore
+from chronomart.running import for_each
+from chronomart.storage.scratch import temporarily
+from chronomart.storage.store import Snapshot, Table, TableStore, Transaction
 from chronomart.vault.quarantine import row_as_json
 from chronomart.vault.views import StoredVault
 
@@ -17,38 +24,33 @@ REPEATED_BUSINESS_KEY = "repeated_business_key"
 NULL_VALUE = "null_value"
 ORPHAN = "orphan"
 
-VIOLATIONS = Table(
-    "integrity_violations",
-    {
-        "table_name": "string",
-        "rule": "string",
-        "hash_key": "string",
-        "key_time": "timestamp_ntz",
-        "business_key": "string",
-        "stored_row": "string",
-    },
-)
+# `subject` is the repeated value for the two uniqueness rules, and the row's key for the others.
+VIOLATIONS = Table("integrity_violations", dict.fromkeys(["table_name", "rule", "subject", "stored_row"], "string"))
 
 _HUBS = [entity.hub for entity in ENTITIES]
-_REQUIRED = {"load_date", "snapshot_date", "record_source", "hash_diff", "is_deleted"}
+_REQUIRED = {"load_date", "snapshot_date", "record_source", "hash_diff", "is_deleted"}.union(
+    *((hub.hash_key, hub.business_key) for hub in _HUBS)
+)
 _DAYS_PER_BITMAP = 64
 
 
 def check_integrity(vault: Snapshot, findings: TableStore) -> DataFrame:
     """Store the rows of `vault` that break a rule in `findings`, and return the counts for each table."""
-    rows = stack(_in_common_form(vault, table) for table in VAULT_TABLES)
-    transaction = findings.begin()
-    transaction.replace(VIOLATIONS, _violations(rows))
+    transaction = findings.begin(from_empty=True)
+    sizes = for_each(vault.spark, VAULT_TABLES, lambda table: _check_table(vault, table, transaction))
     violations = transaction.commit().read(VIOLATIONS)
 
-    names = [{"table_name": table.name} for table in VAULT_TABLES]
-    sizes = rows.groupBy("table_name").agg(F.count("*").alias("size"))
+    records = [{"table_name": table.name, "size": size} for table, size in sizes.items()]
+    measured = from_records(vault.spark, records, "table_name string, size bigint")
     rule, is_hub = F.col("rule"), F.col("table_name").isin([hub.table.name for hub in _HUBS])
-    repeated_business_keys = F.count_distinct(F.when(rule == REPEATED_BUSINESS_KEY, F.col("business_key")))
-    return stack([from_records(vault.spark, names, "table_name string"), sizes, violations]).groupBy("table_name").agg(
-        F.coalesce(F.sum("size"), F.lit(0)).alias("row_count"),
-        F.count_distinct(F.when(rule == REPEATED_KEY, F.struct("hash_key", "key_time"))).alias("repeated_keys"),
-        F.when(is_hub, repeated_business_keys).alias("repeated_business_keys"),
+
+    def repeated_values(name: str) -> Column:
+        return F.count_distinct(F.when(rule == name, F.col("subject")))
+
+    return stack([measured, violations]).groupBy("table_name").agg(
+        F.max("size").alias("row_count"),
+        repeated_values(REPEATED_KEY).alias("repeated_keys"),
+        F.when(is_hub, repeated_values(REPEATED_BUSINESS_KEY)).alias("repeated_business_keys"),
         F.count_if(rule == NULL_VALUE).alias("null_rows"),
         F.count_if(rule == ORPHAN).alias("orphan_rows"),
     )
@@ -59,86 +61,79 @@ def pit_agreement(vault: StoredVault, entity: Entity) -> DataFrame:
 
     `is_stale` is true if the row is absent, or points at another version or deletion than the open ones.
     """
-    key, deletion = entity.hash_key, entity.deletions_pointer
-    periods = vault.deletions(entity).select(
-        key, F.col("load_date").alias(deletion), F.col("load_end_date").alias("restored_at")
-    )
-    latest = latest_snapshots(vault.pit(entity), key, entity.details_pointer).join(periods, [key, deletion], "left")
-    deleted_by_pit = F.when(F.col("restored_at").isNull(), F.col(deletion))
-    agrees = F.col(entity.details_pointer).eqNullSafe(F.col("load_date")) & deleted_by_pit.eqNullSafe(F.col("deleted_at"))
-    return vault.current(entity).join(latest, key, "left").select(
+    key, version, deletion = entity.hash_key, entity.details_pointer, entity.deletions_pointer
+    periods = vault.deletions(entity).selectExpr(key, f"load_date AS {deletion}", "load_end_date AS restored_at")
+    latest = latest_snapshots(vault.pit(entity), key, version).join(periods, [key, deletion], "left")
+    open_deletion = F.when(F.col("restored_at").isNull(), F.col(deletion))
+    agrees = F.col(version).eqNullSafe(F.col("load_date")) & open_deletion.eqNullSafe(F.col("deleted_at"))
+    compared = vault.current(entity).join(latest, key, "left")
+    return compared.select(
         key,
         "snapshot_date",
-        F.col(entity.details_pointer).alias("details_ldts"),
+        F.col(version).alias("details_ldts"),
         F.col(deletion).alias("deleted_ldts"),
-        deleted_by_pit.isNotNull().alias("is_deleted"),
+        open_deletion.isNotNull().alias("is_deleted"),
         (~agrees).alias("is_stale"),
     )
 
 
-def _in_common_form(vault: Snapshot, table: Table) -> DataFrame:
-    """A table's rows in one form for all tables, so that each rule is a single pass over the vault."""
-    hub_keys = {hub.table.name: hub.hash_key for hub in _HUBS if hub.hash_key in table.columns}
-    business_keys = [hub.business_key for hub in _HUBS if hub.business_key in table.columns]
-    required = {*table.key, *hub_keys.values(), *business_keys, *_REQUIRED.intersection(table.columns)}
-    parents = [f"struct('{hub}' AS hub, {key} AS hub_key)" for hub, key in hub_keys.items() if hub != table.name]
-    hash_key, key_time = (*table.key, "NULL")[:2]
-    described = vault.read(table).withColumn("stored_row", row_as_json(list(table.columns)))
-    return described.selectExpr(
-        f"'{table.name}' AS table_name",
-        f"{hash_key} AS hash_key",
-        f"CAST({key_time} AS timestamp_ntz) AS key_time",
-        f"coalesce(unix_date(CAST({key_time} AS date)), 0) AS key_day",
-        f"CAST({business_keys[0] if business_keys else 'NULL'} AS string) AS business_key",
-        " OR ".join(f"{name} IS NULL" for name in sorted(required)) + " AS has_null",
-        f"CAST(array({', '.join(parents)}) AS array<struct<hub: string, hub_key: string>>) AS parents",
-        "stored_row",
-    )
+def _check_table(vault: Snapshot, table: Table, findings: Transaction) -> int:
+    """Append the table's offending rows to `findings`, once for each rule they break; return its row count."""
+    rows = vault.read(table)
+    offending = {
+        REPEATED_BUSINESS_KEY: (_repeated(rows, [hub.business_key]), [hub.business_key])
+        for hub in _HUBS
+        if hub.table is table
+    }
+    with temporarily(_suspect_keys(vault, table), "suspects") as keys:
+        if not keys.isEmpty():
+            suspects = lookup(rows, keys, table.key[0], "left_semi")
+            offending[REPEATED_KEY] = _repeated(suspects, table.key), table.key
+            offending[NULL_VALUE] = suspects.where(_lacks_value(table)), table.key
+            offending[ORPHAN] = _flag_orphans(vault, table, suspects).where("is_orphan"), table.key
+        described = [
+            found.select(F.lit(table.name), F.lit(rule), row_as_json(subject), row_as_json(rows.columns))
+            for rule, (found, subject) in offending.items()
+        ]
+        if described:
+            findings.append(VIOLATIONS, stack(found.toDF(*VIOLATIONS.columns) for found in described))
+    return rows.count()
 
 
-def _violations(rows: DataFrame) -> DataFrame:
-    """The offending rows with their `rule`, once for each rule they break.
+def _suspect_keys(vault: Snapshot, table: Table) -> DataFrame:
+    """The hash keys that have a repeated key, a missing value or a missing hub.
 
-    Aggregates first single out the few suspect hash keys, and only their rows are fetched, so the
-    daily rows of a sound vault are never shuffled.
+    A key's daily rows are combined into bitmaps of their days; more rows than bits mean a repeat.
     """
-    by_hash_key, by_key = ["table_name", "hash_key"], ["table_name", "hash_key", "key_time"]
-    hubs = rows.where(F.col("table_name").isin([hub.table.name for hub in _HUBS]))
-    suspect_keys = stack(
-        [
-            _keys_with_a_day_twice(rows).withColumn("rule", F.lit(REPEATED_KEY)),
-            _orphaned_keys(rows, hubs).withColumn("rule", F.lit(ORPHAN)),
-        ]
-    )
-    suspects = lookup(rows, materialise(suspect_keys, "suspects"), by_hash_key)
-    orphans = suspects.where((F.col("rule") == ORPHAN) & (F.col("parents") == F.col("dangling_parents")))
-    named_hub_rows = hubs.where(F.col("business_key").isNotNull())
-    return stack(
-        [
-            _repeated(suspects.where(F.col("rule") == REPEATED_KEY), by_key),
-            _repeated(named_hub_rows, ["table_name", "business_key"]).withColumn("rule", F.lit(REPEATED_BUSINESS_KEY)),
-            rows.where("has_null").withColumn("rule", F.lit(NULL_VALUE)),
-            orphans,
-        ]
+    hash_key, *slot = table.key
+    distinct_keys = "1"
+    if slot == ["snapshot_date"]:
+        slot = [F.expr(f"floor(unix_date(snapshot_date) / {_DAYS_PER_BITMAP})")]
+        distinct_keys = f"bit_count(bit_or(shiftleft(1L, pmod(unix_date(snapshot_date), {_DAYS_PER_BITMAP}))))"
+    other_keys = [hub.hash_key for hub in _HUBS if hub.hash_key in table.columns and hub.hash_key != hash_key]
+    groups = vault.read(table).groupBy(hash_key, *slot)
+    summary = groups.agg(
+        F.expr(f"count(*) > {distinct_keys} OR some({_lacks_value(table)})").alias("is_faulty"),
+        *[F.max(key).alias(key) for key in other_keys],
     )
+    return _flag_orphans(vault, table, summary).where("is_faulty OR is_orphan").select(hash_key)
 
 
-def _keys_with_a_day_twice(rows: DataFrame) -> DataFrame:
-    """The hash keys with more rows than days, the days being counted in bitmaps. Only these can repeat a key."""
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("key_day", F.lit(_DAYS_PER_BITMAP)))
-    blocks = rows.groupBy("table_name", "hash_key", F.floor(F.col("key_day") / _DAYS_PER_BITMAP)).agg(
-        (F.count("*") > F.bit_count(F.bit_or(day_bit))).alias("is_crowded")
-    )
-    return blocks.where("is_crowded").select("table_name", "hash_key").distinct()
+def _lacks_value(table: Table) -> str:
+    return " OR ".join(f"{name} IS NULL" for name in table.columns if name in _REQUIRED or name in table.key)
 
 
-def _orphaned_keys(rows: DataFrame, hubs: DataFrame) -> DataFrame:
-    """The hash keys whose rows name a key that its hub lacks, with all that those rows name."""
-    named = rows.select("table_name", "hash_key", F.col("parents").alias("dangling_parents")).distinct()
-    known = hubs.select(F.col("table_name").alias("hub"), F.col("hash_key").alias("hub_key"))
-    parents = named.select("*", F.inline("dangling_parents")).where(F.col("hub_key").isNotNull())
-    return lookup(parents, known, ["hub", "hub_key"], "left_anti").select(named.columns).distinct()
+def _flag_orphans(vault: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
+    """`rows` with `is_orphan`: whether they name a key that its hub lacks."""
+    flagged = rows.withColumn("is_orphan", F.lit(False))
+    for hub in _HUBS:
+        if hub.hash_key in table.columns and hub.table is not table:
+            known = vault.read(hub.table).select(hub.hash_key).distinct().withColumn("is_known", F.lit(True))
+            is_orphan = F.expr(f"is_orphan OR ({hub.hash_key} IS NOT NULL AND is_known IS NULL)")
+            flagged = lookup(flagged, known, hub.hash_key, "left").withColumn("is_orphan", is_orphan).drop("is_known")
+    return flagged
 
 
-def _repeated(rows: DataFrame, key: list[str]) -> DataFrame:
-    return lookup(rows, rows.groupBy(key).count().where(F.col("count") > 1), key, "left_semi")
+def _repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows whose values in `columns` another row has too."""
+    return lookup(rows, rows.groupBy(*columns).count().where(F.col("count") > 1), columns, "left_semi")

@@ -49,7 +49,7 @@ def heavy_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     sketched = rows.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS))).agg(
         *[F.expr(f"approx_top_k({name}, {TRACKED_VALUES}, {TRACKED_VALUES})").alias(name) for name in columns]
     )
-    frequent = sketched.unpivot([], list(columns), "column_name", "frequent").select("column_name", F.inline("frequent"))
+    frequent = sketched.unpivot([], list(columns), "column_name", "items").select("column_name", F.inline("items"))
     estimates = frequent.groupBy("column_name", F.col("item").alias("key_value")).agg(
         F.sum("count").alias("estimated_rows")
     )

@@ -12,13 +12,13 @@ from chronomart.quality import audit, integrity, profiles, reconcile, source_che
 from chronomart.sources.reader import Extracts, read_source
 from chronomart.sources.schemas import ORDER_CHANGES
 from chronomart.storage.store import open_store
-from chronomart.vault.loader import PIT_STEPS, load_extracts
+from chronomart.vault.loader import PIT_STEPS, load_folder
 from chronomart.vault.views import ReplayedVault
 
 
 def check_business_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The source keys that occur more than once in an extract."""
-    return _for_each_source(spark, source_dir, source_checks.repeated_keys).drop("entity")
+    return _per_source(spark, source_dir, source_checks.repeated_keys).drop("entity")
 
 
 def check_hub_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def check_order_references(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_declared_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
     """The source text values that are too long for the vault's declared column lengths."""
-    return _for_each_source(spark, source_dir, source_checks.overlong_values)
+    return _per_source(spark, source_dir, source_checks.overlong_values)
 
 
 def check_mass_deletions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,19 +60,19 @@ def check_vault_integrity(
     spark: SparkSession, source_dir: str, vault_dir: str | None = None, findings_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored vault up to date, then count each table's repeated keys, missing values and orphans."""
-    vault = load_extracts(open_store(spark, vault_dir, "vault"), Extracts.read(spark, source_dir))
+    vault = load_folder(spark, source_dir, vault_dir)
     return integrity.check_integrity(vault.snapshot, open_store(spark, findings_dir, "findings"))
 
 
 def check_latest_snapshots(spark: SparkSession, source_dir: str, vault_dir: str | None = None) -> DataFrame:
     """Bring the stored vault up to date, then test each key's newest point-in-time row against its open rows."""
-    vault = load_extracts(open_store(spark, vault_dir, "vault"), Extracts.read(spark, source_dir), PIT_STEPS)
+    vault = load_folder(spark, source_dir, vault_dir, PIT_STEPS)
     return per_entity(ENTITIES, lambda entity: integrity.pit_agreement(vault, entity))
 
 
 def diff_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rows inserted, deleted, updated or merely re-stamped since the preceding extract."""
-    return _for_each_source(spark, source_dir, audit.extract_differences)
+    return _per_source(spark, source_dir, audit.extract_differences)
 
 
 def customer_attribute_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def reconcile_feed_with_extracts(spark: SparkSession, source_dir: str) -> DataFr
 
 def approx_extract_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """A profile of every source column per extract, to spot drift and to size the vault."""
-    return _for_each_source(spark, source_dir, profiles.column_profiles)
+    return _per_source(spark, source_dir, profiles.column_profiles)
 
 
 def approx_heavy_order_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,6 +118,6 @@ def approx_heavy_order_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.heavy_values(read_source(spark, source_dir, ORDER.source), ["customer_id", "product_id"])
 
 
-def _for_each_source(spark: SparkSession, source_dir: str, check: Callable[[Entity, DataFrame], DataFrame]) -> DataFrame:
+def _per_source(spark: SparkSession, source_dir: str, check: Callable[[Entity, DataFrame], DataFrame]) -> DataFrame:
     extracts = Extracts.read(spark, source_dir)
     return per_entity(ENTITIES, lambda entity: check(entity, extracts[entity]))

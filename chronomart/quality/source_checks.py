@@ -85,9 +85,7 @@ def overlong_values(entity: Entity, rows: DataFrame) -> DataFrame:
         if field.max_length
     }
     lengths = [
-        F.struct(
-            F.lit(name).alias("column_name"), F.lit(limit).alias("declared_length"), F.length(name).alias("actual_length")
-        )
+        F.expr(f"struct('{name}' AS column_name, {limit} AS declared_length, length({name}) AS actual_length)")
         for name, limit in limits.items()
     ]
     suspects = rows.where(" OR ".join(f"length({name}) > {limit}" for name, limit in limits.items()))

@@ -8,11 +8,13 @@ WITH texts AS (
     UNION
     SELECT 'product', product_id, extracted_at, updated_at,
            ['product_code', 'product_name', 'category', 'unit_price', 'currency', 'is_active', 'created_at'],
-           [product_code, product_name, category, unit_price::VARCHAR, currency, is_active::VARCHAR, created_at::VARCHAR]
+           [product_code, product_name, category, unit_price::VARCHAR, currency, is_active::VARCHAR,
+            created_at::VARCHAR]
     FROM src_products
     UNION
     SELECT 'order', order_id, extracted_at, updated_at,
-           ['customer_id', 'product_id', 'quantity', 'unit_price', 'total_amount', 'order_date', 'status', 'created_at'],
+           ['customer_id', 'product_id', 'quantity', 'unit_price', 'total_amount',
+            'order_date', 'status', 'created_at'],
            [customer_id::VARCHAR, product_id::VARCHAR, quantity::VARCHAR, unit_price::VARCHAR, total_amount::VARCHAR,
             order_date::VARCHAR, status, created_at::VARCHAR]
     FROM src_orders

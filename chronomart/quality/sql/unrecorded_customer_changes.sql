@@ -10,4 +10,5 @@ SELECT b.customer_id, b.extracted_at, b.hash_diff,
 FROM hashed_customers b
 ASOF JOIN hashed_customers a ON a.customer_id = b.customer_id AND b.extracted_at > a.extracted_at
 ANTI JOIN versions added ON added.hub_hk = b.hub_hk AND added.inserted_at = b.extracted_at
-WHERE [a.full_name, a.email, a.phone, a.country, a.tier] IS DISTINCT FROM [b.full_name, b.email, b.phone, b.country, b.tier]
+WHERE [a.full_name, a.email, a.phone, a.country, a.tier]
+      IS DISTINCT FROM [b.full_name, b.email, b.phone, b.country, b.tier]

@@ -39,19 +39,22 @@ class LandedExtracts(Extracts):
     """The extracts in a landing zone. Their times come from folder names, and `only` skips other folders."""
 
     def __init__(self, landed: Snapshot, wanted: Collection[datetime] | None = None):
-        rows, times = {}, {}
-        for entity in ENTITIES:
-            table = landing_table(entity)
-            found = {label: datetime.fromisoformat(label) for label in landed.partitions(table)}
-            chosen = {label: time for label, time in found.items() if wanted is None or time in wanted}
-            rows[entity] = landed.read(table, chosen)
-            times[entity] = list(chosen.values())
-        super().__init__(rows, times)
         self._landed = landed
+        self._labels: dict[Entity, dict[datetime, str]] = {}
+        for entity in ENTITIES:
+            found = {datetime.fromisoformat(label): label for label in landed.partitions(landing_table(entity))}
+            self._labels[entity] = {time: label for time, label in found.items() if wanted is None or time in wanted}
+        super().__init__({}, {entity: list(labels) for entity, labels in self._labels.items()})
+
+    def __getitem__(self, entity: Entity) -> DataFrame:
+        return self._landed.read(landing_table(entity), self._labels[entity].values())
+
+    @property
+    def entities(self) -> list[Entity]:
+        return list(ENTITIES)
 
     def only(self, times: Iterable[datetime]) -> Extracts:
-        wanted = set(times).intersection(self.times())
-        return self if len(wanted) == len(self.times()) else LandedExtracts(self._landed, wanted)
+        return LandedExtracts(self._landed, set(times).intersection(self.times()))
 
 
 def landing_report(delivered: Extracts, stored: Extracts) -> DataFrame:

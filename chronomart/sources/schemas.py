@@ -46,6 +46,9 @@ class SourceTable:
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {type_}" for name, type_ in self.columns.items())
 
+    def types_of(self, *names: str) -> dict[str, str]:
+        return {name: self.columns[name] for name in names}
+
 
 ROW_STAMPS = (
     Field("created_at", TIMESTAMP, default="received_at"),

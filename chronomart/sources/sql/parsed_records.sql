@@ -45,8 +45,10 @@ WITH declared(entity, name, form, max_length, required, fallback) AS (
         WHEN 'boolean' THEN text IN ('true', 'false')
         WHEN 'int' THEN text ~ '^-?[0-9]+$' AND TRY_CAST(text AS INT) IS NOT NULL
         WHEN 'bigint' THEN text ~ '^-?[0-9]+$' AND TRY_CAST(text AS BIGINT) IS NOT NULL
-        WHEN 'price' THEN text ~ '^-?[0-9]+(\.[0-9]+)?$' AND coalesce(abs(TRY_CAST(text AS DECIMAL(38, 2))) < 1e8, false)
-        WHEN 'amount' THEN text ~ '^-?[0-9]+(\.[0-9]+)?$' AND coalesce(abs(TRY_CAST(text AS DECIMAL(38, 2))) < 1e10, false)
+        WHEN 'price' THEN text ~ '^-?[0-9]+(\.[0-9]+)?$'
+             AND coalesce(abs(TRY_CAST(text AS DECIMAL(38, 2))) < 1e8, false)
+        WHEN 'amount' THEN text ~ '^-?[0-9]+(\.[0-9]+)?$'
+             AND coalesce(abs(TRY_CAST(text AS DECIMAL(38, 2))) < 1e10, false)
         WHEN 'date' THEN text ~ '^\d{4}-\d\d-\d\d$' AND text >= '0001' AND TRY_CAST(text AS DATE) IS NOT NULL
         ELSE text ~ '^\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?$'
              AND text >= '0001' AND TRY_CAST(text AS TIMESTAMP) IS NOT NULL

@@ -1,10 +1,12 @@
 """Working space that outlives any executor: the folder named in `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chronomart.storage.folder import unique_name
+from chronomart.storage.folder import Folder, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -31,7 +33,19 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage, fixes the rows for all later readers and tells the planner their true size.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
+    return _written_to(scratch_folder(rows.sparkSession, purpose), rows)
+
+
+@contextmanager
+def temporarily(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Materialise `rows` for the length of a `with` block, and then remove the folder made for them."""
+    scratch, name = Folder(rows.sparkSession, scratch_root(rows.sparkSession)), unique_name(purpose)
+    try:
+        yield _written_to(scratch.path_of(name), rows)
+    finally:
+        scratch.remove(name)
+
+
+def _written_to(path: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -97,13 +98,16 @@ class Snapshot:
         wanted = set(map(str, partitions))
         return [folder for folder in folders if _partition_of(folder) in wanted]
 
+    def all_folders(self) -> set[str]:
+        return {folder for folders in self._folders.values() for folder in folders}
+
     def partitions(self, table: Table) -> set[str]:
         """The values of the table's partition column, as text."""
         return {_partition_of(folder) for folder in self.folders(table)}
 
     def beyond(self, other: Snapshot) -> Snapshot:
         """This snapshot without the folders it shares with `other`: all that can differ between them."""
-        shared = {folder for folders in other._folders.values() for folder in folders}
+        shared = other.all_folders()
         own = {name: [each for each in folders if each not in shared] for name, folders in dict(self._folders).items()}
         return Snapshot(self.store, self.number, own, self.properties)
 
@@ -113,7 +117,7 @@ class Snapshot:
             columns[table.partitioning.name] = table.partitioning.type
         if not folders:
             nulls = [f"CAST(NULL AS {type_}) AS `{name}`" for name, type_ in columns.items()]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            return self.spark.range(0).selectExpr(*nulls).where("false")
         root = self.store.root
         reader = self.spark.read.schema(Table(table.name, columns).ddl).option("basePath", root.path_of(table.name))
         return reader.parquet(*map(root.path_of, folders))
@@ -202,7 +206,9 @@ class Transaction(Snapshot):
             self.store.root.path_of(folder), partitionBy=partitioning.name if partitioning else None
         )
         counts = observation.get
-        return (self.store.leaf_folders(table, folder) if counts["rows"] else []), counts
+        if not counts["rows"]:
+            return [], counts
+        return (self.store.leaf_folders(folder) if partitioning else [folder]), counts
 
     def _swap(self, table: Table, old: list[str], new: list[str]) -> None:
         dropped = set(old)
@@ -226,8 +232,7 @@ class TableStore:
     def snapshot(self, number: int | None = None) -> Snapshot:
         """The tables as of a commit, by default the newest. Before the first commit all are empty."""
         if number is None:
-            commits = [name for name in self.root.children(COMMITS) if name.endswith(".json")]
-            number = int(commits[-1].removesuffix(".json")) if commits else 0
+            number = self._newest_commit()
         if number == 0:
             return Snapshot(self, 0, {}, {})
         return Snapshot(self, number, **json.loads(self.root.read_text(_commit_file(number))))
@@ -239,20 +244,23 @@ class TableStore:
             return Transaction(self, base.number, {}, {})
         return Transaction(self, base.number, base._folders, base.properties)
 
-    def superseded_folders(self, table: Table) -> list[str]:
-        """The table's folders that the newest commit does not use: old content and abandoned writes."""
-        in_use = set(self.snapshot().folders(table))
-        writes = [f"{table.name}/{name}" for name in self.root.children(table.name)]
-        return [folder for write in writes for folder in self.leaf_folders(table, write) if folder not in in_use]
+    def superseded_folders(self, *tables: Table, keep_commits: int = 1) -> list[str]:
+        """The folders of `tables`, by default of all, that none of the newest commits uses."""
+        newest = self._newest_commit()
+        kept = [self.snapshot(number) for number in range(max(newest - keep_commits, 0) + 1, newest + 1)]
+        in_use = {folder for snapshot in kept for folder in snapshot.all_folders()}
+        names = [table.name for table in tables] or [name for name in self.root.children(".") if name != COMMITS]
+        writes = [f"{name}/{child}" for name in names for child in self.root.children(name) if child.startswith(WRITE)]
+        return [folder for write in writes for folder in self.leaf_folders(write) if folder not in in_use]
 
-    def purge(self, table: Table) -> list[str]:
-        """Remove the superseded folders that were written through this very object.
+    def purge(self, *tables: Table, keep_commits: int = 1) -> list[str]:
+        """Remove the superseded folders that were written through this very object, between transactions.
 
         Folders of other runs are never removed. Their paths are returned, for whoever owns the
         storage to destroy once no reader needs them.
         """
         foreign = []
-        for folder in self.superseded_folders(table):
+        for folder in self.superseded_folders(*tables, keep_commits=keep_commits):
             if folder in self._own_folders or folder.rpartition("/")[0] in self._own_folders:
                 self.root.remove(folder)
             else:
@@ -265,11 +273,23 @@ class TableStore:
         self._own_folders.add(folder)
         return folder
 
-    def leaf_folders(self, table: Table, write: str) -> list[str]:
-        """The folders that hold the files of one write."""
-        if not table.partitioning:
+    def leaf_folders(self, write: str) -> list[str]:
+        """The folders that hold the data files of one write."""
+        names = self.root.children(write)
+        if any(name.endswith(".parquet") for name in names):
             return [write]
-        return [f"{write}/{name}" for name in self.root.children(write) if "=" in name]
+        return [f"{write}/{name}" for name in names if "=" in name]
+
+    def _newest_commit(self) -> int:
+        """Commits are numbered without gaps, so a search finds the last without listing them all."""
+
+        def is_free(number: int) -> bool:
+            return not self.root.exists(_commit_file(number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(1, free), True, key=is_free)
 
 
 def open_store(spark: SparkSession, path: str | None, purpose: str) -> TableStore:

@@ -15,12 +15,13 @@ MAX_BLOCKS = 4_096
 
 def by_order_block(order_id: str = "order_id") -> Partitioning:
     """The partitioning of a table whose order id is given by the SQL expression `order_id`."""
-    return Partitioning("block", "bigint", f"pmod(shiftright({order_id}, {BLOCK_BITS}), {MAX_BLOCKS})", follows_key=True)
+    block = f"pmod(shiftright({order_id}, {BLOCK_BITS}), {MAX_BLOCKS})"
+    return Partitioning("block", "bigint", block, follows_key=True)
 
 
-def blocks_touched(snapshot: Snapshot, table: Table, batch: DataFrame) -> set[str]:
-    """The stored blocks of `table` that may hold an order of `batch`."""
+def partitions_touched(snapshot: Snapshot, table: Table, batch: DataFrame) -> set[str]:
+    """The stored partitions of `table` into which a row of `batch` may fall."""
     stored = snapshot.partitions(table)
     if len(stored) <= 1:
         return stored
-    return stored & {str(block) for (block,) in batch.selectExpr(by_order_block().expression).distinct().collect()}
+    return stored & {str(value) for (value,) in batch.selectExpr(table.partitioning.expression).distinct().collect()}

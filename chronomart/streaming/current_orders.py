@@ -15,7 +15,7 @@ from chronomart.sources.schemas import EXTRACTED_AT, ORDER_CHANGES, ORDER_STATE
 from chronomart.storage.folder import Folder
 from chronomart.storage.scratch import scratch_root
 from chronomart.storage.store import Snapshot, Table, TableStore, Transaction
-from chronomart.streaming.blocks import blocks_touched, by_order_block
+from chronomart.streaming.blocks import by_order_block, partitions_touched
 from chronomart.streaming.job import StreamJob
 from chronomart.streaming.replay import split_into_folders
 
@@ -24,13 +24,13 @@ _CHANGE = ("change_id", "change_kind", "changed_at", *ORDER_STATE)
 # Deletes stay in this table, so that an older change arriving later cannot bring the order back.
 LATEST_CHANGES = Table(
     "latest_order_changes",
-    {name: ORDER_CHANGES.columns[name] for name in ("order_id", *_CHANGE)},
+    ORDER_CHANGES.types_of("order_id", *_CHANGE),
     ("order_id",),
     by_order_block(),
 )
 
-CUSTOMER_TIERS = Table("customer_tiers", {"customer_id": "bigint", "customer_tier": "string"}, ("customer_id",))
-PRODUCT_CATEGORIES = Table("product_categories", {"product_id": "bigint", "product_category": "string"}, ("product_id",))
+CUSTOMER_TIERS = Table("customer_tiers", {"customer_id": "bigint", "customer_tier": "string"})
+PRODUCT_CATEGORIES = Table("product_categories", {"product_id": "bigint", "product_category": "string"})
 REVENUE_TOTALS = Table(
     "revenue_by_tier",
     {
@@ -53,7 +53,7 @@ def latest_changes(*changes: DataFrame) -> DataFrame:
 
 def merge_changes(transaction: Transaction, batch: DataFrame) -> None:
     """Merge inserts, updates and deletes into the stored state. Order and repetition do not matter."""
-    stored = transaction.read(LATEST_CHANGES, blocks_touched(transaction, LATEST_CHANGES, batch))
+    stored = transaction.read(LATEST_CHANGES, partitions_touched(transaction, LATEST_CHANGES, batch))
     transaction.replace_own_partitions(LATEST_CHANGES, latest_changes(stored, batch))
 
 
@@ -64,6 +64,7 @@ def merge_weekly(store: TableStore, changes: DataFrame) -> None:
         transaction = store.begin()
         merge_changes(transaction, store.spark.read.schema(changes.schema).parquet(scratch.path_of(week)))
         transaction.commit()
+        scratch.remove(week)
 
 
 def current_orders(snapshot: Snapshot) -> DataFrame:
@@ -90,17 +91,16 @@ class RevenueByTier(StreamJob):
         absent = {table: rows for table, rows in self._groupings.items() if table.name not in transaction.tables}
         side_by_side(self.spark, {table: partial(transaction.append, table, rows) for table, rows in absent.items()})
 
-        stored = transaction.read(LATEST_CHANGES, blocks_touched(transaction, LATEST_CHANGES, batch))
+        stored = transaction.read(LATEST_CHANGES, partitions_touched(transaction, LATEST_CHANGES, batch))
         before = stored.join(batch.select("order_id").distinct(), "order_id", "left_semi")
-        signed = stack([before.withColumn("sign", F.lit(-1)), latest_changes(before, batch).withColumn("sign", F.lit(1))])
+        after = latest_changes(before, batch)
+        signed = stack([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])
         totals = _with_movements(transaction, signed.where(~is_delete() & is_uncancelled()))
-        side_by_side(
-            self.spark,
-            {
-                REVENUE_TOTALS: partial(transaction.replace, REVENUE_TOTALS, totals),
-                LATEST_CHANGES: partial(transaction.replace_own_partitions, LATEST_CHANGES, latest_changes(stored, batch)),
-            },
-        )
+        writes = {
+            REVENUE_TOTALS: partial(transaction.replace, REVENUE_TOTALS, totals),
+            LATEST_CHANGES: partial(transaction.replace_own_partitions, LATEST_CHANGES, latest_changes(stored, batch)),
+        }
+        side_by_side(self.spark, writes)
 
     def result(self, snapshot: Snapshot) -> DataFrame:
         return snapshot.read(REVENUE_TOTALS)

@@ -22,12 +22,8 @@ from chronomart.vault.loader import HISTORY_STEPS, run_steps
 from chronomart.vault.progress import Progress
 from chronomart.vault.views import StoredVault
 
-WAITING_ORDERS = Table(
-    "waiting_orders", {name: ORDERS.columns[name] for name in ("order_id", "customer_id", "created_at", *PRODUCT_IN_EXTRACT)}
-)
-WAITING_PRODUCTS = Table(
-    "waiting_products", {name: PRODUCTS.columns[name] for name in (*PRODUCT_IN_EXTRACT, "product_code")}
-)
+WAITING_ORDERS = Table("waiting_orders", ORDERS.types_of("order_id", "customer_id", "created_at", *PRODUCT_IN_EXTRACT))
+WAITING_PRODUCTS = Table("waiting_products", PRODUCTS.types_of(*PRODUCT_IN_EXTRACT, "product_code"))
 
 
 class VaultStream(StreamJob):
@@ -51,13 +47,8 @@ class VaultStream(StreamJob):
         self._whole_extracts = whole_extracts
 
     def apply(self, transaction: Transaction, batch: DataFrame) -> None:
-        side_by_side(
-            self.spark,
-            {
-                entity: partial(transaction.append, landing_table(entity), rows_of(batch, entity.source))
-                for entity in ENTITIES
-            },
-        )
+        arrived = {landing_table(entity): rows_of(batch, entity.source) for entity in ENTITIES}
+        side_by_side(self.spark, {table: partial(transaction.append, table, rows) for table, rows in arrived.items()})
         landed = LandedExtracts(transaction)
         slowest = min(max(landed.times(entity), default=datetime.min) for entity in ENTITIES)
         complete = [time for time in landed.times() if time < slowest or (time == slowest and self._whole_extracts)]
@@ -109,14 +100,12 @@ class LinkStream(StreamJob):
         codes = product_codes(stack([transaction.read(WAITING_PRODUCTS), arrived[PRODUCT]]))
         links = new_link_rows(ORDER_LINK, lookup(orders, codes, PRODUCT_IN_EXTRACT), transaction.read(ORDER_LINK.table))
         unmatched = lookup(orders.where(not_passed_by[PRODUCT]), codes, PRODUCT_IN_EXTRACT, "left_anti")
-        side_by_side(
-            self.spark,
-            {
-                ORDER_LINK.table: partial(transaction.append, ORDER_LINK.table, links),
-                WAITING_ORDERS: partial(transaction.replace, WAITING_ORDERS, unmatched),
-                WAITING_PRODUCTS: partial(transaction.replace, WAITING_PRODUCTS, codes.where(not_passed_by[ORDER])),
-            },
-        )
+        writes = {
+            ORDER_LINK.table: partial(transaction.append, ORDER_LINK.table, links),
+            WAITING_ORDERS: partial(transaction.replace, WAITING_ORDERS, unmatched),
+            WAITING_PRODUCTS: partial(transaction.replace, WAITING_PRODUCTS, codes.where(not_passed_by[ORDER])),
+        }
+        side_by_side(self.spark, writes)
 
     def result(self, snapshot: Snapshot) -> DataFrame:
         return snapshot.read(ORDER_LINK.table).select(ORDER_LINK.hash_key, *ORDER_LINK.hub_keys)

@@ -16,6 +16,9 @@ from chronomart.operators.frames import stack
 from chronomart.sources.schemas import ORDER_CHANGES, SourceTable
 from chronomart.storage.store import Snapshot, TableStore, Transaction
 
+# A running job removes table folders it wrote itself once they have been out of use for this many batches.
+KEPT_BATCHES = 50
+
 _LAST_BATCH = "last_batch"
 _ORIGIN = "source_table"
 
@@ -29,7 +32,9 @@ class StreamJob(ABC):
 
     sources: tuple[SourceTable, ...] = (ORDER_CHANGES,)
 
-    def __init__(self, spark: SparkSession, inbox_dir: str, job_dir: str, read_options: Mapping[str, str] | None = None):
+    def __init__(
+        self, spark: SparkSession, inbox_dir: str, job_dir: str, read_options: Mapping[str, str] | None = None
+    ):
         self.spark = spark
         self.inbox_dir = inbox_dir
         self.store = TableStore(spark, f"{job_dir}/tables")
@@ -76,7 +81,8 @@ class StreamJob(ABC):
         elif batch_id == last_batch + 1:
             self.apply(transaction, batch)
             transaction.properties[_LAST_BATCH] = batch_id
-            transaction.commit()
+            if transaction.commit().number % KEPT_BATCHES == 0:
+                self.store.purge(keep_commits=KEPT_BATCHES)
         else:
             raise RuntimeError(f"The checkpoint is at batch {batch_id}, but the tables are at batch {last_batch}.")
 

@@ -7,30 +7,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.amounts import TOTAL_TYPE
-from chronomart.functions.times import hour_start, hours, seconds_between, timestamp_literal
+from chronomart.functions.times import hour_start, hours, timestamp_literal
 from chronomart.functions.vocabulary import CANCELLED, DELIVERED, INSERT, SHIPPED, is_delete
 from chronomart.operators.frames import stack
 from chronomart.running import side_by_side
 from chronomart.sources.schemas import ORDER_CHANGES, TIMESTAMP
-from chronomart.storage.scratch import materialise
-from chronomart.storage.store import Snapshot, Table, Transaction
-from chronomart.streaming.blocks import blocks_touched, by_order_block
+from chronomart.storage.scratch import temporarily
+from chronomart.storage.store import Partitioning, Snapshot, Table, Transaction
+from chronomart.streaming.blocks import by_order_block, partitions_touched
 from chronomart.streaming.job import StreamJob
 
 ALLOWED_DELAY_HOURS = 24
 DEADLINE_HOURS = 120
 SETTLING_STATUSES = (SHIPPED, DELIVERED, CANCELLED)
 
-# How long, in arrival time, a change id is remembered in order to recognise its copies.
-REPEAT_HORIZON = "7 days"
-
 HOURLY_ACTIVITY = Table(
     "hourly_order_activity",
-    {"window_start": TIMESTAMP, "change_kind": "string", "status": "string", "change_count": "bigint", "amount": TOTAL_TYPE},
+    {
+        "window_start": TIMESTAMP,
+        "change_kind": "string",
+        "status": "string",
+        "change_count": "bigint",
+        "amount": TOTAL_TYPE,
+    },
     ("window_start", "change_kind", "status"),
 )
 LATE_CHANGES = Table("late_order_changes", ORDER_CHANGES.columns, ("change_id",))
 
+# Copies of a change have its arrival time, so a batch consults the ids of its own months only.
+BY_ARRIVAL_MONTH = Partitioning("arrival_month", "date", "trunc(date(received_at), 'month')")
+COUNTED_CHANGES = Table(
+    "counted_order_changes", {"change_id": "bigint", "received_at": TIMESTAMP}, ("change_id",), BY_ARRIVAL_MONTH
+)
+
 _DEADLINE = {"order_id": "bigint", "placed_at": TIMESTAMP, "due_at": TIMESTAMP, "settled_at": TIMESTAMP}
 DEADLINES = Table("order_deadlines", _DEADLINE, ("order_id",), by_order_block())
 ALERTS = Table("overdue_orders", _DEADLINE, ("order_id",), by_order_block())
@@ -39,38 +48,21 @@ ALERTS = Table("overdue_orders", _DEADLINE, ("order_id",), by_order_block())
 class HourlyActivity(StreamJob):
     """Counts changes per hour of source time, and sets those aside that arrive over a day late.
 
-    Files must arrive in `received_at` order, give or take the repeat horizon. A watermark on that
-    time keeps the memory for recognising copies bounded.
+    Lateness is judged by a change's own two stamps, not by a watermark, so the counts do not depend
+    on how the changes fall into batches.
     """
 
-    def stream(self) -> DataFrame:
-        # A watermark needs an instant after 1970; the time since year 1 is one under any session zone.
-        arrival = F.timestamp_seconds(seconds_between(timestamp_literal(datetime.min), F.col("received_at")) + 1)
-        stamped = super().stream().withColumn("arrival", arrival).withWatermark("arrival", REPEAT_HORIZON)
-        return stamped.dropDuplicates(["change_id", "arrival"])
-
     def apply(self, transaction: Transaction, batch: DataFrame) -> None:
+        counted = transaction.read(COUNTED_CHANGES, partitions_touched(transaction, COUNTED_CHANGES, batch))
         is_late = F.col("received_at") > F.col("changed_at") + hours(ALLOWED_DELAY_HOURS)
-        changes = materialise(batch, "changes")
-        if changes.isEmpty():
-            return
-        counted = changes.where(~is_late).select(
-            hour_start(F.col("changed_at")).alias("window_start"),
-            "change_kind",
-            "status",
-            F.lit(1).alias("change_count"),
-            F.col("total_amount").alias("amount"),
-        )
-        totals = stack([transaction.read(HOURLY_ACTIVITY), counted]).groupBy(*HOURLY_ACTIVITY.key).agg(
-            F.sum("change_count").alias("change_count"), F.sum("amount").alias("amount")
-        )
-        side_by_side(
-            self.spark,
-            {
+        with temporarily(batch.distinct().join(counted, "change_id", "left_anti"), "changes") as changes:
+            totals = _added_up(transaction.read(HOURLY_ACTIVITY), changes.where(~is_late))
+            writes = {
                 HOURLY_ACTIVITY: partial(transaction.replace, HOURLY_ACTIVITY, totals),
                 LATE_CHANGES: partial(transaction.append, LATE_CHANGES, changes.where(is_late)),
-            },
-        )
+                COUNTED_CHANGES: partial(transaction.append, COUNTED_CHANGES, changes),
+            }
+            side_by_side(self.spark, writes)
 
     def result(self, snapshot: Snapshot) -> DataFrame:
         return snapshot.read(HOURLY_ACTIVITY)
@@ -94,7 +86,7 @@ class OverdueOrders(StreamJob):
             F.when(F.col("change_kind") == INSERT, changed_at).alias("placed_at"),
             F.when(is_delete() | F.col("status").isin(*SETTLING_STATUSES), changed_at).alias("settled_at"),
         )
-        touched = blocks_touched(transaction, DEADLINES, batch)
+        touched = partitions_touched(transaction, DEADLINES, batch)
         deadlines = stack([transaction.read(DEADLINES, touched), news]).groupBy("order_id").agg(
             F.min("placed_at").alias("placed_at"),
             (F.min("placed_at") + hours(DEADLINE_HOURS)).alias("due_at"),
@@ -110,3 +102,16 @@ class OverdueOrders(StreamJob):
 
     def result(self, snapshot: Snapshot) -> DataFrame:
         return snapshot.read(ALERTS)
+
+
+def _added_up(activity: DataFrame, changes: DataFrame) -> DataFrame:
+    """The hourly `activity` with `changes` counted in."""
+    news = changes.select(
+        hour_start(F.col("changed_at")).alias("window_start"),
+        "change_kind",
+        "status",
+        F.lit(1).alias("change_count"),
+        F.col("total_amount").alias("amount"),
+    )
+    by_hour = stack([activity, news]).groupBy(*HOURLY_ACTIVITY.key)
+    return by_hour.agg(F.sum("change_count").alias("change_count"), F.sum("amount").alias("amount"))

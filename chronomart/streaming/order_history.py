@@ -15,8 +15,9 @@ from chronomart.operators.joins import lookup
 from chronomart.operators.ordered import in_slices, with_next, with_previous
 from chronomart.running import side_by_side
 from chronomart.sources.schemas import EXTRACTED_AT, TIMESTAMP
+from chronomart.storage.scratch import temporarily
 from chronomart.storage.store import Snapshot, Table, Transaction
-from chronomart.streaming.blocks import blocks_touched, by_order_block
+from chronomart.streaming.blocks import by_order_block, partitions_touched
 from chronomart.streaming.job import StreamJob
 
 LOGGED_ORDER_HUB = replace(ORDER.hub, record_source="src.order_changes")
@@ -37,7 +38,8 @@ class OrderHub(StreamJob):
 
     def apply(self, transaction: Transaction, batch: DataFrame) -> None:
         mentions = batch.withColumnsRenamed({"received_at": EXTRACTED_AT, "changed_at": "created_at"})
-        stored = transaction.read(ORDER_HUB, blocks_touched(transaction, ORDER_HUB, batch))
+        keys = batch.withColumnRenamed("order_id", ORDER.hub.business_key)
+        stored = transaction.read(ORDER_HUB, partitions_touched(transaction, ORDER_HUB, keys))
         transaction.append(ORDER_HUB, new_hub_rows(LOGGED_ORDER_HUB, mentions, stored))
 
     def result(self, snapshot: Snapshot) -> DataFrame:
@@ -56,21 +58,18 @@ class OrderVersions(StreamJob):
             F.when(~is_delete(), F.col("status")).alias("status"),
             is_delete().alias("is_deleted"),
         )
-        orders, touched = batch.select("order_id").distinct(), blocks_touched(transaction, SEEN_CHANGES, batch)
+        orders, touched = batch.select("order_id").distinct(), partitions_touched(transaction, SEEN_CHANGES, batch)
         seen = lookup(transaction.read(SEEN_CHANGES, touched), orders, "order_id", "left_semi")
         flagged = stack([seen.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True))])
         distinct = flagged.groupBy(*SEEN_CHANGES.columns).agg(F.every("is_new").alias("is_new"))
-        histories = in_slices(distinct, ["order_id", "change_id"])
-
         untouched = lookup(transaction.read(ORDER_VERSIONS, touched), orders, "order_id", "left_anti")
-        versions = stack([untouched, _versions(histories)])
-        side_by_side(
-            self.spark,
-            {
+        with temporarily(in_slices(distinct, ["order_id", "change_id"]), "histories") as histories:
+            versions = stack([untouched, _versions(histories)])
+            writes = {
                 SEEN_CHANGES: partial(transaction.append, SEEN_CHANGES, histories.where("is_new")),
                 ORDER_VERSIONS: partial(transaction.replace_own_partitions, ORDER_VERSIONS, versions),
-            },
-        )
+            }
+            side_by_side(self.spark, writes)
 
     def result(self, snapshot: Snapshot) -> DataFrame:
         return snapshot.read(ORDER_VERSIONS)

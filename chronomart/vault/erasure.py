@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chronomart.functions.times import timestamp_literal
 from chronomart.model import CUSTOMER
 from chronomart.running import side_by_side
+from chronomart.sources.landing import landing_table
 from chronomart.sources.schemas import TIMESTAMP
 from chronomart.storage.store import Table, TableStore, Transaction
 from chronomart.vault.quarantine import QUARANTINE
@@ -49,8 +50,26 @@ def erase_customers(store: TableStore, deleted_before: datetime) -> list[str]:
         },
     )
     transaction.commit()
+    return _purged(store, CUSTOMER.details_table, QUARANTINE)
 
-    remaining = store.purge(CUSTOMER.details_table) + store.purge(QUARANTINE)
+
+def erase_landed_rows(landing: TableStore, vault: StoredVault) -> list[str]:
+    """Blank the personal values of the vault's erased and still deleted customers in all landed extracts.
+
+    Returns the superseded folders of earlier runs, as `erase_customers` does.
+    """
+    transaction, table, hub = landing.begin(), landing_table(CUSTOMER), CUSTOMER.hub
+    erased = vault.snapshot.read(ERASED_CUSTOMERS).join(vault.open_rows(CUSTOMER.deletions_table), hub.hash_key)
+    source_id = F.col(hub.business_key).cast("bigint").alias(hub.key_column)
+    ids = erased.join(vault.hub(CUSTOMER), hub.hash_key).select(source_id)
+    _blank(transaction, table, ids, dict.fromkeys(PERSONAL_COLUMNS, F.lit(None)))
+    transaction.commit()
+    return _purged(landing, table)
+
+
+def _purged(store: TableStore, *tables: Table) -> list[str]:
+    """Remove what this run may remove, and return the other superseded folders of `tables`."""
+    remaining = store.purge(*tables)
     if remaining:
         logger.warning("Superseded folders of earlier runs may still hold erased values: %s", remaining)
     return remaining

@@ -10,22 +10,21 @@ from contextlib import ExitStack
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.functions.times import timestamp_array, timestamp_literal
 from chronomart.model import ENTITIES, ORDER, ORDER_LINK, PRODUCT, VAULT_TABLES, Entity
 from chronomart.operators.deletions import deletion_changes, deletion_periods
 from chronomart.operators.extracts import distinct_states
-from chronomart.operators.frames import stack
+from chronomart.operators.frames import from_records, stack
 from chronomart.operators.hubs import contested_rows, new_hub_rows
 from chronomart.operators.links import effectivity_changes, effectivity_rows, new_link_rows, with_product_code
 from chronomart.operators.satellites import clashing_rows, corrected_end_dates, new_versions, unseen_states
-from chronomart.running import Background, Counts, RunLog
+from chronomart.running import Background, Counts, RunLog, for_each
 from chronomart.sources.reader import Extracts
 from chronomart.sources.schemas import EXTRACTED_AT
-from chronomart.storage.scratch import materialise
-from chronomart.storage.store import Table, TableStore, Transaction
+from chronomart.storage.store import Table, TableStore, Transaction, open_store
 from chronomart.vault.counts import LOAD_COUNTS, load_counts
 from chronomart.vault.pits import is_pit_stale, merge_pit_changes, pit_changes, rebuild_pit
 from chronomart.vault.progress import Progress
@@ -43,6 +42,7 @@ class VaultLoad:
         transaction.declare(VAULT_TABLES)
         self.transaction = transaction
         self.extracts = extracts
+        self._offered = {entity: extracts.times(entity) for entity in ENTITIES}
         self.vault = StoredVault(transaction)
         self.progress = Progress(transaction)
         self.log = RunLog(transaction.spark, transaction.properties)
@@ -114,12 +114,13 @@ class VaultLoad:
                 self.progress.record_closed(entity)
             return {"updated": updated, "closed": self.vault.details(entity).where("load_end_date IS NOT NULL").count()}
 
-        self.log.step("close_versions", {entity.details_table.name: partial(close, entity) for entity in self._entities()})
+        closings = {entity.details_table.name: partial(close, entity) for entity in self._entities()}
+        self.log.step("close_versions", closings)
 
     def load_links(self) -> None:
         """Append unknown order, customer and product combinations, and track which is in force."""
         links, effectivity = ORDER_LINK.table, ORDER_LINK.effectivity_table
-        times = self._claim(links, set(self.extracts.times(ORDER)) & set(self.extracts.times(PRODUCT)))
+        times = self._claim(links, set(self._offered[ORDER]) & set(self._offered[PRODUCT]))
         if not times:
             self.log.step("load_links", {})
             return
@@ -149,7 +150,8 @@ class VaultLoad:
         def refresh(entity: Entity) -> Counts:
             return merge_pit_changes(self.transaction, entity, pit_changes(self.transaction, entity))
 
-        self._in_background("refresh_pits", {entity.pit_table.name: partial(refresh, entity) for entity in self._stale()})
+        refreshes = {entity.pit_table.name: partial(refresh, entity) for entity in self._stale()}
+        self._in_background("refresh_pits", refreshes)
 
     def record_counts(self) -> None:
         """Store the row counts of each extract of this load, and of any not counted yet, with the run's duration."""
@@ -157,17 +159,18 @@ class VaultLoad:
         uncounted = {time for times in loads.values() for time in times} - set(self.progress.loaded(LOAD_COUNTS))
         due = uncounted | self._loaded_times
         if loads and due:
-            counts = load_counts(self.vault, loads).where(F.array_contains(timestamp_array(due), F.col(EXTRACTED_AT)))
-            counts = materialise(counts, "load-counts")
+            is_due = F.array_contains(timestamp_array(due), F.col(EXTRACTED_AT))
+            counts = load_counts(self.vault, loads).where(is_due).collect()
             self._background.wait()
-            self.transaction.merge(LOAD_COUNTS, counts.withColumn("run_seconds", F.lit(self.log.seconds)))
+            timed = [{**row.asDict(), "run_seconds": self.log.seconds} for row in counts]
+            new = from_records(self.transaction.spark, timed, LOAD_COUNTS.ddl)
+            kept = self.transaction.read(LOAD_COUNTS).where(~is_due)
+            self.transaction.replace(LOAD_COUNTS, stack([kept, new]).coalesce(1))
             self.progress.record(LOAD_COUNTS, due)
 
     def _pending(self, table_of: Callable[[Entity], Table]) -> dict[Entity, Extracts]:
         """The extracts that each entity's table has not seen. Entities without any are left out."""
-        claimed = {
-            entity: self._claim(table_of(entity), self.extracts.times(entity)) for entity in self.extracts.entities
-        }
+        claimed = {entity: self._claim(table_of(entity), offered) for entity, offered in self._offered.items()}
         return {entity: self.extracts.only(times) for entity, times in claimed.items() if times}
 
     def _claim(self, table: Table, offered: Iterable[datetime]) -> list[datetime]:
@@ -196,13 +199,28 @@ class VaultLoad:
 
 Step = Callable[[VaultLoad], None]
 
-# The steps of a load, in order: for the satellites alone, for all that the point-in-time tables need,
-# for all that the star schema needs, and for everything, with those tables rebuilt or merged.
+
+def together(*chains: tuple[Step, ...]) -> Step:
+    """One step that runs several chains of steps side by side."""
+
+    def run_chain(load: VaultLoad, chain: tuple[Step, ...]) -> None:
+        for step in chain:
+            step(load)
+
+    return lambda load: for_each(load.transaction.spark, chains, partial(run_chain, load))
+
+
 SATELLITE_STEPS = (VaultLoad.load_satellites, VaultLoad.close_versions)
-PIT_STEPS = (VaultLoad.load_hubs, *SATELLITE_STEPS, VaultLoad.rebuild_pits)
-HISTORY_STEPS = (VaultLoad.load_hubs, *SATELLITE_STEPS, VaultLoad.load_links)
-ALL_STEPS = (*HISTORY_STEPS, VaultLoad.rebuild_pits, VaultLoad.record_counts)
-ALL_STEPS_MERGING_PITS = (*HISTORY_STEPS, VaultLoad.refresh_pits, VaultLoad.record_counts)
+_IN_ORDER = (VaultLoad.load_hubs, *SATELLITE_STEPS, VaultLoad.load_links)
+
+# The whole load, with the point-in-time tables rebuilt or merged.
+ALL_STEPS = (*_IN_ORDER, VaultLoad.rebuild_pits, VaultLoad.record_counts)
+ALL_STEPS_MERGING_PITS = (*_IN_ORDER, VaultLoad.refresh_pits, VaultLoad.record_counts)
+
+# Just what the star schema needs, and just what the point-in-time tables need. Hash keys are
+# computed rather than looked up, so hubs, satellites and links need not wait for each other.
+HISTORY_STEPS = (together((VaultLoad.load_hubs,), SATELLITE_STEPS, (VaultLoad.load_links,)),)
+PIT_STEPS = (together((VaultLoad.load_hubs,), SATELLITE_STEPS), VaultLoad.rebuild_pits)
 
 
 def run_steps(transaction: Transaction, extracts: Extracts, steps: Sequence[Step] = ALL_STEPS) -> None:
@@ -220,3 +238,10 @@ def load_extracts(
     transaction = store.begin(from_empty)
     run_steps(transaction, extracts, steps)
     return StoredVault(transaction.commit())
+
+
+def load_folder(
+    spark: SparkSession, source_dir: str, vault_dir: str | None, steps: Sequence[Step] = ALL_STEPS
+) -> StoredVault:
+    """Load the extracts of a source folder into `vault_dir`, or into a new vault in the shared scratch space."""
+    return load_extracts(open_store(spark, vault_dir, "vault"), Extracts.read(spark, source_dir), steps)

@@ -2,14 +2,13 @@
 
 import math
 from datetime import date, datetime
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.times import timestamp_literal
 from chronomart.model import Entity
-from chronomart.operators.pit import calendar_of, daily_rows, pointer_spans
+from chronomart.operators.pit import Grid, calendar_of, daily_rows, pointer_spans
 from chronomart.running import Counts, side_by_side
 from chronomart.storage.scratch import materialise
 from chronomart.storage.store import Snapshot, Transaction
@@ -18,13 +17,7 @@ from chronomart.vault.views import StoredVault
 
 # How many daily rows one task should write at least, and at most.
 MIN_ROWS_PER_TASK = 300_000
-MAX_ROWS_PER_TASK = 20_000_000
-
-
-class _Grid(NamedTuple):
-    first_date: Column
-    last_date: Column
-    tasks: int
+MAX_ROWS_PER_TASK = 100_000_000
 
 
 def is_pit_stale(snapshot: Snapshot, entity: Entity) -> bool:
@@ -36,7 +29,7 @@ def is_pit_stale(snapshot: Snapshot, entity: Entity) -> bool:
 def rebuild_pit(transaction: Transaction, entity: Entity) -> Counts:
     """Replace the entity's point-in-time table by one built from the transaction's hub and satellites."""
     vault = StoredVault(transaction)
-    spans = vault.pit_spans(entity, *_grid_of(vault, entity))
+    spans = vault.pit_spans(entity, _grid_of(vault, entity))
     counts = transaction.replace(entity.pit_table, daily_rows(spans))
     _mark_up_to_date(transaction, entity)
     return counts
@@ -66,19 +59,18 @@ def _changed_spans(vault: StoredVault, entity: Entity, covered_until: datetime)
     """
     is_old = F.col("inserted_at") <= timestamp_literal(covered_until)
     hub, details, deletions = vault.hub(entity), vault.details(entity), vault.deletions(entity)
-    old_details, old_deletions = details.where(is_old), deletions.where(is_old)
+    old_keys, old_details, old_deletions = hub.where(is_old), details.where(is_old), deletions.where(is_old)
     grid = _grid_of(vault, entity)
-    first, last = grid.first_date, grid.last_date
     old_first, old_last = map(_date_literal, calendar_of(old_details, old_deletions).first())
     pointers = {
         entity.details_pointer: details,
         entity.deletions_pointer: deletions,
         "old_details": old_details,
         "old_deletions": old_deletions,
-        "old_rows_began": hub.where(is_old).withColumn("load_date", old_first),
-        "old_rows_ended": hub.where(is_old & (old_last < last)).withColumn("load_date", F.date_add(old_last, 1)),
+        "old_rows_began": old_keys.withColumn("load_date", old_first),
+        "old_rows_ended": old_keys.where(old_last < grid.last_date).withColumn("load_date", F.date_add(old_last, 1)),
     }
-    spans = pointer_spans(hub, entity.hash_key, pointers, first, last, grid.tasks)
+    spans = pointer_spans(hub, entity.hash_key, pointers, grid)
     is_stored = F.col("old_rows_began").isNotNull() & F.col("old_rows_ended").isNull()
     same_details = F.col(entity.details_pointer).eqNullSafe(F.col("old_details"))
     same_deletion = F.col(entity.deletions_pointer).eqNullSafe(F.col("old_deletions"))
@@ -92,14 +84,14 @@ def _changed_spans(vault: StoredVault, entity: Entity, covered_until: datetime)
     )
 
 
-def _grid_of(vault: StoredVault, entity: Entity) -> _Grid:
+def _grid_of(vault: StoredVault, entity: Entity) -> Grid:
     """Size the tasks by the daily rows they write; adaptive execution would see only the few spans they read."""
     spark = vault.snapshot.spark
     size = side_by_side(spark, {"calendar": vault.calendar(entity).first, "keys": vault.hub(entity).count})
     first, last = size["calendar"]
     rows = size["keys"] * ((last - first).days + 1) if first else 0
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_TASK))
-    return _Grid(_date_literal(first), _date_literal(last), max(1, worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK)))
+    return Grid(_date_literal(first), _date_literal(last), max(1, worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK)))
 
 
 def _date_literal(day: date | None) -> Column:

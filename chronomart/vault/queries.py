@@ -19,7 +19,7 @@ from chronomart.vault.changes import ROW_KEY, row_changes
 from chronomart.vault.counts import LOAD_COUNTS
 from chronomart.vault.declared import LINE_ITEMS, LinkSource, load_link_source
 from chronomart.vault.erasure import ERASED_HASH_DIFF, erase_customers
-from chronomart.vault.loader import HISTORY_STEPS, PIT_STEPS, SATELLITE_STEPS, VaultLoad, load_extracts
+from chronomart.vault.loader import HISTORY_STEPS, PIT_STEPS, SATELLITE_STEPS, VaultLoad, load_extracts, load_folder
 from chronomart.vault.pits import merge_pit_changes, pit_changes
 from chronomart.vault.rollback import roll_back
 from chronomart.vault.sampling import key_inventory, sample_by_customer
@@ -29,27 +29,26 @@ from chronomart.vault.views import ReplayedVault
 
 def load_vault(spark: SparkSession, source_dir: str, vault_dir: str | None = None) -> DataFrame:
     """Load every extract that the vault lacks, and return the row counts of each load and entity."""
-    vault = load_extracts(open_store(spark, vault_dir, "vault"), Extracts.read(spark, source_dir))
+    vault = load_folder(spark, source_dir, vault_dir)
     return vault.snapshot.read(LOAD_COUNTS).drop("run_seconds")
 
 
 def load_hubs(spark: SparkSession, source_dir: str, vault_dir: str | None = None) -> DataFrame:
     """Add unknown business keys to the three hubs, and return all hub rows."""
-    vault = load_extracts(open_store(spark, vault_dir, "vault"), Extracts.read(spark, source_dir), [VaultLoad.load_hubs])
-    hubs = per_entity(ENTITIES, lambda entity: vault.hub(entity).withColumnRenamed(entity.hub.business_key, "business_key"))
-    return hubs.drop("inserted_at")
+    vault = load_folder(spark, source_dir, vault_dir, [VaultLoad.load_hubs])
+    plain_names = {entity.hub.business_key: "business_key" for entity in ENTITIES}
+    return per_entity(ENTITIES, lambda entity: vault.hub(entity).withColumnsRenamed(plain_names)).drop("inserted_at")
 
 
 def load_satellites(spark: SparkSession, source_dir: str, vault_dir: str | None = None) -> DataFrame:
     """Add changed versions, detect deletions and returns, and return the rows of the six satellites."""
-    store = open_store(spark, vault_dir, "vault")
-    vault = load_extracts(store, Extracts.read(spark, source_dir), [VaultLoad.load_satellites])
+    vault = load_folder(spark, source_dir, vault_dir, [VaultLoad.load_satellites])
 
     def both_satellites(entity: Entity) -> DataFrame:
         shared = [entity.hash_key, "load_date", "record_source"]
-        versions = vault.details(entity).select(F.lit("details").alias("satellite"), *shared, "hash_diff", "inserted_at")
-        periods = vault.deletions(entity).select(
-            F.lit("deleted").alias("satellite"), *shared, "inserted_at", F.col("load_end_date").alias("restored_at")
+        versions = vault.details(entity).selectExpr("'details' AS satellite", *shared, "hash_diff", "inserted_at")
+        periods = vault.deletions(entity).selectExpr(
+            "'deleted' AS satellite", *shared, "inserted_at", "load_end_date AS restored_at"
         )
         return stack([versions, periods])
 
@@ -58,8 +57,8 @@ def load_satellites(spark: SparkSession, source_dir: str, vault_dir: str | None
 
 def close_satellite_versions(spark: SparkSession, source_dir: str, vault_dir: str | None = None) -> DataFrame:
     """Load the satellites, store each version's end date, and return the start and end of all versions."""
-    vault = load_extracts(open_store(spark, vault_dir, "vault"), Extracts.read(spark, source_dir), SATELLITE_STEPS)
-    return per_entity(ENTITIES, lambda entity: vault.details(entity).select(entity.hash_key, "load_date", "load_end_date"))
+    vault = load_folder(spark, source_dir, vault_dir, SATELLITE_STEPS)
+    return per_entity(ENTITIES, vault.details).select("entity", "hub_hk", "load_date", "load_end_date")
 
 
 def load_links(spark: SparkSession, source_dir: str, vault_dir: str | None = None) -> DataFrame:
@@ -71,7 +70,7 @@ def load_links(spark: SparkSession, source_dir: str, vault_dir: str | None = Non
 
 def rebuild_pits(spark: SparkSession, source_dir: str, vault_dir: str | None = None) -> DataFrame:
     """Load hubs and satellites, rebuild the three point-in-time tables, and return their rows."""
-    vault = load_extracts(open_store(spark, vault_dir, "vault"), Extracts.read(spark, source_dir), PIT_STEPS)
+    vault = load_folder(spark, source_dir, vault_dir, PIT_STEPS)
     return per_entity(ENTITIES, lambda entity: _with_plain_pointers(entity, vault.pit(entity)))
 
 

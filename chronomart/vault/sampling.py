@@ -26,7 +26,8 @@ def sample_by_customer(vault: Vault, target: TableStore, first_digits: Sequence[
     transaction.declare(VAULT_TABLES)
     is_chosen = F.substring(CUSTOMER.hash_key, 1, 1).isin(*first_digits)
     customers = vault.hub(CUSTOMER).where(is_chosen)
-    transaction.append(ORDER_LINK.table, lookup(vault.links().where(is_chosen), customers, CUSTOMER.hash_key, "left_semi"))
+    of_known_customers = lookup(vault.links().where(is_chosen), customers, CUSTOMER.hash_key, "left_semi")
+    transaction.append(ORDER_LINK.table, of_known_customers)
     links = transaction.read(ORDER_LINK.table)
 
     def named_by_links(rows: DataFrame, key: str) -> DataFrame:

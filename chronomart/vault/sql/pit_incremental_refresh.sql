@@ -16,4 +16,5 @@ SELECT p.hub_hk AS hub_order_hk, p.snapshot_date, CASE WHEN s.hub_hk IS NULL THE
        p.details_ldts, p.deleted_ldts
 FROM rebuild_pits p LEFT JOIN stored s ON s.hub_hk = p.hub_hk AND s.snapshot_date = p.snapshot_date
 WHERE entity = 'order'
-  AND (s.hub_hk IS NULL OR p.details_ldts IS DISTINCT FROM s.details_ldts OR p.deleted_ldts IS DISTINCT FROM s.deleted_ldts)
+  AND (s.hub_hk IS NULL OR p.details_ldts IS DISTINCT FROM s.details_ldts
+       OR p.deleted_ldts IS DISTINCT FROM s.deleted_ldts)

@@ -15,7 +15,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.functions.hashing import hub_hash_key
 from chronomart.functions.times import timestamp_array, timestamp_literal
 from chronomart.model import CUSTOMER, ENTITIES, ORDER, PRODUCT, Entity
 from chronomart.operators.extracts import key_holders, with_hash_key, with_hashes
@@ -125,7 +124,7 @@ def _count_offences(offences: DataFrame) -> dict[str, int]:
 def _histories(entity: Entity, stored: DataFrame, holders: DataFrame, value: str) -> DataFrame:
     """Each key's `history`: the `stored` values and stamps, then those of its holder `at` each extract."""
     key = entity.hash_key
-    offered = holders.selectExpr(key, f"{EXTRACTED_AT} AS at", f"CAST({value} AS string) AS value", "updated_at AS stamp")
+    offered = holders.selectExpr(key, f"{EXTRACTED_AT} AS at", f"string({value}) AS value", "updated_at AS stamp")
     entries = F.collect_list(F.struct("at", "value", "stamp"))
     return stack([stored.toDF(key, "value", "stamp"), offered]).groupBy(key).agg(F.sort_array(entries).alias("history"))
 
@@ -140,7 +139,7 @@ def _clash_suspects(vault: StoredVault, entity: Entity, rows: DataFrame) -> Data
     stored = vault.details(entity).select(entity.hash_key, "hash_diff", "load_date")
     histories = _histories(entity, stored, with_hashes(entity, key_holders(entity, rows)), "hash_diff")
     own = with_hashes(entity, rows).withColumns({"value": F.col("hash_diff"), "stamp": F.col("updated_at")})
-    rivalled = F.exists("history", lambda entry: (entry["stamp"] == F.col("stamp")) & (entry["value"] != F.col("value")))
+    rivalled = F.expr("exists(history, entry -> entry.stamp = stamp AND entry.value != value)")
     suspects = lookup(own, histories, entity.hash_key).where(rivalled)
     return quarantined(entity, suspects, F.lit(VERSION_CLASH), "value", "stamp", "history")
 

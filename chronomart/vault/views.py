@@ -9,7 +9,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.model import OPEN, ORDER, ORDER_LINK, PRODUCT, Entity
@@ -17,7 +17,7 @@ from chronomart.operators.deletions import deletion_periods
 from chronomart.operators.extracts import distinct_states, next_extract, schedule_of
 from chronomart.operators.hubs import hub_rows
 from chronomart.operators.links import effectivity_rows, latest_links, link_rows, with_product_code
-from chronomart.operators.pit import calendar_of, pointer_spans
+from chronomart.operators.pit import Grid, calendar_of, pointer_spans
 from chronomart.operators.satellites import accepted_versions, unnest_versions
 from chronomart.sources.reader import Extracts
 from chronomart.sources.schemas import EXTRACTED_AT
@@ -63,15 +63,13 @@ class Vault(ABC):
         """One row with the `first_date` and `last_date` that the entity's point-in-time table covers."""
         return calendar_of(self.details(entity), self.deletions(entity))
 
-    def pit_spans(
-        self, entity: Entity, first_date: Column | None = None, last_date: Column | None = None, tasks: int | None = None
-    ) -> DataFrame:
-        """The point-in-time table with one row per span of days. Pass the calendar's ends if they are known."""
-        if first_date is None or last_date is None:
+    def pit_spans(self, entity: Entity, grid: Grid | None = None) -> DataFrame:
+        """The point-in-time table with one row per span of days. Pass the `grid` if it is known already."""
+        if grid is None:
             calendar = self.calendar(entity).select(F.struct("first_date", "last_date")).scalar()
-            first_date, last_date = calendar["first_date"], calendar["last_date"]
+            grid = Grid(calendar["first_date"], calendar["last_date"])
         satellites = {entity.details_pointer: self.details(entity), entity.deletions_pointer: self.deletions(entity)}
-        return pointer_spans(self.hub(entity), entity.hash_key, satellites, first_date, last_date, tasks)
+        return pointer_spans(self.hub(entity), entity.hash_key, satellites, grid)
 
 
 class StoredVault(Vault):
@@ -180,7 +178,8 @@ class ReplayedVault(Vault):
             "load_end_date": F.lit(None).cast("timestamp_ntz"),
             "record_source": F.lit(entity.hub.record_source),
         }
-        return latest.withColumns(constants).select(*entity.details_table.columns, entity.hub.business_key, "deleted_at")
+        columns = [*entity.details_table.columns, entity.hub.business_key, "deleted_at"]
+        return latest.withColumns(constants).select(columns)
 
     @_planned_once
     def _histories(self, entity: Entity) -> DataFrame:

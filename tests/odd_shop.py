@@ -9,6 +9,7 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+from chronomart.model import ORDER
 from chronomart.sources.schemas import ORDER_STATE
 
 # Two extracts share a day, one lies in a daylight-saving gap, and three lie exactly on a cut-off.
@@ -59,7 +60,8 @@ ORDER_VALUES = {
     "order_date": [date(2024, 1, 31), date(2024, 2, 4), date(2024, 2, 5), date(2024, 2, 29), date(2024, 3, 1)],
     "status": ["pending", "pending", "shipped", "delivered", "cancelled", "Cancelled", "delivered ", "s" * 31],
 }
-BAD_TEXTS = [None, "", "two", "1.5", " 1", "-0.005", "99999999.995", "2024-02-30", "2024-03-10 24:00:00", "y" * 201, 3, True]
+BAD_VALUES = [None, 3, True, "", "two", "1.5", " 1", "-0.005", "99999999.995", "y" * 201]
+BAD_VALUES += ["2024-02-30", "2024-03-10 24:00:00"]
 
 
 def tables(seed, change_rate=0.5):
@@ -113,7 +115,7 @@ def _change(chance, change_id):
     delay = chance.choice([timedelta(), timedelta(hours=24), timedelta(hours=24, microseconds=1), timedelta(days=6)])
     state = {name: chance.choice([None, *ORDER_VALUES[name]]) for name in ORDER_STATE}
     if chance.random() < 0.5:
-        state |= {name: ORDER_VALUES[name][0] for name in ("quantity", "unit_price", "total_amount", "order_date", "status")}
+        state |= {name: ORDER_VALUES[name][0] for name in ORDER.attributes}
     return {
         "change_id": change_id,
         "order_id": chance.choice([7, chance.randrange(30), chance.randrange(-2, 3) * 2**24 + chance.randrange(4)]),
@@ -125,11 +127,12 @@ def _change(chance, change_id):
 
 
 def _record(chance, record_id):
-    entity, values = chance.choice([("customer", CUSTOMER_VALUES), ("product", PRODUCT_VALUES), ("order", ORDER_VALUES)])
+    entity = chance.choice(["customer", "product", "order"])
+    values = {"customer": CUSTOMER_VALUES, "product": PRODUCT_VALUES, "order": ORDER_VALUES}[entity]
     typed = {f"{entity}_id": chance.randrange(80), **_pick(chance, values), "updated_at": chance.choice(STAMPS)}
     fields = {name: value if value is None or isinstance(value, bool) else str(value) for name, value in typed.items()}
     if chance.random() < 0.3:
-        fields[chance.choice(list(fields))] = chance.choice(BAD_TEXTS)
+        fields[chance.choice(list(fields))] = chance.choice(BAD_VALUES)
     if chance.random() < 0.3:
         del fields[chance.choice(list(fields))]
     payload = json.dumps(fields, ensure_ascii=chance.random() < 0.5)

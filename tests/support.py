@@ -78,6 +78,11 @@ def write_sources(folder, **rows):
     return str(folder)
 
 
+def stored_texts(folder):
+    """The content of every Parquet file below `folder` as text, by path."""
+    return {file: str(pyarrow.parquet.ParquetFile(file).read().to_pylist()) for file in Path(folder).rglob("*.parquet")}
+
+
 def run_sql(source_dir, statement):
     """The result of a DuckDB query over a source folder, as an Arrow table."""
     with duckdb.connect() as connection:
@@ -96,8 +101,7 @@ def tuples(rows, *columns):
 def assert_same_rows(actual, expected):
     """Compare lists from `tuples`: doubles to nine digits, everything else exactly."""
     if any(isinstance(value, float) for row in expected for value in row):
-        close = [tuple(pytest.approx(value, 1e-9) if isinstance(value, float) else value for value in row) for row in expected]
-        assert actual == close
+        assert actual == [tuple(map(_roughly, row)) for row in expected]
     else:
         surplus, missing = Counter(actual) - Counter(expected), Counter(expected) - Counter(actual)
         assert not surplus and not missing, f"surplus {list(surplus)[:3]}, missing {list(missing)[:3]}"
@@ -129,6 +133,10 @@ def many_partitions(spark):
     return spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+def _roughly(value):
+    return pytest.approx(value, 1e-9) if isinstance(value, float) else value
+
+
 def _stamps(extracted_at):
     return {"created_at": day(0), "updated_at": day(0), "extracted_at": extracted_at}
 

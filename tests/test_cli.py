@@ -1,18 +1,25 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 from chronomart.cli import DONE, NEEDS_ATTENTION, main
 from chronomart.model import CUSTOMER
 from chronomart.plans.warehouse import Warehouse
 from chronomart.vault.views import StoredVault
-from tests.support import customer, day, tuples, write_sources
+from tests.support import customer, day, stored_texts, tuples, write_sources
 
 
 def test_operating_a_warehouse(spark, tmp_path, capsys):
     warehouse_dir, sample_dir = str(tmp_path / "warehouse"), str(tmp_path / "sample")
-    first = write_sources(tmp_path / "first", src_customers=[customer(1, day(1)), customer(6, day(1)), customer(6, day(2))])
+    one_leaves = [customer(1, day(1)), customer(6, day(1)), customer(6, day(2))]
+    first = write_sources(tmp_path / "first", src_customers=one_leaves)
     clashing = write_sources(tmp_path / "clashing", src_customers=[customer(6, day(3), tier="gold")])
 
     def run(*arguments):
         return main(["--warehouse", warehouse_dir, "--now", "2024-04-01", *arguments])
 
+    def listed_folders():
+        return {Path(urlparse(line).path) for line in capsys.readouterr().out.splitlines()}
+
     assert run("run", first) == DONE
     assert run("show", "SELECT concat('gone: ', customer_id) FROM dim_customer WHERE is_deleted") == DONE
     assert "gone: 1" in capsys.readouterr().out
@@ -23,8 +30,11 @@ def test_operating_a_warehouse(spark, tmp_path, capsys):
     assert tuples(StoredVault.open(spark, sample_dir).hub(CUSTOMER), "customer_bk") == [("6",)]
 
     assert run("erase", "--deleted-before", "2024-03-03") == NEEDS_ATTENTION
-    assert "/vault/sat_customer_details/" in capsys.readouterr().out
+    telling = {file.parent for file, text in stored_texts(warehouse_dir).items() if "Customer 1" in text}
+    assert telling and telling <= listed_folders()
+    assert run("superseded") == DONE
+    assert telling <= listed_folders()
 
     assert run("rollback", "--to", "2024-03-01") == DONE
-    customers = Warehouse(spark, warehouse_dir).gold("dim_customer")
-    assert tuples(customers, "customer_id", "full_name", "is_deleted") == [("1", None, False), ("6", "Customer 6", False)]
+    customers = tuples(Warehouse(spark, warehouse_dir).gold("dim_customer"), "customer_id", "full_name", "is_deleted")
+    assert customers == [("1", None, False), ("6", "Customer 6", False)]

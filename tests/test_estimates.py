@@ -54,9 +54,9 @@ def test_duration_quantiles_are_durations_of_nearly_the_right_rank(spark, source
 def test_column_profiles(spark, source_dir):
     statement = " UNION ALL ".join(
         f"""
-        SELECT '{entity.name}' AS entity, extracted_at, '{name}' AS name, count(*) AS rows, count(*) - count({name}) AS nulls,
-               count(*) FILTER ({name}::VARCHAR = '') AS empties, count(DISTINCT {name}) AS now,
-               (SELECT count(DISTINCT {name}) FROM {entity.source.name} WHERE extracted_at <= own.extracted_at) AS so_far
+        SELECT '{entity.name}' AS entity, extracted_at, '{name}' AS name, count(*), count(*) - count({name}),
+               count(*) FILTER ({name}::VARCHAR = ''), count(DISTINCT {name}),
+               (SELECT count(DISTINCT {name}) FROM {entity.source.name} WHERE extracted_at <= own.extracted_at)
         FROM {entity.source.name} own GROUP BY extracted_at
         """
         for entity in ENTITIES

@@ -15,7 +15,9 @@ def value_of(spark, expression):
     return spark.range(1, numPartitions=1).select(expression).first()[0]
 
 
-@pytest.mark.parametrize(("key", "hashed_text"), [(" déc-1 ", "DÉC-1"), ("straße", "STRASSE"), ("\ta", "\tA"), (-7, "-7")])
+@pytest.mark.parametrize(
+    ("key", "hashed_text"), [(" déc-1 ", "DÉC-1"), ("straße", "STRASSE"), ("\ta", "\tA"), (-7, "-7")]
+)
 def test_hub_key_ignores_case_and_outer_spaces_only(spark, key, hashed_text):
     assert value_of(spark, hub_hash_key(F.lit(key))) == md5(hashed_text.encode()).hexdigest()
 

@@ -23,7 +23,8 @@ def are_similar(left, right):
 def groups_of(pairs):
     groups = []
     for pair in map(set, pairs):
-        groups = [group for group in groups if not group & pair] + [pair.union(*(group for group in groups if group & pair))]
+        joined = pair.union(*(group for group in groups if group & pair))
+        groups = [group for group in groups if not group & pair] + [joined]
     return sorted(map(sorted, groups))
 
 
@@ -40,7 +41,8 @@ def test_name_and_one_contact_must_both_be_close(spark):
         account(9, "?", "blank@example.test"),
     ]
     proposals = similar_accounts(frame(spark, CUSTOMERS, accounts + accounts))
-    found = tuples(proposals, "customer_id", "same_as_customer_id", "matched_on", "name_edits", "contact_edits", "score")
+    evidence = "matched_on", "name_edits", "contact_edits", "score"
+    found = tuples(proposals, "customer_id", "same_as_customer_id", *evidence)
     assert [row[:5] for row in found] == [(2, 1, "phone", 1, 2), (3, 1, "email", 0, 1)]
     assert 0.8 < found[0][5] < found[1][5] < 1
 

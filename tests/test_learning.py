@@ -24,7 +24,8 @@ def examples(spark, data_dir):
 
 def area_under_roc(scores, labels):
     positives = int(labels.sum())
-    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
+    pairs_in_order = scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2
+    return pairs_in_order / (positives * (len(labels) - positives))
 
 
 def test_labels_and_splits_follow_the_extracts(spark, odd_dir):

@@ -11,6 +11,7 @@ from chronomart.operators.frames import from_records
 from chronomart.operators.joins import lookup
 from chronomart.operators.ordered import SLICE, in_slices, with_next, with_previous, with_running_totals
 from chronomart.operators.satellites import satellite_rows, satellite_rows_with_reverts
+from chronomart.storage.scratch import materialise
 from tests.support import customer, day, frame, many_partitions, spark_settings, tuples
 
 
@@ -43,7 +44,8 @@ def test_versions_equal_a_row_by_row_load_for_every_short_history(spark, with_re
 
 def test_running_totals_carry_across_slices_and_restart_in_each_group(spark):
     values = [position % 7 - 3 for position in range(200)]
-    rows = rows_of(spark, "team string, position int, value int", [(team, *row) for team in "ab" for row in enumerate(values)])
+    listed = [(team, *row) for team in "ab" for row in enumerate(values)]
+    rows = rows_of(spark, "team string, position int, value int", listed)
     with many_partitions(spark):
         totalled = with_running_totals(rows, ["position"], {"total": F.col("value")}, groups=["team"])
     expected = [(team, *row) for team in "ab" for row in enumerate(accumulate(values))]
@@ -53,7 +55,7 @@ def test_running_totals_carry_across_slices_and_restart_in_each_group(spark):
 def test_neighbours_are_found_across_slices_and_across_emptied_ones(spark):
     rows = [(1 if position % 3 else position % 20, position) for position in range(400)]
     with many_partitions(spark):
-        sliced = in_slices(rows_of(spark, "key int, position int", rows), ["key", "position"])
+        sliced = materialise(in_slices(rows_of(spark, "key int, position int", rows), ["key", "position"]), "slices")
     assert sliced.where("key = 1").select(SLICE).distinct().count() > 3
 
     thinned = sliced.where("position NOT BETWEEN 100 AND 300")

@@ -85,7 +85,8 @@ def test_each_order_has_one_link(warehouse):
 
 @pytest.mark.parametrize(("entity", "rows", "filled"), [(CUSTOMER, 430, 191), (PRODUCT, 325, 207), (ORDER, 320, 171)])
 def test_point_in_time_tables_cover_every_key_on_every_day(warehouse, entity, rows, filled):
-    assert tuples(warehouse.vault().pit(entity).selectExpr("count(*)", f"count({entity.details_pointer})")) == [(rows, filled)]
+    counts = warehouse.vault().pit(entity).selectExpr("count(*)", f"count({entity.details_pointer})")
+    assert tuples(counts) == [(rows, filled)]
 
 
 def test_revenue_report_comes_highest_first(warehouse):

@@ -27,7 +27,7 @@ def records(spark, entity, payloads):
 def test_a_wrong_source_schema_stops_the_run_before_any_write(spark, tmp_path):
     source_dir = write_sources(tmp_path / "source", src_customers=[customer(1, day(1))])
     write_table(f"{source_dir}/src_orders.parquet", SourceTable("src_orders", (Field("order_id", "string"),)), [])
-    with pytest.raises(SchemaMismatch, match="order_id should be bigint but is string.*status should be string but is missing"):
+    with pytest.raises(SchemaMismatch, match="order_id should be bigint but is string.*status .* is missing"):
         run_warehouse(spark, source_dir, str(tmp_path / "warehouse"))
     assert not (tmp_path / "warehouse").exists()
 
@@ -70,14 +70,15 @@ def test_payloads_are_read_as_strict_json(spark):
             ("malformed", None),
         ),
     }
-    parsed = tuples(parse_records(CUSTOMERS, records(spark, "customer", verdict_and_phone)), "record_id", "verdict", "phone")
+    offered = records(spark, "customer", verdict_and_phone)
+    parsed = tuples(parse_records(CUSTOMERS, offered), "record_id", "verdict", "phone")
     assert [row[1:] for row in parsed] == list(verdict_and_phone.values())
 
 
 def test_intake_stores_accepted_rows_with_defaults_and_quarantines_the_rest(spark, store):
     rest = '"product_id": "1", "unit_price": "1.005", "total_amount": 12345678.90, "order_date": "0001-01-01"'
     ids = [(2, 9), (2, 1), (2, 1), (1, 1)]
-    payloads = [f'{{"order_id": "{order_id}", "customer_id": "{customer_id}", {rest}}}' for order_id, customer_id in ids]
+    payloads = [f'{{"order_id": "{own_id}", "customer_id": "{buyer}", {rest}}}' for own_id, buyer in ids]
     existing = extracts_of(spark, [customer(1, day(1))], [product(1, day(1))], [order(1, day(1))])
     stored = take_in(store, ORDER_INTAKE, records(spark, "order", payloads), existing)
 

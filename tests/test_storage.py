@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from chronomart.running import side_by_side
-from chronomart.storage.scratch import materialise, scratch_root
+from chronomart.storage.scratch import materialise, scratch_root, temporarily
 from chronomart.storage.store import Partitioning, Table, TableStore
 from tests.support import tuples
 
@@ -64,7 +64,10 @@ def test_a_table_cannot_change_its_columns(spark, store):
 
 def test_a_failure_among_concurrent_writes_reaches_the_caller(spark, store):
     transaction, broken = store.begin(), spark.range(1).selectExpr("id", "raise_error('lost') AS size")
-    writes = {"good": lambda: transaction.append(NOTES, items(spark, (1, 5))), "bad": lambda: transaction.append(ITEMS, broken)}
+    writes = {
+        "good": lambda: transaction.append(NOTES, items(spark, (1, 5))),
+        "bad": lambda: transaction.append(ITEMS, broken),
+    }
     with pytest.raises(PySparkException, match="lost"):
         side_by_side(spark, writes)
 
@@ -73,7 +76,8 @@ def test_purge_removes_only_what_the_same_run_wrote(spark, store):
     earlier_run = commit_items(spark, TableStore(spark, store.root.path), (1, 5))
     superseded = commit_items(spark, store, (2, 5))
     commit_items(spark, store, (3, 5))
-    assert store.purge(ITEMS) == [store.root.path_of(folder) for folder in earlier_run.folders(ITEMS)]
+    assert store.purge(keep_commits=3) == []
+    assert store.purge() == [store.root.path_of(folder) for folder in earlier_run.folders(ITEMS)]
     assert not any(map(store.root.exists, superseded.folders(ITEMS)))
     assert tuples(earlier_run.read(ITEMS)) == [(1, 5)]
     assert tuples(store.snapshot().read(ITEMS)) == [(3, 5)]
@@ -90,6 +94,12 @@ def test_scratch_data_goes_to_the_configured_checkpoint_folder(spark):
     assert files and all(file.startswith(shared) for file in files)
 
 
+def test_temporary_scratch_data_is_removed_afterwards(spark):
+    with temporarily(spark.range(3), "fleeting") as numbers:
+        assert numbers.count() == 3
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("fleeting*"))
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -96,7 +96,8 @@ def test_a_stopped_batch_counts_exactly_once(spark, folders, monkeypatch, after_
 
 def test_alerts_are_raised_by_the_clock_then_withdrawn_or_completed(spark, folders):
     job, far_order = OverdueOrders(spark, *folders), 2**30
-    deliver(job, [change(1, 1, "insert", day(1)), change(2, 2, "insert", day(1)), change(3, far_order, "insert", day(6))])
+    early = [change(1, 1, "insert", day(1)), change(2, 2, "insert", day(1))]
+    deliver(job, [*early, change(3, far_order, "insert", day(6))])
     assert job.current().isEmpty()
     deliver(job, [change(6, far_order, "update", day(7))])
     assert tuples(job.current(), "order_id", "settled_at") == [(1, None), (2, None)]
@@ -115,7 +116,8 @@ def test_an_old_or_repeated_change_never_brings_a_deleted_order_back(spark, stor
 def test_orders_wait_for_their_product_until_its_stream_has_passed(spark, folders):
     job = LinkStream(spark, *folders)
     assert job.sources == (ORDERS, PRODUCTS)
-    deliver(job, [order(1, day(1)), order(2, day(1), product_id=2), order(3, day(1), product_id=9)], [product(2, day(1))])
+    orders = [order(1, day(1)), order(2, day(1), product_id=2), order(3, day(1), product_id=9)]
+    deliver(job, orders, [product(2, day(1))])
     assert job.current().count() == 1
     deliver(job, [], [product(1, day(1)), product(1, day(2)), product(9, day(2))])
     assert job.current().count() == 2
@@ -133,4 +135,5 @@ def test_an_extract_cut_across_batches_deletes_nobody(spark, folders):
 
     deliver(job, [customer(2, day(2))], [], [])
     job.flush()
-    assert tuples(job.current().where("deletion_count > 0"), "hub_hk", "deleted_at") == [(md5(b"3").hexdigest(), day(2))]
+    ever_deleted = job.current().where("deletion_count > 0")
+    assert tuples(ever_deleted, "hub_hk", "deleted_at") == [(md5(b"3").hexdigest(), day(2))]

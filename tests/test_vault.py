@@ -3,9 +3,7 @@
 import json
 from datetime import date
 from hashlib import md5
-from pathlib import Path
 
-import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,7 +24,7 @@ from chronomart.vault.quarantine import QUARANTINE
 from chronomart.vault.rollback import roll_back
 from chronomart.vault.strict import load_strictly
 from chronomart.vault.views import ReplayedVault, StoredVault
-from tests.support import customer, day, extracts_of, frame, order, product, tuples, vault_content
+from tests.support import customer, day, extracts_of, frame, order, product, stored_texts, tuples, vault_content
 
 
 def key_of(business_key):
@@ -34,8 +32,7 @@ def key_of(business_key):
 
 
 def new_folders(before, after):
-    added = after.beyond(before)
-    return [folder for table in after.tables.values() for folder in added.folders(table)]
+    return sorted(after.beyond(before).all_folders())
 
 
 @pytest.fixture(scope="module")
@@ -112,9 +109,11 @@ def test_a_late_version_recuts_the_chain_when_versions_are_closed(spark, store):
 
 
 def test_rival_codes_and_reused_stamps_are_quarantined(spark, store):
-    products = [product(2, day(1), product_code="a"), product(3, day(1), product_code="a"), product(2, day(2), product_code="A ")]
+    products = [product(2, day(1), product_code="a"), product(3, day(1), product_code="a")]
+    products.append(product(2, day(2), product_code="A "))
     customers = [customer(1, day(1)), customer(1, day(2), tier="gold")]
-    vault = load_extracts(store, extracts_of(spark, customers, products), [VaultLoad.load_hubs, VaultLoad.load_satellites])
+    steps = [VaultLoad.load_hubs, VaultLoad.load_satellites]
+    vault = load_extracts(store, extracts_of(spark, customers, products), steps)
     rejected = tuples(vault.snapshot.read(QUARANTINE), "reason", "entity", "extracted_at", "source_row")
     assert [row[:3] for row in rejected] == [
         ("other_spelling", "product", day(2)),
@@ -175,7 +174,7 @@ def test_erasure_leaves_no_personal_value_in_any_file(spark, tmp_path, store):
     load_extracts(store, extracts_of(spark, rows), SATELLITE_STEPS)
 
     def stored_text():
-        return str([pyarrow.parquet.ParquetFile(file).read().to_pylist() for file in Path(tmp_path).rglob("*.parquet")]).lower()
+        return " ".join(stored_texts(tmp_path).values()).lower()
 
     assert "forgotten" in stored_text()
     assert erase_customers(store, deleted_before=day(5)) == []
