@@ -23,7 +23,7 @@ BRIDGE = Table(
     "bridge_orders",
     {ORDER_LINK.hash_key: "string", "snapshot_date": "date", **{f"{each.name}_ldts": TIMESTAMP for each in _LINKED}},
     (ORDER_LINK.hash_key, "snapshot_date"),
-    Partitioning("snapshot_date", "date", "snapshot_date", follows_key=True, rebalanced=False),
+    Partitioning("snapshot_date", "date", "snapshot_date", follows_key=True),
 )
 
 
@@ -105,11 +105,12 @@ def _links_by_day(vault: Vault, days: Iterable[date], wanted: Mapping[Entity, Se
     """Each link on each `snapshot_date` since it began, with one struct per entity: its version that day.
 
     Each key's few versions are joined to the links as one array, and only then are the links
-    multiplied by the days, so that the large result is never shuffled.
+    multiplied by the days, so that the large result is never shuffled. Orders are joined last:
+    their keys are even, so the tasks that multiply have equal work.
     """
     links = vault.links()
-    for entity, attributes in wanted.items():
-        version = F.struct("load_date", F.col("load_date").cast("date").alias("day"), *attributes)
+    for entity in (PRODUCT, CUSTOMER, ORDER):
+        version = F.struct("load_date", F.col("load_date").cast("date").alias("day"), *wanted[entity])
         histories = vault.details(entity).groupBy(entity.hash_key).agg(F.collect_list(version).alias("history"))
         links = lookup(links, histories, entity.hash_key, "left").withColumnRenamed("history", entity.name)
 

@@ -10,6 +10,7 @@ from chronomart.functions.times import in_force_at, month_start, months_from_to,
 from chronomart.functions.vocabulary import PENDING
 from chronomart.model import ORDER, PRODUCT
 from chronomart.operators.joins import lookup
+from chronomart.storage.scratch import materialise
 from chronomart.vault.views import Vault
 
 BEST_SELLERS = 5
@@ -50,7 +51,8 @@ def price_changes_while_pending(vault: Vault) -> DataFrame:
     )
     changes = priced.where(F.col("old_price") != F.col("new_price"))
 
-    ordered = vault.links().groupBy(ORDER.hash_key).agg(F.collect_set(PRODUCT.hash_key).alias("product_keys"))
+    product_keys = F.array_distinct(F.collect_list(PRODUCT.hash_key))
+    ordered = vault.links().groupBy(ORDER.hash_key).agg(product_keys.alias("product_keys"))
     pending = vault.details(ORDER).where(F.col("status") == PENDING).join(ordered, ORDER.hash_key)
     waits = pending.select(F.explode("product_keys").alias("product_key"), "load_date", "load_end_date", "quantity")
     change_key = ["product_key", "changed_at"]
@@ -73,7 +75,8 @@ def best_sellers(orders: DataFrame, customers: DataFrame, products: DataFrame, c
     sold = lookup(orders, tiers, "customer_key").groupBy("customer_tier", "product_key").agg(
         F.sum("quantity").alias("units"), money_sum("total_amount").alias("revenue")
     )
-    described = lookup(sold, products.withColumnRenamed("category", "product_category"), "product_key")
+    labels = products.selectExpr("product_key", "product_code", "product_name", "category AS product_category")
+    described = materialise(lookup(sold, labels, "product_key"), "sales")
     group = ["customer_tier", "product_category"]
     position = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("revenue"), "product_key"))
     best = described.withColumn("position", position).where(F.col("position") <= count)

@@ -10,6 +10,7 @@ from chronomart.marts import as_of, buyers, customers, orders, products, revenue
 from chronomart.model import CUSTOMER, ORDER, PRODUCT
 from chronomart.operators.extracts import last_extract
 from chronomart.sources.reader import read_source
+from chronomart.storage.scratch import materialise
 from chronomart.storage.store import open_store
 from chronomart.vault.views import ReplayedVault
 
@@ -84,7 +85,7 @@ def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_rolling_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each live order with its customer's order count and spend over the trailing thirty days."""
-    return customers.rolling_spend(fact_orders_live(spark, source_dir))
+    return customers.rolling_spend(materialise(fact_orders_live(spark, source_dir).drop("product_key"), "orders"))
 
 
 def product_monthly_price(spark: SparkSession, source_dir: str, now: datetime = settings.NOW) -> DataFrame:

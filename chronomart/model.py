@@ -17,10 +17,10 @@ DELETE_DETECTOR_SUFFIX = "#delete_detector"
 # Satellites are split by the month in which a row ended. Open rows have a partition of their own,
 # so readers of the current state skip all history, and a load rewrites little else.
 OPEN = "open"
-BY_END_MONTH = Partitioning("end_month", "string", f"coalesce(left(CAST(date(load_end_date) AS string), 7), '{OPEN}')")
-BY_SNAPSHOT_MONTH = Partitioning(
-    "snapshot_month", "date", "trunc(snapshot_date, 'month')", follows_key=True, rebalanced=False
+BY_END_MONTH = Partitioning(
+    "end_month", "string", f"coalesce(left(CAST(date(load_end_date) AS string), 7), '{OPEN}')", rebalanced=True
 )
+BY_SNAPSHOT_MONTH = Partitioning("snapshot_month", "date", "trunc(snapshot_date, 'month')", follows_key=True)
 
 _ORIGIN = {"load_date": TIMESTAMP, "record_source": "string", "inserted_at": TIMESTAMP}
 _PERIOD = {"load_date": TIMESTAMP, "load_end_date": TIMESTAMP, "record_source": "string"}

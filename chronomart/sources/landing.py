@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chronomart.model import ENTITIES, Entity
 from chronomart.operators.frames import per_entity
-from chronomart.running import RunLog
+from chronomart.running import Counts, RunLog
 from chronomart.sources.reader import Extracts
 from chronomart.sources.schemas import EXTRACTED_AT
 from chronomart.storage.store import Partitioning, Snapshot, Table, TableStore
@@ -17,6 +17,9 @@ from chronomart.storage.store import Partitioning, Snapshot, Table, TableStore
 # Folders are named like 2024-03-10T023005.551372.
 BY_EXTRACT = Partitioning("extract", "string", f"translate(CAST({EXTRACTED_AT} AS string), ' :', 'T')")
 
+# Up to this many extracts, each task may write a file for every one; beyond it rows are regrouped first.
+MAX_FILES_PER_TASK = 16
+
 
 def landing_table(entity: Entity) -> Table:
     source = entity.source
@@ -29,8 +32,15 @@ def land_extracts(store: TableStore, extracts: Extracts, from_empty: bool = Fals
     The returned snapshot shows only what was landed now.
     """
     before, transaction = store.snapshot(), store.begin(from_empty)
-    copies = {landing_table(entity): extracts[entity].distinct() for entity in extracts.entities}
-    writes = {table.name: partial(transaction.replace_own_partitions, table, rows) for table, rows in copies.items()}
+
+    def land(entity: Entity) -> Counts:
+        rows = extracts[entity].distinct()
+        if len(extracts.times(entity)) > MAX_FILES_PER_TASK:
+            rows = rows.hint("rebalance", EXTRACTED_AT)
+        return transaction.replace_own_partitions(landing_table(entity), rows)
+
+    writes = {entity.source.name: partial(land, entity) for entity in extracts.entities if extracts.times(entity)}
+    transaction.declare(map(landing_table, ENTITIES))
     RunLog(store.spark, transaction.properties).step("land_extracts", writes)
     return transaction.commit().beyond(before)
 

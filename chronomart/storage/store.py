@@ -35,14 +35,14 @@ class Partitioning:
     """How a table is split into folders: by a SQL expression whose values are safe in a path.
 
     `follows_key` says that the expression reads key columns only, so a row never changes folder.
-    `rebalanced` shuffles each write by partition first, for few and evenly sized files.
+    `rebalanced` shuffles each write by partition first, which costs time but makes fewer files.
     """
 
     name: str
     type: str
     expression: str
     follows_key: bool = False
-    rebalanced: bool = True
+    rebalanced: bool = False
 
 
 @dataclass(frozen=True, eq=False)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from chronomart.storage.store import Partitioning, Snapshot, Table
 
-# A block spans 2 ** 24 ids. Block numbers wrap around, which bounds the number of folders.
-BLOCK_BITS = 24
-MAX_BLOCKS = 4_096
+# A block spans 2 ** 26 ids. Block numbers wrap around, which bounds the folders and the files per task.
+BLOCK_BITS = 26
+MAX_BLOCKS = 64
 
 
 def by_order_block(order_id: str = "order_id") -> Partitioning:

@@ -1,9 +1,11 @@
 """A hub and a satellite for orders, fed from the change log instead of from extracts."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronomart.functions.hashing import hash_diff
@@ -32,6 +34,9 @@ ORDER_VERSIONS = Table(
     "sat_order_changes", {**_POSITION, "load_end_date": TIMESTAMP, **_CONTENT}, ("change_id",), by_order_block()
 )
 
+# At most this many of the longest histories are spread; any further one is a tiny share of the batch.
+MOST_SPREAD_ORDERS = 5_000
+
 
 class OrderHub(StreamJob):
     """Appends each order to a hub the first time that any change mentions it."""
@@ -49,6 +54,9 @@ class OrderHub(StreamJob):
 class OrderVersions(StreamJob):
     """Keeps a satellite with end dates. Each order in a batch gets its history anew, so late changes slot in."""
 
+    # An order with more changes than this is spread over several tasks.
+    long_history = 20_000
+
     def apply(self, transaction: Transaction, batch: DataFrame) -> None:
         arrived = batch.select(
             "order_id",
@@ -63,8 +71,8 @@ class OrderVersions(StreamJob):
         flagged = stack([seen.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True))])
         distinct = flagged.groupBy(*SEEN_CHANGES.columns).agg(F.every("is_new").alias("is_new"))
         untouched = lookup(transaction.read(ORDER_VERSIONS, touched), orders, "order_id", "left_anti")
-        with temporarily(in_slices(distinct, ["order_id", "change_id"]), "histories") as histories:
-            versions = stack([untouched, _versions(histories)])
+        with temporarily(distinct, "histories") as histories, _versions(histories, self.long_history) as revised:
+            versions = stack([untouched, revised])
             writes = {
                 SEEN_CHANGES: partial(transaction.append, SEEN_CHANGES, histories.where("is_new")),
                 ORDER_VERSIONS: partial(transaction.replace_own_partitions, ORDER_VERSIONS, versions),
@@ -75,9 +83,20 @@ class OrderVersions(StreamJob):
         return snapshot.read(ORDER_VERSIONS)
 
 
-def _versions(sliced: DataFrame) -> DataFrame:
-    """The changes that differ from their predecessor, with end dates. One order may span many slices."""
-    content = F.struct("hash_diff")
-    compared = with_previous(sliced, "order_id", "change_id", content, "content_before")
-    versions = compared.where(~content.eqNullSafe(F.col("content_before")))
-    return with_next(versions, "order_id", "change_id", F.col("load_date"), "load_end_date")
+@contextmanager
+def _versions(histories: DataFrame, long_history: int) -> Iterator[DataFrame]:
+    """The changes in whole order `histories` that differ from their predecessor, with end dates."""
+    lengths = histories.groupBy("order_id").count().where(F.col("count") > long_history)
+    long_orders = [row.order_id for row in lengths.orderBy(F.desc("count")).take(MOST_SPREAD_ORDERS)]
+    is_long, content, start = F.col("order_id").isin(long_orders), F.struct("hash_diff"), F.col("load_date")
+    is_version = ~content.eqNullSafe(F.col("content_before"))
+
+    in_log_order = Window.partitionBy("order_id").orderBy("change_id")
+    short = histories.where(~is_long).withColumn("content_before", F.lag(content).over(in_log_order))
+    short_versions = short.where(is_version).withColumn("load_end_date", F.lead(start).over(in_log_order))
+    if not long_orders:
+        yield short_versions
+        return
+    with temporarily(in_slices(histories.where(is_long), ["order_id", "change_id"]), "long-histories") as sliced:
+        long = with_previous(sliced, "order_id", "change_id", content, "content_before").where(is_version)
+        yield stack([short_versions, with_next(long, "order_id", "change_id", start, "load_end_date")])

@@ -21,6 +21,7 @@ from chronomart.operators.extracts import key_holders, with_hash_key, with_hashe
 from chronomart.operators.frames import from_records, stack
 from chronomart.operators.joins import lookup
 from chronomart.operators.links import with_product_code
+from chronomart.running import for_each
 from chronomart.sources.reader import Extracts
 from chronomart.sources.schemas import EXTRACTED_AT, TIMESTAMP
 from chronomart.storage.scratch import materialise
@@ -85,9 +86,9 @@ def _suspects(vault: StoredVault, extracts: Extracts) -> DataFrame:
 
     Each has its own `value` and `stamp`, and the `history` of the entries it may conflict with.
     """
-    clashes = [_clash_suspects(vault, entity, extracts[entity]) for entity in ENTITIES]
+    clashes = for_each(vault.snapshot.spark, ENTITIES, lambda entity: _clash_suspects(vault, entity, extracts[entity]))
     collisions = _collision_suspects(vault, PRODUCT, extracts[PRODUCT])
-    return stack([*clashes, collisions, _orphan_suspects(vault, extracts)]).distinct()
+    return stack([*clashes.values(), collisions, _orphan_suspects(vault, extracts)]).distinct()
 
 
 def _offends(accepted: Sequence[datetime]) -> Column:
@@ -134,13 +135,20 @@ def _spelling_histories(vault: StoredVault, entity: Entity, rows: DataFrame) ->
     return _histories(entity, stored, with_hash_key(entity, key_holders(entity, rows)), entity.hub.key_column)
 
 
-def _clash_suspects(vault: StoredVault, entity: Entity, rows: DataFrame) -> DataFrame:
-    """The rows whose stamp also occurs with other values."""
-    stored = vault.details(entity).select(entity.hash_key, "hash_diff", "load_date")
+def _clash_suspects(vault: StoredVault, entity: Entity, all_rows: DataFrame) -> DataFrame:
+    """The rows whose stamp also occurs with other values. Histories are built for their few keys only."""
+    key = entity.hash_key
+    versions = vault.details(entity).select(key, "hash_diff", "load_date")
+    states = with_hashes(entity, all_rows.select(entity.hub.key_column, *entity.attributes, "updated_at").distinct())
+    stamped = versions.union(states.select(key, "hash_diff", "updated_at")).groupBy(key, "load_date")
+    contested = stamped.agg((F.min("hash_diff") < F.max("hash_diff")).alias("is_contested")).where("is_contested")
+    keys = materialise(contested.select(key), "contested-keys")
+
+    rows, stored = (lookup(each, keys, key, "left_semi") for each in (with_hash_key(entity, all_rows), versions))
     histories = _histories(entity, stored, with_hashes(entity, key_holders(entity, rows)), "hash_diff")
     own = with_hashes(entity, rows).withColumns({"value": F.col("hash_diff"), "stamp": F.col("updated_at")})
     rivalled = F.expr("exists(history, entry -> entry.stamp = stamp AND entry.value != value)")
-    suspects = lookup(own, histories, entity.hash_key).where(rivalled)
+    suspects = lookup(own, histories, key).where(rivalled)
     return quarantined(entity, suspects, F.lit(VERSION_CLASH), "value", "stamp", "history")
 
 

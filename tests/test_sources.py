@@ -8,10 +8,21 @@ import pytest
 from chronomart.model import CUSTOMER, ORDER
 from chronomart.plans.warehouse import run_warehouse
 from chronomart.sources.intake import ORDER_INTAKE, parse_records, take_in
-from chronomart.sources.landing import LandedExtracts, land_extracts, landing_table
+from chronomart.sources.landing import MAX_FILES_PER_TASK, LandedExtracts, land_extracts, landing_table
 from chronomart.sources.reader import SchemaMismatch
 from chronomart.sources.schemas import CUSTOMERS, INTAKE_RECORDS, Field, SourceTable
-from tests.support import customer, day, extracts_of, frame, order, product, tuples, write_sources, write_table
+from tests.support import (
+    customer,
+    day,
+    extracts_of,
+    frame,
+    many_partitions,
+    order,
+    product,
+    tuples,
+    write_sources,
+    write_table,
+)
 
 SOUND = '"customer_id": "1", "full_name": "A", "email": "a@example.test"'
 
@@ -47,6 +58,14 @@ def test_landing_an_extract_again_replaces_only_its_own_folder(spark, store):
     assert len(landed.only([second])[CUSTOMER].inputFiles()) == 1
 
 
+def test_a_backfill_of_many_extracts_lands_one_file_for_each(spark, store):
+    rows = [customer(number, day(load)) for load in range(MAX_FILES_PER_TASK + 1) for number in range(20)]
+    with many_partitions(spark):
+        landed = LandedExtracts(land_extracts(store, extracts_of(spark, rows)))
+    assert len(landed[CUSTOMER].inputFiles()) == len(landed.times()) == MAX_FILES_PER_TASK + 1
+    assert landed[CUSTOMER].count() == len(rows)
+
+
 def test_payloads_are_read_as_strict_json(spark):
     verdict_and_phone = {
         f" {{{SOUND}}}\n": (None, None),

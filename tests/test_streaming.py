@@ -52,8 +52,9 @@ def deliver_shuffled_changes(job):
         deliver(job, changes[start::3])
 
 
-def test_versions_do_not_depend_on_the_order_of_arrival(spark, folders, odd_dir):
+def test_versions_depend_neither_on_arrival_nor_on_spreading_long_histories(spark, folders, odd_dir):
     job = OrderVersions(spark, *folders)
+    job.long_history = 4
     with many_partitions(spark):
         deliver_shuffled_changes(job)
     assert_same_rows(tuples(job.current()), tuples(run_sql(odd_dir, definition("stream_order_versions"))))
