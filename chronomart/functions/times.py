@@ -5,7 +5,7 @@ shift stamps that fall into a daylight-saving gap. The expressions here never do
 """
 
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,8 +20,13 @@ def timestamp_literal(moment: datetime) -> Column:
 
 
 def timestamp_array(moments: Iterable[datetime]) -> Column:
-    """`moments` as a sorted array of timestamps without a zone."""
-    return F.expr(f"CAST(array({', '.join(map(_as_sql, sorted(moments)))}) AS array<timestamp_ntz>)")
+    """The distinct `moments` as a sorted array of timestamps without a zone."""
+    return F.expr(f"CAST(array({', '.join(map(_as_sql, sorted(set(moments))))}) AS array<timestamp_ntz>)")
+
+
+def date_array(days: Iterable[date]) -> Column:
+    """The distinct `days` as a sorted array of dates."""
+    return timestamp_array(datetime.combine(day, time.min) for day in days).cast("array<date>")
 
 
 def hours(count: int) -> Column:

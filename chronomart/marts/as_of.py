@@ -1,4 +1,8 @@
-"""The warehouse as it stood at earlier times."""
+"""The warehouse as it stood at earlier times.
+
+The vault has two clocks. `load_date` says since when something was true in the source, late news
+included; `inserted_at` says since when the warehouse knew it.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, time
@@ -7,17 +11,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.amounts import money_sum
-from chronomart.functions.times import in_force_at, timestamp_literal
+from chronomart.functions.times import date_array, in_force_at, timestamp_array, timestamp_literal
 from chronomart.functions.vocabulary import CANCELLED
 from chronomart.gold.star import deletion_flags, fact_orders
 from chronomart.model import CUSTOMER, ORDER, ORDER_LINK, PRODUCT, Entity
 from chronomart.operators.joins import lookup, lookup_as_of
 from chronomart.operators.timelines import merged_timeline
-from chronomart.sources.schemas import TIMESTAMP
+from chronomart.sources.schemas import EXTRACTED_AT, TIMESTAMP
 from chronomart.storage.store import Partitioning, Snapshot, Table, TableStore
 from chronomart.vault.views import Vault
 
 _LINKED = (ORDER, CUSTOMER, PRODUCT)
+_REVENUE_ATTRIBUTES = {ORDER: ("status", "quantity", "total_amount"), CUSTOMER: ("tier",), PRODUCT: ("category",)}
+
+# SQL for since when a link or version counts on each of the two clocks.
+_TRUE_SINCE = "CAST(load_date AS date)"
+_KNOWN_SINCE = "inserted_at"
 
 BRIDGE = Table(
     "bridge_orders",
@@ -27,13 +36,11 @@ BRIDGE = Table(
 )
 
 
-def customer_history(vault: Vault) -> DataFrame:
-    """A customer dimension with one row per period in which attributes and deletion flag stay the same."""
-    timeline = merged_timeline(
-        vault.details(CUSTOMER), vault.deletions(CUSTOMER), CUSTOMER.hash_key, CUSTOMER.attributes
-    )
+def dimension_history(vault: Vault, entity: Entity) -> DataFrame:
+    """A dimension with one row per period in which a key's attributes and deletion flag stay the same."""
+    timeline = merged_timeline(vault.details(entity), vault.deletions(entity), entity.hash_key, entity.attributes)
     return timeline.select(
-        F.col(CUSTOMER.hash_key).alias("customer_key"),
+        F.col(entity.hash_key).alias(f"{entity.name}_key"),
         "valid_from",
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
@@ -73,9 +80,9 @@ def facts_at_order_time(vault: Vault) -> DataFrame:
 
 def bridge_rows(vault: Vault, days: Iterable[date]) -> DataFrame:
     """For each link and each of `days` since it began, when the three versions then in force started."""
-    rows = _links_by_day(vault, days, dict.fromkeys(_LINKED, ()))
+    rows = _links_over_time(vault, date_array(days), _TRUE_SINCE, dict.fromkeys(_LINKED, ()))
     pointers = [F.col(entity.name)["load_date"].alias(f"{entity.name}_ldts") for entity in _LINKED]
-    return rows.select(ORDER_LINK.hash_key, "snapshot_date", *pointers)
+    return rows.select(ORDER_LINK.hash_key, F.col("moment").alias("snapshot_date"), *pointers)
 
 
 def store_bridge(store: TableStore, vault: Vault, days: Sequence[date]) -> Snapshot:
@@ -86,13 +93,21 @@ def store_bridge(store: TableStore, vault: Vault, days: Sequence[date]) -> Snaps
 
 
 def revenue_as_of(vault: Vault, days: Iterable[date]) -> DataFrame:
-    """Revenue by tier and category on each of `days`, with all three entities as they stood then."""
-    wanted = {ORDER: ("status", "quantity", "total_amount"), CUSTOMER: ("tier",), PRODUCT: ("category",)}
-    rows = _links_by_day(vault, days, wanted).dropna(subset=[entity.name for entity in wanted])
-    grouped = rows.where(F.col("order.status") != CANCELLED).groupBy(
-        "snapshot_date",
-        F.col("customer.tier").alias("customer_tier"),
-        F.col("product.category").alias("product_category"),
+    """Revenue by tier and category on each of `days`, with all three entities as they truly stood then."""
+    rows = _links_over_time(vault, date_array(days), _TRUE_SINCE, _REVENUE_ATTRIBUTES)
+    return _revenue(rows).withColumnRenamed("moment", "snapshot_date")
+
+
+def revenue_as_published(vault: Vault, loads: Iterable[datetime]) -> DataFrame:
+    """Revenue by tier and category exactly as the standard report gave it after each of `loads`."""
+    rows = _links_over_time(vault, timestamp_array(loads), _KNOWN_SINCE, _REVENUE_ATTRIBUTES)
+    return _revenue(rows).withColumnRenamed("moment", EXTRACTED_AT)
+
+
+def _revenue(links_over_time: DataFrame) -> DataFrame:
+    known = links_over_time.dropna(subset=[entity.name for entity in _LINKED])
+    grouped = known.where(F.col("order.status") != CANCELLED).groupBy(
+        "moment", F.col("customer.tier").alias("customer_tier"), F.col("product.category").alias("product_category")
     )
     return grouped.agg(
         F.count("*").alias("total_orders"),
@@ -101,23 +116,24 @@ def revenue_as_of(vault: Vault, days: Iterable[date]) -> DataFrame:
     )
 
 
-def _links_by_day(vault: Vault, days: Iterable[date], wanted: Mapping[Entity, Sequence[str]]) -> DataFrame:
-    """Each link on each `snapshot_date` since it began, with one struct per entity: its version that day.
+def _links_over_time(vault: Vault, moments: Column, since: str, wanted: Mapping[Entity, Sequence[str]]) -> DataFrame:
+    """Each link at each `moment` at which it counts, with one struct per entity: its latest version that counts.
 
     Each key's few versions are joined to the links as one array, and only then are the links
-    multiplied by the days, so that the large result is never shuffled. Orders are joined last:
+    multiplied by the moments, so that the large result is never shuffled. Orders are joined last:
     their keys are even, so the tasks that multiply have equal work.
     """
-    links = vault.links()
+    links = vault.links().withColumn("since", F.expr(since))
     for entity in (PRODUCT, CUSTOMER, ORDER):
-        version = F.struct("load_date", F.col("load_date").cast("date").alias("day"), *wanted[entity])
-        histories = vault.details(entity).groupBy(entity.hash_key).agg(F.collect_list(version).alias("history"))
-        links = lookup(links, histories, entity.hash_key, "left").withColumnRenamed("history", entity.name)
+        version = F.struct("load_date", F.expr(since).alias("since"), *wanted[entity])
+        histories = vault.details(entity).groupBy(entity.hash_key).agg(F.collect_list(version).alias(entity.name))
+        links = lookup(links, histories, entity.hash_key, "left")
+
+    def latest_version(entity: Entity, moment: Column) -> Column:
+        return F.array_max(F.filter(entity.name, lambda version: version["since"] <= moment)).alias(entity.name)
 
-    def versions_on(day: Column) -> Column:
-        latest = [F.array_max(F.filter(each.name, lambda it: it["day"] <= day)).alias(each.name) for each in wanted]
-        return F.struct(day.alias("snapshot_date"), *latest)
+    def state_at(moment: Column) -> Column:
+        return F.struct(moment.alias("moment"), *[latest_version(entity, moment) for entity in _LINKED])
 
-    all_days = F.lit(sorted({day.isoformat() for day in days})).cast("array<date>")
-    own_days = F.filter(all_days, lambda day: day >= F.col("load_date").cast("date"))
-    return links.select(ORDER_LINK.hash_key, F.inline(F.transform(own_days, versions_on)))
+    own_moments = F.filter(moments, lambda moment: moment >= F.col("since"))
+    return links.select(ORDER_LINK.hash_key, F.inline(F.transform(own_moments, state_at)))

@@ -17,7 +17,12 @@ from chronomart.vault.views import ReplayedVault
 
 def dim_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's versions and deletion periods merged into one gapless timeline."""
-    return as_of.customer_history(ReplayedVault.read(spark, source_dir, CUSTOMER))
+    return as_of.dimension_history(ReplayedVault.read(spark, source_dir, CUSTOMER), CUSTOMER)
+
+
+def dim_product_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product code's versions and deletion periods merged into one gapless timeline."""
+    return as_of.dimension_history(ReplayedVault.read(spark, source_dir, PRODUCT), PRODUCT)
 
 
 def dim_customer_as_of(spark: SparkSession, source_dir: str, day: date = settings.AS_OF_DAY) -> DataFrame:
@@ -42,6 +47,12 @@ def rpt_revenue_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return as_of.revenue_as_of(vault, _load_days(vault))
 
 
+def rpt_revenue_as_published(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue by tier and category as it was reported after every load, before later news changed it."""
+    vault = ReplayedVault.read(spark, source_dir)
+    return as_of.revenue_as_published(vault, vault.extracts.times())
+
+
 def fact_orders_live(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each existing, uncancelled order once, under its current link."""
     return orders.live_orders(ReplayedVault.read(spark, source_dir, ORDER, PRODUCT))

@@ -1,15 +1,5 @@
--- The state of each customer at each of its change points.
--- uses: sat_customer_details, sat_deletion_periods
-WITH periods AS (
-    SELECT * FROM sat_deletion_periods WHERE entity = 'customer'
-), points AS (
-    SELECT hub_customer_hk AS customer_key, load_date AS valid_from FROM sat_customer_details
-    UNION SELECT hub_hk, load_date FROM periods
-    UNION SELECT hub_hk, load_end_date FROM periods WHERE load_end_date IS NOT NULL
-)
-SELECT customer_key, valid_from, lead(valid_from) OVER (PARTITION BY customer_key ORDER BY valid_from) AS valid_to,
-       valid_to IS NULL AS is_current, full_name, email, phone, country, tier,
-       EXISTS (SELECT 1 FROM periods p
-               WHERE p.hub_hk = customer_key AND p.load_date <= valid_from
-                 AND coalesce(p.load_end_date > valid_from, true)) AS is_deleted
-FROM points ASOF LEFT JOIN sat_customer_details v ON customer_key = v.hub_customer_hk AND valid_from >= v.load_date
+-- The version that each customer had at each of its change points.
+-- uses: change_points, sat_customer_details
+SELECT hub_hk AS customer_key, valid_from, valid_to, is_current, full_name, email, phone, country, tier, is_deleted
+FROM change_points ASOF LEFT JOIN sat_customer_details ON hub_hk = hub_customer_hk AND valid_from >= load_date
+WHERE entity = 'customer'

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronomart.functions.times import hours_between
+from chronomart.functions.times import SECONDS_PER_HOUR, hours_between, seconds_between
 from chronomart.model import Entity
 from chronomart.operators.extracts import key_holders, next_extract, previous_extract, schedule_of, with_hashes
 from chronomart.operators.timelines import run_starts
@@ -98,3 +98,23 @@ def late_versions(entity: Entity, versions: DataFrame) -> DataFrame:
         F.array_max(F.filter("stored", lambda stored: stored < start)).alias("cut_load_date"),
         hours_between(start, newest).alias("hours_behind"),
     )
+
+
+def load_latency(versions: DataFrame, schedule: Column) -> DataFrame:
+    """How old the versions of each load were on arrival.
+
+    A backdated version should have been in the preceding extract already; a future one shows a wrong clock.
+    """
+    start, loaded_at = F.col("load_date"), F.col("inserted_at")
+    aged = versions.select(
+        loaded_at.alias(EXTRACTED_AT),
+        seconds_between(start, loaded_at).alias("age"),
+        (start <= previous_extract(schedule, loaded_at)).alias("is_backdated"),
+    )
+    return aged.groupBy(EXTRACTED_AT).agg(
+        F.count("*").alias("version_count"),
+        F.count_if("is_backdated").alias("backdated_versions"),
+        F.count_if(F.col("age") < 0).alias("future_versions"),
+        (F.sum("age").cast("double") / F.count("*") / SECONDS_PER_HOUR).alias("avg_age_hours"),
+        (F.max("age").cast("double") / SECONDS_PER_HOUR).alias("max_age_hours"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chronomart.functions.times import timestamp_array
 from chronomart.model import CUSTOMER, ENTITIES, ORDER, PRODUCT, Entity
-from chronomart.operators.extracts import last_extract
+from chronomart.operators.extracts import last_extract, schedule_of
 from chronomart.operators.frames import per_entity
 from chronomart.quality import audit, integrity, profiles, reconcile, source_checks
 from chronomart.sources.reader import Extracts, read_source
@@ -70,6 +70,14 @@ def check_latest_snapshots(spark: SparkSession, source_dir: str, vault_dir: str
     return per_entity(ENTITIES, lambda entity: integrity.pit_agreement(vault, entity))
 
 
+def check_load_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How old each load's new versions were on arrival, and how many were backdated or stamped in the future."""
+    vault = ReplayedVault.read(spark, source_dir)
+    return per_entity(
+        ENTITIES, lambda entity: audit.load_latency(vault.details(entity), schedule_of(vault.extracts[entity]))
+    )
+
+
 def diff_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rows inserted, deleted, updated or merely re-stamped since the preceding extract."""
     return _per_source(spark, source_dir, audit.extract_differences)

@@ -176,10 +176,14 @@ class Transaction(Snapshot):
         self, table: Table, affected: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Pass through `change` the content of each folder in which the filter `affected` finds a row."""
-        touched = self._folders_of(table, affected)
+        touched = [] if self.is_empty(table) else self._folders_of(table, affected)
         if touched:
             self._swap(table, touched, self._write(table, change(self._scan(table, touched)), {})[0])
 
+    def delete(self, table: Table, condition: Column) -> None:
+        """Take out the rows for which the non-null `condition` is true."""
+        self.rewrite(table, lambda rows: rows.where(condition), lambda rows: rows.where(~condition))
+
     def so_far(self) -> Snapshot:
         """The tables as they are now, unaffected by further writes."""
         return Snapshot(self.store, self.number, dict(self._folders), self.properties)

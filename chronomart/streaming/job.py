@@ -16,9 +16,6 @@ from chronomart.operators.frames import stack
 from chronomart.sources.schemas import ORDER_CHANGES, SourceTable
 from chronomart.storage.store import Snapshot, TableStore, Transaction
 
-# A running job removes table folders it wrote itself once they have been out of use for this many batches.
-KEPT_BATCHES = 50
-
 _LAST_BATCH = "last_batch"
 _ORIGIN = "source_table"
 
@@ -32,6 +29,9 @@ class StreamJob(ABC):
 
     sources: tuple[SourceTable, ...] = (ORDER_CHANGES,)
 
+    # The job removes table folders that it wrote itself once they have been out of use for this many batches.
+    kept_batches = 50
+
     def __init__(
         self, spark: SparkSession, inbox_dir: str, job_dir: str, read_options: Mapping[str, str] | None = None
     ):
@@ -76,15 +76,13 @@ class StreamJob(ABC):
         transaction = self.store.begin()
         last_batch = transaction.properties.get(_LAST_BATCH, -1)
         if batch_id == last_batch:
-            # Stateful operators upstream commit their own state only if the batch is read.
-            batch.write.format("noop").mode("append").save()
-        elif batch_id == last_batch + 1:
-            self.apply(transaction, batch)
-            transaction.properties[_LAST_BATCH] = batch_id
-            if transaction.commit().number % KEPT_BATCHES == 0:
-                self.store.purge(keep_commits=KEPT_BATCHES)
-        else:
+            return
+        if batch_id != last_batch + 1:
             raise RuntimeError(f"The checkpoint is at batch {batch_id}, but the tables are at batch {last_batch}.")
+        self.apply(transaction, batch)
+        transaction.properties[_LAST_BATCH] = batch_id
+        if transaction.commit().number % self.kept_batches == 0:
+            self.store.purge(keep_commits=self.kept_batches)
 
 
 def rows_of(batch: DataFrame, source: SourceTable) -> DataFrame:

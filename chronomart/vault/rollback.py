@@ -46,8 +46,7 @@ def roll_back(store: TableStore, target: datetime) -> StoredVault:
 
 
 def _drop_rows(transaction: Transaction, table: Table, limit: Column, loaded_at: str = "inserted_at") -> None:
-    undone = F.col(loaded_at) > limit
-    transaction.rewrite(table, lambda rows: rows.where(undone), lambda rows: rows.where(~undone))
+    transaction.delete(table, F.col(loaded_at) > limit)
 
 
 def _drop_and_reopen(transaction: Transaction, table: Table, limit: Column) -> None:

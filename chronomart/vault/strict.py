@@ -24,10 +24,10 @@ from chronomart.operators.links import with_product_code
 from chronomart.running import for_each
 from chronomart.sources.reader import Extracts
 from chronomart.sources.schemas import EXTRACTED_AT, TIMESTAMP
-from chronomart.storage.scratch import materialise
+from chronomart.storage.scratch import materialise, temporarily
 from chronomart.storage.store import Table, TableStore
 from chronomart.vault.loader import run_steps
-from chronomart.vault.progress import Progress
+from chronomart.vault.progress import OutOfOrderExtract, Progress
 from chronomart.vault.quarantine import QUARANTINE, VERSION_CLASH, quarantined
 from chronomart.vault.views import StoredVault
 
@@ -49,38 +49,53 @@ LOAD_VERDICTS = Table(
 
 
 def load_strictly(store: TableStore, extracts: Extracts) -> DataFrame:
-    """Judge each extract that has no verdict yet, load the sound ones, and return all stored verdicts.
+    """Judge each extract that is newer than the vault, load the sound ones, and return all stored verdicts.
 
-    The offending rows of refused extracts go to the quarantine.
+    The offending rows of refused extracts go to the quarantine. A refused extract may be offered
+    again, repaired, until a later one has been loaded.
     """
     transaction = store.begin()
     vault, progress = StoredVault(transaction), Progress(transaction)
-    times = progress.pending(LOAD_VERDICTS, extracts.times())
+    times = _due_for_judgement(progress, extracts.times())
     if not times:
         return transaction.read(LOAD_VERDICTS)
 
-    suspects = materialise(_suspects(vault, extracts.only(times)), "suspects")
-    accepted: list[datetime] = []
-    verdicts: list[dict[str, Any]] = []
-    for time in times:
-        own_suspects = suspects.where(F.col(EXTRACTED_AT) == timestamp_literal(time))
-        counts = _count_offences(own_suspects.where(_offends(accepted)))
-        if not any(counts.values()):
-            accepted.append(time)
-        verdicts.append({EXTRACTED_AT: time, **counts, "committed": time in accepted})
-
-    transaction.append(QUARANTINE, suspects.where(_offends(accepted)))
+    with temporarily(_suspects(vault, extracts.only(times)), "suspects") as suspects:
+        verdicts, accepted = _judge(suspects, times)
+        is_outdated = F.array_contains(timestamp_array(times), F.col(EXTRACTED_AT))
+        transaction.delete(QUARANTINE, is_outdated)
+        transaction.append(QUARANTINE, suspects.where(_offends(accepted)))
     run_steps(transaction, extracts.only(accepted))
 
-    added = stack(vault.details(entity).select("inserted_at") for entity in ENTITIES).groupBy("inserted_at").count()
-    versions_by_load = added.collect()
+    versions = stack(vault.details(entity).select("inserted_at") for entity in ENTITIES)
+    versions_by_load = versions.groupBy("inserted_at").count().collect()
     for verdict in verdicts:
         verdict["versions_stored"] = sum(count for time, count in versions_by_load if time <= verdict[EXTRACTED_AT])
-    transaction.append(LOAD_VERDICTS, from_records(store.spark, verdicts, LOAD_VERDICTS.ddl))
+    transaction.merge(LOAD_VERDICTS, from_records(store.spark, verdicts, LOAD_VERDICTS.ddl))
     progress.record(LOAD_VERDICTS, times)
     return transaction.commit().read(LOAD_VERDICTS)
 
 
+def _due_for_judgement(progress: Progress, offered: Sequence[datetime]) -> list[datetime]:
+    loaded = {time for entity in ENTITIES for time in progress.loaded(entity.hub.table)}
+    newest, seen = max(loaded, default=datetime.min), loaded.union(progress.loaded(LOAD_VERDICTS))
+    if missed := [time for time in offered if time < newest and time not in seen]:
+        raise OutOfOrderExtract(f"The vault is loaded up to {newest}, which is after {missed[0]}")
+    return [time for time in offered if time > newest]
+
+
+def _judge(suspects: DataFrame, times: Sequence[datetime]) -> tuple[list[dict[str, Any]], list[datetime]]:
+    """The verdict on each of `times`, and those among them that are accepted."""
+    verdicts, accepted = [], []
+    for time in times:
+        own_suspects = suspects.where(F.col(EXTRACTED_AT) == timestamp_literal(time))
+        counts = _count_offences(own_suspects.where(_offends(accepted)))
+        if not any(counts.values()):
+            accepted.append(time)
+        verdicts.append({EXTRACTED_AT: time, **counts, "committed": time in accepted})
+    return verdicts, accepted
+
+
 def _suspects(vault: StoredVault, extracts: Extracts) -> DataFrame:
     """The rows that offend under some choice of accepted extracts, in the quarantine's form.
 

@@ -1,6 +1,7 @@
 """Every query that SQL can state returns exactly the rows of its statement."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,7 +11,6 @@ from chronomart.identity import queries as identity
 from chronomart.marts import queries as marts
 from chronomart.plans import recovery, warehouse
 from chronomart.quality import queries as quality
-from chronomart.running import for_each
 from chronomart.sources import queries as sources
 from chronomart.streaming import queries as streaming
 from chronomart.vault import queries as vault
@@ -24,12 +24,28 @@ QUERIES = {
 }
 
 
+@pytest.fixture(scope="module")
+def folders(data_dir, odd_dir, empty_dir):
+    return {"odd": odd_dir, "sample": str(data_dir / "sf0.001"), "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected queries, run several at a time because one alone leaves most cores idle."""
+
+    def run(name, shop):
+        return QUERIES[name](spark, folders[shop]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(8)
+    yield {(case["name"], case["shop"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("shop", ["odd", "sample", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_definition_on_sample_odd_and_empty_sources(spark, name, data_dir, odd_dir, empty_dir):
-    folders = [odd_dir, str(data_dir / "sf0.001"), empty_dir]
-    results = for_each(spark, folders, lambda folder: QUERIES[name](spark, folder).toArrow())
-    assert results[odd_dir].num_rows > 0
-    for folder, actual in results.items():
-        expected = run_sql(folder, definition(name))
-        assert actual.column_names == expected.column_names
-        assert_same_rows(tuples(actual), tuples(expected))
+def test_query_matches_its_definition(results, folders, name, shop):
+    actual, expected = results[name, shop].result(), run_sql(folders[shop], definition(name))
+    assert expected.num_rows > 0 or shop != "odd"
+    assert actual.column_names == expected.column_names
+    assert_same_rows(tuples(actual), tuples(expected))

@@ -95,6 +95,15 @@ def test_a_stopped_batch_counts_exactly_once(spark, folders, monkeypatch, after_
     assert tuples(restarted.store.snapshot().read(LATE_CHANGES), "change_id") == [(2,)]
 
 
+def test_a_running_job_clears_away_its_own_outdated_folders(spark, folders):
+    job = HourlyActivity(spark, *folders)
+    job.kept_batches = 1
+    for change_id in (1, 2):
+        deliver(job, [change(change_id, 1, "update", day(1))])
+    assert job.store.superseded_folders() == []
+    assert tuples(job.current(), "change_count") == [(2,)]
+
+
 def test_alerts_are_raised_by_the_clock_then_withdrawn_or_completed(spark, folders):
     job, far_order = OverdueOrders(spark, *folders), 2**30
     early = [change(1, 1, "insert", day(1)), change(2, 2, "insert", day(1))]
