@@ -5,17 +5,24 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
+from pyspark.sql import DataFrame
+
 from chronomart.gold.publish import published_counts
 from chronomart.plans.warehouse import Warehouse
 from chronomart.quality.integrity import check_integrity
 from chronomart.session import build_session
+from chronomart.sources.reader import SchemaMismatch
 from chronomart.storage.store import TableStore
 from chronomart.vault.loader import ALL_STEPS, ALL_STEPS_MERGING_PITS
+from chronomart.vault.progress import OutOfOrderExtract
 from chronomart.vault.rollback import roll_back
 from chronomart.vault.sampling import sample_by_customer
 
 DONE = 0
 NEEDS_ATTENTION = 1
+REFUSED = 2
+
+logger = logging.getLogger(__name__)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -23,13 +30,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chronomart").setLevel(logging.INFO)
-    return options.command(Warehouse(build_session(options.master), options.warehouse), options)
+    warehouse = Warehouse(build_session(options.master), options.warehouse)
+    if "source" not in options and warehouse.vault_store.snapshot().number == 0:
+        logger.error("%s holds no vault; load one first.", options.warehouse)
+        return REFUSED
+    try:
+        return options.command(warehouse, options)
+    except (SchemaMismatch, OutOfOrderExtract) as error:
+        logger.error("Nothing was loaded. %s", error)
+        return REFUSED
 
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Land the extracts of a source folder, load the new ones and publish the star schema."""
     steps = ALL_STEPS_MERGING_PITS if options.merge_pits else ALL_STEPS
-    published_counts(warehouse.run(options.source, options.now, steps, options.from_empty)).show(truncate=False)
+    _print_by_name(published_counts(warehouse.run(options.source, options.now, steps, options.from_empty)))
     return DONE
 
 
@@ -42,7 +57,7 @@ def _load_strict(warehouse: Warehouse, options: argparse.Namespace) -> int:
 
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Publish the star schema over the vault as it is."""
-    published_counts(warehouse.refresh_gold(options.now)).show(truncate=False)
+    _print_by_name(published_counts(warehouse.refresh_gold(options.now)))
     return DONE
 
 
@@ -56,7 +71,7 @@ def _show(warehouse: Warehouse, options: argparse.Namespace) -> int:
 def _check(warehouse: Warehouse, _: argparse.Namespace) -> int:
     """Check the vault's keys, required values and links; fail if any row breaks a rule."""
     counts = check_integrity(warehouse.vault_store.snapshot(), warehouse.findings_store)
-    counts.show(truncate=False)
+    _print_by_name(counts)
     faulty = counts.where("repeated_keys > 0 OR repeated_business_keys > 0 OR null_rows > 0 OR orphan_rows > 0")
     return DONE if faulty.isEmpty() else NEEDS_ATTENTION
 
@@ -86,6 +101,10 @@ def _superseded(warehouse: Warehouse, _: argparse.Namespace) -> int:
     return DONE
 
 
+def _print_by_name(counts: DataFrame) -> None:
+    counts.orderBy(counts.columns[0]).show(truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chronomart", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="the folder that holds all layers")

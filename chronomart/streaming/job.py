@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chronomart.operators.frames import stack
 from chronomart.sources.schemas import ORDER_CHANGES, SourceTable
+from chronomart.storage.folder import Folder
 from chronomart.storage.store import Snapshot, TableStore, Transaction
 
 _LAST_BATCH = "last_batch"
@@ -36,7 +37,7 @@ class StreamJob(ABC):
         self, spark: SparkSession, inbox_dir: str, job_dir: str, read_options: Mapping[str, str] | None = None
     ):
         self.spark = spark
-        self.inbox_dir = inbox_dir
+        self.inbox = Folder(spark, inbox_dir)
         self.store = TableStore(spark, f"{job_dir}/tables")
         self._checkpoint_dir = f"{job_dir}/checkpoint"
         self._read_options = {"recursiveFileLookup": "true", **(read_options or {})}
@@ -54,13 +55,15 @@ class StreamJob(ABC):
         return stack(
             self.spark.readStream.schema(source.ddl)
             .options(**self._read_options)
-            .parquet(f"{self.inbox_dir}/{source.name}")
+            .parquet(self.inbox.path_of(source.name))
             .withColumn(_ORIGIN, F.lit(source.name))
             for source in self.sources
         )
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream with a Spark trigger, such as `processingTime="1 minute"`."""
+        for source in self.sources:
+            self.inbox.make(source.name)
         writer = self.stream().writeStream.foreachBatch(self._commit_batch).trigger(**trigger)
         return writer.option("checkpointLocation", self._checkpoint_dir).start()
 

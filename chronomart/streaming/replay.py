@@ -33,10 +33,8 @@ class Feed:
 
 def replay(job: StreamJob, feeds: Sequence[Feed]) -> None:
     """Hand `job` one delivery of each feed at a time. It resumes from its checkpoint for each."""
-    inbox = Folder(job.spark, job.inbox_dir)
+    inbox = job.inbox
     staged = for_each(job.spark, feeds, lambda feed: split_into_folders(feed.rows, feed.delivery_number(), inbox))
-    for feed in feeds:
-        inbox.make(feed.source.name)
     for folders in zip_longest(*staged.values()):
         for feed, folder in zip(feeds, folders):
             if folder:

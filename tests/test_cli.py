@@ -1,7 +1,7 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
-from chronomart.cli import DONE, NEEDS_ATTENTION, main
+from chronomart.cli import DONE, NEEDS_ATTENTION, REFUSED, main
 from chronomart.model import CUSTOMER
 from chronomart.plans.warehouse import Warehouse
 from chronomart.vault.views import StoredVault
@@ -20,7 +20,9 @@ def test_operating_a_warehouse(spark, tmp_path, capsys):
     def listed_folders():
         return {Path(urlparse(line).path) for line in capsys.readouterr().out.splitlines()}
 
+    assert run("check") == REFUSED
     assert run("run", first) == DONE
+    assert run("run", write_sources(tmp_path / "late", src_customers=[customer(1, day(0))])) == REFUSED
     assert run("show", "SELECT concat('gone: ', customer_id) FROM dim_customer WHERE is_deleted") == DONE
     assert "gone: 1" in capsys.readouterr().out
     assert run("check") == DONE

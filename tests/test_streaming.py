@@ -40,8 +40,9 @@ def folders(tmp_path):
 
 def deliver(job, *rows_by_source):
     """Put one file for each of the job's sources into its inbox, and let it catch up."""
+    inbox = job.inbox.path.removeprefix("file:")
     for source, rows in zip(job.sources, rows_by_source):
-        write_table(f"{job.inbox_dir}/{source.name}/{uuid.uuid4().hex}.parquet", source, rows)
+        write_table(f"{inbox}/{source.name}/{uuid.uuid4().hex}.parquet", source, rows)
     job.catch_up()
 
 
