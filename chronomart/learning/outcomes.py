@@ -51,6 +51,7 @@ def _solve(moves: list[Row]) -> list[dict]:
             reaches = reaches | frontier
         chances = np.zeros(len(statuses))
         chances[reaches] = np.linalg.solve(np.eye(reaches.sum()) - steps[np.ix_(reaches, reaches)], is_outcome[reaches])
+        chances[is_outcome] = 1.0
         for record, chance in zip(records, chances):
             taken = sum(record.get(other, 0.0) for other in _CHANCES)
             record[name] = float(np.clip(chance, 0.0, 1.0 - taken))

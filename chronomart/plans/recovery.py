@@ -18,7 +18,7 @@ class LoadStopped(RuntimeError):
 
 
 def load_vault_restart(spark: SparkSession, source_dir: str, vault_dir: str | None = None) -> DataFrame:
-    """Break off the newest extract's load before its links, restart it, then submit it once more.
+    """Break off the newest extract's load after its satellites, restart it, then submit it once more.
 
     Returns the rows that a reader finds in each vault table after each of the three events. Every
     attempt and every reader opens the store afresh, so nothing but stored state carries over.
@@ -26,12 +26,12 @@ def load_vault_restart(spark: SparkSession, source_dir: str, vault_dir: str | No
     vault_dir = vault_dir or scratch_folder(spark, "vault")
     extracts = Extracts.read(spark, source_dir)
     earlier, newest = extracts.only(extracts.times()[:-1]), extracts.only(extracts.times()[-1:])
-    links_at = ALL_STEPS.index(VaultLoad.load_links)
+    stop_at = ALL_STEPS.index(VaultLoad.load_satellites) + 1
     seen = {}
 
     load_extracts(TableStore(spark, vault_dir), earlier)
     with suppress(LoadStopped):
-        load_extracts(TableStore(spark, vault_dir), newest, [*ALL_STEPS[:links_at], _stop, *ALL_STEPS[links_at:]])
+        load_extracts(TableStore(spark, vault_dir), newest, [*ALL_STEPS[:stop_at], _stop, *ALL_STEPS[stop_at:]])
     seen["rows_after_stop"] = TableStore(spark, vault_dir).snapshot()
     for event in ("rows_after_restart", "rows_after_rerun"):
         load_extracts(TableStore(spark, vault_dir), newest)

@@ -24,8 +24,8 @@ def read_source(spark: SparkSession, source_dir: str, table: SourceTable) -> Dat
 
     The files' own schema is checked first, since Spark would silently fill a missing column with nulls.
     """
-    delivered = spark.read.parquet(f"{source_dir}/{table.name}.parquet")
-    found = dict(delivered.dtypes)
+    path = f"{source_dir}/{table.name}.parquet"
+    found = dict(spark.read.parquet(path).dtypes)
     faults = [
         f"{name} should be {type_} but is {found.get(name, 'missing')}"
         for name, type_ in table.columns.items()
@@ -33,7 +33,7 @@ def read_source(spark: SparkSession, source_dir: str, table: SourceTable) -> Dat
     ]
     if faults:
         raise SchemaMismatch(f"{table.name}: {'; '.join(faults)}")
-    return delivered.selectExpr(*table.columns)
+    return spark.read.schema(table.ddl).parquet(path)
 
 
 class Extracts:

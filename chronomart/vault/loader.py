@@ -211,11 +211,13 @@ def together(*chains: tuple[Step, ...]) -> Step:
 
 
 SATELLITE_STEPS = (VaultLoad.load_satellites, VaultLoad.close_versions)
-_IN_ORDER = (VaultLoad.load_hubs, *SATELLITE_STEPS, VaultLoad.load_links)
+_FIRST = (VaultLoad.load_hubs, *SATELLITE_STEPS)
+_LAST = (VaultLoad.load_links, VaultLoad.record_counts)
 
-# The whole load, with the point-in-time tables rebuilt or merged.
-ALL_STEPS = (*_IN_ORDER, VaultLoad.rebuild_pits, VaultLoad.record_counts)
-ALL_STEPS_MERGING_PITS = (*_IN_ORDER, VaultLoad.refresh_pits, VaultLoad.record_counts)
+# The whole load: hubs, satellites, version ends and links in turn, with the point-in-time tables
+# rebuilt or merged in the background while the links are loaded.
+ALL_STEPS = (*_FIRST, VaultLoad.rebuild_pits, *_LAST)
+ALL_STEPS_MERGING_PITS = (*_FIRST, VaultLoad.refresh_pits, *_LAST)
 
 # Just what the star schema needs, and just what the point-in-time tables need. Hash keys are
 # computed rather than looked up, so hubs, satellites and links need not wait for each other.
