@@ -77,12 +77,15 @@ def customer_tier_history(vault: Vault, now: datetime) -> DataFrame:
 
 
 def highest_revenue_first(report: DataFrame) -> DataFrame:
+    """The revenue report as it is presented."""
     return report.orderBy(F.desc("total_revenue_usd"))
 
 
 def by_status(report: DataFrame) -> DataFrame:
+    """The durations report as it is presented."""
     return report.orderBy(F.asc_nulls_last("status"), "status_state")
 
 
 def by_customer_and_step(report: DataFrame) -> DataFrame:
+    """The tier history as it is presented. Customer ids are text, so '10' comes before '2'."""
     return report.orderBy("customer_id", "tier_step")

@@ -22,6 +22,7 @@ MAX_FILES_PER_TASK = 16
 
 
 def landing_table(entity: Entity) -> Table:
+    """The stored copy of an entity's source table."""
     source = entity.source
     return Table(source.name, source.columns, (source.id_column, EXTRACTED_AT), BY_EXTRACT)
 
