@@ -13,6 +13,7 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def has_definition(name: str) -> bool:
+    """Whether there is a statement called `name`."""
     return name in _statements()
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def unique_name(prefix: str) -> str:
+    """A file or folder name that starts with `prefix` and that nothing else has."""
     return f"{prefix}-{uuid.uuid4().hex}"
 
 
