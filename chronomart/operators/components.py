@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chronomart.operators.frames import stack
 from chronomart.operators.joins import lookup
-from chronomart.storage.scratch import materialise
+from chronomart.storage.scratch import materialise, workspace
 
 
 def connected_components(holdings: DataFrame) -> DataFrame:
@@ -20,16 +20,25 @@ def connected_components(holdings: DataFrame) -> DataFrame:
     """
     shared = holdings.where(F.col("token").isNotNull())
     first_holders = shared.groupBy("token").agg(F.min("node").alias("parent"))
-    edges = _settled(lookup(shared, first_holders, "token"))
-    while not _is_star_forest(edges):
-        edges = _settled(_small_star(_large_star(edges)))
-    nodes = holdings.select("node", F.col("node").alias("parent"))
-    return stack([nodes, edges]).groupBy("node").agg(F.min("parent").alias("component"))
+    merged = merged_nodes(lookup(shared, first_holders, "token").select("node", "parent"))
+    alone = holdings.select("node", F.col("node").alias("component"))
+    return stack([alone, merged]).groupBy("node").agg(F.min("component").alias("component"))
 
 
-def _settled(edges: DataFrame) -> DataFrame:
-    """The distinct edges from a `node` to a lesser `parent`, written out to cut the lineage."""
-    return materialise(edges.where(F.col("parent") < F.col("node")).select("node", "parent").distinct(), "components")
+def merged_nodes(links: DataFrame) -> DataFrame:
+    """Each `node` that the two columns of `links` connect to a lesser one, with the least of them as `component`."""
+    ends = links.toDF("one", "other")
+    downward = ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("parent"))
+    with workspace(links.sparkSession, "component-passes") as hold:
+        edges = hold(_distinct_edges(downward))
+        while not _is_star_forest(edges):
+            edges = hold(_distinct_edges(_small_star(_large_star(edges))))
+        return materialise(edges.withColumnRenamed("parent", "component"), "components")
+
+
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    """The distinct edges from a `node` to a lesser `parent`."""
+    return edges.where(F.col("parent") < F.col("node")).select("node", "parent").distinct()
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Working space that outlives any executor: the folder named in `spark.checkpoint.dir`."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,15 +37,22 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def temporarily(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """Materialise `rows` for the length of a `with` block, and then remove the folder made for them."""
-    scratch, name = Folder(rows.sparkSession, scratch_root(rows.sparkSession)), unique_name(purpose)
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that materialises rows for the length of a `with` block, in a folder that is then removed."""
+    scratch, name = Folder(spark, scratch_root(spark)), unique_name(purpose)
     try:
-        yield _written_to(scratch.path_of(name), rows)
+        yield lambda rows: _written_to(scratch.path_of(f"{name}/{unique_name('rows')}"), rows)
     finally:
         scratch.remove(name)
 
 
+@contextmanager
+def temporarily(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Materialise `rows` for the length of a `with` block, and then remove the folder made for them."""
+    with workspace(rows.sparkSession, purpose) as hold:
+        yield hold(rows)
+
+
 def _written_to(path: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
