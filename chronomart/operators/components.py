@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chronomart.operators.frames import stack
 from chronomart.operators.joins import lookup
-from chronomart.storage.scratch import materialise, workspace
+from chronomart.storage.scratch import Hold, materialise, workspace
 
 
 def connected_components(holdings: DataFrame) -> DataFrame:
@@ -20,20 +20,24 @@ def connected_components(holdings: DataFrame) -> DataFrame:
     """
     shared = holdings.where(F.col("token").isNotNull())
     first_holders = shared.groupBy("token").agg(F.min("node").alias("parent"))
-    merged = merged_nodes(lookup(shared, first_holders, "token").select("node", "parent"))
+    with workspace(holdings.sparkSession, "component-passes") as hold:
+        links = lookup(shared, first_holders, "token").select("node", "parent")
+        merged = materialise(merged_nodes(links, hold), "components")
     alone = holdings.select("node", F.col("node").alias("component"))
     return stack([alone, merged]).groupBy("node").agg(F.min("component").alias("component"))
 
 
-def merged_nodes(links: DataFrame) -> DataFrame:
-    """Each `node` that the two columns of `links` connect to a lesser one, with the least of them as `component`."""
+def merged_nodes(links: DataFrame, hold: Hold) -> DataFrame:
+    """Each `node` that the two columns of `links` connect to a lesser one, with the least of them as `component`.
+
+    `hold` cuts the lineage after each pass, and the result lasts as long as its workspace.
+    """
     ends = links.toDF("one", "other")
     downward = ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("parent"))
-    with workspace(links.sparkSession, "component-passes") as hold:
-        edges = hold(_distinct_edges(downward))
-        while not _is_star_forest(edges):
-            edges = hold(_distinct_edges(_small_star(_large_star(edges))))
-        return materialise(edges.withColumnRenamed("parent", "component"), "components")
+    edges = hold(_distinct_edges(downward))
+    while not _is_star_forest(edges):
+        edges = hold(_distinct_edges(_small_star(_large_star(edges))))
+    return edges.withColumnRenamed("parent", "component")
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:

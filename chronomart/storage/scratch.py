@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from chronomart.storage.folder import Folder, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Hold = Callable[[DataFrame], DataFrame]
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -37,7 +40,7 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Hold]:
     """A function that materialises rows for the length of a `with` block, in a folder that is then removed."""
     scratch, name = Folder(spark, scratch_root(spark)), unique_name(purpose)
     try:
@@ -54,5 +57,12 @@ def temporarily(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
 
 
 def _written_to(path: str, rows: DataFrame) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Once the rows are stored, the shuffle files behind them are freed, rather than at some garbage collection."""
+    spark = rows.sparkSession
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(path)
