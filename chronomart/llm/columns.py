@@ -23,6 +23,11 @@ def text_key(text: Column | str) -> Column:
     return F.substring(F.unhex(F.sha2(or_empty(text), 256)), 1, 16)
 
 
+def document_key() -> Column:
+    """Tells documents apart even where a `doc_id` is repeated or null, and orders them by it with nulls last."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(or_empty("text")).alias("content"))
+
+
 def ascii_lower(text: Column) -> Column:
     """The text with A-Z in lower case and every other character as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

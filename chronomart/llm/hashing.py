@@ -20,9 +20,14 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-def run_hashes(words: list[bytes], length: int) -> np.ndarray:
-    """A 64-bit hash of every run of `length` consecutive words, in order; none if there are fewer words."""
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    if not 0 < length <= len(words):
+def word_hashes(text: str | None) -> np.ndarray:
+    """A 64-bit hash of each word of a text, in order."""
+    words = words_of(text)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def run_hashes(hashes: np.ndarray, length: int, base: np.uint64 = GOLDEN_GAMMA) -> np.ndarray:
+    """A polynomial hash of every run of `length` consecutive hashes, in order; none if there are fewer."""
+    if not 0 < length <= len(hashes):
         return hashes[:0]
-    return np.correlate(hashes, np.full(length, GOLDEN_GAMMA).cumprod())
+    return np.correlate(hashes, np.full(length, base).cumprod())

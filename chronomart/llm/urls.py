@@ -50,7 +50,7 @@ def with_url_verdicts(pages: DataFrame, rules: DataFrame, redirects: DataFrame |
         links = hold(links.dropna())
         urls = stack([pages.select("url"), links.select(F.explode(F.array("source", "target")).alias("url"))])
         ruled = _longest_rules(urls.where(F.col("url").contains("://")), rules)
-        classes = merged_nodes(links.select(_normal_form(F.col("source")), _normal_form(F.col("target"))))
+        classes = merged_nodes(links.select(_normal_form(F.col("source")), _normal_form(F.col("target"))), hold)
         classed = lookup(ruled.withColumn("node", _normal_form(F.col("url"))), classes, "node", "left")
         classed = hold(classed.select("url", "rule", "action", F.coalesce("component", "node").alias("alias_class")))
         blocks = classed.where(F.col("action") == BLOCK).groupBy("alias_class").agg(F.min("url").alias("blocked"))
