@@ -1,14 +1,20 @@
 """The corpus operators as reports over a folder of Parquet tables, each with its production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.llm.bpe import Vocabulary, with_tokens
 from chronomart.llm.columns import or_empty
 from chronomart.llm.decontamination import with_contamination
+from chronomart.llm.identifiers import IDENTIFIER_KINDS
+from chronomart.llm.near_duplicates import with_duplicate_groups
+from chronomart.llm.sanitisation import sanitised
 from chronomart.llm.sharding import with_shards
+from chronomart.llm.substrings import without_repeats
+from chronomart.llm.toxicity import ToxicityModel, fit_toxicity, training_sample, with_toxicity
 
 SHARDS = 8
+FOLDS = 5
 
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
@@ -16,6 +22,54 @@ def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the fold whose labels are never learned; false without an id."""
+    return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model fitted to a bounded sample of the labelled documents that are not held out."""
+    return fit_toxicity(training_sample(docs, labels.where(~is_held_out())))
+
+
+def personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's direct identifiers, counted by kind and digested, and all its spans as `kind:start:end`."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
+
+    return sanitised(read_table(spark, corpus_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in IDENTIFIER_KINDS],
+        F.sha2(listed(of_kinds(*IDENTIFIER_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.sha2(or_empty("sanitised_text"), 256).alias("sanitised_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out of training."""
+    docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
+    scored = with_toxicity(docs, toxicity_model(docs, read_table(spark, corpus_dir, "labels")))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's group of near copies (five-word shingles, similarity 0.75), and whether it is the one kept."""
+    docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
+    return with_duplicate_groups(docs).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document without the passages that occurred earlier in the corpus, and where they stood."""
+    cleaned = without_repeats(read_table(spark, corpus_dir, "documents").select("doc_id", "text"))
+    has_repeats = (F.col("n_removed_words") > 0).alias("has_repeats")
+    return cleaned.select("doc_id", has_repeats, "n_removed_words", "removed_spans", "cleaned_text")
+
+
 def bpe_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the bytes that they decode to."""
     docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
