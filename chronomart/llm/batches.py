@@ -1,10 +1,22 @@
 """Keeps the memory of Python tasks bounded, whatever the size of the batches that Spark sends."""
 
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python 4 MB at a time, unless it has a limit of its own.
+
+    Texts fill Spark's default of 64 MB, and a task holds several copies of a batch outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "4m")
 
 
 def sliced(batches: Iterable[pa.Array], max_bytes: int) -> Iterator[pa.Array]:
@@ -17,15 +29,20 @@ def sliced(batches: Iterable[pa.Array], max_bytes: int) -> Iterator[pa.Array]:
 
 
 class Memo:
-    """Remembers the results of a function from many keys to many values, and starts afresh when it is full."""
-
-    def __init__(self, compute: Callable[[list], Iterable], capacity: int):
-        self._compute, self._capacity, self._known = compute, capacity, {}
-
-    def values_of(self, keys: Sequence[Hashable]) -> list:
-        if len(self._known) > self._capacity:
-            self._known = {}
-        known = self._known
-        if missing := [key for key in keys if key not in known]:
-            known.update(zip(missing, self._compute(missing)))
-        return [known[key] for key in keys]
+    """Remembers the results of a function from a list of keys to an array of values.
+
+    When it is full, it keeps the half that came first, which holds the most frequent keys.
+    """
+
+    def __init__(self, compute: Callable[[list], pa.Array], capacity: int):
+        self._compute, self._capacity = compute, capacity
+        self._known: pa.Table | None = None
+
+    def values_of(self, keys: pa.Array) -> pa.Array:
+        known = self._known or pa.table({"key": keys[:0], "value": self._compute([])})
+        found = known.filter(pc.is_in(known["key"], keys))
+        numbered = pa.concat_arrays([*found["key"].chunks, keys]).dictionary_encode()
+        missing = numbered.dictionary[len(found) :].to_pylist()
+        new = pa.table({"key": pa.array(missing, keys.type), "value": self._compute(missing)})
+        self._known = pa.concat_tables([known[: self._capacity // 2] if len(known) > self._capacity else known, new])
+        return pa.concat_tables([found, new])["value"].combine_chunks().take(numbered.indices[len(found) :])

@@ -9,6 +9,7 @@ import heapq
 import itertools
 import os
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import closing
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -20,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.llm.batches import Memo, sliced
+from chronomart.llm.batches import Memo, prefer_small_batches, sliced
 from chronomart.llm.columns import with_fields
 
 # Splits a text into the words within which bytes merge: contractions, letters, digits, other signs, white space.
@@ -106,6 +107,7 @@ def with_tokens(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = Fals
         fields = {"token_ids": ids, "decoded": codec.decode(ids)} if round_trip else {"token_ids": ids}
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
+    prefer_small_batches(docs.sparkSession)
     returned = "token_ids binary, decoded binary" if round_trip else "token_ids binary"
     encoded = with_fields(docs, _in_each_task(encode, vocabulary, returned)("text"))
     return encoded.withColumn("n_tokens", F.shiftright(F.length("token_ids"), 2).cast("long"))
@@ -113,6 +115,7 @@ def with_tokens(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = Fals
 
 def with_decoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add as `decoded` the bytes that `token_ids` stand for: none for null, and null if some id is unknown."""
+    prefer_small_batches(rows.sparkSession)
     return rows.withColumn("decoded", _in_each_task(_Codec.decode, vocabulary, "binary")("token_ids"))
 
 
@@ -121,8 +124,7 @@ def _in_each_task(apply: Callable[["_Codec", pa.Array], pa.Array], vocabulary: V
 
     @F.arrow_udf(returned)
     def byte_pair_coding(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with duckdb.connect(config={"threads": 1, "temp_directory": ""}) as database:
-            codec = _Codec(database, vocabulary, merges)
+        with closing(_Codec(vocabulary, merges)) as codec:
             for values in sliced(batches, SLICE_BYTES):
                 yield apply(codec, values)
 
@@ -132,19 +134,23 @@ def _in_each_task(apply: Callable[["_Codec", pa.Array], pa.Array], vocabulary: V
 class _Codec:
     """One task's database, and the words that it has encoded so far."""
 
-    def __init__(self, database, vocabulary: Vocabulary, merges: np.ndarray):
-        self._database, self._ranks = database, vocabulary.ranks
+    def __init__(self, vocabulary: Vocabulary, merges: np.ndarray):
+        self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
+        self._ranks = vocabulary.ranks
         self._split = regex.compile(vocabulary.pattern).findall
         self._byte_tokens = np.array([self._ranks[bytes([value])] for value in range(256)], np.int32)
         self._encoded = Memo(self._encode_words, REMEMBERED_WORDS)
         self._store("merges", dict(zip(("token", "following", "merged"), merges.T)))
         self._store("vocabulary", {"token": np.fromiter(self._ranks.values(), np.uint32), "bytes": list(self._ranks)})
 
+    def close(self) -> None:
+        """Free the memory now. The memo refers back to the codec, so it would outlive the task in a reused worker."""
+        self._database.close()
+        del self._encoded
+
     def encode(self, texts: pa.Array) -> pa.Array:
         words = pa.array([self._split(text or "") for text in texts.to_pylist()], pa.list_(pa.binary()))
-        distinct = words.values.dictionary_encode()
-        ids = pa.array(self._encoded.values_of(distinct.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(distinct.indices)), b"")
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, self._encoded.values_of(words.values)), b"")
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         packed = [ids or b"" for ids in token_ids.to_pylist()]
@@ -157,11 +163,12 @@ class _Codec:
         decoded = dict(zip(found["text"].to_pylist(), pc.binary_join(found["parts"], b"").to_pylist()))
         return pa.array([decoded.get(number, b"") for number in range(len(packed))], pa.binary())
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
         """The packed ids of each word. A word that is itself a token is that token."""
         to_merge = [word for word in words if word not in self._ranks and len(word) <= LONGEST_RECURSIVE_WORD]
         merged = dict(zip(to_merge, self._contract(to_merge)))
-        return [merged.get(word) or np.array(_contract_by_heap(word, self._ranks), "<u4").tobytes() for word in words]
+        ids = [merged.get(word) or np.array(_contract_by_heap(word, self._ranks), "<u4").tobytes() for word in words]
+        return pa.array(ids, pa.binary())
 
     def _contract(self, words: list[bytes]) -> list[bytes]:
         lengths = np.fromiter(map(len, words), np.int64, len(words))

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronomart.llm.batches import prefer_small_batches
 from chronomart.llm.columns import spare_name, text_key, with_fields, with_findings
 from chronomart.llm.identifiers import Span, identifier_spans
 from chronomart.operators.joins import lookup
@@ -77,6 +78,7 @@ def sanitised(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         masked = [_masked(text.as_py(), set(terms.as_py() or ()), policy) for text, terms in zip(texts, risky)]
         return pa.array(masked, pa.struct([("spans", SPANS), ("sanitised_text", pa.string())]))
 
+    prefer_small_batches(docs.sparkSession)
     mentions_entity = F.size(entity_spans("text")) > 0
     # Only these documents are ever shuffled.
     personal = materialise(docs.where(mentions_entity), "personal-documents")

@@ -13,6 +13,7 @@ A comparison is a size bound, then the b-bit estimate, and last the full shingle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chronomart.llm.batches import prefer_small_batches
 from chronomart.llm.columns import text_key
 from chronomart.llm.minhash import MinHash
 from chronomart.operators.components import merged_nodes
@@ -27,6 +28,7 @@ def similarity_classes(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
     `origin` is any orderable column. Texts without words are linked with no other text.
     """
+    prefer_small_batches(texts.sparkSession)
     keyed = texts.select(text_key("text").alias("key"), "origin", "text")
     with workspace(texts.sparkSession, "similarity") as hold:
         nodes = hold(_distinct_sketches(keyed, minhash))

@@ -10,13 +10,14 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.llm.batches import Memo, sliced
+from chronomart.llm.batches import Memo, prefer_small_batches, sliced
 from chronomart.llm.columns import or_empty
 from chronomart.llm.string_kernel import KernelMachine, SubsequenceKernel
 from chronomart.operators.frames import stack
@@ -40,7 +41,7 @@ class ToxicityModel:
     calibration: np.ndarray
 
     def scores(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        margins = Memo(lambda tokens: _token_margins(self.machine, tokens).tolist(), REMEMBERED_WORDS)
+        margins = Memo(partial(_token_margins, self.machine), REMEMBERED_WORDS)
         for texts in sliced(batches, SLICE_BYTES):
             yield pa.array(_logistic(_evidence(texts.to_pylist(), margins) @ self.calibration))
 
@@ -56,6 +57,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def toxicity_scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from model.scores(batches)
 
+    prefer_small_batches(docs.sparkSession)
     scored = docs.withColumn("score", toxicity_scores("text"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -176,23 +178,21 @@ def _highest(words: np.ndarray, margins: np.ndarray, count: int) -> np.ndarray:
     return words[np.argsort(-margins[words], kind="stable")[:count]]
 
 
-def _token_margins(machine: KernelMachine | None, tokens: Sequence[str]) -> np.ndarray:
+def _token_margins(machine: KernelMachine | None, tokens: Sequence[str]) -> pa.Array:
     """The highest margin among each token's pieces, kept between -1 and 1."""
     margins = np.full(len(tokens), -1, np.float32)
     if machine:
         pieces = [_pieces(token) for token in tokens]
         owners = np.repeat(np.arange(len(tokens)), [len(some) for some in pieces])
         np.maximum.at(margins, owners, machine.margins([piece for some in pieces for piece in some]))
-    return margins.clip(max=1)
+    return pa.array(margins.clip(max=1))
 
 
 def _evidence(texts: Sequence[str | None], margins: Memo) -> np.ndarray:
     """A row for each text: its highest word margins, filled up with -1, and a constant 1."""
     tokens = pa.array(map(_tokens, texts), pa.list_(pa.string()), size=len(texts))
-    distinct = tokens.values.dictionary_encode()
-    known = np.array(margins.values_of(distinct.dictionary.to_numpy(zero_copy_only=False)))
     rows = np.tile([*[-1.0] * WORST_WORDS, 1.0], (len(texts), 1))
-    for row, own in zip(rows, np.split(known[distinct.indices.to_numpy()], tokens.offsets.to_numpy()[1:-1])):
+    for row, own in zip(rows, np.split(margins.values_of(tokens.values).to_numpy(), tokens.offsets.to_numpy()[1:-1])):
         worst = -np.sort(-own)[:WORST_WORDS]
         row[: len(worst)] = worst
     return rows
@@ -200,7 +200,7 @@ def _evidence(texts: Sequence[str | None], margins: Memo) -> np.ndarray:
 
 def _calibration(machine: KernelMachine, examples: Sequence[tuple[str, bool]]) -> np.ndarray:
     """Logistic regression from each text's evidence to its label, with a ridge and Newton steps."""
-    margins = Memo(lambda tokens: _token_margins(machine, tokens).tolist(), REMEMBERED_WORDS)
+    margins = Memo(partial(_token_margins, machine), REMEMBERED_WORDS)
     texts, labels = zip(*examples)
     rows = np.vstack([_evidence(some.to_pylist(), margins) for some in sliced([pa.array(texts)], SLICE_BYTES)])
     weights, ridge = np.zeros(rows.shape[1]), 0.1
