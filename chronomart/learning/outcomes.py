@@ -1,77 +1,64 @@
-"""The chance that an order ends up delivered or cancelled, with status moves as an absorbing Markov chain."""
+"""The chance that an order ends up delivered or cancelled, with status moves as an absorbing Markov chain.
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+The chain is solved exactly, by state elimination: a move into a status is replaced by that status's own
+moves, until every move leads to a status that has none. Loops are divided out rather than walked, so the
+work does not depend on how long orders circle (Grassmann, Taksar and Heyman, 1985).
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.functions.vocabulary import FINAL_STATUSES
-from chronomart.operators.frames import from_records, stack
+from chronomart.functions.vocabulary import CANCELLED, DELIVERED, FINAL_STATUSES
 from chronomart.operators.joins import lookup
-from chronomart.storage.scratch import materialise
+from chronomart.storage.scratch import materialise, workspace
+
 
-# Up to this many kinds of move, the chain is solved as one small linear system.
-MAX_MOVES_FOR_DIRECT_SOLUTION = 2_000
+def outcome_probabilities(spells: DataFrame) -> DataFrame:
+    """For each status in `spells`, the moves seen from it and its chances of ending in each final status."""
+    with workspace(spells.sparkSession, "status-chain") as hold:
+        moves = hold(spells.groupBy("from_status", "to_status").agg(F.count("to_status").alias("weight")))
+        steps = hold(_as_chances(moves.where(~F.col("from_status").isin(*FINAL_STATUSES))))
+        while not (onward := hold(_steps_to_bypass(steps))).isEmpty():
+            steps = hold(_as_chances(_bypassed(steps, onward)))
 
-# A larger chain is iterated until no probability changes by more than this.
-TOLERANCE = 1e-12
+        def chance_of(outcome: str) -> Column:
+            return F.sum(F.when(F.col("to_status") == outcome, F.col("weight")).otherwise(0.0))
 
-_CHANCES = [f"p_{status}" for status in FINAL_STATUSES]
+        observed = moves.groupBy("from_status").agg(F.sum("weight").alias("moves_observed"))
+        chances = steps.groupBy("from_status").agg(*[chance_of(outcome).alias(outcome) for outcome in FINAL_STATUSES])
+        status = F.col("from_status")
+        delivered, cancelled = (F.coalesce(each, (status == each).cast("double")) for each in (DELIVERED, CANCELLED))
+        solved = observed.join(chances, "from_status", "left").select(
+            status.alias("status"),
+            "moves_observed",
+            delivered.alias("p_delivered"),
+            F.least(cancelled, 1 - delivered).alias("p_cancelled"),
+        )
+        return materialise(solved, "outcomes")
 
 
-def outcome_probabilities(spells: DataFrame, direct_limit: int = MAX_MOVES_FOR_DIRECT_SOLUTION) -> DataFrame:
-    """For each status in `spells`, the moves seen from it and its chances of ending in each final status."""
-    counted = spells.groupBy("from_status", "to_status").agg(F.count("to_status").alias("moves"))
-    moves = materialise(counted, "status-moves")
-    few = moves.limit(direct_limit + 1).collect()
-    if len(few) <= direct_limit:
-        ddl = ", ".join(["status string", *(f"{name} double" for name in _CHANCES)])
-        chances = from_records(spells.sparkSession, _solve(few), ddl)
-    else:
-        chances = _iterate(moves)
-    observed = moves.groupBy(F.col("from_status").alias("status")).agg(F.sum("moves").alias("moves_observed"))
-    return observed.join(chances, "status", "left").fillna(0.0, _CHANCES)
+def _as_chances(steps: DataFrame) -> DataFrame:
+    """One step per pair of different statuses, its `weight` being its share of all that leave the first."""
+    leaving = steps.where(F.col("from_status") != F.col("to_status"))
+    merged = leaving.groupBy("from_status", "to_status").agg(F.sum("weight").alias("weight"))
+    totals = merged.groupBy("from_status").agg(F.sum("weight").alias("total"))
+    return lookup(merged, totals, "from_status").withColumn("weight", F.col("weight") / F.col("total")).drop("total")
 
 
-def _solve(moves: list[Row]) -> list[dict]:
-    """Solve the chain exactly. Statuses that cannot reach an outcome are left out, which keeps it regular."""
-    statuses = sorted({move.from_status for move in moves})
-    index = {status: position for position, status in enumerate(statuses)}
-    counts = np.zeros((len(statuses), len(statuses)))
-    for move in moves:
-        if move.moves and move.from_status not in FINAL_STATUSES:
-            counts[index[move.from_status], index[move.to_status]] = move.moves
-    steps = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+def _steps_to_bypass(steps: DataFrame) -> DataFrame:
+    """The steps out of some statuses that are both entered and left, no two of them neighbours.
 
-    records = [{"status": status} for status in statuses]
-    for outcome, name in zip(FINAL_STATUSES, _CHANCES):
-        is_outcome = np.array([status == outcome for status in statuses], dtype=bool)
-        reaches = frontier = is_outcome
-        while frontier.any():
-            frontier = steps[:, frontier].any(axis=1) & ~reaches
-            reaches = reaches | frontier
-        chances = np.zeros(len(statuses))
-        chances[reaches] = np.linalg.solve(np.eye(reaches.sum()) - steps[np.ix_(reaches, reaches)], is_outcome[reaches])
-        chances[is_outcome] = 1.0
-        for record, chance in zip(records, chances):
-            taken = sum(record.get(other, 0.0) for other in _CHANCES)
-            record[name] = float(np.clip(chance, 0.0, 1.0 - taken))
-    return records
+    Those with the fewest ways in go first, so any number of rare statuses goes in one pass and adds few steps.
+    """
+    entered = steps.groupBy(F.col("to_status").alias("from_status")).count()
+    passing = lookup(steps, entered.select("from_status", F.struct("count", "from_status").alias("own")), "from_status")
+    targets = passing.select(F.col("from_status").alias("to_status"), F.col("own").alias("rival")).distinct()
+    waiting = lookup(passing, targets, "to_status").selectExpr("greatest(own, rival).from_status AS from_status")
+    return lookup(passing.drop("own"), waiting.distinct(), "from_status", "left_anti")
 
 
-def _iterate(moves: DataFrame) -> DataFrame:
-    """Carry the chances one move further back in each pass, as a join, until they settle."""
-    leaving = moves.where((F.col("moves") > 0) & ~F.col("from_status").isin(*FINAL_STATUSES))
-    certain = {name: (F.col("status") == final).cast("double") for final, name in zip(FINAL_STATUSES, _CHANCES)}
-    statuses = moves.select(F.col("from_status").alias("status")).distinct()
-    chances = outcomes = statuses.where(F.col("status").isin(*FINAL_STATUSES)).withColumns(certain)
-    total = F.expr(" + ".join(_CHANCES))
-    while True:
-        reached = lookup(leaving, chances.withColumnRenamed("status", "to_status"), "to_status", "left").fillna(0.0)
-        earlier = reached.groupBy(F.col("from_status").alias("status")).agg(
-            *[(F.sum(F.col("moves") * F.col(name)) / F.sum("moves")).alias(name) for name in _CHANCES]
-        )
-        before = chances.select("status", total.alias("total_before"))
-        chances = materialise(stack([outcomes, earlier]), "chances")
-        gain = total - F.coalesce("total_before", F.lit(0.0))
-        if chances.join(before, "status", "left").where(gain > TOLERANCE).isEmpty():
-            return chances
+def _bypassed(steps: DataFrame, onward: DataFrame) -> DataFrame:
+    continued = onward.selectExpr("from_status AS to_status", "to_status AS beyond", "weight AS share")
+    return lookup(steps, continued, "to_status", "left").selectExpr(
+        "from_status", "coalesce(beyond, to_status) AS to_status", "weight * coalesce(share, 1) AS weight"
+    )

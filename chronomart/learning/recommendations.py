@@ -16,7 +16,7 @@ from chronomart.operators.frames import stack
 from chronomart.operators.joins import lookup
 from chronomart.operators.ordered import with_running_totals
 from chronomart.running import side_by_side
-from chronomart.storage.scratch import materialise
+from chronomart.storage.scratch import workspace
 from chronomart.storage.store import Snapshot, Table, TableStore
 
 GROUPS = 12
@@ -32,6 +32,10 @@ EVERYONE = GROUPS
 # A customer's candidate ranks are produced in pieces of this size, so that many tasks share a large buyer.
 RANKS_PER_PIECE = 1_000
 
+# Every customer asks for the leading ranks, so their rows are copied this often and the customers dealt among
+# the copies. Deeper ranks are asked for by ever fewer customers and get ever fewer copies.
+LEADING_COPIES = 64
+
 MEMBERS = Table(
     "taste_members",
     {"customer_id": "bigint", "taste": "int", "confidence": "double", "purchases": "bigint"},
@@ -51,9 +55,13 @@ def fit_tastes(pairs: DataFrame, store: TableStore) -> Snapshot:
     # Customers who share a product tend to share their least product hash, and so start in one group.
     first_guess = F.pmod(F.min(F.xxhash64("product_id")), F.lit(GROUPS)).cast("int")
     members = pairs.groupBy("customer_id").agg(first_guess.alias("taste"), F.count("*").alias("purchases"))
-    for _ in range(PASSES):
-        members = materialise(_regrouped(pairs, members), "tastes")
+    with workspace(store.spark, "taste-passes") as hold:
+        for _ in range(PASSES):
+            members = hold(_regrouped(pairs, members))
+        return _store_model(store, pairs, members)
+
 
+def _store_model(store: TableStore, pairs: DataFrame, members: DataFrame) -> Snapshot:
     chances = [*(_chance(group) for group in range(GROUPS)), "popularity"]
     products = _product_counts(lookup(pairs, members, "customer_id"), members)
     scored = products.selectExpr("product_id", f"posexplode(array({', '.join(chances)})) AS (taste, chance)")
@@ -131,7 +139,13 @@ def _best_unowned(members: DataFrame, rankings: DataFrame, pairs: DataFrame) ->
     depth, start = F.col("purchases") + LIST_LENGTH, F.col("first_rank")
     pieces = members.withColumn("first_rank", F.explode(F.sequence(F.lit(1), depth, F.lit(RANKS_PER_PIECE))))
     ranks = F.explode(F.sequence(start, F.least(start + (RANKS_PER_PIECE - 1), depth)))
-    candidates = lookup(pieces.repartition("customer_id", start).withColumn("rank", ranks), rankings, ["taste", "rank"])
+    copies = F.ceil(LEADING_COPIES * LIST_LENGTH / F.greatest("rank", F.lit(LIST_LENGTH)))
+    asked = pieces.repartition("customer_id", start).withColumn("rank", ranks)
+    candidates = lookup(
+        asked.withColumn("copy", F.pmod(F.xxhash64("customer_id"), copies)),
+        rankings.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1))),
+        ["taste", "rank", "copy"],
+    )
     position = F.row_number().over(Window.partitionBy("customer_id").orderBy("rank"))
     listed = candidates.join(pairs, ["customer_id", "product_id"], "left_anti").select(
         "customer_id", position.alias("position"), "product_id", (F.col("confidence") * F.col("chance")).alias("score")

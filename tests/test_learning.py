@@ -11,9 +11,12 @@ from chronomart import settings
 from chronomart.learning import queries
 from chronomart.learning.outcomes import outcome_probabilities
 from chronomart.learning.predictions import order_examples, predict_cancellation, predict_delivery
+from chronomart.marts.orders import status_spells
+from chronomart.model import ORDER
 from chronomart.operators.frames import from_records
 from chronomart.running import side_by_side
 from chronomart.sources.reader import Extracts
+from chronomart.vault.views import ReplayedVault
 from tests.support import assert_same_rows, day, extracts_of, order, run_sql, tuples
 
 
@@ -130,8 +133,12 @@ def test_recommendations_are_full_lists_of_unowned_products(spark, data_dir, odd
         assert hits > 1.1 * baseline_hits
 
 
-@pytest.mark.parametrize("direct_limit", [100, 0], ids=["solved", "iterated"])
-def test_outcome_chances_with_loops_dead_ends_and_traps(spark, direct_limit):
+def chances_from(spark, moves):
+    spells = [{"from_status": start, "to_status": end} for (start, end), count in moves.items() for _ in range(count)]
+    return tuples(outcome_probabilities(from_records(spark, spells, "from_status string, to_status string")))
+
+
+def test_outcome_chances_with_loops_dead_ends_and_traps(spark):
     moves = {
         ("pending", "shipped"): 3,
         ("pending", "cancelled"): 1,
@@ -144,8 +151,6 @@ def test_outcome_chances_with_loops_dead_ends_and_traps(spark, direct_limit):
         ("cancelled", None): 1,
         ("lost", None): 1,
     }
-    spells = [{"from_status": start, "to_status": end} for (start, end), count in moves.items() for _ in range(count)]
-    found = outcome_probabilities(from_records(spark, spells, "from_status string, to_status string"), direct_limit)
     visits = 1 / (1 - 0.75 * 0.001)
     expected = [
         ("cancelled", 0, 0.0, 1.0),
@@ -156,7 +161,44 @@ def test_outcome_chances_with_loops_dead_ends_and_traps(spark, direct_limit):
         ("stuck", 1, 0.0, 0.0),
         ("trapped", 1, 0.0, 0.0),
     ]
-    assert_same_rows(tuples(found), expected)
+    assert_same_rows(chances_from(spark, moves), expected)
+
+
+def test_a_loop_that_is_left_once_in_a_thousand_times_still_ends(spark):
+    moves = {("pending", "on_hold"): 999, ("pending", "delivered"): 1, ("on_hold", "pending"): 999}
+    assert_same_rows(chances_from(spark, moves), [("on_hold", 999, 1.0, 0.0), ("pending", 1000, 1.0, 0.0)])
+
+
+def test_thousands_of_statuses_are_solved_like_a_few(spark):
+    rare = [f"rare {number:04}" for number in range(3000)]
+    moves = {move: 1 for status in rare for move in [("pending", status), (status, "pending")]}
+    moves |= {(status, "delivered" if status < rare[750] else "cancelled"): 1 for status in rare}
+    found = chances_from(spark, moves)
+    assert_same_rows(found[:2], [("pending", 3000, 0.25, 0.75), ("rare 0000", 2, 0.625, 0.375)])
+    assert len(found) == 3001
+
+
+def test_outcome_chances_of_a_shop_are_those_of_its_moves_repeated(spark, odd_dir):
+    found = tuples(queries.order_outcome_probabilities(spark, odd_dir))
+    statuses = [status for status, *_ in found]
+    counts = np.zeros((len(statuses), len(statuses)))
+    for start, end in tuples(status_spells(ReplayedVault.read(spark, odd_dir, ORDER)), "from_status", "to_status"):
+        if end is not None and start not in ("delivered", "cancelled"):
+            counts[statuses.index(start), statuses.index(end)] += 1
+    counts += np.diag(counts.sum(axis=1) == 0)
+    in_the_end = np.linalg.matrix_power(counts / counts.sum(axis=1, keepdims=True), 4096)
+    expected = in_the_end[:, [statuses.index("delivered"), statuses.index("cancelled")]]
+    assert np.array([row[2:] for row in found]) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(
+    ("query", "score"),
+    [(queries.predict_order_cancellation, "risk"), (queries.predict_delivery_hours, "predicted_hours")],
+)
+def test_a_prediction_over_a_folder_scores_each_order_once(spark, odd_dir, query, score):
+    scored = tuples(query(spark, odd_dir), "order_id", score)
+    assert [row[:1] for row in scored] == tuples(run_sql(odd_dir, "SELECT DISTINCT order_id FROM src_orders"))
+    assert np.isfinite([row[1] for row in scored]).all()
 
 
 @pytest.mark.parametrize(
