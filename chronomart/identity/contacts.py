@@ -20,3 +20,8 @@ def with_contacts(customers: DataFrame) -> DataFrame:
 def comparable_name(full_name: Column) -> Column:
     """The name's words in lower case, without punctuation, symbols or surplus white space."""
     return F.trim(F.regexp_replace(F.lower(full_name), r"[^\p{L}\p{M}\p{N}]+", " "))
+
+
+def in_word_order(name: Column) -> Column:
+    """A comparable name with its words sorted, so that it does not matter which of them comes first."""
+    return F.array_join(F.sort_array(F.split(name, " ")), " ")

@@ -19,5 +19,8 @@ def product_code_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def match_similar_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Proposed same-as links between accounts whose name and email or phone differ by a slip at most."""
-    return similar_accounts(read_source(spark, source_dir, CUSTOMERS))
+    """Proposed same-as links between accounts whose name and email or phone differ by a slip or in word order.
+
+    Pairs that agree exactly are left out, since `customer_same_as_groups` joins them anyway.
+    """
+    return similar_accounts(read_source(spark, source_dir, CUSTOMERS)).where("NOT is_exact").drop("is_exact")

@@ -1,23 +1,20 @@
 """Proposals for same-as links between accounts whose name and contact details nearly agree.
 
 Two texts are similar if they are equal after dropping at most one character from each, which
-covers a missing, extra, wrong or swapped character. Two accounts match if their names are similar
-and so are their emails or their phones. Accounts that share a shortened name and a shortened
-contact all match one another, so each is paired with the lowest id among them only. No match is
-missed: any two matching accounts are connected through the proposals.
+covers a missing, extra, wrong or swapped character. Two accounts match if their names, as written
+or with their words sorted, are similar, and so are their emails or their phones. Accounts that share
+a shortened name and a shortened contact all match one another, so each is paired with the lowest id
+among them only. No match is missed: any two matching accounts are connected through the proposals.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.identity.contacts import comparable_name, with_contacts
+from chronomart.identity.contacts import comparable_name, in_word_order, with_contacts
 from chronomart.operators.frames import stack
 from chronomart.operators.joins import lookup
 from chronomart.storage.scratch import materialise
 
-# Shorter texts say too little to allow for a slip, and must be equal.
-MIN_LENGTH_FOR_SLIPS = 6
-
 # One dropped character on each side makes two edits at most.
 MAX_EDITS = 2
 
@@ -25,24 +22,27 @@ MAX_EDITS = 2
 def similar_accounts(customers: DataFrame) -> DataFrame:
     """One row per proposed pair, from an account to one with a lower id, with the best evidence for it.
 
-    `score` is the share of characters of the compared name and contact that need no edit.
+    `score` is the share of characters of the compared name and contact that need no edit, so a slip
+    in a short name costs more. `is_exact` marks the pairs that agree in both as they are written.
     """
     versions = customers.select("customer_id", "full_name", "email", "phone").distinct()
-    described = with_contacts(versions.withColumn("name", comparable_name(F.col("full_name"))))
-    usable = described.where(F.col("contact").isNotNull() & (F.col("name") != ""))
-    records = materialise(usable.select("customer_id", "name", "channel", "contact").distinct(), "accounts")
+    described = with_contacts(versions.withColumn("written", comparable_name(F.col("full_name"))))
+    usable = described.where(F.col("contact").isNotNull() & (F.col("written") != ""))
+    names = F.explode(F.array("written", in_word_order(F.col("written")))).alias("name")
+    records = materialise(usable.select("customer_id", "written", names, "channel", "contact").distinct(), "accounts")
 
     keyed = records
     for column in ("name", "contact"):
         keyed = lookup(keyed, _meeting_points(records, column), column)
     keyed = materialise(keyed, "account-keys")
     bucket = ["channel", "name_key", "contact_key"]
-    lowest = keyed.groupBy(bucket).agg(F.min(F.struct("customer_id", "name", "contact")).alias("other"))
+    lowest = keyed.groupBy(bucket).agg(F.min(F.struct("customer_id", "name", "contact", "written")).alias("other"))
     pairs = lookup(keyed, lowest, bucket).where(F.col("other.customer_id") < F.col("customer_id"))
 
     edits = {column: F.levenshtein(column, f"other.{column}", MAX_EDITS) for column in ("name", "contact")}
     length = sum(F.greatest(F.length(column), F.length(f"other.{column}")) for column in edits)
     evidence = F.struct(
+        ((F.col("written") == F.col("other.written")) & (edits["contact"] == 0)).alias("is_exact"),
         (1 - sum(edits.values()) / length).alias("score"),
         F.col("channel").alias("matched_on"),
         *[count.alias(f"{column}_edits") for column, count in edits.items()],
@@ -57,7 +57,7 @@ def _meeting_points(records: DataFrame, column: str) -> DataFrame:
     Leaving out the unshared shortenings loses nothing, and most texts are left with a single key.
     """
     key, text, at = f"{column}_key", F.col(column), F.col("dropped_at")
-    positions = F.sequence(F.lit(0), F.when(F.length(text) >= MIN_LENGTH_FOR_SLIPS, F.length(text)).otherwise(0))
+    positions = F.sequence(F.lit(0), F.length(text))
     # Dropping either of two equal neighbours gives the same text.
     is_new_text = (at <= 1) | (F.substring(text, at, 1) != F.substring(text, at - 1, 1))
     variants = (

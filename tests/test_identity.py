@@ -4,9 +4,9 @@ import random
 from itertools import combinations
 
 from chronomart.identity.queries import match_similar_customers
-from chronomart.identity.similarity import MIN_LENGTH_FOR_SLIPS, similar_accounts
+from chronomart.identity.similarity import similar_accounts
 from chronomart.sources.schemas import CUSTOMERS
-from tests.support import customer, day, frame, tuples
+from tests.support import customer, day, frame, tuples, write_sources
 
 
 def account(customer_id, full_name, email, phone=None):
@@ -15,7 +15,7 @@ def account(customer_id, full_name, email, phone=None):
 
 def are_similar(left, right):
     def variants(text):
-        return {text} | {text[:at] + text[at + 1 :] for at in range(len(text)) if len(text) >= MIN_LENGTH_FOR_SLIPS}
+        return {text} | {text[:at] + text[at + 1 :] for at in range(len(text))}
 
     return bool(variants(left) & variants(right))
 
@@ -53,7 +53,7 @@ def test_proposals_are_true_matches_and_connect_all_that_comparing_every_pair_fi
     def text(shortest):
         return "".join(chance.choices("ab", k=chance.randrange(shortest, shortest + 3)))
 
-    accounts = [account(number, text(5), f"{text(6)}@x") for number in range(200)]
+    accounts = [account(number, text(chance.choice([1, 5])), f"{text(7)}@x") for number in range(200)]
     matches = {
         (later["customer_id"], earlier["customer_id"])
         for earlier, later in combinations(accounts, 2)
@@ -65,5 +65,20 @@ def test_proposals_are_true_matches_and_connect_all_that_comparing_every_pair_fi
     assert groups_of(proposed) == groups_of(matches)
 
 
+def test_short_and_reordered_names_are_proposed_and_exact_pairs_are_not(spark, tmp_path):
+    pairs = [("Li Na", "Li Ma"), ("王小明", "王晓明"), ("Mira Quillon", "Quillon, Mira")]
+    pairs += [("Tomas Brevik", "TOMAS  Brevik"), ("Kara Dunn", "Cara Dunn")]
+    accounts = [
+        account(10 * number + side, name, f"{'abcde'[number] * 5}@example.test")
+        for number, names in enumerate(pairs)
+        for side, name in enumerate(names)
+    ]
+    proposals = match_similar_customers(spark, write_sources(tmp_path, src_customers=accounts))
+    found = tuples(proposals, "customer_id", "same_as_customer_id", "name_edits")
+    assert found == [(1, 0, 1), (11, 10, 1), (21, 20, 0), (41, 40, 1)]
+    exact = similar_accounts(frame(spark, CUSTOMERS, accounts)).where("is_exact")
+    assert tuples(exact, "customer_id", "same_as_customer_id", "score") == [(31, 30, 1.0)]
+
+
 def test_no_customers_give_no_proposals(spark, empty_dir):
     assert match_similar_customers(spark, empty_dir).isEmpty()
