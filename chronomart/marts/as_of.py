@@ -4,18 +4,19 @@ The vault has two clocks. `load_date` says since when something was true in the
 included; `inserted_at` says since when the warehouse knew it.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, time
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronomart.functions.amounts import money_sum
+from chronomart.functions.amounts import TOTAL_TYPE
 from chronomart.functions.times import date_array, in_force_at, timestamp_array, timestamp_literal
 from chronomart.functions.vocabulary import CANCELLED
 from chronomart.gold.star import deletion_flags, fact_orders
 from chronomart.model import CUSTOMER, ORDER, ORDER_LINK, PRODUCT, Entity
 from chronomart.operators.joins import lookup, lookup_as_of
+from chronomart.operators.ordered import count_below
 from chronomart.operators.timelines import merged_timeline
 from chronomart.sources.schemas import EXTRACTED_AT, TIMESTAMP
 from chronomart.storage.store import Partitioning, Snapshot, Table, TableStore
@@ -79,10 +80,23 @@ def facts_at_order_time(vault: Vault) -> DataFrame:
 
 
 def bridge_rows(vault: Vault, days: Iterable[date]) -> DataFrame:
-    """For each link and each of `days` since it began, when the three versions then in force started."""
-    rows = _links_over_time(vault, date_array(days), _TRUE_SINCE, dict.fromkeys(_LINKED, ()))
-    pointers = [F.col(entity.name)["load_date"].alias(f"{entity.name}_ldts") for entity in _LINKED]
-    return rows.select(ORDER_LINK.hash_key, F.col("moment").alias("snapshot_date"), *pointers)
+    """For each link and each of `days` since it began, when the three versions then in force started.
+
+    Each key's few starts are joined to the links as one array, and only then are the links
+    multiplied by the days, so that the large result is never shuffled. Orders are joined last:
+    their keys are even, so the tasks that multiply have equal work.
+    """
+    links = vault.links()
+    for entity in reversed(_LINKED):
+        starts = vault.details(entity).groupBy(entity.hash_key).agg(F.collect_list("load_date").alias(entity.name))
+        links = lookup(links, starts, entity.hash_key, "left")
+
+    def pointers_on(day: Column) -> Column:
+        begun = {entity.name: F.filter(entity.name, lambda start: start.cast("date") <= day) for entity in _LINKED}
+        return F.struct(day.alias("snapshot_date"), *[F.array_max(begun[name]).alias(f"{name}_ldts") for name in begun])
+
+    own_days = F.filter(date_array(days), lambda day: day >= F.expr(_TRUE_SINCE))
+    return links.select(ORDER_LINK.hash_key, F.inline(F.transform(own_days, pointers_on)))
 
 
 def store_bridge(store: TableStore, vault: Vault, days: Sequence[date]) -> Snapshot:
@@ -94,46 +108,48 @@ def store_bridge(store: TableStore, vault: Vault, days: Sequence[date]) -> Snaps
 
 def revenue_as_of(vault: Vault, days: Iterable[date]) -> DataFrame:
     """Revenue by tier and category on each of `days`, with all three entities as they truly stood then."""
-    rows = _links_over_time(vault, date_array(days), _TRUE_SINCE, _REVENUE_ATTRIBUTES)
-    return _revenue(rows).withColumnRenamed("moment", "snapshot_date")
+    return _revenue_over_time(vault, date_array(days), _TRUE_SINCE).withColumnRenamed("moment", "snapshot_date")
 
 
 def revenue_as_published(vault: Vault, loads: Iterable[datetime]) -> DataFrame:
     """Revenue by tier and category exactly as the standard report gave it after each of `loads`."""
-    rows = _links_over_time(vault, timestamp_array(loads), _KNOWN_SINCE, _REVENUE_ATTRIBUTES)
-    return _revenue(rows).withColumnRenamed("moment", EXTRACTED_AT)
-
-
-def _revenue(links_over_time: DataFrame) -> DataFrame:
-    known = links_over_time.dropna(subset=[entity.name for entity in _LINKED])
-    grouped = known.where(F.col("order.status") != CANCELLED).groupBy(
-        "moment", F.col("customer.tier").alias("customer_tier"), F.col("product.category").alias("product_category")
-    )
-    return grouped.agg(
-        F.count("*").alias("total_orders"),
-        F.sum("order.quantity").alias("total_units_sold"),
-        money_sum("order.total_amount").alias("total_revenue"),
-    )
+    return _revenue_over_time(vault, timestamp_array(loads), _KNOWN_SINCE).withColumnRenamed("moment", EXTRACTED_AT)
 
 
-def _links_over_time(vault: Vault, moments: Column, since: str, wanted: Mapping[Entity, Sequence[str]]) -> DataFrame:
-    """Each link at each `moment` at which it counts, with one struct per entity: its latest version that counts.
+def _revenue_over_time(vault: Vault, moments: Column, since: str) -> DataFrame:
+    """The totals at each `moment`, as running sums: a link is added where a period starts and taken back at its end.
 
-    Each key's few versions are joined to the links as one array, and only then are the links
-    multiplied by the moments, so that the large result is never shuffled. Orders are joined last:
-    their keys are even, so the tasks that multiply have equal work.
+    The work follows the number of changes, not links times moments.
     """
-    links = vault.links().withColumn("since", F.expr(since))
-    for entity in (PRODUCT, CUSTOMER, ORDER):
-        version = F.struct("load_date", F.expr(since).alias("since"), *wanted[entity])
-        histories = vault.details(entity).groupBy(entity.hash_key).agg(F.collect_list(version).alias(entity.name))
-        links = lookup(links, histories, entity.hash_key, "left")
-
-    def latest_version(entity: Entity, moment: Column) -> Column:
-        return F.array_max(F.filter(entity.name, lambda version: version["since"] <= moment)).alias(entity.name)
-
-    def state_at(moment: Column) -> Column:
-        return F.struct(moment.alias("moment"), *[latest_version(entity, moment) for entity in _LINKED])
-
-    own_moments = F.filter(moments, lambda moment: moment >= F.col("since"))
-    return links.select(ORDER_LINK.hash_key, F.inline(F.transform(own_moments, state_at)))
+    group = ["customer_tier", "product_category"]
+    measures = {"total_orders": "1", "total_units_sold": "bigint(quantity)", "total_revenue": "total_amount"}
+    borders = _link_periods(vault, moments, since).where(F.col("status") != CANCELLED).selectExpr(
+        "*", "tier AS customer_tier", "category AS product_category", "stack(2, first, 1, after, -1) AS (index, sign)"
+    )
+    movements = borders.groupBy(*group, "index").agg(
+        *[F.expr(f"sum(sign * {measure})").alias(name) for name, measure in measures.items()]
+    )
+    in_order = Window.partitionBy(group).orderBy("index")
+    totals = movements.withColumns(
+        {"after": F.lead("index").over(in_order), **{name: F.sum(name).over(in_order) for name in measures}}
+    )
+    covered = F.explode(F.slice(moments, F.col("index") + 1, F.col("after") - F.col("index")))
+    listed = totals.where(F.col("total_orders") > 0).select(covered.alias("moment"), *group, *measures)
+    return listed.withColumn("total_revenue", F.col("total_revenue").cast(TOTAL_TYPE))
+
+
+def _link_periods(vault: Vault, moments: Column, since: str) -> DataFrame:
+    """Each link's attributes for each run of `moments`, from index `first` to before `after`, in which they hold."""
+    first, end = count_below(moments, F.expr(since)), F.size(moments)
+    periods = vault.links().select(*ORDER_LINK.hub_keys, first.alias("first"), end.alias("after"))
+    for entity in reversed(_LINKED):
+        key = entity.hash_key
+        # A version holds until the first moment at which any version with a later start counts.
+        later = Window.partitionBy(key).orderBy(F.desc("load_date")).rowsBetween(Window.unboundedPreceding, -1)
+        versions = vault.details(entity).withColumn("begins", first)
+        ends = F.coalesce(F.min("begins").over(later), end).alias("ends")
+        overlap = {"first": F.greatest("first", "begins"), "after": F.least("after", "ends")}
+        held = versions.select(key, "begins", ends, *_REVENUE_ATTRIBUTES[entity])
+        periods = lookup(periods, held, key, condition=overlap["first"] < overlap["after"])
+        periods = periods.withColumns(overlap).drop("begins", "ends")
+    return periods

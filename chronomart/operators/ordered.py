@@ -25,6 +25,17 @@ def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
+def count_below(ordered: Column, value: Column) -> Column:
+    """How many elements of a sorted array are less than `value`, by binary search; 0 for null."""
+    powers = F.sequence(F.length(F.bin(F.size(ordered))) - 1, F.lit(0))
+
+    def advance(count: Column, power: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(ordered, further - 1) < value, further).otherwise(count)
+
+    return F.aggregate(powers, F.lit(0), advance)
+
+
 def with_running_totals(
     rows: DataFrame, order: Sequence[Column | str], totals: Mapping[str, Column], groups: Sequence[str] = ()
 ) -> DataFrame:
