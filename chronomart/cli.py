@@ -42,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> int:
-    """Land the extracts of a source folder, load the new ones and publish the star schema."""
+    """Land and load the new extracts of a source folder, and publish the star schema."""
     steps = ALL_STEPS_MERGING_PITS if options.merge_pits else ALL_STEPS
     _print_by_name(published_counts(warehouse.run(options.source, options.now, steps, options.from_empty)))
     return DONE
@@ -76,6 +76,12 @@ def _check(warehouse: Warehouse, _: argparse.Namespace) -> int:
     return DONE if faulty.isEmpty() else NEEDS_ATTENTION
 
 
+def _repair(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """Work out all end dates and point-in-time tables anew, and publish the star schema again."""
+    _print_by_name(published_counts(warehouse.repair(options.now)))
+    return DONE
+
+
 def _rollback(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Undo the loads of all extracts after a moment, and publish the star schema again."""
     roll_back(warehouse.vault_store, options.to)
@@ -122,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
         "refresh": _refresh,
         "show": _show,
         "check": _check,
+        "repair": _repair,
         "rollback": _rollback,
         "erase": _erase,
         "sample": _sample,

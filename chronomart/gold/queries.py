@@ -9,7 +9,7 @@ from chronomart.gold import reports, star
 from chronomart.gold.publish import publish_gold, published_counts
 from chronomart.model import CUSTOMER, ORDER, PRODUCT
 from chronomart.storage.store import open_store
-from chronomart.vault.loader import HISTORY_STEPS, load_folder
+from chronomart.vault.loader import vault_to_read
 from chronomart.vault.views import ReplayedVault
 
 
@@ -20,8 +20,8 @@ def refresh_gold(
     gold_dir: str | None = None,
     now: datetime = settings.NOW,
 ) -> DataFrame:
-    """Bring the stored vault up to date, publish the seven objects over it, and return their row counts."""
-    vault = load_folder(spark, source_dir, vault_dir, HISTORY_STEPS)
+    """Publish the seven objects over the stored vault, which is only read, and return their row counts."""
+    vault = vault_to_read(spark, source_dir, vault_dir)
     return published_counts(publish_gold(vault, open_store(spark, gold_dir, "gold"), now))
 
 

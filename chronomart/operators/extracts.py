@@ -71,15 +71,25 @@ def with_hashes(entity: Entity, rows: DataFrame) -> DataFrame:
     return with_hash_key(entity, rows).withColumn("hash_diff", hash_diff(entity.attributes))
 
 
-def distinct_states(entity: Entity, rows: DataFrame) -> DataFrame:
+def distinct_states(entity: Entity, rows: DataFrame, schedule: Column | None = None) -> DataFrame:
     """Each different row that held a key, once, with its hashes, partitioned by hash key.
 
     `extracted_at` is the first extract with the row and `last_seen_at` the last. Most rows recur
-    unchanged from extract to extract, so collapsing them first saves most of the hashing.
+    unchanged from extract to extract, so collapsing them first saves most of the hashing. Given the
+    `schedule` of the extracts, a row stays once per 64 of them, with a bit for each that `deliveries` reads.
     """
     holders = key_holders(entity, rows) if entity.has_technical_id else rows
-    states = holders.groupBy(*entity.source.field_names).agg(
-        F.min(EXTRACTED_AT).alias(EXTRACTED_AT), F.max(EXTRACTED_AT).alias("last_seen_at")
-    )
-    by_key = with_hash_key(entity, states).repartition(entity.hash_key)
+    groups = list(entity.source.field_names)
+    measures = [F.min(EXTRACTED_AT).alias(EXTRACTED_AT), F.max(EXTRACTED_AT).alias("last_seen_at")]
+    if schedule is not None:
+        holders = holders.withColumn("extract_number", F.array_position(schedule, F.col(EXTRACTED_AT)).cast("int") - 1)
+        groups.append(F.expr("extract_number - extract_number % 64 AS first_bit"))
+        measures.append(F.expr("bit_or(shiftleft(1L, extract_number % 64)) AS delivery_bits"))
+    by_key = with_hash_key(entity, holders.groupBy(*groups).agg(*measures)).repartition(entity.hash_key)
     return by_key.withColumn("hash_diff", hash_diff(entity.attributes))
+
+
+def deliveries(schedule: Column) -> Column:
+    """The times of the extracts that delivered a row of `distinct_states`."""
+    covered = F.slice(schedule, F.col("first_bit") + 1, 64)
+    return F.filter(covered, lambda _, index: F.getbit("delivery_bits", index) == 1)

@@ -25,14 +25,17 @@ def with_product_code(orders: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(orders, product_codes(products), PRODUCT_IN_EXTRACT)
 
 
-def link_rows(link: Link, rows: DataFrame) -> DataFrame:
-    """One link row for each combination of keys in `rows`, dated by its row in the earliest extract."""
+def link_rows(link: Link, rows: DataFrame, *kept: str) -> DataFrame:
+    """One link row for each combination of keys in `rows`, dated by its row in the earliest extract.
+
+    The `kept` columns must follow from the keys.
+    """
     first = (
-        _identities(link, rows, EXTRACTED_AT, "created_at")
-        .groupBy(*link.hub_keys)
+        _identities(link, rows, EXTRACTED_AT, "created_at", *kept)
+        .groupBy(*link.hub_keys, *kept)
         .agg(F.min_by("created_at", EXTRACTED_AT).alias("load_date"), F.min(EXTRACTED_AT).alias("inserted_at"))
     )
-    return _hashed(link, first).select(*link.table.columns)
+    return _hashed(link, first).select(*link.table.columns, *kept)
 
 
 def new_link_rows(link: Link, rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -51,21 +54,31 @@ def latest_links(link: Link, rows: DataFrame) -> DataFrame:
     return _hashed(link, latest).select(link.hash_key, *link.hub_keys)
 
 
-def effectivity_rows(link: Link, rows: DataFrame) -> DataFrame:
-    """One row per unbroken run of extracts in which a key of the first hub gave the same link.
+def link_runs(link: Link, rows: DataFrame) -> DataFrame:
+    """One effectivity row per unbroken run of extracts in which a key of the first hub gave the same link.
 
     A run ends where the key's next run starts; extracts in which the key gives no link end nothing.
+    Each run also has the `created_at` of its first row, so that the links follow from the runs.
     """
     leading, *others = link.hub_keys
-    sightings = _identities(link, rows, EXTRACTED_AT).distinct().withColumnRenamed(EXTRACTED_AT, "load_date")
-    runs = with_end_dates(run_starts(sightings, [leading], others), leading)
-    return _hashed(link, runs).withColumn("inserted_at", F.col("load_date")).select(*link.effectivity_table.columns)
+    sightings = _identities(link, rows, EXTRACTED_AT, "created_at").withColumnRenamed(EXTRACTED_AT, "load_date")
+    runs = with_end_dates(run_starts(sightings.distinct(), [leading], others), leading)
+    dated = _hashed(link, runs).withColumn("inserted_at", F.col("load_date"))
+    return dated.select(*link.effectivity_table.columns, "created_at")
+
+
+def new_links_of_runs(link: Link, runs: DataFrame, stored: DataFrame) -> DataFrame:
+    """The same rows as `new_link_rows`, from the `link_runs` of the source rows."""
+    first = runs.groupBy(link.hash_key, *link.hub_keys, "record_source").agg(
+        F.min_by("created_at", "inserted_at").alias("load_date"), F.min("inserted_at").alias("inserted_at")
+    )
+    return first.join(stored, link.hash_key, "left_anti")
 
 
-def effectivity_changes(link: Link, rows: DataFrame, open_runs: DataFrame) -> DataFrame:
-    """What further extracts change in a stored effectivity satellite: new runs, and open ones that end."""
+def effectivity_changes(link: Link, new_runs: DataFrame, open_runs: DataFrame) -> DataFrame:
+    """What the `link_runs` of further extracts change in a stored satellite: new runs, and open ones that end."""
     leading = link.hub_keys[0]
-    runs = stack([effectivity_rows(link, rows).withColumn("is_new", F.lit(True)), open_runs])
+    runs = stack([new_runs.withColumn("is_new", F.lit(True)), open_runs])
     ended = with_end_dates(run_starts(runs, [leading], [link.hash_key]), leading)
     return ended.where(F.col("is_new") | F.col("load_end_date").isNotNull()).drop("is_new")
 

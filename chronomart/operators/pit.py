@@ -39,16 +39,21 @@ def pointer_spans(keys: DataFrame, key: str, satellites: Mapping[str, DataFrame]
         satellite.select(key, F.col("load_date").cast("date").alias("first_date"), F.col("load_date").alias(pointer))
         for pointer, satellite in satellites.items()
     ]
-    events = stack([keys.select(key, grid.first_date.alias("first_date")), *starts])
+    return spans_between(stack([keys.select(key, grid.first_date.alias("first_date")), *starts]), key, grid)
+
+
+def spans_between(events: DataFrame, key: str, grid: Grid) -> DataFrame:
+    """`pointer_spans` from rows of a key, a `first_date` and the pointers that start then; the others are null."""
+    pointers = events.drop(key, "first_date").columns
     by_key = events.repartition(grid.tasks, key) if grid.tasks else events.repartition(key)
-    change_days = by_key.groupBy(key, "first_date").agg(*[F.max(pointer).alias(pointer) for pointer in satellites])
+    change_days = by_key.groupBy(key, "first_date").agg(*[F.max(pointer).alias(pointer) for pointer in pointers])
     by_day = Window.partitionBy(key).orderBy("first_date")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return change_days.select(
         key,
         "first_date",
         F.coalesce(F.date_sub(F.lead("first_date").over(by_day), 1), grid.last_date).alias("last_date"),
-        *[F.max(pointer).over(so_far).alias(pointer) for pointer in satellites],
+        *[F.max(pointer).over(so_far).alias(pointer) for pointer in pointers],
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronomart.model import Entity
-from chronomart.operators.extracts import key_holders, with_hashes
+from chronomart.operators.extracts import deliveries, key_holders, with_hashes
 from chronomart.sources.schemas import EXTRACTED_AT
 
 ChangeTest = Callable[[Column, Column], Column]
@@ -71,14 +71,33 @@ def satellite_rows_with_reverts(entity: Entity, rows: DataFrame) -> DataFrame:
 
 
 def unseen_states(entity: Entity, states: DataFrame, stored: DataFrame) -> DataFrame:
-    """The hashed source rows whose values no `stored` version of their key has."""
-    return _unmatched(entity, states, stored, F.col("row.hash_diff") == F.col("version.hash_diff"))
+    """The hashed source rows whose values no `stored` version of their key has, each with that key's `history`.
 
+    This is a load's only look at the stored satellite: new versions, clashes and end dates follow from it.
+    """
+    entries = F.collect_list(F.struct("load_date", "load_end_date", "hash_diff"))
+    known = states.join(stored.groupBy(entity.hash_key).agg(entries.alias("history")), entity.hash_key, "left")
+    return known.where(_is_absent(F.col("hash_diff"), F.col("history.hash_diff")))
+
+
+def new_versions(entity: Entity, unseen: DataFrame) -> DataFrame:
+    """The versions that `unseen_states` add to the satellite, ended among themselves only."""
+    return satellite_rows(entity, unseen.where(_is_absent(F.col("updated_at"), F.col("history.load_date"))))
+
+
+def clashing_deliveries(entity: Entity, unseen: DataFrame, added: DataFrame, schedule: Column) -> DataFrame:
+    """Each refused row of `unseen_states`, once per extract that delivered it before its values were `added`."""
+    stored_at = added.select(entity.hash_key, "hash_diff", F.col("inserted_at").alias("stored_at"))
+    is_refused = F.col("stored_at").isNull() | (F.col(EXTRACTED_AT) < F.col("stored_at"))
+    refused = unseen.join(stored_at, [entity.hash_key, "hash_diff"], "left").where(is_refused)
+    return refused.withColumn(EXTRACTED_AT, F.explode(deliveries(schedule))).where(is_refused)
 
-def new_versions(entity: Entity, unseen: DataFrame, stored: DataFrame) -> DataFrame:
-    """The versions that `unseen_states` add to the `stored` satellite, ended among themselves only."""
-    stamp_is_taken = F.col("row.updated_at") == F.col("version.load_date")
-    return satellite_rows(entity, _unmatched(entity, unseen, stored, stamp_is_taken))
+
+def extended_chains(entity: Entity, unseen: DataFrame, added: DataFrame) -> DataFrame:
+    """The starts and stored ends of all versions, old and `added`, of the keys in `unseen_states`."""
+    key = entity.hash_key
+    older = unseen.select(key, "history").dropDuplicates([key]).select(key, F.inline("history")).drop("hash_diff")
+    return older.unionByName(added.select(older.columns))
 
 
 def clashing_rows(entity: Entity, states: DataFrame, versions: DataFrame) -> DataFrame:
@@ -86,21 +105,18 @@ def clashing_rows(entity: Entity, states: DataFrame, versions: DataFrame) -> Dat
 
     `versions` is the satellite after their load. Any other row's values were stored by then.
     """
+    same_key = F.col(f"row.{entity.hash_key}") == F.col(f"version.{entity.hash_key}")
     same_values = F.col("row.hash_diff") == F.col("version.hash_diff")
     stored_by_then = F.col("version.inserted_at") <= F.col(f"row.{EXTRACTED_AT}")
-    return _unmatched(entity, states, versions, same_values & stored_by_then)
+    return states.alias("row").join(versions.alias("version"), same_key & same_values & stored_by_then, "left_anti")
 
 
 def corrected_end_dates(versions: DataFrame, key: str) -> DataFrame:
-    """The rows among whole key histories whose `load_end_date` is out of date, with the right one."""
-    ended = with_end_dates(versions.withColumnRenamed("load_end_date", "stored_end"), key)
-    return ended.where(~F.col("load_end_date").eqNullSafe(F.col("stored_end"))).select(versions.columns)
-
+    """The versions among whole key histories whose `load_end_date` is out of date, with their `right_end`."""
+    right_end = F.lead("load_date").over(Window.partitionBy(key).orderBy("load_date"))
+    ended = versions.select(key, "load_date", "load_end_date", right_end.alias("right_end"))
+    return ended.where(~F.col("load_end_date").eqNullSafe(F.col("right_end")))
 
-def _unmatched(entity: Entity, rows: DataFrame, versions: DataFrame, matches: Column) -> DataFrame:
-    """The `rows` that no version of their key `matches`.
 
-    Only the hash key is a join key, so the rows keep the partitioning that the next step needs.
-    """
-    same_key = F.col(f"row.{entity.hash_key}") == F.col(f"version.{entity.hash_key}")
-    return rows.alias("row").join(versions.alias("version"), same_key & F.coalesce(matches, F.lit(False)), "left_anti")
+def _is_absent(value: Column, values: Column) -> Column:
+    return ~F.coalesce(F.array_contains(values, value), F.lit(False))

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chronomart import settings
 from chronomart.gold.publish import REVENUE_REPORT, gold_object, publish_gold, register_views
+from chronomart.model import CUSTOMER, ENTITIES
 from chronomart.sources.landing import LandedExtracts, land_extracts
 from chronomart.sources.reader import Extracts
 from chronomart.storage.scratch import scratch_folder
 from chronomart.storage.store import Snapshot, TableStore
-from chronomart.vault.erasure import erase_customers, erase_landed_rows
-from chronomart.vault.loader import ALL_STEPS, Step, load_extracts
+from chronomart.vault.erasure import erase_customers, erase_landed_rows, without_erased_values
+from chronomart.vault.loader import ALL_STEPS, REPAIR_STEPS, Step, load_extracts
 from chronomart.vault.strict import load_strictly
 from chronomart.vault.views import StoredVault
 
@@ -31,17 +32,30 @@ class Warehouse:
     def run(
         self, source_dir: str, now: datetime, steps: Sequence[Step] = ALL_STEPS, from_empty: bool = False
     ) -> Snapshot:
-        """Land the extracts in `source_dir`, load those that are new, and publish the star schema.
+        """Land and load the extracts in `source_dir` that are new, and publish the star schema.
 
         All source schemas are checked before anything is written. With `from_empty`, what earlier
-        runs stored has no effect, and each layer is replaced whole.
+        runs stored has no effect, the list of erased customers included, and each layer is replaced whole.
         """
         load_extracts(self.vault_store, self.land(source_dir, from_empty), steps, from_empty)
         return self.refresh_gold(now)
 
-    def land(self, source_dir: str, from_empty: bool = False) -> Extracts:
-        """Store the extracts in `source_dir` in the source layer, and return the stored copies."""
-        return LandedExtracts(land_extracts(self.source_store, Extracts.read(self.spark, source_dir), from_empty))
+    def land(self, source_dir: str, from_empty: bool = False, again: bool = False) -> Extracts:
+        """Store the extracts in `source_dir` in the source layer, and return the stored copies of all of them.
+
+        Extracts that are both landed and loaded already are skipped, unless `again` asks for new copies.
+        The values of erased customers are left out either way.
+        """
+        offered, landed = Extracts.read(self.spark, source_dir), LandedExtracts(self.source_store.snapshot())
+        vault = StoredVault(self.vault_store.snapshot(0 if from_empty else None))
+        rows, times = {}, {}
+        for entity in ENTITIES:
+            settled = set() if again else set(landed.times(entity)) & set(vault.loads(entity))
+            times[entity] = [time for time in offered.times(entity) if time not in settled]
+            rows[entity] = offered.only(times[entity])[entity]
+        rows[CUSTOMER] = without_erased_values(rows[CUSTOMER], vault)
+        land_extracts(self.source_store, Extracts(rows, times), from_empty)
+        return LandedExtracts(self.source_store.snapshot(), offered.times())
 
     def load_strictly(self, source_dir: str) -> DataFrame:
         """Land the extracts in `source_dir`, load those that break no key, and return all verdicts."""
@@ -51,6 +65,11 @@ class Warehouse:
         """Publish the star schema over the vault as it is stored."""
         return publish_gold(self.vault(), self.gold_store, now)
 
+    def repair(self, now: datetime) -> Snapshot:
+        """Work out all end dates and point-in-time tables anew, and publish the star schema over them."""
+        load_extracts(self.vault_store, Extracts({}, {}), REPAIR_STEPS)
+        return self.refresh_gold(now)
+
     def erase(self, deleted_before: datetime, now: datetime) -> list[str]:
         """Erase from all three layers the customers who have stayed deleted since before `deleted_before`.
 

@@ -12,7 +12,7 @@ from chronomart.quality import audit, integrity, profiles, reconcile, source_che
 from chronomart.sources.reader import Extracts, read_source
 from chronomart.sources.schemas import ORDER_CHANGES
 from chronomart.storage.store import open_store
-from chronomart.vault.loader import PIT_STEPS, load_folder
+from chronomart.vault.loader import vault_to_read
 from chronomart.vault.views import ReplayedVault
 
 
@@ -59,14 +59,14 @@ def check_mass_deletions(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_vault_integrity(
     spark: SparkSession, source_dir: str, vault_dir: str | None = None, findings_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored vault up to date, then count each table's repeated keys, missing values and orphans."""
-    vault = load_folder(spark, source_dir, vault_dir)
+    """Count the repeated keys, missing values and orphans of each table of the stored vault, which is only read."""
+    vault = vault_to_read(spark, source_dir, vault_dir)
     return integrity.check_integrity(vault.snapshot, open_store(spark, findings_dir, "findings"))
 
 
 def check_latest_snapshots(spark: SparkSession, source_dir: str, vault_dir: str | None = None) -> DataFrame:
-    """Bring the stored vault up to date, then test each key's newest point-in-time row against its open rows."""
-    vault = load_folder(spark, source_dir, vault_dir, PIT_STEPS)
+    """Test each key's newest point-in-time row against its open rows in the stored vault, which is only read."""
+    vault = vault_to_read(spark, source_dir, vault_dir)
     return per_entity(ENTITIES, lambda entity: integrity.pit_agreement(vault, entity))
 
 

@@ -173,10 +173,14 @@ class Transaction(Snapshot):
         return counts
 
     def rewrite(
-        self, table: Table, affected: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]
+        self,
+        table: Table,
+        affected: Callable[[DataFrame], DataFrame],
+        change: Callable[[DataFrame], DataFrame],
+        partitions: Iterable[object] | None = None,
     ) -> None:
-        """Pass through `change` the content of each folder in which the filter `affected` finds a row."""
-        touched = [] if self.is_empty(table) else self._folders_of(table, affected)
+        """Pass through `change` each folder, of the given partitions only, in which `affected` finds a row."""
+        touched = [] if self.is_empty(table) else self._folders_of(table, affected, partitions)
         if touched:
             self._swap(table, touched, self._write(table, change(self._scan(table, touched)), {})[0])
 
@@ -219,9 +223,11 @@ class Transaction(Snapshot):
         with self._lock:
             self._folders[table.name] = [folder for folder in self.folders(table) if folder not in dropped] + new
 
-    def _folders_of(self, table: Table, select: Callable[[DataFrame], DataFrame]) -> list[str]:
+    def _folders_of(
+        self, table: Table, select: Callable[[DataFrame], DataFrame], partitions: Iterable[object] | None = None
+    ) -> list[str]:
         levels = [WRITE, table.partitioning.name] if table.partitioning else [WRITE]
-        found = select(self._scan(table, self.folders(table))).select(levels).distinct().collect()
+        found = select(self._scan(table, self.folders(table, partitions))).select(levels).distinct().collect()
         return ["/".join([table.name, *(f"{level}={row[level]}" for level in levels)]) for row in found]
 
 

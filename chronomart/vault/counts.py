@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chronomart.functions.times import timestamp_literal
 from chronomart.model import ORDER, Entity
 from chronomart.operators.frames import from_records, stack
 from chronomart.sources.schemas import EXTRACTED_AT, TIMESTAMP
@@ -20,15 +21,17 @@ LOAD_COUNTS = Table(
         EXTRACTED_AT: TIMESTAMP,
         "entity": "string",
         **dict.fromkeys([*_EVENTS, "versions_closed", "pit_rows"], "bigint"),
+        **dict.fromkeys(["first_date", "last_date"], "date"),
         "run_seconds": "double",
     },
     (EXTRACTED_AT, "entity"),
 )
 
 
-def load_counts(vault: StoredVault, loads: Mapping[Entity, list[datetime]]) -> DataFrame:
-    """For each entity and each of all its `loads`: what that load added, and the totals it left.
+def load_counts(vault: StoredVault, loads: Mapping[Entity, list[datetime]], since: datetime) -> DataFrame:
+    """For each entity and each of all its `loads`: what that load added, and the totals and calendar it left.
 
+    Loads before `since` are taken from the stored counts, so the scans skip the files of older loads.
     Every key has exactly one open version, so the closed versions are the versions beyond the keys.
     """
     listed = [{"entity": entity.name, EXTRACTED_AT: time} for entity, times in loads.items() for time in times]
@@ -44,7 +47,8 @@ def load_counts(vault: StoredVault, loads: Mapping[Entity, list[datetime]]) -> D
         if entity is ORDER:
             events.append(_events(entity, vault.links(), "links_inserted"))
     calendar_day = F.when(F.col("event").isin("versions_inserted", "deletions_opened"), F.col("day"))
-    per_load = stack(events).groupBy("entity", EXTRACTED_AT).agg(
+    is_recent = F.col(EXTRACTED_AT) >= timestamp_literal(since)
+    recent = stack(events).where(is_recent).groupBy("entity", EXTRACTED_AT).agg(
         *[F.count_if(F.col("event") == event).alias(event) for event in _EVENTS],
         F.min(calendar_day).alias("first_date"),
         F.max(calendar_day).alias("last_date"),
@@ -54,13 +58,16 @@ def load_counts(vault: StoredVault, loads: Mapping[Entity, list[datetime]]) -> D
         return aggregate.over(Window.partitionBy("entity").orderBy(EXTRACTED_AT))
 
     keys = so_far(F.sum("hubs_inserted"))
-    days = F.datediff(so_far(F.max("last_date")), so_far(F.min("first_date"))) + 1
+    first_date, last_date = so_far(F.min("first_date")), so_far(F.max("last_date"))
     totals = {
         "links_inserted": F.when(F.col("entity") == ORDER.name, F.col("links_inserted")),
         "versions_closed": so_far(F.sum("versions_inserted")) - keys,
-        "pit_rows": keys * days,
+        "pit_rows": keys * (F.datediff(last_date, first_date) + 1),
+        "first_date": first_date,
+        "last_date": last_date,
     }
-    return per_load.withColumns(totals).drop("first_date", "last_date")
+    earlier = vault.snapshot.read(LOAD_COUNTS).where(~is_recent).select(recent.columns)
+    return stack([earlier, recent]).withColumns(totals)
 
 
 def _events(entity: Entity, rows: DataFrame, event: str, at: str = "inserted_at") -> DataFrame:

@@ -1,6 +1,5 @@
 """Erasing the personal data of customers who stayed deleted, while their keys and dates remain."""
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,9 +7,11 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.times import timestamp_literal
 from chronomart.model import CUSTOMER
+from chronomart.operators.extracts import with_hash_key
+from chronomart.operators.joins import lookup
 from chronomart.running import side_by_side
 from chronomart.sources.landing import landing_table
-from chronomart.sources.schemas import TIMESTAMP
+from chronomart.sources.schemas import EXTRACTED_AT, TIMESTAMP
 from chronomart.storage.store import Table, TableStore, Transaction
 from chronomart.vault.quarantine import QUARANTINE
 from chronomart.vault.views import StoredVault
@@ -24,15 +25,26 @@ ERASED_CUSTOMERS = Table(
     "erased_customers", {CUSTOMER.hash_key: "string", "deleted_at": TIMESTAMP}, (CUSTOMER.hash_key,)
 )
 
-logger = logging.getLogger(__name__)
+# The property of a store that lists the folders which held values since erased.
+_TO_DESTROY = "folders_to_destroy"
+
+
+class ErasureIncomplete(RuntimeError):
+    """The live tables are clean, but `folders` that earlier runs wrote may still hold erased values."""
+
+    def __init__(self, folders: list[str]):
+        super().__init__(f"Destroy these superseded folders to complete the erasure: {', '.join(folders)}")
+        self.folders = folders
 
 
 def erase_customers(store: TableStore, deleted_before: datetime) -> list[str]:
     """Blank the personal values of all customers whose open deletion began before `deleted_before`.
 
     This covers all their versions and quarantined rows. Superseded folders that this run wrote are
-    removed. Those of earlier runs are not touched but returned: the erasure is complete only once
-    the owner of the storage has destroyed them.
+    removed. Those of earlier runs are not touched but recorded, and every call returns the ones that
+    still exist: the erasure is complete only once the owner of the storage has destroyed them.
+
+    A customer who comes back later gets new versions as usual, and the old ones stay blank.
     """
     transaction, key = store.begin(), CUSTOMER.hash_key
     deleted = StoredVault(transaction).open_rows(CUSTOMER.deletions_table).withColumnRenamed("load_date", "deleted_at")
@@ -40,39 +52,53 @@ def erase_customers(store: TableStore, deleted_before: datetime) -> list[str]:
 
     blanks = {**dict.fromkeys(PERSONAL_COLUMNS, F.lit(None)), "hash_diff": F.lit(ERASED_HASH_DIFF)}
     in_quarantine = due.select(F.lit(CUSTOMER.name).alias("entity"), F.col(key).alias("hub_hk"))
-    newly_erased = due.join(transaction.read(ERASED_CUSTOMERS), key, "left_anti")
+    newly_erased = due.join(transaction.read(ERASED_CUSTOMERS), due.columns, "left_anti")
     side_by_side(
         store.spark,
         {
             "versions": lambda: _blank(transaction, CUSTOMER.details_table, due.select(key), blanks),
             "quarantine": lambda: _blank(transaction, QUARANTINE, in_quarantine, {"source_row": F.lit(None)}),
-            "list": lambda: transaction.append(ERASED_CUSTOMERS, newly_erased),
+            "list": lambda: transaction.merge(ERASED_CUSTOMERS, newly_erased),
         },
     )
-    transaction.commit()
-    return _purged(store, CUSTOMER.details_table, QUARANTINE)
+    return _commit_and_purge(transaction, CUSTOMER.details_table, QUARANTINE)
+
+
+def without_erased_values(customers: DataFrame, vault: StoredVault) -> DataFrame:
+    """Source rows of customers, blanked where they were extracted before a deletion that led to erasure."""
+    if vault.snapshot.is_empty(ERASED_CUSTOMERS):
+        return customers
+    blanks = {name: F.when(~F.col("is_erased"), F.col(name)) for name in PERSONAL_COLUMNS}
+    return _with_erasure_flag(customers, vault).withColumns(blanks).select(customers.columns)
 
 
 def erase_landed_rows(landing: TableStore, vault: StoredVault) -> list[str]:
-    """Blank the personal values of the vault's erased and still deleted customers in all landed extracts.
+    """Apply `without_erased_values` to all landed extracts, and return folders as `erase_customers` does."""
+    transaction, table = landing.begin(), landing_table(CUSTOMER)
+    is_telling = F.col("is_erased") & F.coalesce(*PERSONAL_COLUMNS).isNotNull()
+    transaction.rewrite(
+        table,
+        lambda rows: _with_erasure_flag(rows, vault).where(is_telling),
+        lambda rows: without_erased_values(rows, vault),
+    )
+    return _commit_and_purge(transaction, table)
 
-    Returns the superseded folders of earlier runs, as `erase_customers` does.
-    """
-    transaction, table, hub = landing.begin(), landing_table(CUSTOMER), CUSTOMER.hub
-    erased = vault.snapshot.read(ERASED_CUSTOMERS).join(vault.open_rows(CUSTOMER.deletions_table), hub.hash_key)
-    source_id = F.col(hub.business_key).cast("bigint").alias(hub.key_column)
-    ids = erased.join(vault.hub(CUSTOMER), hub.hash_key).select(source_id)
-    _blank(transaction, table, ids, dict.fromkeys(PERSONAL_COLUMNS, F.lit(None)))
-    transaction.commit()
-    return _purged(landing, table)
+
+def _with_erasure_flag(customers: DataFrame, vault: StoredVault) -> DataFrame:
+    dated = lookup(with_hash_key(CUSTOMER, customers), vault.snapshot.read(ERASED_CUSTOMERS), CUSTOMER.hash_key, "left")
+    return dated.withColumn("is_erased", F.coalesce(F.col(EXTRACTED_AT) < F.col("deleted_at"), F.lit(False)))
 
 
-def _purged(store: TableStore, *tables: Table) -> list[str]:
-    """Remove what this run may remove, and return the other superseded folders of `tables`."""
-    remaining = store.purge(*tables)
-    if remaining:
-        logger.warning("Superseded folders of earlier runs may still hold erased values: %s", remaining)
-    return remaining
+def _commit_and_purge(transaction: Transaction, *tables: Table) -> list[str]:
+    """Commit, remove what this run may remove, and return the paths of the folders that are still to destroy."""
+    store, to_destroy = transaction.store, set(transaction.properties.get(_TO_DESTROY, []))
+    replaced = store.snapshot().beyond(transaction)
+    if blanked := [folder for table in tables for folder in replaced.folders(table)]:
+        to_destroy.update(blanked, set(store.superseded_folders(*tables)) - transaction.all_folders())
+    transaction.properties[_TO_DESTROY] = sorted(filter(store.root.exists, to_destroy))
+    transaction.commit()
+    store.purge(*tables)
+    return [store.root.path_of(folder) for folder in sorted(to_destroy) if store.root.exists(folder)]
 
 
 def _blank(transaction: Transaction, table: Table, subjects: DataFrame, blanks: dict[str, Column]) -> None:

@@ -13,14 +13,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronomart.functions.times import timestamp_array, timestamp_literal
-from chronomart.model import ENTITIES, ORDER, ORDER_LINK, PRODUCT, VAULT_TABLES, Entity
+from chronomart.functions.times import timestamp_array
+from chronomart.model import ENTITIES, OPEN, ORDER, ORDER_LINK, PRODUCT, VAULT_TABLES, Entity
 from chronomart.operators.deletions import deletion_changes, deletion_periods
 from chronomart.operators.extracts import distinct_states
 from chronomart.operators.frames import from_records, stack
 from chronomart.operators.hubs import contested_rows, new_hub_rows
-from chronomart.operators.links import effectivity_changes, effectivity_rows, new_link_rows, with_product_code
-from chronomart.operators.satellites import clashing_rows, corrected_end_dates, new_versions, unseen_states
+from chronomart.operators.links import effectivity_changes, link_runs, new_links_of_runs, with_product_code
+from chronomart.operators.satellites import (
+    clashing_deliveries,
+    corrected_end_dates,
+    extended_chains,
+    new_versions,
+    unseen_states,
+)
 from chronomart.running import Background, Counts, RunLog, for_each
 from chronomart.sources.reader import Extracts
 from chronomart.sources.schemas import EXTRACTED_AT
@@ -49,6 +55,8 @@ class VaultLoad:
         self._caches = resources.enter_context(ExitStack())
         self._background = resources.enter_context(Background(transaction.spark))
         self._loaded_times: set[datetime] = set()
+        self._freshly_closed: set[Entity] = set()
+        self._unclosed_chains: dict[Entity, DataFrame] = {}
 
     def load_hubs(self) -> None:
         """Append unknown business keys; quarantine rows that share or respell a key."""
@@ -70,17 +78,23 @@ class VaultLoad:
         pending = self._pending(lambda entity: entity.details_table)
         before = StoredVault(self.transaction.so_far())
         unseen: dict[Entity, DataFrame] = {}
+        added: dict[Entity, DataFrame] = {}
+        schedules = {entity: timestamp_array(extracts.times(entity)) for entity, extracts in pending.items()}
 
         def append_versions(entity: Entity) -> Counts:
-            stored = before.details(entity)
-            unseen[entity] = unseen_states(entity, distinct_states(entity, pending[entity][entity]), stored).persist()
-            self._caches.callback(unseen[entity].unpersist)
-            if before.snapshot.is_empty(entity.details_table):
+            table, states = entity.details_table, distinct_states(entity, pending[entity][entity], schedules[entity])
+            unseen[entity] = self._cached(unseen_states(entity, states, before.details(entity)))
+            counts = self.transaction.append(table, new_versions(entity, unseen[entity]))
+            added[entity] = self.transaction.beyond(before.snapshot).read(table)
+            if before.snapshot.is_empty(table):
                 self.progress.record_closed(entity)
-            return self.transaction.append(entity.details_table, new_versions(entity, unseen[entity], stored))
+                self._freshly_closed.add(entity)
+            elif self.progress.unclosed(entity) == pending[entity].times(entity):
+                self._unclosed_chains[entity] = extended_chains(entity, unseen[entity], added[entity])
+            return counts
 
         def merge_deletions(entity: Entity) -> Counts:
-            rows, schedule = pending[entity][entity], timestamp_array(pending[entity].times(entity))
+            rows, schedule = pending[entity][entity], schedules[entity]
             if before.snapshot.is_empty(entity.details_table):
                 changes = deletion_periods(entity, rows, schedule)
             else:
@@ -90,7 +104,7 @@ class VaultLoad:
             return self.transaction.merge(entity.deletions_table, changes, **measures)
 
         def clashing(entity: Entity) -> DataFrame:
-            rows = clashing_rows(entity, unseen[entity], self.vault.details(entity))
+            rows = clashing_deliveries(entity, unseen[entity], added[entity], schedules[entity])
             return quarantined(entity, rows, F.lit(VERSION_CLASH))
 
         versions = {entity.details_table.name: partial(append_versions, entity) for entity in pending}
@@ -103,19 +117,13 @@ class VaultLoad:
 
         Versions are appended with the ends they give each other, so a first load leaves nothing to do.
         """
+        due = [entity for entity in self._entities() if self.progress.unclosed(entity)]
+        self._close({entity: self._unclosed_chains.get(entity, self.vault.details(entity)) for entity in due})
 
-        def close(entity: Entity) -> Counts:
-            updated = 0
-            if unclosed := self.progress.unclosed(entity):
-                versions, key = self.vault.details(entity), entity.hash_key
-                appended = versions.where(F.col("inserted_at") >= timestamp_literal(unclosed[0])).select(key)
-                corrections = corrected_end_dates(versions.join(appended, key, "left_semi"), key)
-                updated = self.transaction.merge(entity.details_table, corrections)["rows"]
-                self.progress.record_closed(entity)
-            return {"updated": updated, "closed": self.vault.details(entity).where("load_end_date IS NOT NULL").count()}
-
-        closings = {entity.details_table.name: partial(close, entity) for entity in self._entities()}
-        self.log.step("close_versions", closings)
+    def close_all_versions(self) -> None:
+        """Work out every end date anew, which also repairs wrong ones that no load would look at."""
+        due = [entity for entity in self._entities() if entity not in self._freshly_closed]
+        self._close({entity: self.vault.details(entity) for entity in due})
 
     def load_links(self) -> None:
         """Append unknown order, customer and product combinations, and track which is in force."""
@@ -125,15 +133,15 @@ class VaultLoad:
             self.log.step("load_links", {})
             return
         new = self.extracts.only(times)
-        orders = with_product_code(new[ORDER], new[PRODUCT])
+        runs = self._cached(link_runs(ORDER_LINK, with_product_code(new[ORDER], new[PRODUCT])))
 
         def append_links() -> Counts:
-            return self.transaction.append(links, new_link_rows(ORDER_LINK, orders, self.vault.links()))
+            return self.transaction.append(links, new_links_of_runs(ORDER_LINK, runs, self.vault.links()))
 
         def merge_runs() -> Counts:
             if self.transaction.is_empty(effectivity):
-                return self.transaction.append(effectivity, effectivity_rows(ORDER_LINK, orders))
-            changes = effectivity_changes(ORDER_LINK, orders, self.vault.open_rows(effectivity))
+                return self.transaction.append(effectivity, runs)
+            changes = effectivity_changes(ORDER_LINK, runs, self.vault.open_rows(effectivity))
             return self.transaction.merge(effectivity, changes)
 
         self._in_background("load_link_effectivity", {effectivity.name: merge_runs})
@@ -141,8 +149,11 @@ class VaultLoad:
 
     def rebuild_pits(self) -> None:
         """Replace each point-in-time table that is behind its hub and satellites."""
-        rebuilds = {entity.pit_table.name: partial(rebuild_pit, self.transaction, entity) for entity in self._stale()}
-        self._in_background("rebuild_pits", rebuilds)
+        self._rebuild(self._stale())
+
+    def rebuild_all_pits(self) -> None:
+        """Replace all point-in-time tables, whatever they hold."""
+        self._rebuild(ENTITIES)
 
     def refresh_pits(self) -> None:
         """Leave the same tables as `rebuild_pits` by merging only what changed, which suits long calendars."""
@@ -160,7 +171,7 @@ class VaultLoad:
         due = uncounted | self._loaded_times
         if loads and due:
             is_due = F.array_contains(timestamp_array(due), F.col(EXTRACTED_AT))
-            counts = load_counts(self.vault, loads).where(is_due).collect()
+            counts = load_counts(self.vault, loads, min(due)).where(is_due).collect()
             self._background.wait()
             timed = [{**row.asDict(), "run_seconds": self.log.seconds} for row in counts]
             new = from_records(self.transaction.spark, timed, LOAD_COUNTS.ddl)
@@ -168,6 +179,43 @@ class VaultLoad:
             self.transaction.replace(LOAD_COUNTS, stack([kept, new]).coalesce(1))
             self.progress.record(LOAD_COUNTS, due)
 
+    def _close(self, chains: Mapping[Entity, DataFrame]) -> None:
+        """Correct the stored end dates within the given whole key histories."""
+
+        def close(entity: Entity) -> Counts:
+            table, updated = entity.details_table, 0
+            if entity in chains:
+                updated = self._set_end_dates(table, self._cached(corrected_end_dates(chains[entity], entity.hash_key)))
+                self.progress.record_closed(entity)
+            ended = self.transaction.read(table, self.transaction.partitions(table) - {OPEN})
+            return {"updated": updated, "closed": ended.count()}
+
+        closings = {entity.details_table.name: partial(close, entity) for entity in self._entities()}
+        self.log.step("close_versions", closings)
+
+    def _set_end_dates(self, table: Table, corrections: DataFrame) -> int:
+        """A row's old end tells its partition, so no other partition is read."""
+        by_partition = dict(corrections.groupBy(F.expr(table.partitioning.expression)).count().collect())
+        key = list(table.key)
+        ends = corrections.select(*key, F.struct("right_end").alias("correction"))
+        end = F.when(F.col("correction").isNull(), F.col("load_end_date")).otherwise(F.col("correction.right_end"))
+        self.transaction.rewrite(
+            table,
+            lambda rows: rows.join(ends, key, "left_semi"),
+            lambda rows: rows.join(ends, key, "left").withColumn("load_end_date", end),
+            by_partition,
+        )
+        return sum(by_partition.values())
+
+    def _rebuild(self, entities: Iterable[Entity]) -> None:
+        rebuilds = {entity.pit_table.name: partial(rebuild_pit, self.transaction, entity) for entity in entities}
+        self._in_background("rebuild_pits", rebuilds)
+
+    def _cached(self, rows: DataFrame) -> DataFrame:
+        """`rows`, computed once for the rest of the load. Their lineage stays, so a lost executor costs only time."""
+        self._caches.callback(rows.persist().unpersist)
+        return rows
+
     def _pending(self, table_of: Callable[[Entity], Table]) -> dict[Entity, Extracts]:
         """The extracts that each entity's table has not seen. Entities without any are left out."""
         claimed = {entity: self._claim(table_of(entity), offered) for entity, offered in self._offered.items()}
@@ -219,10 +267,13 @@ _LAST = (VaultLoad.load_links, VaultLoad.record_counts)
 ALL_STEPS = (*_FIRST, VaultLoad.rebuild_pits, *_LAST)
 ALL_STEPS_MERGING_PITS = (*_FIRST, VaultLoad.refresh_pits, *_LAST)
 
-# Just what the star schema needs, and just what the point-in-time tables need. Hash keys are
-# computed rather than looked up, so hubs, satellites and links need not wait for each other.
-HISTORY_STEPS = (together((VaultLoad.load_hubs,), SATELLITE_STEPS, (VaultLoad.load_links,)),)
-PIT_STEPS = (together((VaultLoad.load_hubs,), SATELLITE_STEPS), VaultLoad.rebuild_pits)
+# Just what the point-in-time tables need. Hash keys are computed rather than looked up, so hubs
+# and satellites need not wait for each other.
+KEY_HISTORY_STEPS = (together((VaultLoad.load_hubs,), SATELLITE_STEPS),)
+PIT_STEPS = (*KEY_HISTORY_STEPS, VaultLoad.rebuild_all_pits)
+
+# Everything that follows from the stored hubs and satellite rows, worked out anew.
+REPAIR_STEPS = (VaultLoad.close_all_versions, VaultLoad.rebuild_all_pits)
 
 
 def run_steps(transaction: Transaction, extracts: Extracts, steps: Sequence[Step] = ALL_STEPS) -> None:
@@ -247,3 +298,13 @@ def load_folder(
 ) -> StoredVault:
     """Load the extracts of a source folder into `vault_dir`, or into a new vault in the shared scratch space."""
     return load_extracts(open_store(spark, vault_dir, "vault"), Extracts.read(spark, source_dir), steps)
+
+
+def vault_to_read(spark: SparkSession, source_dir: str, vault_dir: str | None) -> StoredVault:
+    """The vault in `vault_dir` just as it is; without one, a new vault loaded from the source folder."""
+    if vault_dir is None:
+        return load_folder(spark, source_dir, None)
+    vault = StoredVault.open(spark, vault_dir)
+    if vault.snapshot.number == 0:
+        raise FileNotFoundError(f"{vault_dir} holds no vault; load one first.")
+    return vault

@@ -13,13 +13,22 @@ from chronomart.model import CUSTOMER, ENTITIES, ORDER, ORDER_LINK, PRODUCT, Ent
 from chronomart.operators.frames import per_entity, stack
 from chronomart.operators.hubs import multi_source_hub_rows
 from chronomart.operators.satellites import satellite_rows_with_reverts
+from chronomart.running import for_each
 from chronomart.sources.reader import Extracts, read_source
 from chronomart.storage.store import open_store
 from chronomart.vault.changes import ROW_KEY, row_changes
 from chronomart.vault.counts import LOAD_COUNTS
 from chronomart.vault.declared import LINE_ITEMS, LinkSource, load_link_source
-from chronomart.vault.erasure import ERASED_HASH_DIFF, erase_customers
-from chronomart.vault.loader import HISTORY_STEPS, PIT_STEPS, SATELLITE_STEPS, VaultLoad, load_extracts, load_folder
+from chronomart.vault.erasure import ERASED_HASH_DIFF, ErasureIncomplete, erase_customers
+from chronomart.vault.loader import (
+    KEY_HISTORY_STEPS,
+    PIT_STEPS,
+    SATELLITE_STEPS,
+    VaultLoad,
+    load_extracts,
+    load_folder,
+    run_steps,
+)
 from chronomart.vault.pits import merge_pit_changes, pit_changes
 from chronomart.vault.rollback import roll_back
 from chronomart.vault.sampling import key_inventory, sample_by_customer
@@ -30,7 +39,7 @@ from chronomart.vault.views import ReplayedVault
 def load_vault(spark: SparkSession, source_dir: str, vault_dir: str | None = None) -> DataFrame:
     """Load every extract that the vault lacks, and return the row counts of each load and entity."""
     vault = load_folder(spark, source_dir, vault_dir)
-    return vault.snapshot.read(LOAD_COUNTS).drop("run_seconds")
+    return vault.snapshot.read(LOAD_COUNTS).drop("first_date", "last_date", "run_seconds")
 
 
 def load_hubs(spark: SparkSession, source_dir: str, vault_dir: str | None = None) -> DataFrame:
@@ -56,8 +65,8 @@ def load_satellites(spark: SparkSession, source_dir: str, vault_dir: str | None
 
 
 def close_satellite_versions(spark: SparkSession, source_dir: str, vault_dir: str | None = None) -> DataFrame:
-    """Load the satellites, store each version's end date, and return the start and end of all versions."""
-    vault = load_folder(spark, source_dir, vault_dir, SATELLITE_STEPS)
+    """Load the satellites, set every version's end date anew, and return the start and end of all versions."""
+    vault = load_folder(spark, source_dir, vault_dir, [VaultLoad.load_satellites, VaultLoad.close_all_versions])
     return per_entity(ENTITIES, vault.details).select("entity", "hub_hk", "load_date", "load_end_date")
 
 
@@ -69,7 +78,7 @@ def load_links(spark: SparkSession, source_dir: str, vault_dir: str | None = Non
 
 
 def rebuild_pits(spark: SparkSession, source_dir: str, vault_dir: str | None = None) -> DataFrame:
-    """Load hubs and satellites, rebuild the three point-in-time tables, and return their rows."""
+    """Load hubs and satellites, replace all three point-in-time tables, and return their rows."""
     vault = load_folder(spark, source_dir, vault_dir, PIT_STEPS)
     return per_entity(ENTITIES, lambda entity: _with_plain_pointers(entity, vault.pit(entity)))
 
@@ -78,8 +87,8 @@ def pit_incremental_refresh(spark: SparkSession, source_dir: str, vault_dir: str
     """Merge the newest order extract into the point-in-time table of the earlier ones; return the merged rows."""
     store, extracts = open_store(spark, vault_dir, "vault"), Extracts.read(spark, source_dir, ORDER)
     load_extracts(store, extracts.only(extracts.times()[:-1]), PIT_STEPS)
-    load_extracts(store, extracts, HISTORY_STEPS)
     transaction = store.begin()
+    run_steps(transaction, extracts, KEY_HISTORY_STEPS)
     changes = pit_changes(transaction, ORDER)
     merge_pit_changes(transaction, ORDER, changes)
     transaction.commit()
@@ -90,13 +99,14 @@ def pit_incremental_refresh(spark: SparkSession, source_dir: str, vault_dir: str
 def pit_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """The point-in-time tables in compact form: one row per stretch of days with the same pointers."""
     vault = ReplayedVault.read(spark, source_dir)
-    return per_entity(ENTITIES, lambda entity: _with_plain_pointers(entity, vault.pit_spans(entity)))
+    spans = for_each(spark, ENTITIES, vault.pit_spans)
+    return per_entity(ENTITIES, lambda entity: _with_plain_pointers(entity, spans[entity]))
 
 
 def load_vault_increment(spark: SparkSession, source_dir: str, vault_dir: str | None = None) -> DataFrame:
     """Load the newest extract into the vault of the earlier ones, and list the rows inserted or updated."""
     store, extracts = open_store(spark, vault_dir, "vault"), Extracts.read(spark, source_dir)
-    before = load_extracts(store, extracts.only(extracts.times()[:-1]), HISTORY_STEPS)
+    before = load_extracts(store, extracts.only(extracts.times()[:-1]))
     after = load_extracts(store, extracts.only(extracts.times()[-1:]))
     return row_changes(before.snapshot, after.snapshot).select(
         *ROW_KEY,
@@ -126,10 +136,14 @@ def rollback_loads(
 def erase_deleted_customers(
     spark: SparkSession, source_dir: str, vault_dir: str | None = None, cut_off: datetime = settings.ERASURE_CUT_OFF
 ) -> DataFrame:
-    """Erase the customers who have stayed deleted since before `cut_off`, and return the stored satellite."""
+    """Erase the customers who have stayed deleted since before `cut_off`, and return the stored satellite.
+
+    Raises `ErasureIncomplete` for as long as folders of earlier runs that held their values exist.
+    """
     store = open_store(spark, vault_dir, "vault")
     load_extracts(store, Extracts.read(spark, source_dir, CUSTOMER), SATELLITE_STEPS)
-    erase_customers(store, cut_off)
+    if remaining := erase_customers(store, cut_off):
+        raise ErasureIncomplete(remaining)
     versions = store.snapshot().read(CUSTOMER.details_table).drop("record_source", "inserted_at")
     return versions.withColumn("is_erased", F.col("hash_diff") == ERASED_HASH_DIFF)
 

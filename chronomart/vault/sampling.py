@@ -6,11 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.model import CUSTOMER, ENTITIES, ORDER_LINK, VAULT_TABLES, Entity
+from chronomart.model import CUSTOMER, ENTITIES, ORDER, ORDER_LINK, PRODUCT, VAULT_TABLES, Entity
 from chronomart.operators.frames import per_entity, stack
 from chronomart.operators.joins import lookup
-from chronomart.running import side_by_side
+from chronomart.running import for_each, side_by_side
 from chronomart.storage.store import TableStore
+from chronomart.vault.pits import rebuild_pit
+from chronomart.vault.progress import Progress
 from chronomart.vault.views import StoredVault, Vault
 
 # Hash keys are evenly spread, so each first hex digit selects a sixteenth of the customers.
@@ -20,7 +22,8 @@ ONE_EIGHTH = ("0", "1")
 def sample_by_customer(vault: Vault, target: TableStore, first_digits: Sequence[str] = ONE_EIGHTH) -> StoredVault:
     """Write a vault of the customers whose hash key starts with one of `first_digits`.
 
-    It holds their links, the orders and products which those name, and all satellite rows of each.
+    It holds their links, the orders and products which those name, all satellite rows of each, and
+    point-in-time tables over these. It knows which extracts it stems from, and so does not load them again.
     """
     transaction = target.begin(from_empty=True)
     transaction.declare(VAULT_TABLES)
@@ -43,6 +46,13 @@ def sample_by_customer(vault: Vault, target: TableStore, first_digits: Sequence[
         for table, rows in content.items():
             sampled[table] = rows.where(is_chosen) if entity is CUSTOMER else named_by_links(rows, entity.hash_key)
     side_by_side(target.spark, {table: partial(transaction.append, table, rows) for table, rows in sampled.items()})
+    progress = Progress(transaction)
+    for entity in ENTITIES:
+        progress.record(entity.hub.table, vault.loads(entity))
+        progress.record(entity.details_table, vault.loads(entity))
+        progress.record_closed(entity)
+    progress.record(ORDER_LINK.table, set(vault.loads(ORDER)) & set(vault.loads(PRODUCT)))
+    for_each(target.spark, ENTITIES, partial(rebuild_pit, transaction))
     return StoredVault(transaction.commit())
 
 

@@ -7,21 +7,25 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from datetime import datetime
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronomart.functions.times import timestamp_array
 from chronomart.model import OPEN, ORDER, ORDER_LINK, PRODUCT, Entity
 from chronomart.operators.deletions import deletion_periods
-from chronomart.operators.extracts import distinct_states, next_extract, schedule_of
+from chronomart.operators.extracts import deliveries, distinct_states, next_extract, schedule_of
 from chronomart.operators.hubs import hub_rows
-from chronomart.operators.links import effectivity_rows, latest_links, link_rows, with_product_code
-from chronomart.operators.pit import Grid, calendar_of, pointer_spans
+from chronomart.operators.links import latest_links, link_rows, link_runs, with_product_code
+from chronomart.operators.pit import Grid, calendar_of, pointer_spans, spans_between
 from chronomart.operators.satellites import accepted_versions, unnest_versions
 from chronomart.sources.reader import Extracts
 from chronomart.sources.schemas import EXTRACTED_AT
+from chronomart.storage.scratch import materialise
 from chronomart.storage.store import Snapshot, Table, TableStore
+from chronomart.vault.progress import Progress
 
 
 class Vault(ABC):
@@ -59,18 +63,14 @@ class Vault(ABC):
     def current(self, entity: Entity) -> DataFrame:
         """The row of `versions` that has no end: one per key."""
 
+    @abstractmethod
+    def loads(self, entity: Entity) -> list[datetime]:
+        """The times of the extracts that the entity's history comes from."""
+
     def calendar(self, entity: Entity) -> DataFrame:
         """One row with the `first_date` and `last_date` that the entity's point-in-time table covers."""
         return calendar_of(self.details(entity), self.deletions(entity))
 
-    def pit_spans(self, entity: Entity, grid: Grid | None = None) -> DataFrame:
-        """The point-in-time table with one row per span of days. Pass the `grid` if it is known already."""
-        if grid is None:
-            calendar = self.calendar(entity).select(F.struct("first_date", "last_date")).scalar()
-            grid = Grid(calendar["first_date"], calendar["last_date"])
-        satellites = {entity.details_pointer: self.details(entity), entity.deletions_pointer: self.deletions(entity)}
-        return pointer_spans(self.hub(entity), entity.hash_key, satellites, grid)
-
 
 class StoredVault(Vault):
     """The vault in one snapshot of a store. Later commits do not affect it."""
@@ -106,6 +106,14 @@ class StoredVault(Vault):
     def current(self, entity: Entity) -> DataFrame:
         return self._with_key_state(entity, self.open_rows(entity.details_table))
 
+    def loads(self, entity: Entity) -> list[datetime]:
+        return Progress(self.snapshot).loaded(entity.details_table)
+
+    def pit_spans(self, entity: Entity, grid: Grid) -> DataFrame:
+        """What the point-in-time table over `grid` should hold, with one row per span of days."""
+        satellites = {entity.details_pointer: self.details(entity), entity.deletions_pointer: self.deletions(entity)}
+        return pointer_spans(self.hub(entity), entity.hash_key, satellites, grid)
+
     def pit(self, entity: Entity) -> DataFrame:
         """One row per key and calendar day."""
         return self.snapshot.read(entity.pit_table)
@@ -134,7 +142,7 @@ def _planned_once(method: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 
 class ReplayedVault(Vault):
-    """The vault that loading `extracts` would give, as lazy plans. Nothing is written.
+    """The vault that loading `extracts` would give, as lazy plans. No vault table is stored.
 
     It suits one-off questions and audits, since a query computes only the tables it reads.
     """
@@ -164,7 +172,7 @@ class ReplayedVault(Vault):
         return link_rows(ORDER_LINK, self._coded_orders())
 
     def link_effectivity(self) -> DataFrame:
-        return effectivity_rows(ORDER_LINK, self._coded_orders())
+        return link_runs(ORDER_LINK, self._coded_orders()).drop("created_at")
 
     def current_links(self) -> DataFrame:
         return latest_links(ORDER_LINK, self._coded_orders())
@@ -181,6 +189,35 @@ class ReplayedVault(Vault):
         columns = [*entity.details_table.columns, entity.hub.business_key, "deleted_at"]
         return latest.withColumns(constants).select(columns)
 
+    def loads(self, entity: Entity) -> list[datetime]:
+        return self.extracts.times(entity)
+
+    def pit_spans(self, entity: Entity) -> DataFrame:
+        """The point-in-time table with one row per span of days.
+
+        One pass over the source leaves a row per key with the starts of its versions and deletions. The keys,
+        both pointers and the calendar all come from those rows.
+        """
+        key, schedule = entity.hash_key, timestamp_array(self.loads(entity))
+        seen = distinct_states(entity, self.extracts[entity], schedule).groupBy(key).agg(
+            accepted_versions(entity)["load_date"].alias("versions"),
+            F.flatten(F.collect_list(deliveries(schedule))).alias("seen_at"),
+        )
+        expected_at = F.array_compact(F.transform("seen_at", lambda time: next_extract(schedule, time)))
+        starts = materialise(seen.select(key, "versions", F.array_except(expected_at, "seen_at").alias("gaps")), "keys")
+
+        days = F.concat("versions", "gaps").cast("array<date>")
+        calendar = starts.select(F.array(F.min(F.array_min(days)), F.max(F.array_max(days)))).scalar()
+        moments = F.posexplode(F.array_append(F.concat("versions", "gaps"), None)).alias("index", "moment")
+        moment, is_version = F.col("moment"), F.col("index") < F.size("versions")
+        events = starts.select("*", moments).select(
+            key,
+            F.coalesce(moment.cast("date"), calendar[0]).alias("first_date"),
+            F.when(is_version, moment).alias(entity.details_pointer),
+            F.when(~is_version, moment).alias(entity.deletions_pointer),
+        )
+        return spans_between(events, key, Grid(calendar[0], calendar[1]))
+
     @_planned_once
     def _histories(self, entity: Entity) -> DataFrame:
         """One row per key with all that is known about it, which spares the joins of the stored vault."""

@@ -17,6 +17,7 @@ from chronomart.running import for_each
 from chronomart.sources.reader import Extracts
 from chronomart.sources.schemas import CUSTOMERS, INTAKE_RECORDS, ORDER_CHANGES, ORDERS, PRODUCTS
 from chronomart.vault.declared import LINE_ITEMS
+from chronomart.vault.quarantine import QUARANTINE
 
 SOURCES = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_CHANGES, INTAKE_RECORDS, LINE_ITEMS.source)
 
@@ -109,7 +110,7 @@ def assert_same_rows(actual, expected):
 
 def vault_content(snapshot):
     """The rows of every vault table, by table name."""
-    tables = {table.name: table for table in (*VAULT_TABLES, ORDER_LINK.effectivity_table)}
+    tables = {table.name: table for table in (*VAULT_TABLES, ORDER_LINK.effectivity_table, QUARANTINE)}
     return for_each(snapshot.spark, tables, lambda name: tuples(snapshot.read(tables[name])))
 
 

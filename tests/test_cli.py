@@ -25,11 +25,14 @@ def test_operating_a_warehouse(spark, tmp_path, capsys):
     assert run("run", write_sources(tmp_path / "late", src_customers=[customer(1, day(0))])) == REFUSED
     assert run("show", "SELECT concat('gone: ', customer_id) FROM dim_customer WHERE is_deleted") == DONE
     assert "gone: 1" in capsys.readouterr().out
+    assert run("repair") == DONE
     assert run("check") == DONE
     assert run("load-strict", clashing) == NEEDS_ATTENTION
 
     assert run("sample", sample_dir) == DONE
-    assert tuples(StoredVault.open(spark, sample_dir).hub(CUSTOMER), "customer_bk") == [("6",)]
+    sample = StoredVault.open(spark, sample_dir)
+    assert tuples(sample.hub(CUSTOMER), "customer_bk") == [("6",)]
+    assert (sample.pit(CUSTOMER).count(), sample.loads(CUSTOMER)) == (1, [day(1), day(2)])
 
     assert run("erase", "--deleted-before", "2024-03-03") == NEEDS_ATTENTION
     telling = {file.parent for file, text in stored_texts(warehouse_dir).items() if "Customer 1" in text}

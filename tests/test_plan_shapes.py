@@ -11,6 +11,7 @@ from chronomart.marts import queries as marts
 from chronomart.model import ORDER
 from chronomart.operators.pit import daily_rows
 from chronomart.quality import queries as quality
+from chronomart.vault import queries as vault
 from chronomart.vault.views import ReplayedVault
 
 
@@ -54,3 +55,17 @@ def test_a_hub_reads_only_key_and_stamps(spark, odd_dir):
 def test_the_daily_grid_appears_after_the_last_shuffle(spark, odd_dir):
     plan = plan_of(daily_rows(ReplayedVault.read(spark, odd_dir, ORDER).pit_spans(ORDER)))
     assert plan.index("Generate explode") < plan.index("Exchange")
+
+
+def test_spans_come_from_one_stored_history_per_entity(spark, odd_dir):
+    plan = plan_of(vault.pit_spans(spark, odd_dir))
+    assert "src_" not in plan
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
+@pytest.mark.parametrize("query", [marts.rpt_revenue_as_of, marts.rpt_revenue_as_published])
+def test_revenue_over_time_is_multiplied_by_the_loads_only_once_it_is_summed(spark, odd_dir, query):
+    plan = plan_of(query(spark, odd_dir))
+    assert plan.count("FileScan") <= 5
+    assert plan.count("Generate explode") == 1
+    assert plan.index("Generate explode") < plan.index("Aggregate")

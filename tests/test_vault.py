@@ -169,8 +169,7 @@ def test_a_strict_load_judges_against_committed_extracts_only(spark, store):
 def test_a_refused_extract_can_be_offered_again_once_repaired(spark, store):
     rivals = [product(1, day(2), product_code="a"), product(2, day(2), product_code="A")]
     assert tuples(load_strictly(store, extracts_of(spark, products=rivals))) == [(day(2), 1, 0, 0, False, 0)]
-    assert not any(vault_content(store.snapshot()).values())
-    assert store.snapshot().read(QUARANTINE).count() == 2
+    assert {name: len(rows) for name, rows in vault_content(store.snapshot()).items() if rows} == {"quarantine": 2}
 
     assert tuples(load_strictly(store, extracts_of(spark, products=rivals[:1]))) == [(day(2), 0, 0, 0, True, 1)]
     assert store.snapshot().is_empty(QUARANTINE)
