@@ -15,18 +15,15 @@ from chronomart.sources.schemas import EXTRACTED_AT, ORDER_CHANGES, ORDER_STATE
 from chronomart.storage.folder import Folder
 from chronomart.storage.scratch import scratch_root
 from chronomart.storage.store import Snapshot, Table, TableStore, Transaction
-from chronomart.streaming.blocks import by_order_block, partitions_touched
 from chronomart.streaming.job import StreamJob
 from chronomart.streaming.replay import split_into_folders
+from chronomart.streaming.revisions import RevisedTable, in_id_ranges_of
 
 _CHANGE = ("change_id", "change_kind", "changed_at", *ORDER_STATE)
 
 # Deletes stay in this table, so that an older change arriving later cannot bring the order back.
-LATEST_CHANGES = Table(
-    "latest_order_changes",
-    ORDER_CHANGES.types_of("order_id", *_CHANGE),
-    ("order_id",),
-    by_order_block(),
+LATEST_CHANGES = RevisedTable(
+    Table("latest_order_changes", ORDER_CHANGES.types_of("order_id", *_CHANGE), ("order_id",))
 )
 
 CUSTOMER_TIERS = Table("customer_tiers", {"customer_id": "bigint", "customer_tier": "string"})
@@ -46,15 +43,15 @@ REVENUE_TOTALS = Table(
 
 def latest_changes(*changes: DataFrame) -> DataFrame:
     """Each order's change with the greatest `change_id` in any of the given frames."""
-    rows = stack(frame.selectExpr(*LATEST_CHANGES.columns) for frame in changes)
+    rows = stack(frame.selectExpr(*LATEST_CHANGES.table.columns) for frame in changes)
     latest = rows.groupBy("order_id").agg(F.max_by(F.struct(*_CHANGE), "change_id").alias("latest"))
     return latest.select("order_id", "latest.*")
 
 
 def merge_changes(transaction: Transaction, batch: DataFrame) -> None:
     """Merge inserts, updates and deletes into the stored state. Order and repetition do not matter."""
-    stored = transaction.read(LATEST_CHANGES, partitions_touched(transaction, LATEST_CHANGES, batch))
-    transaction.replace_own_partitions(LATEST_CHANGES, latest_changes(stored, batch))
+    before = _stored_changes(transaction, batch)
+    LATEST_CHANGES.revise(transaction, before, latest_changes(before, batch))
 
 
 def merge_weekly(store: TableStore, changes: DataFrame) -> None:
@@ -69,7 +66,7 @@ def merge_weekly(store: TableStore, changes: DataFrame) -> None:
 
 def current_orders(snapshot: Snapshot) -> DataFrame:
     """The orders that exist according to the merged changes."""
-    return snapshot.read(LATEST_CHANGES).where(~is_delete()).drop("change_kind")
+    return LATEST_CHANGES.read(snapshot).where(~is_delete()).drop("change_kind")
 
 
 class RevenueByTier(StreamJob):
@@ -91,14 +88,13 @@ class RevenueByTier(StreamJob):
         absent = {table: rows for table, rows in self._groupings.items() if table.name not in transaction.tables}
         side_by_side(self.spark, {table: partial(transaction.append, table, rows) for table, rows in absent.items()})
 
-        stored = transaction.read(LATEST_CHANGES, partitions_touched(transaction, LATEST_CHANGES, batch))
-        before = stored.join(batch.select("order_id").distinct(), "order_id", "left_semi")
+        before = _stored_changes(transaction, batch)
         after = latest_changes(before, batch)
         signed = stack([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])
         totals = _with_movements(transaction, signed.where(~is_delete() & is_uncancelled()))
         writes = {
             REVENUE_TOTALS: partial(transaction.replace, REVENUE_TOTALS, totals),
-            LATEST_CHANGES: partial(transaction.replace_own_partitions, LATEST_CHANGES, latest_changes(stored, batch)),
+            LATEST_CHANGES: partial(LATEST_CHANGES.revise, transaction, before, after),
         }
         side_by_side(self.spark, writes)
 
@@ -106,6 +102,12 @@ class RevenueByTier(StreamJob):
         return snapshot.read(REVENUE_TOTALS)
 
 
+def _stored_changes(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
+    """The latest stored change of each order in `batch`."""
+    nearby = LATEST_CHANGES.read(snapshot, in_id_ranges_of(batch))
+    return nearby.join(batch.select("order_id").distinct(), "order_id", "left_semi")
+
+
 def _with_movements(snapshot: Snapshot, orders: DataFrame) -> DataFrame:
     """The stored totals after adding the `orders` whose `sign` is 1 and taking back those with -1."""
     with_tier = lookup(orders, snapshot.read(CUSTOMER_TIERS), "customer_id")

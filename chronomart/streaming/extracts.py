@@ -1,6 +1,7 @@
 """Vault loads over extracts that arrive as streams, each table in time order but at its own pace."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -11,23 +12,26 @@ from chronomart.functions.times import timestamp_literal
 from chronomart.model import ENTITIES, ORDER, ORDER_LINK, PRODUCT, Entity
 from chronomart.operators.frames import per_entity, stack
 from chronomart.operators.joins import lookup
-from chronomart.operators.links import PRODUCT_IN_EXTRACT, new_link_rows, product_codes
+from chronomart.operators.links import PRODUCT_IN_EXTRACT, link_rows, product_codes
 from chronomart.running import side_by_side
 from chronomart.sources.landing import LandedExtracts, landing_table
 from chronomart.sources.reader import Extracts
 from chronomart.sources.schemas import EXTRACTED_AT, ORDERS, PRODUCTS
 from chronomart.storage.store import Snapshot, Table, Transaction
 from chronomart.streaming.job import StreamJob, rows_of
-from chronomart.vault.loader import HISTORY_STEPS, run_steps
+from chronomart.streaming.revisions import in_id_ranges_of
+from chronomart.vault.loader import ALL_STEPS_MERGING_PITS, run_steps
 from chronomart.vault.progress import Progress
 from chronomart.vault.views import StoredVault
 
 WAITING_ORDERS = Table("waiting_orders", ORDERS.types_of("order_id", "customer_id", "created_at", *PRODUCT_IN_EXTRACT))
 WAITING_PRODUCTS = Table("waiting_products", PRODUCTS.types_of(*PRODUCT_IN_EXTRACT, "product_code"))
+# With the order's id, by which a batch skips the links of other orders.
+STREAMED_LINKS = replace(ORDER_LINK.table, columns={**ORDER_LINK.table.columns, "order_id": "bigint"})
 
 
 class VaultStream(StreamJob):
-    """Lands arriving rows, and loads hubs, satellites and links for each extract time once it is complete.
+    """Lands arriving rows, and does a whole vault load for each extract time once it is complete.
 
     A partial extract would look like a mass deletion. If every batch holds `whole_extracts`, a time
     is complete when all three tables have reached it; otherwise only when all have passed it.
@@ -98,20 +102,22 @@ class LinkStream(StreamJob):
 
         orders = stack([transaction.read(WAITING_ORDERS), WAITING_ORDERS.conform(arrived[ORDER])])
         codes = product_codes(stack([transaction.read(WAITING_PRODUCTS), arrived[PRODUCT]]))
-        links = new_link_rows(ORDER_LINK, lookup(orders, codes, PRODUCT_IN_EXTRACT), transaction.read(ORDER_LINK.table))
+        known = transaction.read(STREAMED_LINKS).where(in_id_ranges_of(orders))
+        links = link_rows(ORDER_LINK, lookup(orders, codes, PRODUCT_IN_EXTRACT), "order_id")
+        new = links.join(known, ORDER_LINK.hash_key, "left_anti").sortWithinPartitions("order_id")
         unmatched = lookup(orders.where(not_passed_by[PRODUCT]), codes, PRODUCT_IN_EXTRACT, "left_anti")
         writes = {
-            ORDER_LINK.table: partial(transaction.append, ORDER_LINK.table, links),
+            STREAMED_LINKS: partial(transaction.append, STREAMED_LINKS, new),
             WAITING_ORDERS: partial(transaction.replace, WAITING_ORDERS, unmatched),
             WAITING_PRODUCTS: partial(transaction.replace, WAITING_PRODUCTS, codes.where(not_passed_by[ORDER])),
         }
         side_by_side(self.spark, writes)
 
     def result(self, snapshot: Snapshot) -> DataFrame:
-        return snapshot.read(ORDER_LINK.table).select(ORDER_LINK.hash_key, *ORDER_LINK.hub_keys)
+        return snapshot.read(STREAMED_LINKS).select(ORDER_LINK.hash_key, *ORDER_LINK.hub_keys)
 
 
 def _load_pending(transaction: Transaction, extracts: Extracts) -> None:
     progress = Progress(transaction)
     if any(progress.pending(entity.hub.table, extracts.times(entity)) for entity in ENTITIES):
-        run_steps(transaction, extracts, HISTORY_STEPS)
+        run_steps(transaction, extracts, ALL_STEPS_MERGING_PITS)

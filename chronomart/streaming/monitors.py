@@ -14,8 +14,8 @@ from chronomart.running import side_by_side
 from chronomart.sources.schemas import ORDER_CHANGES, TIMESTAMP
 from chronomart.storage.scratch import temporarily
 from chronomart.storage.store import Partitioning, Snapshot, Table, Transaction
-from chronomart.streaming.blocks import by_order_block, partitions_touched
 from chronomart.streaming.job import StreamJob
+from chronomart.streaming.revisions import RevisedTable, in_id_ranges_of
 
 ALLOWED_DELAY_HOURS = 24
 DEADLINE_HOURS = 120
@@ -41,8 +41,8 @@ COUNTED_CHANGES = Table(
 )
 
 _DEADLINE = {"order_id": "bigint", "placed_at": TIMESTAMP, "due_at": TIMESTAMP, "settled_at": TIMESTAMP}
-DEADLINES = Table("order_deadlines", _DEADLINE, ("order_id",), by_order_block())
-ALERTS = Table("overdue_orders", _DEADLINE, ("order_id",), by_order_block())
+DEADLINES = RevisedTable(Table("order_deadlines", _DEADLINE, ("order_id",)))
+ALERTS = RevisedTable(Table("overdue_orders", _DEADLINE, ("order_id",)))
 
 
 class HourlyActivity(StreamJob):
@@ -53,7 +53,8 @@ class HourlyActivity(StreamJob):
     """
 
     def apply(self, transaction: Transaction, batch: DataFrame) -> None:
-        counted = transaction.read(COUNTED_CHANGES, partitions_touched(transaction, COUNTED_CHANGES, batch))
+        months = [month for (month,) in batch.selectExpr(BY_ARRIVAL_MONTH.expression).distinct().collect()]
+        counted = transaction.read(COUNTED_CHANGES, months)
         is_late = F.col("received_at") > F.col("changed_at") + hours(ALLOWED_DELAY_HOURS)
         with temporarily(batch.distinct().join(counted, "change_id", "left_anti"), "changes") as changes:
             totals = _added_up(transaction.read(HOURLY_ACTIVITY), changes.where(~is_late))
@@ -71,8 +72,8 @@ class HourlyActivity(StreamJob):
 class OverdueOrders(StreamJob):
     """Keeps an alert for each order that was not settled by its deadline.
 
-    The clock is the greatest `changed_at` so far. Alerts of the blocks that a batch touches are
-    derived anew, which withdraws or completes them; elsewhere the moving clock can only add some.
+    The clock is the greatest `changed_at` so far. A batch looks at its own orders, whose alerts it may
+    withdraw or complete, and at those whose deadline the clock has just passed.
     """
 
     def apply(self, transaction: Transaction, batch: DataFrame) -> None:
@@ -86,22 +87,26 @@ class OverdueOrders(StreamJob):
             F.when(F.col("change_kind") == INSERT, changed_at).alias("placed_at"),
             F.when(is_delete() | F.col("status").isin(*SETTLING_STATUSES), changed_at).alias("settled_at"),
         )
-        touched = partitions_touched(transaction, DEADLINES, batch)
-        deadlines = stack([transaction.read(DEADLINES, touched), news]).groupBy("order_id").agg(
+        falls_due = (due_at >= timestamp_literal(clock_before)) & (due_at < timestamp_literal(clock))
+        concerned = stack([news, transaction.read(DEADLINES.stored).where(falls_due)]).select("order_id").distinct()
+        before = DEADLINES.read(transaction, in_id_ranges_of(concerned)).join(concerned, "order_id", "left_semi")
+        after = stack([before, news]).groupBy("order_id").agg(
             F.min("placed_at").alias("placed_at"),
             (F.min("placed_at") + hours(DEADLINE_HOURS)).alias("due_at"),
             F.min("settled_at").alias("settled_at"),
         )
-        untouched = transaction.partitions(DEADLINES) - touched
-        transaction.replace(DEADLINES, deadlines, touched)
 
-        is_overdue = (due_at < timestamp_literal(clock)) & (settled_at.isNull() | (settled_at > due_at))
-        revised = transaction.read(DEADLINES, transaction.partitions(DEADLINES) - untouched)
-        not_due_before = transaction.read(DEADLINES, untouched).where(due_at >= timestamp_literal(clock_before))
-        transaction.replace(ALERTS, stack([revised, not_due_before]).where(is_overdue), touched)
+        def overdue(deadlines: DataFrame, now: datetime) -> DataFrame:
+            return deadlines.where((due_at < timestamp_literal(now)) & (settled_at.isNull() | (settled_at > due_at)))
+
+        writes = {
+            DEADLINES: partial(DEADLINES.revise, transaction, before, after),
+            ALERTS: partial(ALERTS.revise, transaction, overdue(before, clock_before), overdue(after, clock)),
+        }
+        side_by_side(self.spark, writes)
 
     def result(self, snapshot: Snapshot) -> DataFrame:
-        return snapshot.read(ALERTS)
+        return ALERTS.read(snapshot)
 
 
 def _added_up(activity: DataFrame, changes: DataFrame) -> DataFrame:

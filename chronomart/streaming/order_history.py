@@ -1,11 +1,9 @@
 """A hub and a satellite for orders, fed from the change log instead of from extracts."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.hashing import hash_diff
@@ -19,43 +17,40 @@ from chronomart.running import side_by_side
 from chronomart.sources.schemas import EXTRACTED_AT, TIMESTAMP
 from chronomart.storage.scratch import temporarily
 from chronomart.storage.store import Snapshot, Table, Transaction
-from chronomart.streaming.blocks import by_order_block, partitions_touched
 from chronomart.streaming.job import StreamJob
+from chronomart.streaming.revisions import RevisedTable, in_id_ranges_of
 
 LOGGED_ORDER_HUB = replace(ORDER.hub, record_source="src.order_changes")
-ORDER_HUB = replace(LOGGED_ORDER_HUB.table, partitioning=by_order_block(f"CAST({ORDER.hub.business_key} AS bigint)"))
+ORDER_HUB = replace(LOGGED_ORDER_HUB.table, columns={**LOGGED_ORDER_HUB.table.columns, "order_id": "bigint"})
 
 _POSITION = {"order_id": "bigint", "change_id": "bigint", "load_date": TIMESTAMP}
 _CONTENT = {"hash_diff": "string", "status": "string", "is_deleted": "boolean"}
 
 # Changes that gave no version are kept too: a late change before one of them can turn it into a version.
-SEEN_CHANGES = Table("seen_order_changes", {**_POSITION, **_CONTENT}, ("change_id",), by_order_block())
-ORDER_VERSIONS = Table(
-    "sat_order_changes", {**_POSITION, "load_end_date": TIMESTAMP, **_CONTENT}, ("change_id",), by_order_block()
+SEEN_CHANGES = Table("seen_order_changes", {**_POSITION, **_CONTENT}, ("change_id",))
+ORDER_VERSIONS = RevisedTable(
+    Table("sat_order_changes", {**_POSITION, "load_end_date": TIMESTAMP, **_CONTENT}, ("change_id",))
 )
 
-# At most this many of the longest histories are spread; any further one is a tiny share of the batch.
-MOST_SPREAD_ORDERS = 5_000
-
 
 class OrderHub(StreamJob):
     """Appends each order to a hub the first time that any change mentions it."""
 
     def apply(self, transaction: Transaction, batch: DataFrame) -> None:
         mentions = batch.withColumnsRenamed({"received_at": EXTRACTED_AT, "changed_at": "created_at"})
-        keys = batch.withColumnRenamed("order_id", ORDER.hub.business_key)
-        stored = transaction.read(ORDER_HUB, partitions_touched(transaction, ORDER_HUB, keys))
-        transaction.append(ORDER_HUB, new_hub_rows(LOGGED_ORDER_HUB, mentions, stored))
+        new = new_hub_rows(LOGGED_ORDER_HUB, mentions, transaction.read(ORDER_HUB).where(in_id_ranges_of(batch)))
+        numbered = new.withColumn("order_id", F.col(ORDER.hub.business_key).cast("bigint"))
+        transaction.append(ORDER_HUB, numbered.sortWithinPartitions("order_id"))
 
     def result(self, snapshot: Snapshot) -> DataFrame:
-        return snapshot.read(ORDER_HUB).drop("inserted_at")
+        return snapshot.read(ORDER_HUB).drop("inserted_at", "order_id")
 
 
 class OrderVersions(StreamJob):
-    """Keeps a satellite with end dates. Each order in a batch gets its history anew, so late changes slot in."""
+    """Keeps a satellite with end dates. Each order in a batch gets its history anew, so late changes slot in.
 
-    # An order with more changes than this is spread over several tasks.
-    long_history = 20_000
+    The histories are cut into range slices, which spreads even one very long history over many tasks.
+    """
 
     def apply(self, transaction: Transaction, batch: DataFrame) -> None:
         arrived = batch.select(
@@ -66,37 +61,26 @@ class OrderVersions(StreamJob):
             F.when(~is_delete(), F.col("status")).alias("status"),
             is_delete().alias("is_deleted"),
         )
-        orders, touched = batch.select("order_id").distinct(), partitions_touched(transaction, SEEN_CHANGES, batch)
-        seen = lookup(transaction.read(SEEN_CHANGES, touched), orders, "order_id", "left_semi")
+        orders, nearby = batch.select("order_id").distinct(), in_id_ranges_of(batch)
+        seen = lookup(transaction.read(SEEN_CHANGES).where(nearby), orders, "order_id", "left_semi")
+        before = lookup(ORDER_VERSIONS.read(transaction, nearby), orders, "order_id", "left_semi")
         flagged = stack([seen.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True))])
         distinct = flagged.groupBy(*SEEN_CHANGES.columns).agg(F.every("is_new").alias("is_new"))
-        untouched = lookup(transaction.read(ORDER_VERSIONS, touched), orders, "order_id", "left_anti")
-        with temporarily(distinct, "histories") as histories, _versions(histories, self.long_history) as revised:
-            versions = stack([untouched, revised])
+        with temporarily(in_slices(distinct, ["order_id", "change_id"]), "histories") as histories:
+            unseen = histories.where("is_new").sortWithinPartitions("order_id")
             writes = {
-                SEEN_CHANGES: partial(transaction.append, SEEN_CHANGES, histories.where("is_new")),
-                ORDER_VERSIONS: partial(transaction.replace_own_partitions, ORDER_VERSIONS, versions),
+                SEEN_CHANGES: partial(transaction.append, SEEN_CHANGES, unseen),
+                ORDER_VERSIONS: partial(ORDER_VERSIONS.revise, transaction, before, _versions(histories)),
             }
             side_by_side(self.spark, writes)
 
     def result(self, snapshot: Snapshot) -> DataFrame:
-        return snapshot.read(ORDER_VERSIONS)
-
-
-@contextmanager
-def _versions(histories: DataFrame, long_history: int) -> Iterator[DataFrame]:
-    """The changes in whole order `histories` that differ from their predecessor, with end dates."""
-    lengths = histories.groupBy("order_id").count().where(F.col("count") > long_history)
-    long_orders = [row.order_id for row in lengths.orderBy(F.desc("count")).take(MOST_SPREAD_ORDERS)]
-    is_long, content, start = F.col("order_id").isin(long_orders), F.struct("hash_diff"), F.col("load_date")
-    is_version = ~content.eqNullSafe(F.col("content_before"))
-
-    in_log_order = Window.partitionBy("order_id").orderBy("change_id")
-    short = histories.where(~is_long).withColumn("content_before", F.lag(content).over(in_log_order))
-    short_versions = short.where(is_version).withColumn("load_end_date", F.lead(start).over(in_log_order))
-    if not long_orders:
-        yield short_versions
-        return
-    with temporarily(in_slices(histories.where(is_long), ["order_id", "change_id"]), "long-histories") as sliced:
-        long = with_previous(sliced, "order_id", "change_id", content, "content_before").where(is_version)
-        yield stack([short_versions, with_next(long, "order_id", "change_id", start, "load_end_date")])
+        return ORDER_VERSIONS.read(snapshot)
+
+
+def _versions(histories: DataFrame) -> DataFrame:
+    """The changes in whole, sliced order `histories` that differ from their predecessor, with end dates."""
+    content = F.struct("hash_diff")
+    compared = with_previous(histories, "order_id", "change_id", content, "content_before")
+    versions = compared.where(~content.eqNullSafe(F.col("content_before")))
+    return with_next(versions, "order_id", "change_id", F.col("load_date"), "load_end_date")

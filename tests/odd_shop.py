@@ -11,7 +11,6 @@ from decimal import Decimal
 
 from chronomart.model import ORDER
 from chronomart.sources.schemas import ORDER_STATE
-from chronomart.streaming.blocks import BLOCK_BITS
 
 # Two extracts share a day, one lies in a daylight-saving gap, and three lie exactly on a cut-off.
 EXTRACTS = [
@@ -110,11 +109,11 @@ def _extracts(chance, id_column, ids, values, change_rate):
 
 
 def _change(chance, change_id):
-    """A third of the changes concern one order, and the order ids span several blocks."""
+    """A third of the changes concern one order, and the order ids lie in ranges far apart."""
     kind = chance.choice(["insert", "update", "update", "delete", "Delete"])
     changed_at = chance.choice(STAMPS)
     delay = chance.choice([timedelta(), timedelta(hours=24), timedelta(hours=24, microseconds=1), timedelta(days=6)])
-    far_order = (chance.randrange(-2, 3) << BLOCK_BITS) + chance.randrange(4)
+    far_order = (chance.randrange(-2, 3) << 26) + chance.randrange(4)
     state = {name: chance.choice([None, *ORDER_VALUES[name]]) for name in ORDER_STATE}
     if chance.random() < 0.5:
         state |= {name: ORDER_VALUES[name][0] for name in ORDER.attributes}

@@ -12,11 +12,13 @@ from chronomart.model import CUSTOMER
 from chronomart.sources.reader import read_source
 from chronomart.sources.schemas import CUSTOMERS, ORDER_CHANGES, ORDERS, PRODUCTS
 from chronomart.storage.store import Transaction
-from chronomart.streaming.current_orders import RevenueByTier, current_orders, merge_changes
+from chronomart.streaming import revisions
+from chronomart.streaming.current_orders import LATEST_CHANGES, RevenueByTier, current_orders, merge_changes
 from chronomart.streaming.extracts import WAITING_ORDERS, LinkStream, VaultStream
 from chronomart.streaming.monitors import LATE_CHANGES, HourlyActivity, OverdueOrders
-from chronomart.streaming.order_history import OrderVersions
+from chronomart.streaming.order_history import OrderHub, OrderVersions
 from chronomart.streaming.queries import stream_order_hub
+from chronomart.vault.counts import LOAD_COUNTS
 from tests import odd_shop
 from tests.support import (
     assert_same_rows,
@@ -53,9 +55,8 @@ def deliver_shuffled_changes(job):
         deliver(job, changes[start::3])
 
 
-def test_versions_depend_neither_on_arrival_nor_on_spreading_long_histories(spark, folders, odd_dir):
+def test_versions_depend_neither_on_arrival_nor_on_where_histories_are_sliced(spark, folders, odd_dir):
     job = OrderVersions(spark, *folders)
-    job.long_history = 4
     with many_partitions(spark):
         deliver_shuffled_changes(job)
     assert_same_rows(tuples(job.current()), tuples(run_sql(odd_dir, definition("stream_order_versions"))))
@@ -143,8 +144,55 @@ def test_an_extract_cut_across_batches_deletes_nobody(spark, folders):
     deliver(job, customers, [product(1, day(1)), product(1, day(2))], [order(1, day(1)), order(1, day(2))])
     assert job.store.snapshot().read(CUSTOMER.hub.table).count() == 3
     assert job.store.snapshot().is_empty(CUSTOMER.deletions_table)
+    assert job.store.snapshot().read(CUSTOMER.pit_table).count() == 3
 
     deliver(job, [customer(2, day(2))], [], [])
     job.flush()
     ever_deleted = job.current().where("deletion_count > 0")
     assert tuples(ever_deleted, "hub_hk", "deleted_at") == [(md5(b"3").hexdigest(), day(2))]
+    assert job.store.snapshot().read(CUSTOMER.pit_table).count() == 3 * 3
+    counts = job.store.snapshot().read(LOAD_COUNTS).where("entity = 'customer'")
+    assert tuples(counts, "extracted_at", "pit_rows") == [(day(1), 3), (day(2), 9)]
+
+
+@pytest.mark.parametrize(
+    ("kind", "written"),
+    [
+        (RevenueByTier, {"latest_order_changes": 1}),
+        (OrderVersions, {"seen_order_changes": 1, "sat_order_changes": 2}),
+        (OverdueOrders, {"order_deadlines": 1, "overdue_orders": 1}),
+        (OrderHub, {"hub_order": 0}),
+    ],
+)
+def test_one_change_writes_a_row_or_two_however_large_the_state(spark, folders, data_dir, kind, written):
+    shop, order_id = str(data_dir / "sf0.1"), 10**12
+    static = [read_source(spark, shop, source) for source in (CUSTOMERS, PRODUCTS) if kind is RevenueByTier]
+    job = kind(spark, *folders, *static)
+    read_source(spark, shop, ORDER_CHANGES).write.parquet(job.inbox.path_of("order_changes/history"))
+    deliver(job, [change(10**12, order_id, "insert", day(1))])
+    before = job.store.snapshot()
+    deliver(job, [change(10**12 + 1, order_id, "update", day(2), status="shipped")])
+
+    new = job.store.snapshot().beyond(before)
+    assert {name: new.read(new.tables[name]).count() for name in written} == written
+    assert max(before.read(before.tables[name]).count() for name in written) > 10_000
+
+
+def test_a_batch_asks_the_scan_for_its_own_orders_only(spark, store):
+    transaction = store.begin()
+    changes = frame(spark, ORDER_CHANGES, [change(each, each, "insert", day(1)) for each in range(999)])
+    merge_changes(transaction, changes)
+    rows = LATEST_CHANGES.read(transaction, revisions.in_id_ranges_of(changes.where("order_id IN (5, 900)")))
+    assert tuples(rows, "order_id") == [(5,), (900,)]
+    assert "PushedFilters: [Or(" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_merging_revisions_keeps_the_rows_and_bounds_the_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(revisions, "MERGED_AT_ONCE", 2)
+    transaction = store.begin()
+    for number, orders in enumerate([[1, 2], [2, 3], [2, 3], [2, 3, 4], [3, 4], [4, 5], [1, 5], [5]], 1):
+        rows = frame(spark, ORDER_CHANGES, [change(each, each, "insert", day(1)) for each in orders])
+        LATEST_CHANGES.revise(transaction, LATEST_CHANGES.read(transaction), rows)
+        assert tuples(LATEST_CHANGES.read(transaction), "order_id") == [(each,) for each in orders]
+        assert len(transaction.folders(LATEST_CHANGES.stored)) <= number.bit_count()
+    assert transaction.read(LATEST_CHANGES.stored).count() == 1
