@@ -4,7 +4,7 @@
 2. A crowded bucket, as boilerplate or a much-copied text makes, is not paired up. Its members meet instead
    under their rarest shingles. That prefix filter (Xiao et al., "Efficient Similarity Joins for Near
    Duplicate Detection", 2008) is exact, and it bounds how many shingles each member can still share.
-3. Each member is compared with one leader per bucket, which links nearly all copies in linear time.
+3. Each member is compared with two leaders per bucket, which links nearly all copies in linear time.
 4. Members left outside a bucket's largest component are compared with the other components in it.
 
 A comparison is a size bound, then the b-bit estimate, and last the full shingle sets.
@@ -17,6 +17,7 @@ from chronomart.llm.batches import prefer_small_batches
 from chronomart.llm.columns import text_key
 from chronomart.llm.minhash import MinHash
 from chronomart.operators.components import merged_nodes
+from chronomart.operators.frames import stack
 from chronomart.operators.joins import lookup
 from chronomart.storage.scratch import Hold, materialise, workspace
 
@@ -68,44 +69,58 @@ def _colliding_texts(nodes: DataFrame, collisions: DataFrame, keyed: DataFrame)
 
 
 def _bucket_members(collisions: DataFrame, colliding: DataFrame, minhash: MinHash, hold: Hold) -> DataFrame:
-    """Each `member` of a `bucket` that may have a link there, with the bucket's `leader`.
+    """Each `member` of a `bucket` that may have a link there, with the bucket's `leaders`.
 
     A member's `reach` is the most shingles it can share with a partner whom it first meets in this bucket.
-    The leader gives up the fewest shingles and is the smallest such, which makes it the likeliest partner.
+    One leader gives up the fewest shingles, as the text that is least more than a shared passage does.
+    The other is the most central, as the original among edited copies is. A node of a crowded bucket is
+    only a guest in its other band buckets: two guests need no comparing there, as they meet by shingles.
     """
-    placed = collisions.where(~F.col("crowded")).select("bucket", "node", F.lit(0).alias("passed"))
-    placed = placed.unionByName(_rarest_shingles(colliding.where("crowded"), minhash))
-    member = F.struct("passed", "size", "node", (F.col("size") - F.col("passed")).alias("reach"), "packed")
-    members = hold(placed.join(colliding, "node").select("bucket", member.alias("member")))
-    leaders = members.groupBy("bucket").agg(F.min("member").alias("leader"), F.min("member.size").alias("smallest"))
+    in_bands = collisions.where(~F.col("crowded")).select("bucket", "node", F.lit(0).alias("passed"))
+    placed = stack([in_bands, _rarest_shingles(colliding.where("crowded"), minhash)])
+    reach, is_guest = F.col("size") - F.col("passed"), F.col("crowded") & F.col("centrality").isNull()
+    member = F.struct("passed", "size", "node", reach.alias("reach"), is_guest.alias("is_guest"), "packed")
+    members = hold(placed.join(colliding, "node").select("bucket", "centrality", member.alias("member")))
+    most_central = F.min(F.struct(-F.col("centrality"), "member"))["member"]
+    summaries = members.groupBy("bucket").agg(
+        F.array(F.min("member"), most_central).alias("leaders"), F.min("member.size").alias("smallest")
+    )
     hopeful = minhash.suffices(F.col("member.reach"), F.col("member.size"), F.col("smallest"))
-    return lookup(members, leaders, "bucket").where(hopeful).select("bucket", "member.node", "member", "leader")
+    return lookup(members, summaries, "bucket").where(hopeful).select("bucket", "member.node", "member", "leaders")
 
 
 def _rarest_shingles(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """As buckets, the shingles among which a text must share one with any similar text, after `passed` rarer ones."""
+    """As buckets, the shingles among which a text must share one with any similar text, after `passed` rarer ones.
+
+    A text's `centrality` is its overlap with all the others, discounted by its size as in a cosine.
+    """
     shingles = texts.select("node", "size", F.explode_outer(minhash.shingles("text")).alias("bucket"))
-    counted = lookup(shingles, shingles.groupBy("bucket").count(), "bucket")
-    rarest_first = Window.partitionBy("node").orderBy("count", "bucket")
-    ranked = counted.withColumn("passed", F.row_number().over(rarest_first) - 1)
+    own, count = Window.partitionBy("node"), F.col("count")
+    ranked = lookup(shingles, shingles.groupBy("bucket").count(), "bucket").withColumns(
+        {
+            "passed": F.row_number().over(own.orderBy(count, "bucket")) - 1,
+            "centrality": F.sum(count - 1).over(own) / F.sqrt("size"),
+        }
+    )
     in_prefix = 100 * (F.col("size") - F.col("passed")) >= minhash.min_percent * F.col("size")
-    return ranked.where(in_prefix & (F.col("count") > 1)).select("bucket", "node", "passed")
+    return ranked.where(in_prefix & (count > 1)).select("bucket", "node", "passed", "centrality")
 
 
 def _plausible(one: Column, other: Column, minhash: MinHash) -> Column:
     within_reach = minhash.suffices(F.least(one["reach"], other["reach"]), one["size"], other["size"])
-    return within_reach & (minhash.estimate(one["packed"], other["packed"]) > minhash.least_estimate)
+    looks_similar = minhash.estimate(one["packed"], other["packed"]) > minhash.least_estimate
+    return ~(one["is_guest"] & other["is_guest"]) & within_reach & looks_similar
 
 
 def _pairs_with_leaders(members: DataFrame, minhash: MinHash) -> DataFrame:
-    ends = F.col("member.node"), F.col("leader.node")
-    pairs = members.where((ends[0] != ends[1]) & _plausible(F.col("member"), F.col("leader"), minhash))
+    ends, led = (F.col("member.node"), F.col("leader.node")), members.withColumn("leader", F.explode("leaders"))
+    pairs = led.where((ends[0] != ends[1]) & _plausible(F.col("member"), F.col("leader"), minhash))
     return pairs.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).distinct()
 
 
 def _pairs_across_components(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """The plausible pairs of a bucket that would join two components, but for those tried with its leader."""
-    followers = members.where(F.col("node") != F.col("leader.node")).select("bucket", "component", "member")
+    """The plausible pairs of a bucket that would join two components, but for those tried with its leaders."""
+    followers = members.where(~F.array_contains("leaders.node", F.col("node"))).select("bucket", "component", "member")
     sizes = followers.groupBy("bucket", "component").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
     outsiders = lookup(followers, largest, "bucket").where(F.col("component") != F.col("largest"))
