@@ -17,8 +17,8 @@ VALUE_FORMS = {
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[,}])"
-_UP_TO_NUMBER_MEMBER = rf'\G((?:{_JSON_STRING}|[^":]++|:(?!\s*+{_JSON_NUMBER}))*+:\s*+)({_JSON_NUMBER})'
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[,}\]])"
+_UP_TO_NUMBER = rf'\G((?:{_JSON_STRING}|[^":,\[]++|[:,\[](?!\s*+{_JSON_NUMBER}))*+[:,\[]\s*+)({_JSON_NUMBER})'
 
 
 def json_members(payload: Column) -> Column:
@@ -37,9 +37,18 @@ def json_members(payload: Column) -> Column:
     return F.when(payload.rlike(r"\A\s*\{"), F.transform(parsed_once, unsealed)[0])
 
 
-def with_numbers_quoted(payload: Column) -> Column:
-    """JSON text with each bare number member turned into a string, which the parser leaves as written."""
-    return F.regexp_replace(payload, _UP_TO_NUMBER_MEMBER, '$1"$2"')
+def texts_as_written(payload: Column, members: Column) -> Column:
+    """The values of a payload's `json_members`, with the digits of every number as the sender wrote them.
+
+    The parser prints 12345678.90 as 1.23456789E7. So a payload with numbers is parsed a second time with each
+    turned into a string, under a mark that the payload cannot imitate and by which it is turned back.
+    """
+    mark = F.concat(F.lit("#"), F.md5(payload))
+    marked = F.regexp_replace(payload, F.lit(_UP_TO_NUMBER), F.format_string('$1"%s$2"', mark))
+    number = F.format_string('"?%s([^"]*)"?', mark)
+    values = F.map_values(F.from_json(marked, "map<string,string>"))
+    unmarked = F.transform(values, lambda text: F.regexp_replace(text, number, F.lit("$1")))
+    return F.when(members.isNotNull() & payload.rlike(_UP_TO_NUMBER), unmarked).otherwise(F.map_values(members))
 
 
 def typed_value(text: Column, sql_type: str, max_length: int | None = None) -> Column:

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.functions.parsing import json_members, typed_value, with_numbers_quoted
+from chronomart.functions.parsing import json_members, texts_as_written, typed_value
 from chronomart.model import CUSTOMER, ORDER, PRODUCT, Entity
 from chronomart.operators.frames import stack
 from chronomart.operators.joins import lookup
@@ -124,23 +124,11 @@ def parse_records(source: SourceTable, records: DataFrame) -> DataFrame:
 
 
 def _members(records: DataFrame) -> DataFrame:
-    """The payloads as parallel arrays `names` and `texts`, last member first so that it wins a repeated name.
-
-    The JSON parser would print the bare number 12345678.90 as 1.23456789E7, so a payload with bare
-    numbers is parsed a second time with them quoted. Nested values keep the text of the first parse.
-    """
-    payload = F.col("payload")
-    parsed = records.withColumns({"members": json_members(payload), "quoted": with_numbers_quoted(payload)})
-    plain = F.map_values("members")
-    as_written = F.zip_with(
-        plain,
-        F.map_values(F.from_json("quoted", "map<string,string>")),
-        lambda first, second: F.when(first.rlike(r"\A[\[{]"), first).otherwise(second),
-    )
-    texts = F.when(F.col("quoted") == payload, plain).otherwise(as_written)
-    return parsed.select(
-        "record_id", "received_at", F.reverse(F.map_keys("members")).alias("names"), F.reverse(texts).alias("texts")
-    )
+    """The payloads as parallel arrays `names` and `texts`, last member first so that it wins a repeated name."""
+    payload, members = F.col("payload"), F.col("members")
+    names, texts = F.reverse(F.map_keys(members)), F.reverse(texts_as_written(payload, members))
+    parsed = records.withColumn("members", json_members(payload))
+    return parsed.select("record_id", "received_at", names.alias("names"), texts.alias("texts"))
 
 
 def _holders(column: str, claimants: DataFrame, existing: DataFrame) -> DataFrame:

@@ -71,6 +71,7 @@ def test_payloads_are_read_as_strict_json(spark):
         f" {{{SOUND}}}\n": (None, None),
         f'{{{SOUND}, "phone": "1", "phone": "2"}}': (None, "2"),
         f'{{{SOUND}, "phone": 12345678.90 }}': (None, "12345678.90"),
+        f'{{{SOUND}, "phone": [12345678.90, "1", {{"a": 1.10}}]}}': (None, '[12345678.90,"1",{"a":1.10}]'),
         f'{{{SOUND}, "x": "\\": 1,", "phone":-1E+2}}': (None, "-1E+2"),
         f'{{{SOUND}, "phone": "a:1.50}}"}}': (None, "a:1.50}"),
         f'{{{SOUND}, "phone": {{"a":1,"b":[true]}}}}': (None, '{"a":1,"b":[true]}'),
