@@ -13,8 +13,10 @@ from chronomart.quality.integrity import check_integrity
 from chronomart.session import build_session
 from chronomart.sources.reader import SchemaMismatch
 from chronomart.storage.store import TableStore
+from chronomart.vault.compaction import compact
 from chronomart.vault.loader import ALL_STEPS, ALL_STEPS_MERGING_PITS
 from chronomart.vault.progress import OutOfOrderExtract
+from chronomart.vault.repair import repair
 from chronomart.vault.rollback import roll_back
 from chronomart.vault.sampling import sample_by_customer
 
@@ -78,7 +80,19 @@ def _check(warehouse: Warehouse, _: argparse.Namespace) -> int:
 
 def _repair(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Work out all end dates and point-in-time tables anew, and publish the star schema again."""
-    _print_by_name(published_counts(warehouse.repair(options.now)))
+    _print_by_name(repair(warehouse.vault_store).groupBy("table_name").sum())
+    return _refresh(warehouse, options)
+
+
+def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """Take in extracts that are older than loaded ones, and publish the star schema again."""
+    _print_by_name(published_counts(warehouse.backfill(options.source, options.now)))
+    return DONE
+
+
+def _compact(warehouse: Warehouse, _: argparse.Namespace) -> int:
+    """Rewrite the vault's tables into few files, ordered by key."""
+    _print_by_name(compact(warehouse.vault_store))
     return DONE
 
 
@@ -129,6 +143,8 @@ def _parser() -> argparse.ArgumentParser:
         "show": _show,
         "check": _check,
         "repair": _repair,
+        "backfill": _backfill,
+        "compact": _compact,
         "rollback": _rollback,
         "erase": _erase,
         "sample": _sample,
@@ -137,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     of = {name: subparsers.add_parser(name, help=command.__doc__) for name, command in commands.items()}
     for name, command in commands.items():
         of[name].set_defaults(command=command)
-    for name in ("run", "load-strict"):
+    for name in ("run", "load-strict", "backfill"):
         of[name].add_argument("source", help="the folder with the three source tables")
     of["run"].add_argument("--from-empty", action="store_true", help="replace all that earlier runs stored")
     of["run"].add_argument("--merge-pits", action="store_true", help="merge only the changed point-in-time rows")

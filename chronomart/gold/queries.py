@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chronomart import settings
 from chronomart.gold import reports, star
+from chronomart.gold.mart import mart_keys, synchronise
 from chronomart.gold.publish import publish_gold, published_counts
 from chronomart.model import CUSTOMER, ORDER, PRODUCT
+from chronomart.sources.reader import Extracts
 from chronomart.storage.store import open_store
-from chronomart.vault.loader import vault_to_read
+from chronomart.vault.loader import load_extracts, vault_to_read
 from chronomart.vault.views import ReplayedVault
 
 
@@ -25,6 +27,20 @@ def refresh_gold(
     return published_counts(publish_gold(vault, open_store(spark, gold_dir, "gold"), now))
 
 
+def sync_star_mart(
+    spark: SparkSession,
+    source_dir: str,
+    mart_dir: str | None = None,
+    first_before: datetime = settings.FIRST_SYNC_BEFORE,
+) -> DataFrame:
+    """Synchronise a mart with the vault of the extracts before `first_before`, then with that of all; list its keys."""
+    vault_store, mart_store = open_store(spark, None, "vault"), open_store(spark, mart_dir, "mart")
+    extracts = Extracts.read(spark, source_dir)
+    if mart_store.snapshot().number == 0:
+        synchronise(load_extracts(vault_store, extracts.before(first_before)), mart_store)
+    return mart_keys(synchronise(load_extracts(vault_store, extracts), mart_store))
+
+
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's current version with deletion flags."""
     return star.dim_customer(ReplayedVault.read(spark, source_dir, CUSTOMER))

@@ -14,7 +14,8 @@ from chronomart.sources.reader import Extracts
 from chronomart.storage.scratch import scratch_folder
 from chronomart.storage.store import Snapshot, TableStore
 from chronomart.vault.erasure import erase_customers, erase_landed_rows, without_erased_values
-from chronomart.vault.loader import ALL_STEPS, REPAIR_STEPS, Step, load_extracts
+from chronomart.vault.loader import ALL_STEPS, Step, load_extracts
+from chronomart.vault.rollback import backfill
 from chronomart.vault.strict import load_strictly
 from chronomart.vault.views import StoredVault
 
@@ -55,7 +56,7 @@ class Warehouse:
             rows[entity] = offered.only(times[entity])[entity]
         rows[CUSTOMER] = without_erased_values(rows[CUSTOMER], vault)
         land_extracts(self.source_store, Extracts(rows, times), from_empty)
-        return LandedExtracts(self.source_store.snapshot(), offered.times())
+        return LandedExtracts(self.source_store.snapshot()).only(offered.times())
 
     def load_strictly(self, source_dir: str) -> DataFrame:
         """Land the extracts in `source_dir`, load those that break no key, and return all verdicts."""
@@ -65,9 +66,11 @@ class Warehouse:
         """Publish the star schema over the vault as it is stored."""
         return publish_gold(self.vault(), self.gold_store, now)
 
-    def repair(self, now: datetime) -> Snapshot:
-        """Work out all end dates and point-in-time tables anew, and publish the star schema over them."""
-        load_extracts(self.vault_store, Extracts({}, {}), REPAIR_STEPS)
+    def backfill(self, source_dir: str, now: datetime) -> Snapshot:
+        """Land the extracts in `source_dir`, slot them in among the loaded ones, and publish the star schema."""
+        offered, vault = self.land(source_dir).times(), self.vault()
+        loaded = [time for entity in ENTITIES for time in vault.loads(entity)]
+        backfill(self.vault_store, LandedExtracts(self.source_store.snapshot()).only([*offered, *loaded]))
         return self.refresh_gold(now)
 
     def erase(self, deleted_before: datetime, now: datetime) -> list[str]:

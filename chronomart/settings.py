@@ -19,3 +19,12 @@ ROLLBACK_TARGET = datetime(2024, 3, 20)
 
 # Models learn from the orders placed before this moment and are judged on the rest.
 TRAINING_CUT_OFF = datetime(2024, 3, 1)
+
+# The last extract before this moment is the one that turns up late.
+MISSED_BEFORE = datetime(2024, 3, 20)
+
+# The star mart is first filled from the extracts before this moment.
+FIRST_SYNC_BEFORE = datetime(2024, 3, 20)
+
+# From this moment on, the customer satellite tracks one more attribute.
+ATTRIBUTE_ADDED_AT = datetime(2024, 3, 1)

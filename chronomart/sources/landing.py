@@ -1,6 +1,6 @@
 """The landing zone: each extract stored once, in a folder of its own, without repeated rows."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 from functools import partial
 
@@ -49,12 +49,12 @@ def land_extracts(store: TableStore, extracts: Extracts, from_empty: bool = Fals
 class LandedExtracts(Extracts):
     """The extracts in a landing zone. Their times come from folder names, and `only` skips other folders."""
 
-    def __init__(self, landed: Snapshot, wanted: Collection[datetime] | None = None):
+    def __init__(self, landed: Snapshot, is_wanted: Callable[[Entity, datetime], bool] = lambda entity, time: True):
         self._landed = landed
         self._labels: dict[Entity, dict[datetime, str]] = {}
         for entity in ENTITIES:
             found = {datetime.fromisoformat(label): label for label in landed.partitions(landing_table(entity))}
-            self._labels[entity] = {time: label for time, label in found.items() if wanted is None or time in wanted}
+            self._labels[entity] = {time: label for time, label in found.items() if is_wanted(entity, time)}
         super().__init__({}, {entity: list(labels) for entity, labels in self._labels.items()})
 
     def __getitem__(self, entity: Entity) -> DataFrame:
@@ -65,7 +65,8 @@ class LandedExtracts(Extracts):
         return list(ENTITIES)
 
     def only(self, times: Iterable[datetime]) -> Extracts:
-        return LandedExtracts(self._landed, set(times).intersection(self.times()))
+        wanted = set(times)
+        return LandedExtracts(self._landed, lambda entity, time: time in wanted and time in self._labels[entity])
 
 
 def landing_report(delivered: Extracts, stored: Extracts) -> DataFrame:

@@ -64,6 +64,10 @@ class Extracts:
             }
         return sorted({time for entity in entities or self.entities for time in self._times.get(entity, [])})
 
+    def before(self, moment: datetime) -> Extracts:
+        """The extracts taken before `moment`."""
+        return self.only(time for time in self.times() if time < moment)
+
     def only(self, times: Iterable[datetime]) -> Extracts:
         """The extracts taken at the given times."""
         wanted = set(times)

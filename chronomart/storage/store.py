@@ -45,6 +45,14 @@ class Partitioning:
     rebalanced: bool = False
 
 
+@dataclass(frozen=True, eq=False)
+class Layout:
+    """How one write arranges its rows: in `order` within each partition, cut into ranges for so many `tasks`."""
+
+    tasks: int
+    order: tuple[Column | str, ...]
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's name, its columns with their SQL types, and the columns that identify a row."""
@@ -144,12 +152,19 @@ class Transaction(Snapshot):
         self._swap(table, [], written)
         return counts
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Iterable[object] | None = None) -> Counts:
+    def replace(
+        self, table: Table, rows: DataFrame, partitions: Iterable[object] | None = None, layout: Layout | None = None
+    ) -> Counts:
         """Drop the table's content, or only the given partitions, and add `rows`."""
-        written, counts = self._write(table, rows, {})
+        written, counts = self._write(table, rows, {}, layout)
         self._swap(table, self.folders(table, partitions), written)
         return counts
 
+    def redefine(self, table: Table, rows: DataFrame) -> Counts:
+        """Replace a stored table by one with other columns."""
+        self.properties["schemas"][table.name] = dict(table.columns)
+        return self.replace(table, rows)
+
     def replace_own_partitions(self, table: Table, rows: DataFrame) -> Counts:
         """Put `rows` in the place of the partitions that they fall into."""
         written, counts = self._write(table, rows, {})
@@ -199,20 +214,24 @@ class Transaction(Snapshot):
         self.store.root.publish_text(_commit_file(number), content)
         return Snapshot(self.store, number, **json.loads(content))
 
-    def _write(self, table: Table, rows: DataFrame, measures: Mapping[str, Column]) -> tuple[list[str], Counts]:
+    def _write(
+        self, table: Table, rows: DataFrame, measures: Mapping[str, Column], layout: Layout | None = None
+    ) -> tuple[list[str], Counts]:
         """Write `rows` to a new place; return the folders that got rows, and the counts."""
         self.declare([table])
         rows, partitioning = table.conform(rows), table.partitioning
+        by_partition = [partitioning.name] if partitioning else []
         if partitioning:
             rows = rows.withColumn(partitioning.name, F.expr(partitioning.expression))
-            if partitioning.rebalanced:
-                rows = rows.hint("rebalance", partitioning.name)
+        if layout:
+            rows = rows.repartitionByRange(layout.tasks, *by_partition, *layout.order)
+        elif partitioning and partitioning.rebalanced:
+            rows = rows.hint("rebalance", partitioning.name)
         observation = Observation()
         named = [measure.alias(name) for name, measure in {"rows": F.count("*"), **measures}.items()]
-        folder = self.store.claim_folder(table)
-        rows.observe(observation, *named).write.parquet(
-            self.store.root.path_of(folder), partitionBy=partitioning.name if partitioning else None
-        )
+        rows, folder = rows.observe(observation, *named), self.store.claim_folder(table)
+        ordered = rows.sortWithinPartitions(*by_partition, *layout.order) if layout else rows
+        ordered.write.parquet(self.store.root.path_of(folder), partitionBy=by_partition)
         counts = observation.get
         if not counts["rows"]:
             return [], counts

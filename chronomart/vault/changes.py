@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chronomart.model import ENTITIES, ORDER_LINK
 from chronomart.operators.frames import stack
-from chronomart.storage.store import Snapshot
+from chronomart.storage.store import Snapshot, Table
 
 HISTORY_TABLES = (
     *(table for entity in ENTITIES for table in (entity.hub.table, entity.details_table, entity.deletions_table)),
@@ -15,22 +15,21 @@ ROW_KEY = ["table_name", "hash_key", "load_date"]
 
 
 def row_changes(earlier: Snapshot, later: Snapshot) -> DataFrame:
-    """The rows of `later` that `earlier` lacks (`is_new`) or ends otherwise, with both end dates.
+    """The `action` 'insert', 'remove' or 'update' that leads from each earlier row to the later, and its later end.
 
-    Folders that the two snapshots share are not read.
+    Which load added a row is not compared. Folders that the two snapshots share are not read.
     """
-    before = _rows(earlier.beyond(later), "earlier_end").withColumn("is_new", F.lit(False))
-    compared = _rows(later.beyond(earlier), "later_end").join(before, ROW_KEY, "left").fillna({"is_new": True})
-    return compared.where(F.col("is_new") | ~F.col("later_end").eqNullSafe(F.col("earlier_end")))
-
-
-def _rows(snapshot: Snapshot, end_name: str) -> DataFrame:
-    return stack(
-        snapshot.read(table).selectExpr(
-            f"'{table.name}' AS table_name",
-            f"{table.key[0]} AS hash_key",
-            "load_date",
-            f"CAST({'load_end_date' if 'load_end_date' in table.columns else 'NULL'} AS timestamp_ntz) AS {end_name}",
-        )
-        for table in HISTORY_TABLES
-    )
+    before, after = F.col("before"), F.col("after")
+    compared = _rows(earlier.beyond(later), "before").join(_rows(later.beyond(earlier), "after"), ROW_KEY, "full")
+    action = F.when(before.isNull(), "insert").when(after.isNull(), "remove").otherwise("update")
+    return compared.where(~before.eqNullSafe(after)).select(*ROW_KEY, action.alias("action"), "after.load_end_date")
+
+
+def _rows(snapshot: Snapshot, name: str) -> DataFrame:
+    def described(table: Table) -> DataFrame:
+        end = F.col("load_end_date") if "load_end_date" in table.columns else F.lit(None).cast("timestamp_ntz")
+        values = F.to_json(F.struct(*sorted(set(table.columns) - {*table.key, "load_end_date", "inserted_at"})))
+        key = F.lit(table.name).alias("table_name"), F.col(table.key[0]).alias("hash_key"), "load_date"
+        return snapshot.read(table).select(*key, F.struct(end.alias("load_end_date"), values).alias(name))
+
+    return stack(map(described, HISTORY_TABLES))

@@ -10,11 +10,11 @@ from contextlib import ExitStack
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.functions.times import timestamp_array
-from chronomart.model import ENTITIES, OPEN, ORDER, ORDER_LINK, PRODUCT, VAULT_TABLES, Entity
+from chronomart.model import ENTITIES, OPEN, ORDER, ORDER_LINK, PRODUCT, Entity
 from chronomart.operators.deletions import deletion_changes, deletion_periods
 from chronomart.operators.extracts import distinct_states
 from chronomart.operators.frames import from_records, stack
@@ -32,6 +32,7 @@ from chronomart.sources.reader import Extracts
 from chronomart.sources.schemas import EXTRACTED_AT
 from chronomart.storage.store import Table, TableStore, Transaction, open_store
 from chronomart.vault.counts import LOAD_COUNTS, load_counts
+from chronomart.vault.evolution import restamped
 from chronomart.vault.pits import is_pit_stale, merge_pit_changes, pit_changes, rebuild_pit
 from chronomart.vault.progress import Progress
 from chronomart.vault.quarantine import QUARANTINE, VERSION_CLASH, quarantined
@@ -45,10 +46,12 @@ class VaultLoad:
     """
 
     def __init__(self, transaction: Transaction, extracts: Extracts, resources: ExitStack):
-        transaction.declare(VAULT_TABLES)
+        # The extracts may declare an entity otherwise than the standard model does.
+        model = {entity.name: entity for entity in (*ENTITIES, *extracts.entities)}.values()
+        transaction.declare([*(table for entity in model for table in entity.tables), ORDER_LINK.table])
         self.transaction = transaction
         self.extracts = extracts
-        self._offered = {entity: extracts.times(entity) for entity in ENTITIES}
+        self._offered = {entity: extracts.times(entity) for entity in model}
         self.vault = StoredVault(transaction)
         self.progress = Progress(transaction)
         self.log = RunLog(transaction.spark, transaction.properties)
@@ -82,7 +85,8 @@ class VaultLoad:
         schedules = {entity: timestamp_array(extracts.times(entity)) for entity, extracts in pending.items()}
 
         def append_versions(entity: Entity) -> Counts:
-            table, states = entity.details_table, distinct_states(entity, pending[entity][entity], schedules[entity])
+            table, rows = entity.details_table, restamped(before.snapshot, entity, pending[entity][entity])
+            states = distinct_states(entity, rows, schedules[entity])
             unseen[entity] = self._cached(unseen_states(entity, states, before.details(entity)))
             counts = self.transaction.append(table, new_versions(entity, unseen[entity]))
             added[entity] = self.transaction.beyond(before.snapshot).read(table)
@@ -94,12 +98,8 @@ class VaultLoad:
             return counts
 
         def merge_deletions(entity: Entity) -> Counts:
-            rows, schedule = pending[entity][entity], schedules[entity]
-            if before.snapshot.is_empty(entity.details_table):
-                changes = deletion_periods(entity, rows, schedule)
-            else:
-                known_keys = before.open_rows(entity.details_table).select(entity.hash_key).distinct()
-                changes = deletion_changes(entity, rows, schedule, known_keys, before.open_rows(entity.deletions_table))
+            schedule = schedules[entity]
+            changes = self.deletion_changes(entity, pending[entity][entity], schedule, before)
             measures = {"deleted": F.count_if(F.col("load_date") >= schedule[0]), "restored": F.count("load_end_date")}
             return self.transaction.merge(entity.deletions_table, changes, **measures)
 
@@ -112,6 +112,13 @@ class VaultLoad:
         self.log.step("load_satellites", versions | deletions)
         self._quarantine("quarantine_clashes", list(pending), clashing)
 
+    def deletion_changes(self, entity: Entity, rows: DataFrame, schedule: Column, before: StoredVault) -> DataFrame:
+        """The deletion periods that full extracts, taken at the times in `schedule`, open or end."""
+        if before.snapshot.is_empty(entity.details_table):
+            return deletion_periods(entity, rows, schedule)
+        known_keys = before.open_rows(entity.details_table).select(entity.hash_key).distinct()
+        return deletion_changes(entity, rows, schedule, known_keys, before.open_rows(entity.deletions_table))
+
     def close_versions(self) -> None:
         """Store the end dates that appended versions bring about, also where a late one re-cuts a chain.
 
@@ -153,7 +160,7 @@ class VaultLoad:
 
     def rebuild_all_pits(self) -> None:
         """Replace all point-in-time tables, whatever they hold."""
-        self._rebuild(ENTITIES)
+        self._rebuild(self._offered)
 
     def refresh_pits(self) -> None:
         """Leave the same tables as `rebuild_pits` by merging only what changed, which suits long calendars."""
@@ -229,10 +236,10 @@ class VaultLoad:
         return times
 
     def _entities(self) -> list[Entity]:
-        return [entity for entity in ENTITIES if not self.transaction.is_empty(entity.details_table)]
+        return [entity for entity in self._offered if not self.transaction.is_empty(entity.details_table)]
 
     def _stale(self) -> list[Entity]:
-        return [entity for entity in ENTITIES if is_pit_stale(self.transaction, entity)]
+        return [entity for entity in self._offered if is_pit_stale(self.transaction, entity)]
 
     def _in_background(self, step: str, actions: Mapping[str, Callable[[], Counts]]) -> None:
         self._background.submit(partial(self.log.step, step, actions))
@@ -276,10 +283,12 @@ PIT_STEPS = (*KEY_HISTORY_STEPS, VaultLoad.rebuild_all_pits)
 REPAIR_STEPS = (VaultLoad.close_all_versions, VaultLoad.rebuild_all_pits)
 
 
-def run_steps(transaction: Transaction, extracts: Extracts, steps: Sequence[Step] = ALL_STEPS) -> None:
+def run_steps(
+    transaction: Transaction, extracts: Extracts, steps: Sequence[Step] = ALL_STEPS, kind: type[VaultLoad] = VaultLoad
+) -> None:
     """Run `steps` for the extracts that the vault lacks. Nothing is visible until the caller commits."""
     with ExitStack() as resources:
-        load = VaultLoad(transaction, extracts, resources)
+        load = kind(transaction, extracts, resources)
         for step in steps:
             step(load)
 

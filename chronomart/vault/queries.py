@@ -3,23 +3,28 @@
 Jobs that store something take a `vault_dir`; without one they use a new folder in the shared scratch space.
 """
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart import settings
+from chronomart.gold.star import dim_customer
 from chronomart.model import CUSTOMER, ENTITIES, ORDER, ORDER_LINK, PRODUCT, Entity
 from chronomart.operators.frames import per_entity, stack
 from chronomart.operators.hubs import multi_source_hub_rows
 from chronomart.operators.satellites import satellite_rows_with_reverts
 from chronomart.running import for_each
 from chronomart.sources.reader import Extracts, read_source
+from chronomart.sources.schemas import INTAKE_RECORDS
 from chronomart.storage.store import open_store
-from chronomart.vault.changes import ROW_KEY, row_changes
+from chronomart.vault.changes import row_changes
+from chronomart.vault.compaction import compact
 from chronomart.vault.counts import LOAD_COUNTS
 from chronomart.vault.declared import LINE_ITEMS, LinkSource, load_link_source
 from chronomart.vault.erasure import ERASED_HASH_DIFF, ErasureIncomplete, erase_customers
+from chronomart.vault.evolution import migrate_satellite, schema_version
 from chronomart.vault.loader import (
     KEY_HISTORY_STEPS,
     PIT_STEPS,
@@ -30,7 +35,8 @@ from chronomart.vault.loader import (
     run_steps,
 )
 from chronomart.vault.pits import merge_pit_changes, pit_changes
-from chronomart.vault.rollback import roll_back
+from chronomart.vault.records import load_records
+from chronomart.vault.rollback import backfill, roll_back
 from chronomart.vault.sampling import key_inventory, sample_by_customer
 from chronomart.vault.strict import load_strictly
 from chronomart.vault.views import ReplayedVault
@@ -108,10 +114,58 @@ def load_vault_increment(spark: SparkSession, source_dir: str, vault_dir: str |
     store, extracts = open_store(spark, vault_dir, "vault"), Extracts.read(spark, source_dir)
     before = load_extracts(store, extracts.only(extracts.times()[:-1]))
     after = load_extracts(store, extracts.only(extracts.times()[-1:]))
-    return row_changes(before.snapshot, after.snapshot).select(
-        *ROW_KEY,
-        F.when(F.col("is_new"), "insert").otherwise("update").alias("action"),
-        F.col("later_end").alias("load_end_date"),
+    return row_changes(before.snapshot, after.snapshot)
+
+
+def load_accepted_records(
+    spark: SparkSession, source_dir: str, vault_dir: str | None = None, now: datetime = settings.NOW
+) -> DataFrame:
+    """Load the sound offered records into the vault of all extracts, and list the rows inserted or updated."""
+    store, extracts = open_store(spark, vault_dir, "vault"), Extracts.read(spark, source_dir)
+    before = load_extracts(store, extracts)
+    after = load_records(store, read_source(spark, source_dir, INTAKE_RECORDS), extracts, now)
+    return row_changes(before.snapshot, after.snapshot)
+
+
+def backfill_missed_extract(
+    spark: SparkSession, source_dir: str, vault_dir: str | None = None, missed_before: datetime = settings.MISSED_BEFORE
+) -> DataFrame:
+    """Load all extracts but the last before `missed_before`, take that one in, and list the rows that change."""
+    store, extracts = open_store(spark, vault_dir, "vault"), Extracts.read(spark, source_dir)
+    missed = extracts.before(missed_before).times()[-1:]
+    before = load_extracts(store, extracts.only(set(extracts.times()).difference(missed)))
+    return row_changes(before.snapshot, backfill(store, extracts).snapshot)
+
+
+def compact_vault(spark: SparkSession, source_dir: str, vault_dir: str | None = None) -> DataFrame:
+    """Load the extracts night by night, rewrite each table into few ordered files, and describe the tables."""
+    store, extracts = open_store(spark, vault_dir, "vault"), Extracts.read(spark, source_dir)
+    for time in extracts.times():
+        load_extracts(store, extracts.only([time]))
+    return compact(store)
+
+
+def evolve_satellite_schema(
+    spark: SparkSession,
+    source_dir: str,
+    vault_dir: str | None = None,
+    added: str = "tier",
+    added_at: datetime = settings.ATTRIBUTE_ADDED_AT,
+) -> DataFrame:
+    """Load the customers, tracking the attribute `added` only from `added_at` on, and return the satellite.
+
+    The customer dimension, with that attribute, is then the view `dim_customer`.
+    """
+    store, extracts = open_store(spark, vault_dir, "vault"), Extracts.read(spark, source_dir, CUSTOMER)
+    if store.snapshot().number == 0:
+        narrower = replace(CUSTOMER, attributes=tuple(name for name in CUSTOMER.attributes if name != added))
+        load_extracts(store, Extracts({narrower: extracts.before(added_at)[CUSTOMER]}))
+    migrate_satellite(store, CUSTOMER)
+    vault = load_extracts(store, extracts)
+    dim_customer(vault).createOrReplaceTempView("dim_customer")
+    layout = schema_version(vault.snapshot, CUSTOMER).alias("schema_version")
+    return vault.details(CUSTOMER).select(
+        CUSTOMER.hash_key, "load_date", "load_end_date", layout, "hash_diff", *CUSTOMER.attributes
     )
 
 
@@ -126,11 +180,7 @@ def rollback_loads(
     """Load all extracts, undo those after `target`, and list the rows removed or given back their old end."""
     store = open_store(spark, vault_dir, "vault")
     loaded = load_extracts(store, Extracts.read(spark, source_dir))
-    return row_changes(roll_back(store, target).snapshot, loaded.snapshot).select(
-        *ROW_KEY,
-        F.when(F.col("is_new"), "remove").otherwise("reset").alias("action"),
-        F.col("earlier_end").alias("load_end_date"),
-    )
+    return row_changes(loaded.snapshot, roll_back(store, target).snapshot).replace("update", "reset", "action")
 
 
 def erase_deleted_customers(

@@ -1,4 +1,4 @@
-"""Undoing committed loads, from the stored vault alone."""
+"""Undoing committed loads from the stored vault alone, for good or to take in an extract that was missed."""
 
 from datetime import datetime
 from functools import partial
@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from chronomart.functions.times import timestamp_literal
 from chronomart.model import ENTITIES, ORDER_LINK
 from chronomart.operators.satellites import with_end_dates
-from chronomart.running import for_each, side_by_side
+from chronomart.running import for_each
+from chronomart.sources.reader import Extracts
 from chronomart.sources.schemas import EXTRACTED_AT
 from chronomart.storage.store import Table, TableStore, Transaction
 from chronomart.vault.counts import LOAD_COUNTS
+from chronomart.vault.loader import run_steps
 from chronomart.vault.pits import rebuild_pit
-from chronomart.vault.progress import Progress
+from chronomart.vault.progress import OutOfOrderExtract, Progress
 from chronomart.vault.quarantine import QUARANTINE
+from chronomart.vault.records import REFUSED_RECORDS
 from chronomart.vault.strict import LOAD_VERDICTS
 from chronomart.vault.views import StoredVault
 
@@ -27,22 +30,47 @@ def roll_back(store: TableStore, target: datetime) -> StoredVault:
     Folders that the undone loads did not affect stay, and the extracts can be loaded again.
     """
     transaction = store.begin()
+    _undo_loads(transaction, target)
+    for_each(store.spark, ENTITIES, partial(rebuild_pit, transaction))
+    return StoredVault(transaction.commit())
+
+
+def backfill(store: TableStore, extracts: Extracts) -> StoredVault:
+    """Load the `extracts` that the vault lacks, even if later ones are loaded, in one commit.
+
+    The loads from the earliest missing extract on are undone and done again, so `extracts` must hold those
+    too. Earlier loads stay, and if nothing is missing nothing changes.
+    """
+    transaction = store.begin()
+    loaded = {entity: set(StoredVault(transaction).loads(entity)) for entity in ENTITIES}
+    missed = [time for entity in ENTITIES for time in set(extracts.times(entity)) - loaded[entity]]
+    if not missed:
+        return StoredVault(store.snapshot())
+    absent = [time for entity in ENTITIES for time in loaded[entity] - set(extracts.times(entity))]
+    if absent and max(absent) >= min(missed):
+        raise OutOfOrderExtract(f"The extract of {min(missed)} can only be taken in along with that of {max(absent)}")
+    _undo_loads(transaction, min(missed) - datetime.resolution)
+    run_steps(transaction, extracts)
+    return StoredVault(transaction.commit())
+
+
+def _undo_loads(transaction: Transaction, target: datetime) -> None:
+    """Take out what the loads after `target` did, but for the point-in-time tables."""
     limit = timestamp_literal(target)
     undo = {
         ORDER_LINK.table: _drop_rows,
         ORDER_LINK.effectivity_table: _drop_and_rechain,
         QUARANTINE: partial(_drop_rows, loaded_at=EXTRACTED_AT),
         LOAD_COUNTS: partial(_drop_rows, loaded_at=EXTRACTED_AT),
+        REFUSED_RECORDS: partial(_drop_rows, loaded_at=EXTRACTED_AT),
         LOAD_VERDICTS: partial(_drop_rows, loaded_at=EXTRACTED_AT),
     }
     for entity in ENTITIES:
         undo[entity.hub.table] = _drop_rows
         undo[entity.details_table] = _drop_and_rechain
         undo[entity.deletions_table] = _drop_and_reopen
-    side_by_side(store.spark, {table: partial(action, transaction, table, limit) for table, action in undo.items()})
+    for_each(transaction.spark, undo, lambda table: undo[table](transaction, table, limit))
     Progress(transaction).forget_after(target)
-    for_each(store.spark, ENTITIES, partial(rebuild_pit, transaction))
-    return StoredVault(transaction.commit())
 
 
 def _drop_rows(transaction: Transaction, table: Table, limit: Column, loaded_at: str = "inserted_at") -> None:

@@ -22,7 +22,8 @@ def test_operating_a_warehouse(spark, tmp_path, capsys):
 
     assert run("check") == REFUSED
     assert run("run", first) == DONE
-    assert run("run", write_sources(tmp_path / "late", src_customers=[customer(1, day(0))])) == REFUSED
+    late = write_sources(tmp_path / "late", src_customers=[customer(1, day(0))])
+    assert run("run", late) == REFUSED
     assert run("show", "SELECT concat('gone: ', customer_id) FROM dim_customer WHERE is_deleted") == DONE
     assert "gone: 1" in capsys.readouterr().out
     assert run("repair") == DONE
@@ -43,3 +44,7 @@ def test_operating_a_warehouse(spark, tmp_path, capsys):
     assert run("rollback", "--to", "2024-03-01") == DONE
     customers = tuples(Warehouse(spark, warehouse_dir).gold("dim_customer"), "customer_id", "full_name", "is_deleted")
     assert customers == [("1", None, False), ("6", "Customer 6", False)]
+
+    assert run("backfill", late) == run("compact") == DONE
+    vault = Warehouse(spark, warehouse_dir).vault()
+    assert tuples(vault.details(CUSTOMER), "inserted_at", "full_name") == [(day(0), None), (day(1), "Customer 6")]
