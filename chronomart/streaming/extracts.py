@@ -31,10 +31,10 @@ STREAMED_LINKS = replace(ORDER_LINK.table, columns={**ORDER_LINK.table.columns,
 
 
 class VaultStream(StreamJob):
-    """Lands arriving rows, and does a whole vault load for each extract time once it is complete.
+    """Lands arriving rows, and does a whole vault load for each extract once it is complete.
 
-    A partial extract would look like a mass deletion. If every batch holds `whole_extracts`, a time
-    is complete when all three tables have reached it; otherwise only when all have passed it.
+    A partial extract would look like a mass deletion. Unless every batch holds `whole_extracts`, one is
+    complete only when its table has passed it. A silent table holds up nothing but the links that need it.
     """
 
     sources = tuple(entity.source for entity in ENTITIES)
@@ -54,9 +54,9 @@ class VaultStream(StreamJob):
         arrived = {landing_table(entity): rows_of(batch, entity.source) for entity in ENTITIES}
         side_by_side(self.spark, {table: partial(transaction.append, table, rows) for table, rows in arrived.items()})
         landed = LandedExtracts(transaction)
-        slowest = min(max(landed.times(entity), default=datetime.min) for entity in ENTITIES)
-        complete = [time for time in landed.times() if time < slowest or (time == slowest and self._whole_extracts)]
-        _load_pending(transaction, landed.only(complete))
+        newest = {entity: max(landed.times(entity), default=datetime.min) for entity in ENTITIES}
+        complete = LandedExtracts(transaction, lambda entity, time: self._whole_extracts or time < newest[entity])
+        _load_pending(transaction, complete)
 
     def flush(self) -> None:
         """Declare all landed extracts complete and load them. Call it only while the stream is stopped."""

@@ -196,3 +196,12 @@ def test_merging_revisions_keeps_the_rows_and_bounds_the_folders(spark, store, m
         assert tuples(LATEST_CHANGES.read(transaction), "order_id") == [(each,) for each in orders]
         assert len(transaction.folders(LATEST_CHANGES.stored)) <= number.bit_count()
     assert transaction.read(LATEST_CHANGES.stored).count() == 1
+
+
+def test_a_silent_table_holds_up_only_the_links_that_need_it(spark, folders):
+    job = VaultStream(spark, *folders, whole_extracts=True)
+    deliver(job, [], [], [order(1, day(1)), order(2, day(2))])
+    assert tuples(job.current(), "entity", "deletion_count") == [("order", 0), ("order", 1)]
+    deliver(job, [], [product(1, day(1)), product(1, day(2))], [])
+    counts = job.store.snapshot().read(LOAD_COUNTS).where("entity = 'order'")
+    assert tuples(counts, "extracted_at", "links_inserted") == [(day(1), 1), (day(2), 1)]
