@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,12 +57,11 @@ def temporarily(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
 
 
 def _written_to(path: str, rows: DataFrame) -> DataFrame:
-    """Once the rows are stored, the shuffle files behind them are freed, rather than at some garbage collection."""
+    """Store the rows and free the shuffle files behind them at once, unless the session has its own rule for that."""
     spark = rows.sparkSession
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with ExitStack() as afterwards:
+        if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+            afterwards.callback(spark.conf.unset, SHUFFLE_CLEANUP_SETTING)
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
     return spark.read.schema(rows.schema).parquet(path)
