@@ -132,14 +132,14 @@ class VaultLoad:
         due = [entity for entity in self._entities() if entity not in self._freshly_closed]
         self._close({entity: self.vault.details(entity) for entity in due})
 
-    def load_links(self) -> None:
-        """Append unknown order, customer and product combinations, and track which is in force."""
-        links, effectivity = ORDER_LINK.table, ORDER_LINK.effectivity_table
-        times = self._claim(links, set(self._offered[ORDER]) & set(self._offered[PRODUCT]))
+    def load_links(self, extracts: Extracts | None = None) -> None:
+        """Append the unknown order, customer and product combinations of `extracts`, and track which is in force."""
+        links, effectivity, extracts = ORDER_LINK.table, ORDER_LINK.effectivity_table, extracts or self.extracts
+        times = self._claim(links, set(extracts.times(ORDER)) & set(extracts.times(PRODUCT)))
         if not times:
             self.log.step("load_links", {})
             return
-        new = self.extracts.only(times)
+        new = extracts.only(times)
         runs = self._cached(link_runs(ORDER_LINK, with_product_code(new[ORDER], new[PRODUCT])))
 
         def append_links() -> Counts:

@@ -1,6 +1,7 @@
 """Loading offered records between two full extracts. A key that they do not mention is not taken for deleted."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,9 +59,9 @@ def load_records(store: TableStore, records: DataFrame, extracts: Extracts, now:
             intake.entity: rows.where(is_accepted).select(*intake.accepted_table.columns, loaded_at.alias(EXTRACTED_AT))
             for intake, rows in verdicts.items()
         }
-        run_steps(transaction, Extracts(accepted), KEY_HISTORY_STEPS, PartialLoad)
         linked = Extracts({ORDER: accepted[ORDER], PRODUCT: existing[PRODUCT].withColumn(EXTRACTED_AT, loaded_at)})
-        run_steps(transaction, linked, [VaultLoad.rebuild_pits, VaultLoad.load_links, VaultLoad.record_counts])
+        last_steps = VaultLoad.rebuild_pits, partial(VaultLoad.load_links, extracts=linked), VaultLoad.record_counts
+        run_steps(transaction, Extracts(accepted), [*KEY_HISTORY_STEPS, *last_steps], PartialLoad)
 
         by_record = stack(rows.select("record_id", "verdict") for rows in verdicts.values())
         explained = lookup(records, by_record, "record_id", "left").fillna(UNKNOWN_ENTITY, "verdict")
