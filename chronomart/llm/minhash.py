@@ -65,16 +65,11 @@ class MinHash:
 
         return minhash_sketches(text)
 
-    def shingles(self, text: Column | str) -> Column:
-        """The hashes of the elements of the text's set."""
-
-        @F.arrow_udf("array<long>")
-        def shingle_hashes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in sliced(batches, SLICE_BYTES):
-                hashes = [self._shingle_hashes(text).view(np.int64) for text in texts.to_pylist()]
-                yield pa.array(hashes, pa.list_(pa.int64()))
-
-        return shingle_hashes(text)
+    def shingle_hashes(self, text: str | None) -> np.ndarray:
+        """The sorted hashes of the elements of a text's set."""
+        words = word_hashes(text)
+        ordered = np.sort(run_hashes(words, min(self.shingle_words, len(words))))
+        return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
     def estimate(self, one: Column, other: Column) -> Column:
         """Jaccard similarity from two packed signatures, less the share of fields that agree by chance."""
@@ -105,16 +100,11 @@ class MinHash:
         words = words_of(text)
         return set(zip(*(words[start:] for start in range(min(self.shingle_words, len(words))))))
 
-    def _shingle_hashes(self, text: str | None) -> np.ndarray:
-        words = word_hashes(text)
-        ordered = np.sort(run_hashes(words, min(self.shingle_words, len(words))))
-        return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
-
     def _sketches(self, texts: list[str | None]) -> pa.StructArray:
         multipliers = scrambled(np.arange(1, self.hashes + 1, dtype=np.uint64) * GOLDEN_GAMMA) | 1
         minima = np.full((len(texts), self.hashes), 2**64 - 1, np.uint64)
         sizes = []
-        for least, shingles in zip(minima, map(self._shingle_hashes, texts)):
+        for least, shingles in zip(minima, map(self.shingle_hashes, texts)):
             sizes.append(len(shingles))
             for start in range(0, len(shingles), SHINGLES_AT_ONCE):
                 np.minimum(least, (shingles[start : start + SHINGLES_AT_ONCE, None] * multipliers).min(0), out=least)

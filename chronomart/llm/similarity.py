@@ -2,26 +2,27 @@
 
 1. Equal texts become one node, and nodes that share a MinHash band meet in its bucket.
 2. A crowded bucket, as boilerplate or a much-copied text makes, is not paired up. Its members meet instead
-   under their rarest shingles. That prefix filter (Xiao et al., "Efficient Similarity Joins for Near
-   Duplicate Detection", 2008) is exact, and it bounds how many shingles each member can still share.
+   under their rarest shingles. That prefix filter is exact, and bounds what each member can still share.
 3. Each member is compared with two leaders per bucket, which links nearly all copies in linear time.
 4. Members left outside a bucket's largest component are compared with the other components in it.
 
 A comparison is a size bound, then the b-bit estimate, and last the full shingle sets.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.llm.batches import prefer_small_batches
 from chronomart.llm.columns import text_key
 from chronomart.llm.minhash import MinHash
+from chronomart.llm.prefixes import shared_prefixes
 from chronomart.operators.components import merged_nodes
 from chronomart.operators.frames import stack
 from chronomart.operators.joins import lookup
 from chronomart.storage.scratch import Hold, materialise, workspace
 
 CROWDED_BUCKET = 64
+BLOCK_SHINGLES = 10_000
 
 
 def similarity_classes(texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -55,17 +56,21 @@ def _distinct_sketches(keyed: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _collisions(nodes: DataFrame) -> DataFrame:
-    """Each `node` in each `bucket` that it shares with another, and whether that is `crowded`."""
+    """Each `node` in each `bucket` that it shares with another, and the `count` of the bucket's nodes."""
     banded = nodes.where(F.col("size") > 0).select("node", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").count().where(F.col("count") > 1)
-    return lookup(banded, shared.select("bucket", (F.col("count") > CROWDED_BUCKET).alias("crowded")), "bucket")
+    return lookup(banded, banded.groupBy("bucket").count().where(F.col("count") > 1), "bucket")
 
 
 def _colliding_texts(nodes: DataFrame, collisions: DataFrame, keyed: DataFrame) -> DataFrame:
-    """The nodes that collide at all, with their `text`. Every later step reads these and not the corpus."""
-    wanted = collisions.groupBy("node").agg(F.some("crowded").alias("crowded")).join(nodes, "node")
-    found = lookup(keyed.select("key", "text"), wanted.select("key", "node", "size", "packed", "crowded"), "key")
-    return found.drop("key").dropDuplicates(["node"])
+    """The nodes that collide at all, with their `text`. Every later step reads these and not the corpus.
+
+    The nodes with the same fullest bucket are dealt into blocks of about `BLOCK_SHINGLES` shingles.
+    """
+    fullest = collisions.groupBy("node").agg(F.max("count").alias("count"), F.max_by("bucket", "count").alias("bucket"))
+    salt = F.pmod(F.xxhash64("node"), F.ceil(F.col("count") * F.col("size") / BLOCK_SHINGLES))
+    described = {"crowded": F.col("count") > CROWDED_BUCKET, "block": F.xxhash64("bucket", salt)}
+    wanted = fullest.join(nodes, "node").withColumns(described).select("key", "node", "size", "packed", *described)
+    return lookup(keyed.select("key", "text"), wanted, "key").drop("key").dropDuplicates(["node"])
 
 
 def _bucket_members(collisions: DataFrame, colliding: DataFrame, minhash: MinHash, hold: Hold) -> DataFrame:
@@ -76,8 +81,9 @@ def _bucket_members(collisions: DataFrame, colliding: DataFrame, minhash: MinHas
     The other is the most central, as the original among edited copies is. A node of a crowded bucket is
     only a guest in its other band buckets: two guests need no comparing there, as they meet by shingles.
     """
-    in_bands = collisions.where(~F.col("crowded")).select("bucket", "node", F.lit(0).alias("passed"))
-    placed = stack([in_bands, _rarest_shingles(colliding.where("crowded"), minhash)])
+    in_bands = collisions.where(F.col("count") <= CROWDED_BUCKET).select("bucket", "node", F.lit(0).alias("passed"))
+    by_shingles = shared_prefixes(colliding.where("crowded"), minhash, hold).withColumnRenamed("shingle", "bucket")
+    placed = stack([in_bands, by_shingles])
     reach, is_guest = F.col("size") - F.col("passed"), F.col("crowded") & F.col("centrality").isNull()
     member = F.struct("passed", "size", "node", reach.alias("reach"), is_guest.alias("is_guest"), "packed")
     members = hold(placed.join(colliding, "node").select("bucket", "centrality", member.alias("member")))
@@ -89,23 +95,6 @@ def _bucket_members(collisions: DataFrame, colliding: DataFrame, minhash: MinHas
     return lookup(members, summaries, "bucket").where(hopeful).select("bucket", "member.node", "member", "leaders")
 
 
-def _rarest_shingles(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """As buckets, the shingles among which a text must share one with any similar text, after `passed` rarer ones.
-
-    A text's `centrality` is its overlap with all the others, discounted by its size as in a cosine.
-    """
-    shingles = texts.select("node", "size", F.explode_outer(minhash.shingles("text")).alias("bucket"))
-    own, count = Window.partitionBy("node"), F.col("count")
-    ranked = lookup(shingles, shingles.groupBy("bucket").count(), "bucket").withColumns(
-        {
-            "passed": F.row_number().over(own.orderBy(count, "bucket")) - 1,
-            "centrality": F.sum(count - 1).over(own) / F.sqrt("size"),
-        }
-    )
-    in_prefix = 100 * (F.col("size") - F.col("passed")) >= minhash.min_percent * F.col("size")
-    return ranked.where(in_prefix & (count > 1)).select("bucket", "node", "passed", "centrality")
-
-
 def _plausible(one: Column, other: Column, minhash: MinHash) -> Column:
     within_reach = minhash.suffices(F.least(one["reach"], other["reach"]), one["size"], other["size"])
     looks_similar = minhash.estimate(one["packed"], other["packed"]) > minhash.least_estimate
