@@ -26,8 +26,11 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def run_hashes(hashes: np.ndarray, length: int, base: np.uint64 = GOLDEN_GAMMA) -> np.ndarray:
+def powers(count: int, base: np.uint64 = GOLDEN_GAMMA) -> np.ndarray:
+    """The coefficients of a polynomial hash."""
+    return np.full(count, base).cumprod()
+
+
+def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A polynomial hash of every run of `length` consecutive hashes, in order; none if there are fewer."""
-    if not 0 < length <= len(hashes):
-        return hashes[:0]
-    return np.correlate(hashes, np.full(length, base).cumprod())
+    return np.correlate(hashes, powers(length)) if 0 < length <= len(hashes) else hashes[:0]

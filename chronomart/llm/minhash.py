@@ -101,15 +101,17 @@ class MinHash:
         return set(zip(*(words[start:] for start in range(min(self.shingle_words, len(words))))))
 
     def _sketches(self, texts: list[str | None]) -> pa.StructArray:
-        multipliers = scrambled(np.arange(1, self.hashes + 1, dtype=np.uint64) * GOLDEN_GAMMA) | 1
-        minima = np.full((len(texts), self.hashes), 2**64 - 1, np.uint64)
-        sizes = []
+        salts = np.arange(1, self.hashes + 1, dtype=np.uint64) * GOLDEN_GAMMA
+        # Multiplying by an odd number permutes the odd 32-bit numbers.
+        multipliers = scrambled(salts).astype(np.uint32) | 1
+        minima, sizes = np.full((len(texts), self.hashes), 2**32 - 1, np.uint32), []
         for least, shingles in zip(minima, map(self.shingle_hashes, texts)):
             sizes.append(len(shingles))
-            for start in range(0, len(shingles), SHINGLES_AT_ONCE):
-                np.minimum(least, (shingles[start : start + SHINGLES_AT_ONCE, None] * multipliers).min(0), out=least)
+            odd = (shingles >> 32 | 1).astype(np.uint32)
+            for start in range(0, len(odd), SHINGLES_AT_ONCE):
+                np.minimum(least, (odd[start : start + SHINGLES_AT_ONCE, None] * multipliers).min(0), out=least)
         # The low bits of a product depend on the shingle's low bits alone, alike for every multiplier.
-        minima = scrambled(minima)
+        minima = scrambled(minima + salts)
         banded = minima[:, : self.bands * self.band_rows].reshape(len(texts), self.bands, self.band_rows)
         fields = (minima % 2**self.bits).reshape(len(texts), -1, 64 // self.bits)
         packed = (fields << np.arange(0, 64, self.bits, dtype=np.uint64)).sum(2)

@@ -6,7 +6,6 @@ no two paragraphs similar. Such passages are found by the MinHash of a sliding w
 Schleimer et al. 2003), which picks the same anchor in every occurrence wherever the lines break.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from chronomart.llm.batches import sliced
 from chronomart.llm.columns import computed_once, document_key, spare_name, text_key, with_fields, with_findings
-from chronomart.llm.hashing import MIXERS, run_hashes, word_hashes, words_of
+from chronomart.llm.hashing import MIXERS, powers, run_hashes, word_hashes
 from chronomart.llm.minhash import MinHash
 from chronomart.llm.similarity import similarity_classes
 from chronomart.operators.frames import stack
@@ -26,7 +25,6 @@ from chronomart.operators.joins import lookup
 from chronomart.storage.scratch import Hold, materialise, workspace
 
 SLICE_BYTES = 1 << 20
-WORD = re.compile(r"\S+", re.ASCII)
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 CUT = pa.struct([("removed_spans", SPANS), ("n_removed_words", pa.int64()), ("cleaned_text", pa.string())])
 
@@ -111,24 +109,30 @@ def _anchors(text: str | None, repeats: Repeats) -> tuple[np.ndarray, np.ndarray
     """Two hashes and the start of each run of `min_words` whose hash is the least in some run of `sure_words`."""
     words = word_hashes(text)
     runs = run_hashes(words, repeats.min_words)
-    starts = np.zeros(0, np.int32)
-    if len(runs):
-        windows = sliding_window_view(runs, min(len(runs), repeats.sure_words - repeats.min_words + 1))
-        starts = np.unique(windows.argmin(1) + np.arange(len(windows))).astype(np.int32)
-    checks = run_hashes(words, repeats.min_words, MIXERS[0])
-    return runs[starts].view(np.int64), checks[starts].view(np.int64), starts
+    window = min(len(runs), repeats.sure_words - repeats.min_words + 1)
+    is_anchor = np.zeros(len(runs), bool)
+    if window:
+        is_anchor[np.arange(len(runs) - window + 1) + sliding_window_view(runs, window).argmin(1)] = True
+    starts = np.flatnonzero(is_anchor).astype(np.int32)
+    checks = words[starts[:, None] + np.arange(repeats.min_words)] @ powers(repeats.min_words, MIXERS[0])
+    return runs[starts].view(np.int64), checks.view(np.int64), starts
 
 
 def _cut(text: str | None, paragraphs: list[int], anchors: list[int], anchor_words: int) -> tuple:
     """The spans of the marked lines and runs of words, how many words they hold, and the text without them."""
     if text is None:
         return [], 0, None
-    line_words = [len(words_of(line)) for line in text.split("\n")]
-    removed = np.repeat(np.isin(np.arange(len(line_words)), paragraphs), line_words)
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    words = _stretches((points != ord(" ")) & ((points < ord("\t")) | (points > ord("\r"))))
+    removed = np.isin(np.searchsorted(np.flatnonzero(points == ord("\n")), words[:, 0]), paragraphs)
     for start in anchors:
         removed[start : start + anchor_words] = True
-    words = [word.span() for word in WORD.finditer(text)]
-    stretches = np.flatnonzero(np.diff(removed, prepend=False, append=False)).reshape(-1, 2)
-    spans = [(words[first][0], words[after - 1][1]) for first, after in stretches]
+    spans = [(int(words[first, 0]), int(words[after - 1, 1])) for first, after in _stretches(removed)]
     borders = [0, *(border for span in spans for border in span), len(text)]
     return spans, int(removed.sum()), "".join(text[start:end] for start, end in zip(borders[::2], borders[1::2]))
+
+
+def _stretches(flags: np.ndarray) -> np.ndarray:
+    """The start and end of each run of true values."""
+    framed = np.concatenate([[False], flags, [False]])
+    return np.flatnonzero(framed[1:] != framed[:-1]).reshape(-1, 2)
