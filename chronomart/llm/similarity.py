@@ -4,7 +4,8 @@
 2. A crowded bucket, as boilerplate or a much-copied text makes, is not paired up. Its members meet instead
    under their rarest shingles. That prefix filter is exact, and bounds what each member can still share.
 3. Each member is compared with two leaders per bucket, which links nearly all copies in linear time.
-4. Members left outside a bucket's largest component are compared with the other components in it.
+4. Members left outside a bucket's largest component are compared with its other components. If they are many,
+   that is done within parts of the bucket, which grow only while many stay outside.
 
 A comparison is a size bound, then the b-bit estimate, and last the full shingle sets.
 """
@@ -23,6 +24,9 @@ from chronomart.storage.scratch import Hold, materialise, workspace
 
 CROWDED_BUCKET = 64
 BLOCK_SHINGLES = 10_000
+# How many outsiders a member meets in the first pass over its bucket, and by what factor more in each further one.
+FIRST_PARTNERS = 64
+PARTNER_GROWTH = 8
 
 
 def similarity_classes(texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -37,13 +41,7 @@ def similarity_classes(texts: DataFrame, minhash: MinHash) -> DataFrame:
         collisions = hold(_collisions(nodes))
         colliding = hold(_colliding_texts(nodes, collisions, keyed))
         members = hold(_bucket_members(collisions, colliding, minhash, hold))
-
-        led = merged_nodes(_confirmed(_pairs_with_leaders(members, minhash), colliding, minhash), hold)
-        bridges = _confirmed(_pairs_across_components(_labelled(members, led), minhash), colliding, minhash)
-        bridged = merged_nodes(bridges.select("one_component", "other_component"), hold)
-
-        once = _labelled(nodes.select("key", "size", "origin", "node"), led)
-        classed = _labelled(once.drop("node").withColumnRenamed("component", "node"), bridged)
+        classed = _labelled(nodes, _linked_nodes(members, colliding, minhash, hold))
         firsts = classed.groupBy("component").agg(F.min("origin").alias("first"))
         return materialise(lookup(classed, firsts, "component").select("key", "size", "first"), "text-classes")
 
@@ -95,6 +93,21 @@ def _bucket_members(collisions: DataFrame, colliding: DataFrame, minhash: MinHas
     return lookup(members, summaries, "bucket").where(hopeful).select("bucket", "member.node", "member", "leaders")
 
 
+def _linked_nodes(members: DataFrame, texts: DataFrame, minhash: MinHash, hold: Hold) -> DataFrame:
+    """Each `node` that is connected to a lesser one, with its `component`."""
+    merged = merged_nodes(_confirmed(_pairs_with_leaders(members, minhash), texts, minhash), hold)
+    unsettled, partners = members.where(~F.array_contains("leaders.node", F.col("node"))), FIRST_PARTNERS
+    while True:
+        parted = hold(_in_parts(_labelled(unsettled.select("bucket", "node", "member"), merged), partners))
+        bridges = _confirmed(_pairs_across_components(parted, minhash), texts, minhash)
+        bridged = merged_nodes(bridges.select("one_component", "other_component"), hold)
+        followed = _labelled(merged.toDF("follower", "node"), bridged).selectExpr("follower AS node", "component")
+        merged = hold(stack([followed, bridged]))
+        unsettled, partners = parted.where(F.col("parts") > 1), partners * PARTNER_GROWTH
+        if unsettled.isEmpty():
+            return merged
+
+
 def _plausible(one: Column, other: Column, minhash: MinHash) -> Column:
     within_reach = minhash.suffices(F.least(one["reach"], other["reach"]), one["size"], other["size"])
     looks_similar = minhash.estimate(one["packed"], other["packed"]) > minhash.least_estimate
@@ -107,16 +120,28 @@ def _pairs_with_leaders(members: DataFrame, minhash: MinHash) -> DataFrame:
     return pairs.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).distinct()
 
 
+def _in_parts(members: DataFrame, partners: int) -> DataFrame:
+    """The members of buckets with several components, each in one of `parts` that hold about `partners` outsiders.
+
+    The numbers of parts are powers of two, so that a node meets much the same partners in all its buckets.
+    """
+    sizes = members.groupBy("bucket", "component").count()
+    buckets = sizes.groupBy("bucket").agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
+    )
+    parts = F.pow(2, F.ceil(F.log2(F.ceil(F.col("outsiders") / partners)))).cast("long")
+    divided = lookup(members, buckets.where(F.col("outsiders") > 0).withColumn("parts", parts), "bucket")
+    return divided.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+
+
 def _pairs_across_components(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """The plausible pairs of a bucket that would join two components, but for those tried with its leaders."""
-    followers = members.where(~F.array_contains("leaders.node", F.col("node"))).select("bucket", "component", "member")
-    sizes = followers.groupBy("bucket", "component").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    outsiders = lookup(followers, largest, "bucket").where(F.col("component") != F.col("largest"))
-    outsiders = outsiders.select("bucket", F.col("component").alias("outside"), F.col("member").alias("outsider"))
+    """The plausible pairs within a part of a bucket that would join two components."""
+    outsiders = members.where(F.col("component") != F.col("largest"))
+    outsiders = outsiders.selectExpr("bucket", "part", "component AS outside", "member AS outsider")
     apart = (F.col("component") != F.col("outside")) & _plausible(F.col("member"), F.col("outsider"), minhash)
     ends = F.struct("member.node", "component"), F.struct("outsider.node", F.col("outside").alias("component"))
-    pairs = followers.join(outsiders, "bucket").where(apart)
+    pairs = members.join(outsiders, ["bucket", "part"]).where(apart)
     ordered = pairs.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).select("one.*", "other.*")
     return ordered.toDF("one", "one_component", "other", "other_component").distinct()
 

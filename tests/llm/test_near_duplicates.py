@@ -51,14 +51,32 @@ def test_no_link_is_lost_whichever_buckets_count_as_crowded(spark, monkeypatch,
     assert column_by_id(with_duplicate_groups(documents(spark, texts)), "component_id") == expected
 
 
-def test_a_huge_group_needs_few_comparisons_per_member(spark, monkeypatch):
-    prose, compared, confirm = Prose(4), [], similarity._confirmed
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs whose full sets are compared in each pass."""
+    counts, confirm = [], similarity._confirmed
 
     def counting(pairs, *arguments):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return confirm(pairs, *arguments)
 
     monkeypatch.setattr(similarity, "_confirmed", counting)
+    return counts
+
+
+def test_copies_without_their_original_are_linked_without_trying_all_pairs(spark, monkeypatch, compared):
+    monkeypatch.setattr(similarity, "FIRST_PARTNERS", 8)
+    prose = Prose(6)
+    template = prose.text(60)
+    texts = [prose.edited(template, 1) for _ in range(2000)]
+    texts = [text for text in texts if text[:40] == template[:40] and text[-40:] == template[-40:]]
+    groups = with_duplicate_groups(documents(spark, texts))
+    assert column_by_id(groups, "component_id") == components_by_all_pairs(texts)
+    assert len(compared) > 2 and sum(compared) < len(texts) ** 2 / 10
+
+
+def test_a_huge_group_needs_few_comparisons_per_member(spark, compared):
+    prose = Prose(4)
     template = prose.text(150)
     texts = [template] * 1000 + [prose.edited(template, prose.randint(1, 6)) for _ in range(3000)]
     base = shingle_set(template)
