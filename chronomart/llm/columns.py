@@ -1,7 +1,6 @@
 """Column expressions and joins that the corpus operators share. Nothing here runs Python on an executor."""
 
 import string
-import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -73,14 +72,17 @@ def computed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct(*columns))))
 
 
-def spare_name() -> str:
-    """A name for a working column that no column of a caller's table has."""
-    return f"spare_{uuid.uuid4().hex[:12]}"
+def spare_name(rows: DataFrame, purpose: str) -> str:
+    """A name for a working column that no column of `rows` has."""
+    name, taken = f"spare_{purpose}", {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """`rows` with the fields of `struct` as columns. They replace columns of the same names."""
-    name = spare_name()
+    name = spare_name(rows, "fields")
     packed = rows.withColumn(name, struct)
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
@@ -92,7 +94,7 @@ def with_findings(
 
     `columns` gets that row as a struct, which is null if there is none. No other name in `rows` can clash.
     """
-    key_name, found = spare_name(), spare_name()
+    key_name, found = spare_name(rows, "key"), spare_name(rows, "found")
     packed = findings.select(F.col("key").alias(key_name), F.struct(*findings.drop("key").columns).alias(found))
     joined = lookup(rows.withColumn(key_name, key), packed, key_name, "left")
     return joined.withColumns(dict(columns(F.col(found)))).drop(key_name, found)

@@ -26,7 +26,7 @@ def with_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Exactly one row of each group of `with_duplicate_groups`, with the least id and with the columns of `docs`."""
-    key, is_first = spare_name(), spare_name()
+    key, is_first = spare_name(docs, "key"), spare_name(docs, "is_first")
     firsts = _classes(docs, minhash).select(F.col("first").alias(key)).distinct().withColumn(is_first, F.lit(True))
     distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
     blank = ~or_empty("text").rlike(r"\S")

@@ -84,7 +84,7 @@ def sanitised(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     personal = materialise(docs.where(mentions_entity), "personal-documents")
     with workspace(docs.sparkSession, "disclosure") as hold:
         risky = materialise(_risky_terms(docs, personal, policy, hold), "risky-terms")
-    result = spare_name()
+    result = spare_name(docs, "masked")
     masked = with_findings(personal, text_key("text"), risky, lambda own: {result: mask_spans("text", own["terms"])})
     unchanged = {"spans": F.array().cast(SPANS_DDL), "sanitised_text": F.col("text")}
     others = docs.where(~mentions_entity).withColumns(unchanged)

@@ -87,13 +87,13 @@ def with_shards(rows: DataFrame, shards: int, order_by: Sequence[str] = ("doc_id
     )
     order = [*(F.col("row")[name] for name in order_by), "content", "origin"]
     numbered = with_running_totals(packed, order, {"rank": F.lit(1)})
-    permutation = FeistelPermutation(rows.count(), seed)
+    permutation = FeistelPermutation(numbered.count(), seed)
 
     @F.arrow_udf("long")
     def permuted(numbers: pa.Array) -> pa.Array:
         return pa.array(permutation.forward(numbers.to_numpy()))
 
-    number, position = spare_name(), spare_name()
+    number, position = spare_name(rows, "number"), spare_name(rows, "position")
     placed = numbered.select("row.*", (F.col("rank") - 1).alias(number)).withColumn(position, permuted(number))
     return placed.withColumns(
         {

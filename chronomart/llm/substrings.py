@@ -35,7 +35,7 @@ class Repeats:
 
     Nothing shorter than `min_words` does, so headings and stock phrases stay. A paragraph, which is a line,
     is one if `paragraphs` finds it similar to an earlier one. Every verbatim repeat of `sure_words` or more
-    is found; of it, at most `sure_words - min_words` words at either end are left standing.
+    that does not overlap its original is found, and cut but for `sure_words - min_words` words at either end at most.
     """
 
     min_words: int = 32
@@ -68,7 +68,7 @@ def without_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     def cut(found: Column) -> dict[str, Column]:
         return {result: cut_repeats(F.when(found.isNotNull(), F.col("text")), found["paragraphs"], found["words"])}
 
-    result = spare_name()
+    result = spare_name(docs, "cut")
     cleaned = with_fields(with_findings(docs, document_key(), cuts, cut), F.col(result)).drop(result)
     return cleaned.withColumn("cleaned_text", F.coalesce("cleaned_text", "text"))
 

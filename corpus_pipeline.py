@@ -73,5 +73,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a step that adds columns, and return those of `docs`, none of which the added ones can replace."""
-    names = [name if name in ("doc_id", "text", "n_chars") else spare_name() for name in docs.columns]
+    visible = ("doc_id", "text", "n_chars")
+    names = [name if name in visible else spare_name(docs, str(index)) for index, name in enumerate(docs.columns)]
     return step(docs.toDF(*names)).select(names).toDF(*docs.columns)

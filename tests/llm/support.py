@@ -22,7 +22,7 @@ def documents(spark, texts, ids=None):
 
 def with_clashing_columns(rows, *names):
     """`rows` with columns named like the operators' working columns, each holding its own name."""
-    usual = ["key", "row", "count", "size", "first", "origin", "words", "node", "rank", "slice", "odd.name"]
+    usual = ["key", "row", "count", "size", "first", "origin", "words", "rank", "slice", "spare_key", "odd.name"]
     return rows.withColumns({name: F.lit(name) for name in [*usual, *names]})
 
 
