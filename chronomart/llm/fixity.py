@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chronomart.llm.warc import scan_archives
 from chronomart.operators.frames import stack
-from chronomart.storage.scratch import materialise
+from chronomart.storage.scratch import materialise, workspace
 
 # The bytes of a file that a node covers, by level. Level 0 holds the records, and the last level the root.
 RANGE_BYTES = (1, 1 << 16, 1 << 21, 1 << 26, 1 << 62)
@@ -48,17 +48,20 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     trees = stack([original.withColumn("copied", F.lit(False)), replica.withColumn("copied", F.lit(True))])
     roots = trees.where(F.col("level") == ROOT_LEVEL).groupBy("archive")
     roots = roots.agg(*_both_sides(F.lower(F.hex("digest")), "root", "replica_root"))
-    return roots.join(_faults(differing_nodes(trees, 0)), "archive", "left").fillna("intact", "status")
-
-
-def differing_nodes(trees: DataFrame, level: int) -> DataFrame:
-    """The nodes of a level that have no equal on the other side. Only children of such nodes are compared."""
-    nodes = trees.where(F.col("level") == level)
-    if level < ROOT_LEVEL:
-        parents = differing_nodes(trees, level + 1).select("archive", F.col("offset").alias("parent"))
-        nodes = nodes.withColumn("parent", _range_start(level + 1)).join(parents, ["archive", "parent"], "left_semi")
-    same = Window.partitionBy("archive", *(["parent"] if level < ROOT_LEVEL else []), "offset", "digest")
-    return nodes.withColumn("sides", F.count("*").over(same)).where(F.col("sides") == 1).drop("sides", "parent")
+    with workspace(trees.sparkSession, "descent") as hold:
+        differing = _unequalled(trees.where(F.col("level") == ROOT_LEVEL))
+        for level in reversed(range(ROOT_LEVEL)):
+            parents = hold(differing.select("archive", F.col("offset").alias("parent")).distinct())
+            children = trees.where(F.col("level") == level).withColumn("parent", _range_start(level + 1))
+            differing = _unequalled(children.join(parents, ["archive", "parent"]))
+        faults = materialise(_faults(differing), "archive-faults")
+    return roots.join(faults, "archive", "left").fillna("intact", "status")
+
+
+def _unequalled(nodes: DataFrame) -> DataFrame:
+    """The nodes of one level that have no equal on the other side."""
+    sides = F.count("*").over(Window.partitionBy("archive", "offset", "digest"))
+    return nodes.withColumn("sides", sides).where(F.col("sides") == 1)
 
 
 def _faults(records: DataFrame) -> DataFrame:
