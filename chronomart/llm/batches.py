@@ -26,6 +26,8 @@ def sliced(batches: Iterable[pa.Array], max_bytes: int) -> Iterator[pa.Array]:
         _, starts = np.unique((sizes.cumsum() - sizes) // max_bytes, return_index=True)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch[start:end]
+    # The worker lives on for other tasks, which may allocate by other means than Arrow's.
+    pa.default_memory_pool().release_unused()
 
 
 class Memo:

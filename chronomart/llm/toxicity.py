@@ -8,7 +8,7 @@ Multiple-Instance Learning", 2002). Nothing but the text enters a score.
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,7 +21,6 @@ from chronomart.llm.batches import Memo, prefer_small_batches, sliced
 from chronomart.llm.columns import or_empty
 from chronomart.llm.string_kernel import KernelMachine, SubsequenceKernel
 from chronomart.operators.frames import stack
-from chronomart.storage.scratch import temporarily
 
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
 SPELLED_OUT = re.compile(r" \w(?: \w){2,}(?!\w)")
@@ -29,7 +28,7 @@ SIGNS = re.compile(r"[\W_]+")
 # A longer word is read in overlapping pieces of this length, which bounds the cost of the kernel.
 PIECE_LENGTH = 16
 WORST_WORDS = 3
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 REMEMBERED_WORDS = 500_000
 
 
@@ -64,40 +63,61 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def training_sample(
     docs: DataFrame, labels: DataFrame, rows_per_label: int = 3000, max_bytes: int = 32 << 20
-) -> list[tuple[str, bool]]:
+) -> DataFrame:
     """Distinct whole texts of `docs` with whether `labels` (`doc_id`, `toxic`) marks them, chosen by a hash.
 
-    At most `rows_per_label` ids of each label and `max_bytes` of text are collected. Null ids and labels are
+    The sample has at most `rows_per_label` ids of each label and `max_bytes` of text. Null ids and labels are
     ignored, and an id or text with both labels is toxic.
     """
     known = labels.where(F.col("toxic").cast("int").isin(0, 1) & F.col("doc_id").isNotNull())
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     by_label = (known.where(F.col("toxic") == label) for label in (False, True))
     chosen = stack(ids.orderBy(F.xxhash64("doc_id")).limit(rows_per_label) for ids in by_label)
+    draw, size = F.xxhash64("text"), F.octet_length("text")
     texts = docs.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(chosen), "doc_id")
-    distinct = texts.where(F.octet_length("text") <= max_bytes).groupBy("text").agg(F.max("toxic").alias("toxic"))
-    with temporarily(distinct.withColumn("draw", F.xxhash64("text")), "toxicity-sample") as sample:
-        sizes = sample.select("draw", F.octet_length("text")).orderBy("draw").take(2 * rows_per_label)
-        fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), max_bytes, "right")
-        rows = sample.where(F.col("draw") <= sizes[fitting - 1].draw).collect() if sizes else []
-    return [(row.text, row.toxic) for row in sorted(rows, key=lambda row: row.draw)]
+    texts = texts.where(size <= max_bytes)
+    sizes = texts.select(draw.alias("draw"), size).distinct().orderBy("draw").take(2 * rows_per_label)
+    fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), max_bytes, "right")
+    last_draw = sizes[fitting - 1].draw if sizes else None
+    return texts.where(draw <= last_draw).groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
 def fit_toxicity(
-    examples: Sequence[tuple[str, bool]], landmarks: int = 512, decay: float = 0.6, cost: float = 10.0, passes: int = 4
+    sample: DataFrame, landmarks: int = 512, decay: float = 0.6, cost: float = 10.0, passes: int = 4
 ) -> ToxicityModel:
-    """Fit a model to sentences or longer texts with their labels.
+    """Fit a model, in one task, to a bounded `sample` of sentences or longer texts (`text`, `toxic`).
 
-    Without words of both labels there is nothing to tell apart, and every score is close to 0.
+    Rows with a null are ignored. Without words of both labels there is nothing to tell apart, and every
+    score is close to 0.
     """
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = sorted((row["text"], row["toxic"]) for batch in batches for row in batch.to_pylist())
+        if machine := _fitted_machine(examples, landmarks, decay, cost, passes):
+            parts = machine.kernel.landmarks, machine.table.tobytes(), machine.bias, _calibration(machine, examples)
+            yield pa.record_batch([[part] for part in parts], ["landmarks", "table", "bias", "calibration"])
+
+    labelled = sample.select("text", F.col("toxic").cast("boolean")).dropna().repartition(1)
+    found = labelled.mapInArrow(fit, "landmarks array<string>, table binary, bias double, calibration array<double>")
+    if row := found.first():
+        machine = KernelMachine(SubsequenceKernel(row.landmarks, decay), np.frombuffer(row.table, np.float32), row.bias)
+        return ToxicityModel(machine, np.array(row.calibration))
+    return ToxicityModel(None, np.array([*[0.0] * WORST_WORDS, -10.0]))
+
+
+def _fitted_machine(
+    examples: Sequence[tuple[str, bool]], landmarks: int, decay: float, cost: float, passes: int
+) -> KernelMachine | None:
+    """Each pass takes the worst word of every toxic sentence, and adds the harmless words that look worst."""
     sentences = _Sentences(examples)
     if not sentences.has_both_labels:
-        return ToxicityModel(None, np.array([*[0.0] * WORST_WORDS, -10.0]))
+        return None
     margins = sentences.suspicion()
     toxic_sentences, harmless = sentences.suspected(margins), np.zeros(0, np.int64)
     for _ in range(passes):
-        insults, counts = np.unique(sentences.worst_words(margins)[toxic_sentences], return_counts=True)
-        standing_out = np.setdiff1d(sentences.worst_words(margins)[~sentences.from_toxic_text], harmless)
+        worst = sentences.worst_words(margins)
+        insults, counts = np.unique(worst[toxic_sentences], return_counts=True)
+        standing_out = np.setdiff1d(worst[~sentences.from_toxic_text], harmless)
         harmless = np.concatenate([harmless, _highest(standing_out, margins, 2 * landmarks)])
         marks = insults[np.argsort(-counts, kind="stable")[: landmarks // 2]]
         marks = np.concatenate([marks, _highest(harmless, margins, landmarks - len(marks))])
@@ -108,7 +128,7 @@ def fit_toxicity(
             cost * np.sqrt(np.concatenate([counts, sentences.harmless_texts[harmless]])),
         )
         margins = machine.margins(sentences.words)
-    return ToxicityModel(machine, _calibration(machine, examples))
+    return machine
 
 
 class _Sentences:
@@ -122,7 +142,7 @@ class _Sentences:
             found = [[piece for token in tokens for piece in _pieces(token)] for tokens in sentences]
             lengths += [len(words) for words in found if words]
             text_of += [number for words in found if words]
-            self._texts.append(np.array([index.setdefault(word, len(index)) for words in found for word in words], int))
+            self._texts.append(np.int32([index.setdefault(word, len(index)) for words in found for word in words]))
         self.words = np.array(list(index), object)
         self._labels = np.array([toxic for _, toxic in examples], bool)
         self._text_of, self._starts = np.array(text_of, int), np.cumsum([0, *lengths[:-1]])
@@ -135,14 +155,15 @@ class _Sentences:
             self._toxic_weight[words] += toxic * (1 + np.log(counts))
 
     def suspicion(self) -> np.ndarray:
-        """A first guess for each word: how one-sidedly its most telling four characters occur in toxic texts."""
+        """A first guess for each word: how one-sidedly it, or any four characters of it, occur in toxic texts."""
         toxic, harmless = Counter(), Counter()
-        for word, weight, texts in zip(self.words, self._toxic_weight.tolist(), self.harmless_texts.tolist()):
+        for word, weight, texts in zip(self.words, map(float, self._toxic_weight), map(float, self.harmless_texts)):
             for gram in _grams(word):
                 toxic[gram] += weight
                 harmless[gram] += texts
         odds = {gram: weight / (harmless[gram] + 1) for gram, weight in toxic.items()}
-        return np.array([max(map(odds.get, _grams(word))) for word in self.words])
+        of_grams = np.fromiter((max(map(odds.get, _grams(word)), default=0) for word in self.words), float)
+        return np.maximum(of_grams, self._toxic_weight / (self.harmless_texts + 1))
 
     def suspected(self, suspicion: np.ndarray) -> np.ndarray:
         """Which sentences take the toxic label of their text: those nearly as suspicious as its worst."""
@@ -153,7 +174,8 @@ class _Sentences:
     def worst_words(self, margins: np.ndarray) -> np.ndarray:
         """The word with the highest margin in each sentence."""
         order = np.argsort(margins, kind="stable")
-        return order[np.maximum.reduceat(np.argsort(order)[np.concatenate(self._texts)], self._starts)]
+        ranks = np.argsort(order).astype(np.int32)
+        return order[np.maximum.reduceat(ranks[np.concatenate(self._texts)], self._starts)]
 
 
 def _tokens(text: str | None) -> list[str]:
@@ -171,7 +193,7 @@ def _pieces(token: str) -> list[str]:
 
 def _grams(word: str) -> set[str]:
     framed = f" {word} "
-    return {framed, *(framed[start : start + 4] for start in range(len(framed) - 3))}
+    return {framed[start : start + 4] for start in range(len(framed) - 3)}
 
 
 def _highest(words: np.ndarray, margins: np.ndarray, count: int) -> np.ndarray:

@@ -19,10 +19,15 @@ INSULTS = ["nincompoop", "blockhead", "dimwit", "numbskull"]
 
 
 @pytest.fixture(scope="module")
-def model():
+def model(spark):
     prose = Prose(1)
     toxic = [f"{prose.text(4)} {prose.choice(INSULTS)} {prose.text(3)}." for _ in range(100)]
-    return fit_toxicity([(text, True) for text in toxic] + [(prose.text(8) + ".", False) for _ in range(600)])
+    return fitted(spark, [(text, True) for text in toxic] + [(prose.text(8) + ".", False) for _ in range(600)])
+
+
+def fitted(spark, examples):
+    rows = [{"text": text, "toxic": toxic} for text, toxic in examples]
+    return fit_toxicity(from_records(spark, rows, "text string, toxic boolean"))
 
 
 def labels_of(spark, pairs):
@@ -77,10 +82,10 @@ def test_held_out_labels_never_reach_the_model(spark, data_dir):
 def test_the_training_sample_is_bounded_and_ignores_odd_labels(spark):
     docs = with_clashing_columns(documents(spark, [f"text {number:03}" for number in range(100)]), "toxic")
     labels = labels_of(spark, [(number, int(number < 10)) for number in range(100)])
-    assert Counter(toxic for _, toxic in training_sample(docs, labels, rows_per_label=20)) == {True: 10, False: 20}
-    assert len(training_sample(docs, labels, max_bytes=85)) == 10
+    assert tuples(training_sample(docs, labels, rows_per_label=20), "toxic") == [(False,)] * 20 + [(True,)] * 10
+    assert training_sample(docs, labels, max_bytes=85).count() == 10
     odd = labels_of(spark, [(1, 0), (1, 1), (2, None), (None, 1), (3, 0), (3, 0), (777, 1)])
-    assert sorted(training_sample(docs, odd)) == [("text 001", True), ("text 003", False)]
+    assert tuples(training_sample(docs, odd)) == [("text 001", True), ("text 003", False)]
 
 
 def test_odd_rows_and_clashing_columns(spark, model):
@@ -90,7 +95,7 @@ def test_odd_rows_and_clashing_columns(spark, model):
     assert with_toxicity(documents(spark, []), model).isEmpty()
 
 
-@pytest.mark.parametrize("examples", [[], [("fine", False)], [("dimwit", True), ("", False)]])
+@pytest.mark.parametrize("examples", [[], [("fine", False), (None, True)], [("dimwit", True), ("", False)]])
 def test_a_model_without_both_labels_rejects_nothing(spark, examples):
-    scored = with_toxicity(documents(spark, ["dimwit", None]), fit_toxicity(examples))
+    scored = with_toxicity(documents(spark, ["dimwit", None]), fitted(spark, examples))
     assert tuples(scored, "predicted") == [(0,), (0,)]
