@@ -2,47 +2,72 @@
 
 With all shingles in one order, rarest first, two similar sets must share a shingle near the start of each.
 Where they first meet also bounds how much they can share at all.
+
+To count the shingles, texts are dealt into blocks and shingles into shards. Each block adds up its own and
+sends every shard one row of arrays, which comes back with the totals. Blocks and shards hold about the square
+root of all shingles, a few million even for trillions, and the commonest shingle is sent once per block.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from chronomart.llm.minhash import MinHash
-from chronomart.operators.joins import lookup
-from chronomart.storage.scratch import Hold
 
+FEWEST_SHINGLES_PER_GROUP = 10_000
+COUNTS_DDL = "block long, shard long, shingles array<long>, counts array<long>"
 
-def shared_prefixes(texts: DataFrame, minhash: MinHash, hold: Hold) -> DataFrame:
+
+def shared_prefixes(texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Each `shingle` in the prefix of a `node` that another of the `texts` has too, after `passed` rarer ones.
 
-    A node's `centrality` is its overlap with all the others, discounted by its size as in a cosine. Texts come
-    in small blocks, ideally of alike ones, within which shingles are counted before they are shuffled.
+    `texts` has `node`, `text` and the `size` of its set. A node's `centrality` is its overlap with all the
+    others, discounted by its size as in a cosine.
     """
+    total = texts.agg(F.sum("size")).first()[0] or 1
+    groups = math.ceil(total / max(FEWEST_SHINGLES_PER_GROUP, math.isqrt(total)))
 
     def count_in_block(block: pa.Table) -> pa.Table:
         shingles, counts = np.unique(np.concatenate(_sets(block, minhash)), return_counts=True)
-        return pa.table({"block": pa.repeat(block["block"][0], len(counts)), "shingle": shingles, "part": counts})
+        return _packed(pa.repeat(block["block"][0], len(counts)), shingles % groups, shingles, counts)
+
+    def add_up_shard(shard: pa.Table) -> pa.Table:
+        shingles = pc.list_flatten(shard["shingles"]).to_numpy()
+        _, numbers = np.unique(shingles, return_inverse=True)
+        totals = np.bincount(numbers, pc.list_flatten(shard["counts"])).astype(np.int64)[numbers]
+        senders = shard.select(["block", "shard"]).take(pc.list_parent_indices(shard["shingles"]).filter(totals > 1))
+        return _packed(*senders.columns, shingles[totals > 1], totals[totals > 1])
 
     def rank_in_block(block: pa.Table, shared: pa.Table) -> pa.Table:
         sets = _sets(block, minhash)
         sizes, shingles = np.array([len(each) for each in sets]), np.concatenate(sets)
         owners = np.repeat(np.arange(len(sets)), sizes)
-        counts = shared["count"].take(pc.index_in(shingles, shared["shingle"])).fill_null(1).to_numpy()
+        places = pc.index_in(shingles, pc.list_flatten(shared["shingles"]))
+        counts = pc.list_flatten(shared["counts"]).take(places).fill_null(1).to_numpy()
         centrality = np.bincount(owners, counts - 1) / np.sqrt(sizes)
         order, passed = np.lexsort((shingles, counts, owners)), np.concatenate([np.arange(size) for size in sizes])
         wanted = (100 * (sizes[owners] - passed) >= minhash.min_percent * sizes[owners]) & (counts[order] > 1)
         of_texts = {"node": block["node"].take(owners), "centrality": centrality[owners]}
         return pa.table({**of_texts, "shingle": shingles[order], "passed": passed}).filter(wanted)
 
-    blocks = texts.select("block", "node", "text").groupBy("block")
-    parts = hold(blocks.applyInArrow(count_in_block, "block long, shingle long, part long"))
-    counts = parts.groupBy("shingle").agg(F.sum("part").alias("count")).where(F.col("count") > 1)
-    with_counts = blocks.cogroup(lookup(parts.drop("part"), counts, "shingle").groupBy("block"))
-    return with_counts.applyInArrow(rank_in_block, "node long, centrality double, shingle long, passed long")
+    def blocks() -> GroupedData:
+        return texts.select(F.pmod(F.xxhash64("node"), groups).alias("block"), "node", "text").groupBy("block")
+
+    totals = blocks().applyInArrow(count_in_block, COUNTS_DDL).groupBy("shard").applyInArrow(add_up_shard, COUNTS_DDL)
+    with_totals = blocks().cogroup(totals.groupBy("block"))
+    return with_totals.applyInArrow(rank_in_block, "node long, centrality double, shingle long, passed long")
 
 
 def _sets(block: pa.Table, minhash: MinHash) -> list[np.ndarray]:
     return [minhash.shingle_hashes(text).view(np.int64) for text in block["text"].to_pylist()]
+
+
+def _packed(blocks: pa.Array, shards: pa.Array, shingles: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """One row of arrays for each block and shard."""
+    flat = pa.table({"block": blocks, "shard": shards, "shingles": shingles, "counts": counts})
+    packed = flat.group_by(["block", "shard"], use_threads=False).aggregate([("shingles", "list"), ("counts", "list")])
+    return packed.rename_columns({"shingles_list": "shingles", "counts_list": "counts"})

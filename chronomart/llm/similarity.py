@@ -23,7 +23,6 @@ from chronomart.operators.joins import lookup
 from chronomart.storage.scratch import Hold, materialise, workspace
 
 CROWDED_BUCKET = 64
-BLOCK_SHINGLES = 10_000
 # How many outsiders a member meets in the first pass over its bucket, and by what factor more in each further one.
 FIRST_PARTNERS = 64
 PARTNER_GROWTH = 8
@@ -60,14 +59,9 @@ def _collisions(nodes: DataFrame) -> DataFrame:
 
 
 def _colliding_texts(nodes: DataFrame, collisions: DataFrame, keyed: DataFrame) -> DataFrame:
-    """The nodes that collide at all, with their `text`. Every later step reads these and not the corpus.
-
-    The nodes with the same fullest bucket are dealt into blocks of about `BLOCK_SHINGLES` shingles.
-    """
-    fullest = collisions.groupBy("node").agg(F.max("count").alias("count"), F.max_by("bucket", "count").alias("bucket"))
-    salt = F.pmod(F.xxhash64("node"), F.ceil(F.col("count") * F.col("size") / BLOCK_SHINGLES))
-    described = {"crowded": F.col("count") > CROWDED_BUCKET, "block": F.xxhash64("bucket", salt)}
-    wanted = fullest.join(nodes, "node").withColumns(described).select("key", "node", "size", "packed", *described)
+    """The nodes that collide at all, with their `text`. Every later step reads these and not the corpus."""
+    colliding = collisions.groupBy("node").agg((F.max("count") > CROWDED_BUCKET).alias("crowded"))
+    wanted = colliding.join(nodes, "node").select("key", "node", "size", "packed", "crowded")
     return lookup(keyed.select("key", "text"), wanted, "key").drop("key").dropDuplicates(["node"])
 
 
@@ -80,7 +74,7 @@ def _bucket_members(collisions: DataFrame, colliding: DataFrame, minhash: MinHas
     only a guest in its other band buckets: two guests need no comparing there, as they meet by shingles.
     """
     in_bands = collisions.where(F.col("count") <= CROWDED_BUCKET).select("bucket", "node", F.lit(0).alias("passed"))
-    by_shingles = shared_prefixes(colliding.where("crowded"), minhash, hold).withColumnRenamed("shingle", "bucket")
+    by_shingles = shared_prefixes(colliding.where("crowded"), minhash).withColumnRenamed("shingle", "bucket")
     placed = stack([in_bands, by_shingles])
     reach, is_guest = F.col("size") - F.col("passed"), F.col("crowded") & F.col("centrality").isNull()
     member = F.struct("passed", "size", "node", reach.alias("reach"), is_guest.alias("is_guest"), "packed")
