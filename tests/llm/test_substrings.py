@@ -66,7 +66,8 @@ def test_odd_rows_and_clashing_columns(spark):
     assert found[0] == (None, "🌿\n", "paragraphs")
     assert [text for _, text, _ in found[-3:]] == [passage, passage, ""]
     for (_, text, _), original in zip(found[1:], ODD_TEXTS):
-        assert text == original or text.split() == ["word"] * 32
+        # Of one word over and over, the first 32 stay as the original and the last 18 as the repeat's edge.
+        assert text == original or text.split() == ["word"] * (32 + 18)
     assert cleaned.where("doc_id IS NULL").first().removed_spans == [(2, 2 + len(passage))]
 
 
