@@ -33,23 +33,42 @@ def similarity_classes(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
     `origin` is any orderable column. Texts without words are linked with no other text.
     """
+    with workspace(texts.sparkSession, "similarity") as hold:
+        nodes, _, linked = _search(texts, minhash, hold)
+        return materialise(_with_firsts(nodes, linked).select("key", "size", "first"), "text-classes")
+
+
+def later_copies(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each `origin` that is not the first of its class in `similarity_classes`, without classing unique texts."""
+    with workspace(texts.sparkSession, "similarity") as hold:
+        _, suspects, linked = _search(texts, minhash, hold)
+        return materialise(_with_firsts(suspects, linked).where("origin != first").select("origin"), "later-copies")
+
+
+def _search(texts: DataFrame, minhash: MinHash, hold: Hold) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All nodes, the rows whose text is repeated or collides, and the components of the linked nodes."""
     prefer_small_batches(texts.sparkSession)
     keyed = texts.select(text_key("text").alias("key"), "origin", "text")
-    with workspace(texts.sparkSession, "similarity") as hold:
-        nodes = hold(_distinct_sketches(keyed, minhash))
-        collisions = hold(_collisions(nodes))
-        colliding = hold(_colliding_texts(nodes, collisions, keyed))
-        members = hold(_bucket_members(collisions, colliding, minhash, hold))
-        classed = _labelled(nodes, _linked_nodes(members, colliding, minhash, hold))
-        firsts = classed.groupBy("component").agg(F.min("origin").alias("first"))
-        return materialise(lookup(classed, firsts, "component").select("key", "size", "first"), "text-classes")
+    nodes = hold(_distinct_sketches(keyed, minhash))
+    collisions = hold(_collisions(nodes))
+    suspects = hold(_suspects(nodes, collisions, keyed))
+    colliding = hold(suspects.dropna(subset="text").drop("origin").dropDuplicates(["node"]))
+    members = hold(_bucket_members(collisions, colliding, minhash, hold))
+    return nodes, suspects, _linked_nodes(members, colliding, minhash, hold)
+
+
+def _with_firsts(rows: DataFrame, linked: DataFrame) -> DataFrame:
+    classed = _labelled(rows, linked)
+    return lookup(classed, classed.groupBy("component").agg(F.min("origin").alias("first")), "component")
 
 
 def _distinct_sketches(keyed: DataFrame, minhash: MinHash) -> DataFrame:
     """One numbered `node` per distinct text. Texts are sketched where they are read, so only sketches move."""
     sketched = keyed.select("key", "origin", minhash.sketch("text").alias("sketch"))
-    distinct = sketched.groupBy("key").agg(F.min("origin").alias("origin"), F.first("sketch").alias("sketch"))
-    return distinct.select(F.monotonically_increasing_id().alias("node"), "key", "origin", "sketch.*")
+    distinct = sketched.groupBy("key").agg(
+        F.min("origin").alias("origin"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")
+    )
+    return distinct.select(F.monotonically_increasing_id().alias("node"), "key", "origin", "copies", "sketch.*")
 
 
 def _collisions(nodes: DataFrame) -> DataFrame:
@@ -58,11 +77,16 @@ def _collisions(nodes: DataFrame) -> DataFrame:
     return lookup(banded, banded.groupBy("bucket").count().where(F.col("count") > 1), "bucket")
 
 
-def _colliding_texts(nodes: DataFrame, collisions: DataFrame, keyed: DataFrame) -> DataFrame:
-    """The nodes that collide at all, with their `text`. Every later step reads these and not the corpus."""
+def _suspects(nodes: DataFrame, collisions: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The rows of the nodes that are repeated or collide. Every later step reads these and not the corpus.
+
+    Only the first row of a colliding node keeps its `text`.
+    """
     colliding = collisions.groupBy("node").agg((F.max("count") > CROWDED_BUCKET).alias("crowded"))
-    wanted = colliding.join(nodes, "node").select("key", "node", "size", "packed", "crowded")
-    return lookup(keyed.select("key", "text"), wanted, "key").drop("key").dropDuplicates(["node"])
+    wanted = nodes.join(colliding, "node", "left").where("copies > 1 OR crowded IS NOT NULL")
+    found = lookup(keyed, wanted.drop("bands").withColumnRenamed("origin", "earliest"), "key")
+    text = F.when(F.expr("crowded IS NOT NULL AND origin = earliest"), F.col("text"))
+    return found.select("node", "origin", "size", "packed", "crowded", text.alias("text"))
 
 
 def _bucket_members(collisions: DataFrame, colliding: DataFrame, minhash: MinHash, hold: Hold) -> DataFrame:

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.llm.batches import sliced
-from chronomart.llm.columns import computed_once, document_key, spare_name, text_key, with_fields, with_findings
+from chronomart.llm.columns import computed_once, document_key, spare_name, with_fields, with_findings
 from chronomart.llm.hashing import MIXERS, powers, run_hashes, word_hashes
 from chronomart.llm.minhash import MinHash
-from chronomart.llm.similarity import similarity_classes
+from chronomart.llm.similarity import later_copies
 from chronomart.operators.frames import stack
 from chronomart.operators.joins import lookup
 from chronomart.storage.scratch import Hold, materialise, workspace
@@ -56,7 +56,7 @@ def without_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     The added columns replace any of the same names.
     """
     with workspace(docs.sparkSession, "repeats") as hold:
-        later = [hold(_later_paragraphs(docs, repeats)), _later_anchors(docs, repeats, hold)]
+        later = [_later_paragraphs(docs, repeats), _later_anchors(docs, repeats, hold)]
         places = F.collect_set("paragraph").alias("paragraphs"), F.collect_set("word").alias("words")
         cuts = materialise(stack(later).groupBy("key").agg(*places), "cuts")
 
@@ -80,9 +80,7 @@ def _later_paragraphs(docs: DataFrame, repeats: Repeats) -> DataFrame:
     )
     long_enough = lines.where(F.col("text").rlike(rf"^(?:\s*+\S++){{{repeats.min_words}}}"))
     paragraphs = long_enough.select(F.struct(F.col("document").alias("key"), "paragraph").alias("origin"), "text")
-    classes = similarity_classes(paragraphs, repeats.paragraphs)
-    classed = lookup(paragraphs.select("origin", text_key("text").alias("key")), classes, "key")
-    return classed.where(F.col("origin") != F.col("first")).select("origin.*")
+    return later_copies(paragraphs, repeats.paragraphs).select("origin.*")
 
 
 def _later_anchors(docs: DataFrame, repeats: Repeats, hold: Hold) -> DataFrame:
