@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chronomart.functions.hashing import packed, unpacked
 from chronomart.model import ENTITIES
 from chronomart.operators.frames import stack
+from chronomart.operators.tallies import DAYS, monthly_tallies
+from chronomart.running import for_each
 from chronomart.sources.reader import Extracts
+from chronomart.storage.scratch import materialise
 from chronomart.storage.store import Snapshot, Table, TableStore
 from chronomart.vault.loader import REPAIR_STEPS, load_extracts
 
@@ -19,19 +23,33 @@ def repair(store: TableStore) -> DataFrame:
     damaged = store.snapshot()
     sound = load_extracts(store, Extracts({}, {}), REPAIR_STEPS).snapshot
     tables = [table for entity in ENTITIES for table in (entity.details_table, entity.pit_table)]
-    return stack(_damage(table, damaged.beyond(sound), sound.beyond(damaged)) for table in tables)
+    found = for_each(store.spark, tables, lambda table: _damage(table, damaged.beyond(sound), sound.beyond(damaged)))
+    return stack(found.values())
 
 
 def _damage(table: Table, damaged: Snapshot, sound: Snapshot) -> DataFrame:
+    """Equal rows cancel out. At each key and stamp, a row that the repair adds was wrong if it also takes one away."""
     key, stamp = table.key
-    sides = [damaged.read(table).withColumn("was", F.lit(1)), sound.read(table).withColumn("is", F.lit(1))]
-    copies = stack(sides).groupBy(*table.columns).agg(F.count("was").alias("was"), F.count("is").alias("is"))
-    was, now = F.sum("was"), F.sum("is")
-    places = copies.repartition(key).groupBy(key, stamp).agg(
-        F.greatest(now - was, F.lit(0)).alias("missing_rows"),
-        F.greatest(was - now, F.lit(0)).alias("surplus_rows"),
-        (F.least(was, now) - F.sum(F.least("was", "is"))).alias("wrong_rows"),
+    signed = stack([damaged.read(table).withColumn("sign", F.lit(-1)), sound.read(table).withColumn("sign", F.lit(1))])
+    if stamp == "snapshot_date":
+        differences = monthly_tallies(signed, lambda rows: materialise(rows, "damage"))
+        period, gains = "month", [f"tally[{day}]" for day in DAYS]
+    else:
+        copies = signed.withColumns({name: packed(name) for name in (key, "hash_diff")}).groupBy(*table.columns)
+        differences = copies.agg(F.sum("sign").alias("gain")).where("gain != 0").withColumn(key, unpacked(key))
+        period, gains = stamp, ["gain"]
+
+    def total(term: str) -> str:
+        return " + ".join(map(term.format, gains))
+
+    periods = differences.groupBy(key, period).agg(
+        F.expr(f"sum({total('greatest({}, 0)')}) AS added"),
+        F.expr(f"{total('greatest(sum({}), 0)')} AS missing"),
+        F.expr(f"{total('greatest(-sum({}), 0)')} AS surplus"),
+    )
+    keys = periods.groupBy(F.col(key).alias("hub_hk")).agg(
+        F.sum("missing").alias("missing_rows"),
+        F.sum("surplus").alias("surplus_rows"),
+        F.sum(F.col("added") - F.col("missing")).alias("wrong_rows"),
     )
-    faults = ["missing_rows", "surplus_rows", "wrong_rows"]
-    keys = places.where(F.greatest(*faults) > 0).groupBy(key).agg(*[F.sum(fault).alias(fault) for fault in faults])
-    return keys.select(F.lit(table.name).alias("table_name"), F.col(key).alias("hub_hk"), *faults)
+    return keys.select(F.lit(table.name).alias("table_name"), "*")
