@@ -2,7 +2,9 @@
 
 import re
 from datetime import date
+from urllib.parse import urlparse
 
+import pyarrow.parquet
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from chronomart.functions.hashing import packed, unpacked
 from chronomart.model import CUSTOMER
 from chronomart.operators.frames import from_records
 from chronomart.operators.tallies import monthly_tallies
+from chronomart.storage.store import Table
+from chronomart.vault import compaction
 from chronomart.vault.repair import repair
 from tests.changing_shop import key_of
 from tests.support import spark_settings, tuples
@@ -75,3 +79,38 @@ def test_a_repair_counts_stray_daily_rows_without_shuffling_them(spark, store):
     plans = write_plans(spark, lambda: found.append(repair(store)))
     assert not any("snapshot_date" in keys for keys in shuffle_keys("".join([*plans.values(), plan_of(found[0])])))
     assert tuples(found[0]) == [("pit_customer", None, 0, 1, 0), ("pit_customer", "stray", 0, 4, 0)]
+
+
+def test_compaction_keeps_odd_daily_rows_without_shuffling_them(spark, store):
+    days = [(key, date(2024, 3, day)) for key in ("a", "b", None) for day in (1, 1, 4, 31)] + [("a", None)]
+    before = commit_days(spark, store, days)
+    plans = write_plans(spark, lambda: compaction.compact(store))
+    assert not any("snapshot_date" in keys for keys in shuffle_keys("".join(plans.values())))
+    assert "Generate" in plans_for(CUSTOMER.pit_table, plans)[0].partition("Exchange")[0]
+    assert tuples(store.snapshot().read(CUSTOMER.pit_table)) == tuples(before.read(CUSTOMER.pit_table))
+
+
+def test_compaction_commits_nothing_if_a_copy_of_a_daily_row_is_lost(spark, store, monkeypatch):
+    before, expand = commit_days(spark, store, [("a", date(2024, 3, 1))] * 2), compaction.tallied_rows
+    monkeypatch.setattr(compaction, "tallied_rows", lambda tallies: expand(tallies).distinct())
+    with pytest.raises(compaction.CompactionChangedRows):
+        compaction.compact(store)
+    assert store.snapshot().number == before.number
+
+
+def test_a_partitioned_write_does_not_sort_its_rows(spark, store):
+    commit_days(spark, store, [("a", date(2024, month, 1)) for month in (3, 2, 3)])
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 2
+
+
+def test_a_write_keeps_all_rows_with_more_partitions_than_open_files(spark, store):
+    days = [(key, date(year, month, 1)) for key in "ab" for year in (2023, 2024) for month in range(1, 13)]
+    assert tuples(commit_days(spark, store, days).read(CUSTOMER.pit_table), *CUSTOMER.pit_table.key) == days
+
+
+def test_stored_hashes_take_little_more_than_their_bytes(spark, store):
+    table, transaction = Table("hashes", {"hash": "string"}), store.begin()
+    transaction.append(table, spark.range(0, 5000, 1, 1).selectExpr("md5(string(id)) AS hash"))
+    (file,) = transaction.read(table).inputFiles()
+    column = pyarrow.parquet.ParquetFile(urlparse(file).path).metadata.row_group(0).column(0)
+    assert column.total_compressed_size < 5000 * 24
