@@ -1,10 +1,12 @@
 """Star tables with lasting integer keys for reporting tools, kept in step with the vault by merging changes."""
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronomart.functions.hashing import packed, unpacked
 from chronomart.gold import star
 from chronomart.operators.frames import stack
 from chronomart.operators.joins import lookup
@@ -29,11 +31,12 @@ def synchronise(vault: Vault, store: TableStore) -> Snapshot:
     transaction = store.begin()
     log = RunLog(store.spark, transaction.properties)
     dimensions = {"dim_customer": star.dim_customer(vault).drop("valid_as_of"), "dim_product": star.dim_product(vault)}
-    log.step("merge_dimensions", {name: partial(_merge, transaction, name, rows) for name, rows in dimensions.items()})
-    facts = star.fact_orders(vault)
+    merges = {name: partial(_merge, transaction, name, _keys_as(packed, rows)) for name, rows in dimensions.items()}
+    log.step("merge_dimensions", merges)
+    facts = _keys_as(packed, star.fact_orders(vault))
     for name, pointer in {"dim_customer": "customer_sk", "dim_product": "product_sk"}.items():
         keys = transaction.read(transaction.tables[name]).select(HASH_KEYS[name], F.col("surrogate_key").alias(pointer))
-        facts = lookup(facts, keys, HASH_KEYS[name], "left")
+        facts = lookup(facts, _keys_as(packed, keys), HASH_KEYS[name], "left")
     log.step("merge_facts", {"fact_orders": partial(_merge, transaction, "fact_orders", facts)})
     return transaction.commit()
 
@@ -50,12 +53,18 @@ def mart_keys(mart: Snapshot) -> DataFrame:
 
 
 def _merge(transaction: Transaction, name: str, rows: DataFrame) -> Counts:
+    """Merge `rows`, whose hash keys come packed and stay so until they are stored."""
     key, values, run = HASH_KEYS[name], F.struct(*rows.columns), F.lit(transaction.number + 1)
-    table = Table(name, {**dict(rows.dtypes), **_BOOKKEEPING}, (key,))
-    stored = transaction.read(table)
+    table = Table(name, {**dict(_keys_as(unpacked, rows).dtypes), **_BOOKKEEPING}, (key,))
+    stored = _keys_as(packed, transaction.read(table))
     compared = rows.join(stored.select(key, values.alias("stored"), "surrogate_key", "inserted_in"), key, "left")
     with temporarily(compared.where(~values.eqNullSafe(F.col("stored"))).drop("stored"), name) as changed:
         is_new = F.isnull("surrogate_key")
         numbered = with_running_totals(changed.where(is_new), [key], {"number": F.lit(1)})
         new = numbered.withColumns({"surrogate_key": F.col("number") + stored.count(), "inserted_in": run})
-        return transaction.merge(table, stack([new, changed.where(~is_new)]).withColumn("changed_in", run))
+        merged = stack([new, changed.where(~is_new)]).withColumn("changed_in", run)
+        return transaction.merge(table, _keys_as(unpacked, merged))
+
+
+def _keys_as(form: Callable[[str], Column], rows: DataFrame) -> DataFrame:
+    return rows.withColumns({key: form(key) for key in HASH_KEYS.values() if key in rows.columns})

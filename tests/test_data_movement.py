@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from chronomart.functions.hashing import packed, unpacked
+from chronomart.gold.mart import synchronise
 from chronomart.model import CUSTOMER
 from chronomart.operators import joins
 from chronomart.operators.frames import from_records
@@ -116,6 +117,13 @@ def test_changed_rows_are_compared_in_their_own_types(nightly):
     assert not re.search("to_json|StructsToJson", plan_of(row_changes(before.snapshot, after.snapshot)))
 
 
+def test_the_mart_numbers_its_rows_by_packed_keys(spark, nightly, store):
+    plans = write_plans(spark, lambda: synchronise(nightly[1], store))
+    slices = [dict(spark.read.parquet(path).dtypes) for path in plans if "/slices-" in path]
+    assert [types["order_key"] for types in slices if "order_key" in types] == ["binary"]
+    assert store.snapshot().tables["fact_orders"].columns["order_key"] == "string"
+
+
 @pytest.mark.parametrize("words", [1, joins.SIEVE_WORDS])
 def test_sieved_joins_are_exact_even_if_the_bitmap_is_full(spark, monkeypatch, words):
     monkeypatch.setattr(joins, "SIEVE_WORDS", words)
