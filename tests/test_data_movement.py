@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.hashing import packed, unpacked
 from chronomart.gold.mart import synchronise
-from chronomart.model import CUSTOMER
+from chronomart.model import CUSTOMER, ORDER
 from chronomart.operators import joins
 from chronomart.operators.frames import from_records
 from chronomart.operators.tallies import monthly_tallies
@@ -132,6 +132,11 @@ def test_sieved_joins_are_exact_even_if_the_bitmap_is_full(spark, monkeypatch, w
     assert tuples(joins.not_matching(rows, wanted, ["id"])) == [(None,), *((each,) for each in range(900) if each % 3)]
 
 
+def test_versions_that_keep_their_end_pass_by_the_join(nightly):
+    rewrite = plans_for(ORDER.details_table, nightly[2])[-1]
+    assert "Union" in rewrite.partition("SortMergeJoin")[0]
+
+
 def test_a_partitioned_write_does_not_sort_its_rows(spark, store):
     commit_days(spark, store, [("a", date(2024, month, 1)) for month in (3, 2, 3)])
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 2
