@@ -11,6 +11,7 @@ from chronomart.functions.times import seconds_between
 from chronomart.running import for_each
 from chronomart.sources.schemas import SourceTable
 from chronomart.storage.folder import Folder, unique_name
+from chronomart.storage.scratch import write_parquet
 from chronomart.streaming.job import StreamJob
 
 DELIVERIES = 3
@@ -45,6 +46,6 @@ def replay(job: StreamJob, feeds: Sequence[Feed]) -> None:
 def split_into_folders(rows: DataFrame, number: Column, parent: Folder) -> list[str]:
     """Write `rows` in one pass to a new folder per integer `number`; return their names in that order."""
     staging = unique_name("staged")
-    rows.withColumn("part", number).write.partitionBy("part").parquet(parent.path_of(staging))
+    write_parquet(rows.withColumn("part", number), parent.path_of(staging), ["part"])
     numbers = sorted(int(name.removeprefix("part=")) for name in parent.children(staging) if name.startswith("part="))
     return [f"{staging}/part={number}" for number in numbers]

@@ -137,6 +137,14 @@ def test_versions_that_keep_their_end_pass_by_the_join(nightly):
     assert "Union" in rewrite.partition("SortMergeJoin")[0]
 
 
+def test_rows_that_a_merge_leaves_alone_pass_by_the_join(spark, store):
+    table, transaction = Table("items", {"id": "bigint", "size": "int"}, ("id",)), store.begin()
+    transaction.append(table, spark.range(3).selectExpr("id", "1 AS size"))
+    plans = write_plans(spark, lambda: transaction.merge(table, spark.range(1).selectExpr("id", "2 AS size")))
+    assert "Union" in plans_for(table, plans)[-1].partition("SortMergeJoin")[0]
+    assert tuples(transaction.read(table)) == [(0, 2), (1, 1), (2, 1)]
+
+
 def test_a_partitioned_write_does_not_sort_its_rows(spark, store):
     commit_days(spark, store, [("a", date(2024, month, 1)) for month in (3, 2, 3)])
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 2
