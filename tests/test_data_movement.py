@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.hashing import packed, unpacked
 from chronomart.gold.mart import synchronise
-from chronomart.model import CUSTOMER, ORDER
+from chronomart.model import CUSTOMER, ORDER, ORDER_LINK
 from chronomart.operators import joins
 from chronomart.operators.frames import from_records
 from chronomart.operators.tallies import monthly_tallies
@@ -145,6 +145,11 @@ def test_rows_that_a_merge_leaves_alone_pass_by_the_join(spark, store):
     assert tuples(transaction.read(table)) == [(0, 2), (1, 1), (2, 1)]
 
 
+def test_new_links_are_not_regrouped_by_their_four_hashes(nightly):
+    (plan,) = plans_for(ORDER_LINK.table, nightly[2])
+    assert not any(keys.startswith(ORDER_LINK.hash_key) for keys in shuffle_keys(plan))
+
+
 def test_a_partitioned_write_does_not_sort_its_rows(spark, store):
     commit_days(spark, store, [("a", date(2024, month, 1)) for month in (3, 2, 3)])
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 2
