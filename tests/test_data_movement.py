@@ -150,6 +150,10 @@ def test_new_links_are_not_regrouped_by_their_four_hashes(nightly):
     assert not any(keys.startswith(ORDER_LINK.hash_key) for keys in shuffle_keys(plan))
 
 
+def test_satellite_rows_are_not_shuffled_again_to_be_written(nightly):
+    assert not any("REBALANCE" in plan for plan in plans_for(ORDER.details_table, nightly[2]))
+
+
 def test_a_partitioned_write_does_not_sort_its_rows(spark, store):
     commit_days(spark, store, [("a", date(2024, month, 1)) for month in (3, 2, 3)])
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 2
