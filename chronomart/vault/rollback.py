@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.times import timestamp_literal
 from chronomart.model import ENTITIES, ORDER_LINK
-from chronomart.operators.satellites import with_end_dates
+from chronomart.operators.joins import matching
+from chronomart.operators.satellites import corrected_end_dates, with_corrected_ends
 from chronomart.running import for_each
 from chronomart.sources.reader import Extracts
 from chronomart.sources.schemas import EXTRACTED_AT
+from chronomart.storage.scratch import temporarily
 from chronomart.storage.store import Table, TableStore, Transaction
 from chronomart.vault.counts import LOAD_COUNTS
 from chronomart.vault.loader import run_steps
@@ -89,18 +91,11 @@ def _drop_and_reopen(transaction: Transaction, table: Table, limit: Column) -> N
 
 def _drop_and_rechain(transaction: Transaction, table: Table, limit: Column) -> None:
     """A version is ended by its successor, so the keys that lose a version get their ends anew."""
-    key, row_key = table.key[0], list(table.key)
-    undone, end = F.col("inserted_at") > limit, F.col("load_end_date")
-    stored = transaction.read(table)
-    survivors = stored.where(~undone).join(stored.where(undone).select(key), key, "left_semi")
-    ends = with_end_dates(survivors, key).select(*row_key, end.alias("new_end"), F.lit(True).alias("is_rechained"))
-
-    def with_new_end(rows: DataFrame) -> DataFrame:
-        new_end = F.when(F.col("is_rechained"), F.col("new_end")).otherwise(end)
-        return rows.join(ends, row_key, "left").withColumn("new_end", new_end)
-
-    transaction.rewrite(
-        table,
-        lambda rows: with_new_end(rows).where(undone | ~end.eqNullSafe(F.col("new_end"))),
-        lambda rows: with_new_end(rows.where(~undone)).withColumn("load_end_date", F.col("new_end")),
-    )
+    key, undone, stored = table.key[0], F.col("inserted_at") > limit, transaction.read(table)
+    survivors = matching(stored.where(~undone), stored.where(undone), [key])
+    with temporarily(corrected_end_dates(survivors, key), "end-dates") as corrections:
+        transaction.rewrite(
+            table,
+            lambda rows: rows.where(undone).unionByName(matching(rows, corrections, table.key)),
+            lambda rows: with_corrected_ends(rows.where(~undone), corrections, key),
+        )

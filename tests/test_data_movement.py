@@ -20,6 +20,7 @@ from chronomart.vault import compaction
 from chronomart.vault.changes import row_changes
 from chronomart.vault.loader import load_extracts
 from chronomart.vault.repair import repair
+from chronomart.vault.rollback import roll_back
 from tests.changing_shop import LOADS, TABLES, key_of
 from tests.support import extracts_of, spark_settings, tuples
 
@@ -154,6 +155,13 @@ def test_satellite_rows_are_not_shuffled_again_to_be_written(nightly):
     assert not any("REBALANCE" in plan for plan in plans_for(ORDER.details_table, nightly[2]))
 
 
+def test_a_rollback_joins_only_the_versions_whose_end_may_change(spark, nightly):
+    before, after, _ = nightly
+    plans = write_plans(spark, lambda: roll_back(after.snapshot.store, LOADS[-2]))
+    assert "Union" in plans_for(ORDER.details_table, plans)[-1].partition("SortMergeJoin")[0]
+    assert tuples(after.snapshot.store.snapshot().read(ORDER.details_table)) == tuples(before.details(ORDER))
+
+
 def test_a_partitioned_write_does_not_sort_its_rows(spark, store):
     commit_days(spark, store, [("a", date(2024, month, 1)) for month in (3, 2, 3)])
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 2
