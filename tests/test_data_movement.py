@@ -13,6 +13,7 @@ from chronomart.functions.hashing import packed, unpacked
 from chronomart.gold.mart import synchronise
 from chronomart.model import CUSTOMER, ORDER, ORDER_LINK
 from chronomart.operators import joins
+from chronomart.operators.extracts import distinct_states
 from chronomart.operators.frames import from_records
 from chronomart.operators.tallies import monthly_tallies
 from chronomart.storage.store import Table, TableStore
@@ -22,7 +23,7 @@ from chronomart.vault.loader import load_extracts
 from chronomart.vault.repair import repair
 from chronomart.vault.rollback import roll_back
 from tests.changing_shop import LOADS, TABLES, key_of
-from tests.support import extracts_of, spark_settings, tuples
+from tests.support import extracts_of, frame, spark_settings, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -162,6 +163,11 @@ def test_a_rollback_joins_only_the_versions_whose_end_may_change(spark, nightly)
     assert tuples(after.snapshot.store.snapshot().read(ORDER.details_table)) == tuples(before.details(ORDER))
 
 
+def test_source_rows_get_their_hashes_after_their_last_shuffle(spark):
+    plan = plan_of(distinct_states(ORDER, frame(spark, ORDER.source, TABLES["src_orders"])))
+    assert f"AS {ORDER.hash_key}" in plan.partition("Exchange")[0]
+
+
 def test_a_partitioned_write_does_not_sort_its_rows(spark, store):
     commit_days(spark, store, [("a", date(2024, month, 1)) for month in (3, 2, 3)])
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 2
