@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronomart.functions.hashing import packed, unpacked
 from chronomart.model import ENTITIES, VAULT_TABLES, Entity
 from chronomart.operators.frames import from_records, stack
 from chronomart.operators.joins import lookup
@@ -125,13 +126,13 @@ def _lacks_value(table: Table) -> str:
 
 def _flag_orphans(vault: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
     """`rows` with `is_orphan`: whether they name a key that its hub lacks."""
-    flagged = rows.withColumn("is_orphan", F.lit(False))
-    for hub in _HUBS:
-        if hub.hash_key in table.columns and hub.table is not table:
-            known = vault.read(hub.table).select(hub.hash_key).distinct().withColumn("is_known", F.lit(True))
-            is_orphan = F.expr(f"is_orphan OR ({hub.hash_key} IS NOT NULL AND is_known IS NULL)")
-            flagged = lookup(flagged, known, hub.hash_key, "left").withColumn("is_orphan", is_orphan).drop("is_known")
-    return flagged
+    hubs = {hub.hash_key: hub for hub in _HUBS if hub.hash_key in table.columns and hub.table is not table}
+    flagged = rows.withColumns({"is_orphan": F.lit(False), **{key: packed(key) for key in hubs}})
+    for key, hub in hubs.items():
+        known = vault.read(hub.table).select(packed(key).alias(key)).distinct().withColumn("is_known", F.lit(True))
+        is_orphan = F.expr(f"is_orphan OR ({key} IS NOT NULL AND is_known IS NULL)")
+        flagged = lookup(flagged, known, key, "left").withColumn("is_orphan", is_orphan).drop("is_known")
+    return flagged.withColumns({key: unpacked(key) for key in hubs})
 
 
 def _repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from chronomart.operators import joins
 from chronomart.operators.extracts import distinct_states
 from chronomart.operators.frames import from_records
 from chronomart.operators.tallies import monthly_tallies
+from chronomart.quality.integrity import _suspect_keys
 from chronomart.storage.store import Table, TableStore
 from chronomart.vault import compaction
 from chronomart.vault.changes import row_changes
@@ -168,6 +169,10 @@ def test_source_rows_get_their_hashes_after_their_last_shuffle(spark):
     assert f"AS {ORDER.hash_key}" in plan.partition("Exchange")[0]
 
 
+def test_orphans_are_sought_by_packed_keys(nightly):
+    assert "unhex(" in plan_of(_suspect_keys(nightly[1].snapshot, ORDER_LINK.table))
+
+
 def test_a_partitioned_write_does_not_sort_its_rows(spark, store):
     commit_days(spark, store, [("a", date(2024, month, 1)) for month in (3, 2, 3)])
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 2
