@@ -169,6 +169,12 @@ def test_source_rows_get_their_hashes_after_their_last_shuffle(spark):
     assert f"AS {ORDER.hash_key}" in plan.partition("Exchange")[0]
 
 
+def test_current_versions_meet_their_hub_by_packed_keys(spark, nightly):
+    with spark_settings(spark, NO_BROADCASTS):
+        shuffles = shuffle_keys(plan_of(nightly[1].current(ORDER)))
+    assert sum("hex(" in keys for keys in shuffles) == 2 and len(shuffles) <= 3
+
+
 def test_orphans_are_sought_by_packed_keys(nightly):
     assert "unhex(" in plan_of(_suspect_keys(nightly[1].snapshot, ORDER_LINK.table))
 
