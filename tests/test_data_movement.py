@@ -175,6 +175,10 @@ def test_current_versions_meet_their_hub_by_packed_keys(spark, nightly):
     assert sum("hex(" in keys for keys in shuffles) == 2 and len(shuffles) <= 3
 
 
+def test_only_rows_with_a_shared_stamp_are_examined_for_clashes(nightly):
+    assert any("sieve_bits" in plan for path, plan in nightly[2].items() if "/quarantine/" in path)
+
+
 def test_orphans_are_sought_by_packed_keys(nightly):
     assert "unhex(" in plan_of(_suspect_keys(nightly[1].snapshot, ORDER_LINK.table))
 
