@@ -15,6 +15,7 @@ from chronomart.model import CUSTOMER, ORDER, ORDER_LINK
 from chronomart.operators import joins
 from chronomart.operators.extracts import distinct_states
 from chronomart.operators.frames import from_records
+from chronomart.operators.pit import Grid
 from chronomart.operators.tallies import monthly_tallies
 from chronomart.quality.integrity import _suspect_keys
 from chronomart.storage.store import Table, TableStore
@@ -193,6 +194,12 @@ def test_a_write_keeps_all_rows_with_more_partitions_than_open_files(spark, stor
     assert tuples(commit_days(spark, store, days).read(CUSTOMER.pit_table), *CUSTOMER.pit_table.key) == days
 
 
+def test_spans_need_one_shuffle_of_packed_keys(nightly):
+    grid = Grid(F.lit("2024-03-01").cast("date"), F.lit("2024-03-31").cast("date"), tasks=4)
+    (keys,) = shuffle_keys(plan_of(nightly[1].pit_spans(ORDER, grid)))
+    assert "hex(" in keys
+
+
 def test_stored_hashes_take_little_more_than_their_bytes(spark, store):
     table, transaction = Table("hashes", {"hash": "string"}), store.begin()
     transaction.append(table, spark.range(0, 5000, 1, 1).selectExpr("md5(string(id)) AS hash"))
