@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pyarrow.parquet
@@ -22,6 +23,7 @@ from chronomart.storage.store import Table, TableStore
 from chronomart.vault import compaction
 from chronomart.vault.changes import row_changes
 from chronomart.vault.loader import load_extracts
+from chronomart.vault.pits import _grid_of
 from chronomart.vault.repair import repair
 from chronomart.vault.rollback import roll_back
 from tests.changing_shop import LOADS, TABLES, key_of
@@ -200,6 +202,13 @@ def test_spans_need_one_shuffle_of_packed_keys(nightly):
     assert "hex(" in keys
 
 
+def test_a_calendar_of_many_months_is_written_in_tasks_that_sort_in_memory(spark):
+    calendar = spark.sql("SELECT DATE '2020-01-01', DATE '2024-01-01'")
+    keys = SimpleNamespace(count=lambda: 1_000_000)
+    vault = SimpleNamespace(snapshot=SimpleNamespace(spark=spark), calendar=lambda _: calendar, hub=lambda _: keys)
+    assert _grid_of(vault, ORDER).tasks == 731
+
+
 def test_stored_hashes_take_little_more_than_their_bytes(spark, store):
     table, transaction = Table("hashes", {"hash": "string"}), store.begin()
     transaction.append(table, spark.range(0, 5000, 1, 1).selectExpr("md5(string(id)) AS hash"))
