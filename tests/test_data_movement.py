@@ -22,6 +22,7 @@ from chronomart.quality.integrity import _suspect_keys
 from chronomart.storage.store import Table, TableStore
 from chronomart.vault import compaction
 from chronomart.vault.changes import row_changes
+from chronomart.vault.declared import LINE_ITEMS, load_link_source
 from chronomart.vault.loader import load_extracts
 from chronomart.vault.pits import _grid_of
 from chronomart.vault.repair import repair
@@ -215,3 +216,11 @@ def test_stored_hashes_take_little_more_than_their_bytes(spark, store):
     (file,) = transaction.read(table).inputFiles()
     column = pyarrow.parquet.ParquetFile(urlparse(file).path).metadata.row_group(0).column(0)
     assert column.total_compressed_size < 5000 * 24
+
+
+def test_declared_links_with_the_same_part_lie_together(spark, store):
+    rows = [dict(zip(LINE_ITEMS.source.field_names, (number, number % 3, 7))) for number in range(30)]
+    loaded = load_link_source(store, LINE_ITEMS, frame(spark, LINE_ITEMS.source, rows), LOADS[0])
+    (file,) = loaded.read(LINE_ITEMS.link.table).inputFiles()
+    parts = pyarrow.parquet.ParquetFile(urlparse(file).path).read()["hub_part_hk"].to_pylist()
+    assert parts == [key_of(part) for part in range(3) for _ in range(10)]
