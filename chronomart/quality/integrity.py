@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chronomart.functions.hashing import packed, unpacked
 from chronomart.model import ENTITIES, VAULT_TABLES, Entity
 from chronomart.operators.frames import from_records, stack
-from chronomart.operators.joins import lookup
+from chronomart.operators.joins import lookup, same_within_key
 from chronomart.operators.pit import latest_snapshots
 from chronomart.running import for_each
 from chronomart.storage.scratch import temporarily
@@ -61,10 +61,12 @@ def pit_agreement(vault: StoredVault, entity: Entity) -> DataFrame:
     """Each key's newest point-in-time row, and whether it leads to the state that the star schema shows.
 
     `is_stale` is true if the row is absent, or points at another version or deletion than the open ones.
+    All joins are partitioned by the key alone, so the newest rows stay where they were found.
     """
     key, version, deletion = entity.hash_key, entity.details_pointer, entity.deletions_pointer
-    periods = vault.deletions(entity).selectExpr(key, f"load_date AS {deletion}", "load_end_date AS restored_at")
-    latest = latest_snapshots(vault.pit(entity), key, version).join(periods, [key, deletion], "left")
+    periods = vault.deletions(entity).select(key, "load_date", "load_end_date").toDF("owner", "start", "restored_at")
+    is_pointed_at = (F.col(key) == F.col("owner")) & F.isnotnull("start") & same_within_key(deletion, "start")
+    latest = latest_snapshots(vault.pit(entity), key, version).join(periods, is_pointed_at, "left")
     open_deletion = F.when(F.col("restored_at").isNull(), F.col(deletion))
     agrees = F.col(version).eqNullSafe(F.col("load_date")) & open_deletion.eqNullSafe(F.col("deleted_at"))
     compared = vault.current(entity).join(latest, key, "left")

@@ -1,7 +1,7 @@
 """What the jobs over a stored vault shuffle, sort and write. The records and the damage are made up."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.hashing import packed, unpacked
 from chronomart.gold.mart import synchronise
-from chronomart.model import CUSTOMER, ORDER, ORDER_LINK
+from chronomart.model import CUSTOMER, ORDER, ORDER_LINK, PRODUCT
 from chronomart.operators import joins
 from chronomart.operators.extracts import distinct_states
 from chronomart.operators.frames import from_records
+from chronomart.operators.hubs import contested_rows, hub_rows
+from chronomart.operators.links import with_product_code
 from chronomart.operators.pit import Grid
 from chronomart.operators.tallies import monthly_tallies
-from chronomart.quality.integrity import _suspect_keys
+from chronomart.quality.integrity import _suspect_keys, pit_agreement
 from chronomart.storage.store import Table, TableStore
 from chronomart.vault import compaction
 from chronomart.vault.changes import row_changes
@@ -28,7 +30,7 @@ from chronomart.vault.pits import _grid_of
 from chronomart.vault.repair import repair
 from chronomart.vault.rollback import roll_back
 from tests.changing_shop import LOADS, TABLES, key_of
-from tests.support import extracts_of, frame, spark_settings, tuples
+from tests.support import extracts_of, frame, many_partitions, order, product, spark_settings, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -41,6 +43,21 @@ def shuffle_keys(plan):
     return re.findall(r"Exchange \w+partitioning\((.*)", plan)
 
 
+def most_rows_shuffled(rows, *columns):
+    """The most rows that any one shuffle behind `rows` moves with one of `columns`, when no table is small."""
+
+    def counts(node):
+        if node.nodeName() == "Exchange" and set(columns) & set(node.schema().fieldNames()):
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for index in range(node.children().size()):
+            yield from counts(node.children().apply(index))
+
+    with spark_settings(rows.sparkSession, {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
+        run = rows.select("*")
+        run.collect()
+        return max(counts(run._jdf.queryExecution().executedPlan()))
+
+
 def write_plans(spark, job):
     """The plan, by path, of everything that `job` writes, as it is when no table is small."""
     plans, write = {}, DataFrameWriter.parquet
@@ -224,3 +241,32 @@ def test_declared_links_with_the_same_part_lie_together(spark, store):
     (file,) = loaded.read(LINE_ITEMS.link.table).inputFiles()
     parts = pyarrow.parquet.ParquetFile(urlparse(file).path).read()["hub_part_hk"].to_pylist()
     assert parts == [key_of(part) for part in range(3) for _ in range(10)]
+
+
+def test_newest_snapshots_are_not_shuffled_again_to_meet_their_deletions(spark, nightly):
+    with spark_settings(spark, NO_BROADCASTS):
+        agreement = pit_agreement(nightly[1], CUSTOMER)
+        assert not any(CUSTOMER.deletions_pointer in keys for keys in shuffle_keys(plan_of(agreement)))
+        found = tuples(agreement, CUSTOMER.hash_key, "is_deleted", "is_stale")
+    current = tuples(nightly[1].current(CUSTOMER), CUSTOMER.hash_key, "deleted_at")
+    assert found == [(key, deleted_at is not None, False) for key, deleted_at in current]
+
+
+def test_the_repeats_of_an_order_get_their_product_codes_in_one_task(spark):
+    times = [None, *(datetime(2024, 3, number) for number in range(1, 9)), datetime(2024, 4, 1)]
+    products = frame(spark, PRODUCT.source, [product(1, time, product_code=str(time)) for time in times])
+    orders = frame(spark, ORDER.source, [order(1, time) for time in (*times, datetime(2024, 3, 9))])
+    with spark_settings(spark, NO_BROADCASTS), many_partitions(spark):
+        coded = with_product_code(orders.repartition(2), products.repartition(2))
+        found = tuples(coded.select("extracted_at", "product_code", F.spark_partition_id()))
+    assert [row[:2] for row in found] == [(time, str(time)) for time in times]
+    assert len({task for *_, task in found[1:-1]}) == 1
+
+
+def test_only_rows_of_contested_codes_are_shuffled_whole(spark):
+    sound = [product(number, LOADS[0]) for number in range(100)]
+    rivals = [product(100, LOADS[0], product_code="P-1"), product(101, LOADS[0], product_code="p-101")]
+    hub = hub_rows(PRODUCT.hub, frame(spark, PRODUCT.source, [*sound, product(101, LOADS[0])]))
+    contested = contested_rows(PRODUCT, frame(spark, PRODUCT.source, sound + rivals).repartition(2).checkpoint(), hub)
+    assert tuples(contested, "product_id", "reason") == [(100, "shared_key"), (101, "other_spelling")]
+    assert most_rows_shuffled(contested, "product_name") == 3
