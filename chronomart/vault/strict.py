@@ -10,18 +10,21 @@ are then judged in turn on the suspects alone, and the accepted ones are loaded
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronomart.functions.hashing import hub_hash_key, packed, unpacked
 from chronomart.functions.times import timestamp_array, timestamp_literal
 from chronomart.model import CUSTOMER, ENTITIES, ORDER, PRODUCT, Entity
-from chronomart.operators.extracts import key_holders, with_hash_key, with_hashes
+from chronomart.operators.extracts import key_holders, key_identity, with_hash_key, with_hashes
 from chronomart.operators.frames import from_records, stack
-from chronomart.operators.joins import lookup
+from chronomart.operators.hubs import contested_keys
+from chronomart.operators.joins import lookup, sieve
 from chronomart.operators.links import with_product_code
-from chronomart.running import for_each
+from chronomart.running import side_by_side
 from chronomart.sources.reader import Extracts
 from chronomart.sources.schemas import EXTRACTED_AT, TIMESTAMP
 from chronomart.storage.scratch import materialise, temporarily
@@ -100,10 +103,14 @@ def _suspects(vault: StoredVault, extracts: Extracts) -> DataFrame:
     """The rows that offend under some choice of accepted extracts, in the quarantine's form.
 
     Each has its own `value` and `stamp`, and the `history` of the entries it may conflict with.
+    Their keys are found first, from as few columns as tell them, so that sound rows are not shuffled whole.
     """
-    clashes = for_each(vault.snapshot.spark, ENTITIES, lambda entity: _clash_suspects(vault, entity, extracts[entity]))
-    collisions = _collision_suspects(vault, PRODUCT, extracts[PRODUCT])
-    return stack([*clashes.values(), collisions, _orphan_suspects(vault, extracts)]).distinct()
+    searches = {
+        **{entity.name: partial(_clash_suspects, vault, entity, extracts[entity]) for entity in ENTITIES},
+        CODE_COLLISION: partial(_collision_suspects, vault, PRODUCT, extracts[PRODUCT]),
+        ORPHAN_ORDER: partial(_orphan_suspects, vault, extracts),
+    }
+    return stack(side_by_side(vault.snapshot.spark, searches).values()).distinct()
 
 
 def _offends(accepted: Sequence[datetime]) -> Column:
@@ -145,21 +152,39 @@ def _histories(entity: Entity, stored: DataFrame, holders: DataFrame, value: str
     return stack([stored.toDF(key, "value", "stamp"), offered]).groupBy(key).agg(F.sort_array(entries).alias("history"))
 
 
-def _spelling_histories(vault: StoredVault, entity: Entity, rows: DataFrame) -> DataFrame:
-    stored = vault.hub(entity).select(entity.hash_key, entity.hub.business_key, "load_date")
-    return _histories(entity, stored, with_hash_key(entity, key_holders(entity, rows)), entity.hub.key_column)
+def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `rows` that equal a `wanted` row in its columns, null matching null. Few others are shuffled."""
+    return lookup(sieve(rows, wanted, wanted.columns)[0], wanted, wanted.columns, "left_semi")
+
+
+def _spelling_histories(vault: StoredVault, entity: Entity, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    stored = _among(vault.hub(entity).select(entity.hash_key, entity.hub.business_key, "load_date"), keys)
+    holders = key_holders(entity, _among(with_hash_key(entity, rows), keys))
+    return _histories(entity, stored, with_hash_key(entity, holders), entity.hub.key_column)
+
+
+def _keys_with_rival_values(entity: Entity, rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """The hash keys with a row whose stamp another row, or one of the stored `versions`, has with other values."""
+    key, key_column = entity.hash_key, entity.hub.key_column
+    states = rows.select(key_column, *entity.attributes, "updated_at").distinct()
+    stamps = states.groupBy(key_identity(rows, key_column).alias("identity"), "updated_at").count()
+    shared = stamps.where(F.col("count") > 1).select(hub_hash_key(F.col("identity")).alias(key))
+
+    def narrowed(hashed: DataFrame, stamp: str, value: str) -> DataFrame:
+        return hashed.select(packed(key), stamp, packed("hash_diff")).toDF(key, "stamp", value)
+
+    own, stored = narrowed(with_hashes(entity, states), "updated_at", "value"), narrowed(versions, "load_date", "rival")
+    taken = lookup(own, stored, [key, "stamp"], "left_semi", F.col("value") != F.col("rival"))
+    return shared.union(taken.select(unpacked(key)))
 
 
 def _clash_suspects(vault: StoredVault, entity: Entity, all_rows: DataFrame) -> DataFrame:
     """The rows whose stamp also occurs with other values. Histories are built for their few keys only."""
     key = entity.hash_key
     versions = vault.details(entity).select(key, "hash_diff", "load_date")
-    states = with_hashes(entity, all_rows.select(entity.hub.key_column, *entity.attributes, "updated_at").distinct())
-    stamped = versions.union(states.select(key, "hash_diff", "updated_at")).groupBy(key, "load_date")
-    contested = stamped.agg((F.min("hash_diff") < F.max("hash_diff")).alias("is_contested")).where("is_contested")
-    keys = materialise(contested.select(key), "contested-keys")
+    keys = materialise(_keys_with_rival_values(entity, all_rows, versions), "contested-keys")
 
-    rows, stored = (lookup(each, keys, key, "left_semi") for each in (with_hash_key(entity, all_rows), versions))
+    rows, stored = _among(with_hash_key(entity, all_rows), keys), _among(versions, keys)
     histories = _histories(entity, stored, with_hashes(entity, key_holders(entity, rows)), "hash_diff")
     own = with_hashes(entity, rows).withColumns({"value": F.col("hash_diff"), "stamp": F.col("updated_at")})
     rivalled = F.expr("exists(history, entry -> entry.stamp = stamp AND entry.value != value)")
@@ -170,18 +195,24 @@ def _clash_suspects(vault: StoredVault, entity: Entity, all_rows: DataFrame) ->
 def _collision_suspects(vault: StoredVault, entity: Entity, rows: DataFrame) -> DataFrame:
     """The rows whose key several ids hold in their extract, or whose key also has another spelling."""
     key, source_id = entity.hash_key, entity.source.id_column
-    own = with_hash_key(entity, rows).withColumn("value", F.col(entity.hub.key_column))
+    keys = materialise(contested_keys(entity, rows, vault.hub(entity)), "contested-keys")
+    own = _among(with_hash_key(entity, rows), keys).withColumn("value", F.col(entity.hub.key_column))
     claims = own.groupBy(key, EXTRACTED_AT).agg((F.min(source_id) < F.max(source_id)).alias("is_shared"))
-    described = lookup(own, claims.join(_spelling_histories(vault, entity, rows), key), [key, EXTRACTED_AT])
+    described = lookup(own, claims.join(_spelling_histories(vault, entity, rows, keys), key), [key, EXTRACTED_AT])
     suspects = described.where(F.col("is_shared") | F.exists("history", lambda entry: entry["value"] != F.col("value")))
     return quarantined(entity, suspects, F.lit(CODE_COLLISION), "value", "is_shared", "history")
 
 
 def _orphan_suspects(vault: StoredVault, extracts: Extracts) -> DataFrame:
     """The orders that would give a link to a customer who is not in their extract."""
-    in_extract = ["customer_id", EXTRACTED_AT]
-    linked = with_product_code(extracts[ORDER], extracts[PRODUCT])
-    unmatched = lookup(linked, extracts[CUSTOMER].select(in_extract).distinct(), in_extract, "left_anti")
+    in_extract, key = ["customer_id", EXTRACTED_AT], CUSTOMER.hash_key
+    mentions = stack(
+        extracts[entity].select(*in_extract, F.lit(entity is CUSTOMER).alias("is_held")) for entity in (ORDER, CUSTOMER)
+    )
+    presence = mentions.groupBy(in_extract).agg(F.bool_or("is_held").alias("is_held"))
+    missing = materialise(presence.where("NOT is_held").select(in_extract), "missing-customers")
+
+    unmatched = with_product_code(_among(extracts[ORDER], missing), extracts[PRODUCT])
     keyed = with_hash_key(ORDER, with_hash_key(CUSTOMER, unmatched))
-    suspects = lookup(keyed, _spelling_histories(vault, CUSTOMER, extracts[CUSTOMER]), CUSTOMER.hash_key, "left")
-    return quarantined(ORDER, suspects, F.lit(ORPHAN_ORDER), "history")
+    histories = _spelling_histories(vault, CUSTOMER, extracts[CUSTOMER], with_hash_key(CUSTOMER, missing).select(key))
+    return quarantined(ORDER, lookup(keyed, histories, key, "left"), F.lit(ORPHAN_ORDER), "history")

@@ -21,16 +21,18 @@ from chronomart.operators.links import with_product_code
 from chronomart.operators.pit import Grid
 from chronomart.operators.tallies import monthly_tallies
 from chronomart.quality.integrity import _suspect_keys, pit_agreement
+from chronomart.sources.reader import Extracts
 from chronomart.storage.store import Table, TableStore
 from chronomart.vault import compaction
 from chronomart.vault.changes import row_changes
 from chronomart.vault.declared import LINE_ITEMS, load_link_source
-from chronomart.vault.loader import load_extracts
+from chronomart.vault.loader import KEY_HISTORY_STEPS, load_extracts
 from chronomart.vault.pits import _grid_of
 from chronomart.vault.repair import repair
 from chronomart.vault.rollback import roll_back
+from chronomart.vault.strict import _suspects
 from tests.changing_shop import LOADS, TABLES, key_of
-from tests.support import extracts_of, frame, many_partitions, order, product, spark_settings, tuples
+from tests.support import customer, extracts_of, frame, many_partitions, order, product, spark_settings, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -270,3 +272,23 @@ def test_only_rows_of_contested_codes_are_shuffled_whole(spark):
     contested = contested_rows(PRODUCT, frame(spark, PRODUCT.source, sound + rivals).repartition(2).checkpoint(), hub)
     assert tuples(contested, "product_id", "reason") == [(100, "shared_key"), (101, "other_spelling")]
     assert most_rows_shuffled(contested, "product_name") == 3
+
+
+def test_a_strict_load_shuffles_whole_rows_of_suspect_keys_only(spark, store):
+    first, second, third = LOADS
+    stored = extracts_of(spark, [customer(1, first, tier="gold")], [product(2, first, product_code="p-2")])
+    vault = load_extracts(store, stored, KEY_HISTORY_STEPS)
+    customers, products, orders = ([row(number, second) for number in range(100)] for row in (customer, product, order))
+    orders += [order(100, second, customer_id=100), order(101, second, customer_id=None), order(3, third, quantity=2)]
+    offered = extracts_of(spark, customers, products, orders)
+    spread = Extracts({entity: offered[entity].repartition(2).checkpoint() for entity in offered.entities})
+    suspects = _suspects(vault, spread)
+    assert set(tuples(suspects, "reason", "entity", "hub_hk", "extracted_at")) == {
+        ("code_collision", "product", key_of("P-2"), second),
+        ("orphan_order", "order", key_of(100), second),
+        ("orphan_order", "order", key_of(101), second),
+        ("version_clash", "customer", key_of(1), second),
+        ("version_clash", "order", key_of(3), second),
+        ("version_clash", "order", key_of(3), third),
+    }
+    assert most_rows_shuffled(suspects, "email", "product_name", "status", "history") <= 6
